@@ -45,6 +45,14 @@ def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFram
     return rows.where(inside | F.isnull(column) if has_nulls else inside)
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Hash rows over all shuffle partitions, ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would leave such a step to a few of them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
     return reduce(lambda whole, part: whole.unionByName(part), parts)

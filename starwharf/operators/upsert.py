@@ -35,9 +35,13 @@ def upsert(
     `insert_only` columns. Other incoming rows are inserted, repeats included. Null keys never match and
     nothing is deleted. If several incoming rows match one target row, reading the result fails.
     """
+    return refuse_ambiguous(upsert_with_outcome(target, incoming, keys, insert_only)).drop(OUTCOME)
+
+
+def refuse_ambiguous(merged: DataFrame) -> DataFrame:
+    """Fail at the first ambiguous row. The check is a filter, so column pruning cannot remove it."""
     is_clear = F.col(OUTCOME) != Outcome.AMBIGUOUS
-    checked = F.assert_true(is_clear, "several incoming rows match one stored row").isNull()
-    return upsert_with_outcome(target, incoming, keys, insert_only).where(checked).drop(OUTCOME)
+    return merged.where(F.assert_true(is_clear, "several incoming rows match one stored row").isNull())
 
 
 def upsert_with_outcome(

@@ -106,7 +106,7 @@ def load_raw_table(
 ) -> DataFrame:
     """Extract one table's next batch, load it into a copy of its raw table and return the stored result."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
-    warehouse.raw(table_name).replace(data[f"raw_{table_name}"])
+    warehouse.raw(table_name).start_with(data[f"raw_{table_name}"])
     warehouse.control.seed(mark=mark)
     ingest_tables(data, warehouse, (table_name,))
     return warehouse.raw(table_name).read()

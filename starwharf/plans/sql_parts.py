@@ -24,6 +24,12 @@ def single_line(text: str) -> str:
     return rf"regexp_replace({text}, '[\r\n]', ' ', 'g')"
 
 
+def names_where(columns: Sequence[str], test: str) -> str:
+    """The comma-separated names of the columns that pass `test`, in which {0} stands for the column."""
+    names = (f"if({test.format(column)}, '{column}', NULL)" for column in columns)
+    return f"concat_ws(',', {', '.join(names)})"
+
+
 def csv_line(columns: Sequence[str]) -> str:
     """A row as a landed record."""
     texts = (single_line(f"coalesce({column}::varchar, '')") for column in columns)

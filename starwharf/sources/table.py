@@ -89,6 +89,11 @@ class StoredTable:
         if version.number == 0:
             self._publish(version)
 
+    def start_with(self, rows: DataFrame) -> None:
+        """Give a blank table its first rows. One that has been filled is left alone."""
+        if self.is_blank():
+            self.append(rows)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self._publish(self._current(), self._write(rows), batch=batch)
 

@@ -98,7 +98,7 @@ def take_over(warehouse: Warehouse, raw: Mapping[str, DataFrame], mark: Mark) ->
     contents = [(warehouse.raw(name), rows) for name, rows in raw.items()]
     for target, inputs, derive in RECIPES.values():
         contents.append((warehouse.star(target.name), derive(*(raw[name] for name in inputs))))
-    run_together(warehouse.spark, [partial(table.append, rows) for table, rows in contents if table.is_blank()])
+    run_together(warehouse.spark, [partial(table.start_with, rows) for table, rows in contents])
     warehouse.control.seed({"orders": "orderdate", "orderdetails": "orderdate"}, mark)
 
 
