@@ -18,6 +18,7 @@ SOURCE_DATE = date(2024, 12, 31)
 
 # One row for each line of each landed file. Line 1 of a file is its header.
 ARCHIVE_SCHEMA = "file_id bigint, line_no bigint, table_name string, batch_date date, csv_line string"
+QUARANTINE_SCHEMA = f"{ARCHIVE_SCHEMA}, reason string"
 
 _FIELDS = {
     "src_customers": sales.CUSTOMERS.fields,

@@ -103,6 +103,13 @@ class Journal:
     def read(self, number: int) -> dict:
         return json.loads(self._file(number).read_text())
 
+    def last(self) -> dict | None:
+        number = self.last_number()
+        return self.read(number) if number else None
+
+    def append(self, record: dict) -> None:
+        self.write(self.last_number() + 1, record)
+
     def write(self, number: int, record: dict) -> None:
         """Publish a record. It fails if another writer has taken the number since it was read."""
         self._file(number).publish_text(json.dumps(record) + "\n")

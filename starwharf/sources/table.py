@@ -31,12 +31,16 @@ class _Version:
     last_write: str | None = None
     last_batch: Batch | None = None
 
+    def includes(self, batch: Batch | None) -> bool:
+        return batch is not None and self.last_batch is not None and batch <= self.last_batch
+
 
 class StoredTable:
     """A table in a folder, for one writer at a time and any number of readers.
 
-    Each changing method takes an optional `batch`, which is stored together with the change. A job that
-    restarts asks `has_applied` and so applies every batch exactly once.
+    The methods that add to the table take an optional `batch`, which is stored together with the change.
+    They do nothing for a batch that is no later than the stored one, so a job that restarts applies every
+    batch exactly once.
     """
 
     # Up to this size, rewriting the whole table costs less than finding the files that must change.
@@ -62,6 +66,11 @@ class StoredTable:
         stored = self._scan(version.files)
         return stored if self._is_small(version) else within_range_of(stored, rows, column)
 
+    def read_last_write(self) -> DataFrame:
+        """The rows that the latest change wrote. After an `append`, these are the appended rows."""
+        version = self._current()
+        return self._scan(file for file in version.files if file.startswith(f"{version.last_write}/"))
+
     def read_with_outcome(self) -> DataFrame:
         """The current rows, each with the `Outcome` that the latest upsert had for it."""
         version = self._current()
@@ -79,10 +88,6 @@ class StoredTable:
     def last_batch(self) -> Batch | None:
         return self._current().last_batch
 
-    def has_applied(self, batch: Batch) -> bool:
-        last = self.last_batch()
-        return last is not None and batch <= last
-
     def create(self) -> None:
         """Publish the table, empty, unless it exists."""
         version = self._current()
@@ -95,13 +100,15 @@ class StoredTable:
             self.append(rows)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self._publish(self._current(), self._write(rows), batch=batch)
+        version = self._current()
+        if not version.includes(batch):
+            self._publish(version, self._write(rows), batch=batch)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> str:
+    def replace(self, rows: DataFrame) -> str:
         """Make `rows` the whole table, and return the plain Parquet folder that holds them."""
         version = self._current()
         written = self._write(rows)
-        self._publish(version, written, version.files, batch)
+        self._publish(version, written, version.files)
         return written.path
 
     def replace_partitions(self, rows: DataFrame, values: Collection) -> None:
@@ -127,8 +134,9 @@ class StoredTable:
         `change` also receives rows of other keys that share those files, and must pass them on.
         """
         version = self._current()
-        touched = self._files_holding(version, incoming, keys)
-        self._publish(version, self._write(change(self._scan(touched))), touched, batch)
+        if not version.includes(batch):
+            touched = self._files_holding(version, incoming, keys)
+            self._publish(version, self._write(change(self._scan(touched))), touched, batch)
 
     def upsert(
         self,
@@ -142,6 +150,8 @@ class StoredTable:
         Raises `AmbiguousMatch`, and changes nothing, if several incoming rows match one stored row.
         """
         version = self._current()
+        if version.includes(batch):
+            return 0
         touched = self._files_holding(version, incoming, keys)
         merged = upsert_with_outcome(self._scan(touched), incoming, keys, insert_only)
         seen = Observation()
@@ -162,9 +172,8 @@ class StoredTable:
     def add_totals(self, increments: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Add rows to a table of sums, which has one row per key. Null keys form groups too."""
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in keys]
-        self.rewrite(
-            increments, keys, lambda stored: stored.unionByName(increments).groupBy(*keys).agg(*sums), batch
-        )
+        added = increments.select(self.schema.names)
+        self.rewrite(added, keys, lambda stored: stored.union(added).groupBy(*keys).agg(*sums), batch)
 
     def compact(self, order_by: Sequence[str]) -> None:
         """Rewrite the table as evenly sized files of adjacent keys, so that a batch touches few of them."""
@@ -184,8 +193,7 @@ class StoredTable:
         return sorted((self._data / file).path for file in found if file not in live)
 
     def _current(self) -> _Version:
-        number = self._versions.last_number()
-        return _Version(**self._versions.read(number)) if number else _Version()
+        return _Version(**(self._versions.last() or {}))
 
     def _is_small(self, version: _Version) -> bool:
         return sum(version.files.values()) <= self.small_table_bytes

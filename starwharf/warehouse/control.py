@@ -47,9 +47,8 @@ class ControlTable:
                 self._write(ControlEntry(table_name, state.entry_no + 1, load_column, first_mark))
 
     def current(self, table_name: str) -> ControlEntry:
-        journal = self._journal(table_name)
-        number = journal.last_number()
-        return ControlEntry(**journal.read(number)) if number else ControlEntry(table_name)
+        entry = self._journal(table_name).last()
+        return ControlEntry(**entry) if entry else ControlEntry(table_name)
 
     def set_mark(self, table_name: str, mark: Mark) -> None:
         """Move a mark by hand. With None, the next extract starts from the beginning."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starwharf.sales import RAW_TABLES, STAR_TABLES
 from starwharf.schema import TableSpec
 from starwharf.session import run_together
-from starwharf.sources.dataset import ARCHIVE_SCHEMA
+from starwharf.sources.dataset import QUARANTINE_SCHEMA
 from starwharf.sources.files import SharedPath
 from starwharf.sources.scratch import scratch_dir
 from starwharf.sources.table import StoredTable
@@ -46,7 +46,7 @@ class Warehouse:
 
     def quarantine(self) -> StoredTable:
         """Archived records that were set aside one by one, each with the check that it fails."""
-        return StoredTable(self.spark, (self.root / "quarantine").path, f"{ARCHIVE_SCHEMA}, reason string")
+        return StoredTable(self.spark, (self.root / "quarantine").path, QUARANTINE_SCHEMA)
 
     def raw(self, table_name: str) -> StoredTable:
         return self._table("raw_zone", RAW_TABLES, table_name)

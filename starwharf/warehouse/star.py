@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starwharf import sales
 from starwharf.functions.money import line_total
 from starwharf.operators.cleaning import clean, project
+from starwharf.operators.incremental import Span, increment
 from starwharf.operators.joins import lookup
 from starwharf.operators.quality import Finding, RuleBook, check_tables, parse_rules
 from starwharf.operators.upsert import OUTCOME, Outcome
@@ -82,6 +83,11 @@ def sales_rows(raw_orders: DataFrame, raw_orderdetails: DataFrame) -> DataFrame:
     return join_order_headers(clean_orderdetails(raw_orderdetails), clean_orders(raw_orders))
 
 
+def recent_sales(lines: DataFrame, orders: DataFrame, span: Span) -> DataFrame:
+    """Fact rows straight from the source, for the orders in the span."""
+    return with_line_total(lines.join(increment(orders, span), "ordernumber")).select(sales.FACT_SALES.columns)
+
+
 class Recipe(NamedTuple):
     """A star table, the raw tables that feed it and the function that turns those into its rows."""
 

@@ -23,7 +23,7 @@ class MonthlySummary:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._ledger = StoredTable(spark, f"{path}/ledger", f"batch string, ordernumber bigint, {_TOTALS}")
+        self._ledger = StoredTable(spark, f"{path}/ledger", f"ordernumber bigint, {_TOTALS}")
         self._totals = StoredTable(spark, f"{path}/totals", _TOTALS)
 
     def read(self) -> DataFrame:
@@ -34,12 +34,14 @@ class MonthlySummary:
 
         A known line takes the new quantity and price and stays in its month.
         """
-        batch = batch_date.isoformat()
-        if not self._ledger.has_applied(batch):
-            self._ledger.append(self._entries(lines).withColumn("batch", F.lit(batch)), batch)
-        if not self._totals.has_applied(batch):
-            unseen = self._ledger.read().where(F.col("batch") > (self._totals.last_batch() or ""))
-            self._totals.add_totals(unseen.drop("batch", "ordernumber"), _GROUP, self._ledger.last_batch())
+        self._post_last_entries()
+        self._ledger.append(self._entries(lines), batch_date.isoformat())
+        self._post_last_entries()
+
+    def _post_last_entries(self) -> None:
+        """Bring the summary level with the ledger, which is a batch ahead if a run stopped in between."""
+        if batch := self._ledger.last_batch():
+            self._totals.add_totals(self._ledger.read_last_write(), _GROUP, batch)
 
     def _entries(self, lines: DataFrame) -> DataFrame:
         booked = (
