@@ -11,7 +11,7 @@ from starwharf.plans.customer_reports import customer_activity
 from starwharf.sources.dataset import Dataset
 from starwharf.sources.scratch import materialize_and_measure
 
-MEASURES = ("recency_days", "order_count", "revenue")
+POINT = {name: f"log1p(greatest({name}, 0))" for name in ("recency_days", "order_count", "revenue")}
 
 
 def customer_segments(
@@ -23,13 +23,16 @@ def customer_segments(
     The stored model holds that scaling and the centres. Reports the share of the variance that remains
     within segments.
     """
-    customers, count = materialize_and_measure(customer_activity(Dataset(spark, data_dir)), F.count("*"))
-    if count < 2:
+    point = f"struct({', '.join(POINT.values())})"
+    customers, count, all_alike = materialize_and_measure(
+        customer_activity(Dataset(spark, data_dir)), F.count("*"), F.expr(f"min({point}) <=> max({point})")
+    )
+    if all_alike:
         return customers.withColumn("segment", F.lit(0))
-    logarithms = ", ".join(f"log1p(greatest({name}, 0)) AS log_{name}" for name in MEASURES)
+    logarithms = ", ".join(f"{value} AS log_{name}" for name, value in POINT.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {logarithms} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"log_{name}" for name in MEASURES], outputCol="point"),
+        VectorAssembler(inputCols=[f"log_{name}" for name in POINT], outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
         KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=30, tol=0.01),
     ]

@@ -73,8 +73,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     """
     arcs = materialize(links.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight"))
     degrees = arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-    nodes, (count, unlinked) = materialize_and_measure(
-        nodes.join(degrees, "node", "left"), F.array(F.count("*"), F.count_if(F.isnull("neighbours")))
+    nodes, count, unlinked = materialize_and_measure(
+        nodes.join(degrees, "node", "left"), F.count("*"), F.count_if(F.isnull("neighbours"))
     )
     even = unlinked_score = 1 / max(count, 1)
     scores = nodes.select("node", "strength", F.lit(even).alias("score"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starwharf.functions.text import quoted
 from starwharf.operators.joins import lookup
+from starwharf.operators.views import query_views
 from starwharf.session import run_together, small_frame
 
 log = logging.getLogger(__name__)
@@ -88,7 +89,7 @@ def check_tables(
         if not declared and not queries:
             log.warning("no quality rules for table %s", table_name)
         steps += [partial(_run_checks, table_name, rows, group) for group in _shared_scans(declared)]
-        steps += [partial(_run_query, spark, table_name, rule, views or tables) for rule in queries]
+        steps += [partial(_run_query, table_name, rule, views or tables) for rule in queries]
     findings = [finding for found in run_together(spark, steps) for finding in found]
     for finding in findings:
         if finding.error_text:
@@ -156,15 +157,9 @@ def _run_checks(table_name: str, rows: DataFrame, rules: Sequence[Rule]) -> list
     return [finding for rule in rules for finding in _run_checks(table_name, rows, [rule])]
 
 
-def _run_query(
-    spark: SparkSession, table_name: str, rule: Rule, views: Mapping[str, DataFrame]
-) -> list[Finding]:
-    """The rule runs as a subquery, so it can only read, and the views exist for this statement alone."""
-    body = rule.sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-    names = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{view{n}}})" for n, name in enumerate(views))
-    frames = {f"view{n}": rows for n, rows in enumerate(views.values())}
+def _run_query(table_name: str, rule: Rule, views: Mapping[str, DataFrame]) -> list[Finding]:
     try:
-        first = spark.sql(f"WITH {names} SELECT * FROM (\n{body}\n)", **frames).first()
+        first = query_views(rule.sql, views).first()
         if first is None:
             raise ValueError("the query returned no row")
         return [Finding(table_name, rule.name, None if first[0] is None else int(first[0]))]

@@ -189,6 +189,7 @@ def sales_team_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(F.sum("customers"), F.lit(0)).alias("customer_count"),
             total("revenue").alias("team_revenue"),
         )
+        .join(selves.selectExpr("child AS employeenumber"), "employeenumber", "left_semi")
     )
 
 

@@ -42,9 +42,9 @@ def read_landing(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return records.where(F.assert_true(F.isnull("reason"), problem).isNull()).select(spec.columns)
 
 
-def preview(spark: SparkSession, path: str, lines: int = 5) -> DataFrame:
-    """The first lines of a landed folder, normally a header and four records."""
-    return spark.read.text(path).limit(lines).toDF("csv_line")
+def first_lines(spark: SparkSession, path: str, count: int = 5) -> list[str]:
+    """A glance at a landed folder, normally a header and four records."""
+    return [row.value for row in spark.read.text(path).take(count)]
 
 
 def write_batches(records: DataFrame, spec: TableSpec, path: str) -> dict[date, str]:

@@ -27,10 +27,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
-    """Materialize rows and take one aggregate of them in the same pass."""
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The materialized rows, followed by some aggregates of them that are taken in the same pass."""
     seen = Observation()
-    return materialize(rows.observe(seen, aggregate.alias("value"))), seen.get["value"]
+    stored = materialize(rows.observe(seen, *(value.alias(str(n)) for n, value in enumerate(aggregates))))
+    measured = seen.get
+    return stored, *(measured[str(n)] for n in range(len(aggregates)))
 
 
 def share_as(rows: DataFrame, name: str) -> DataFrame:

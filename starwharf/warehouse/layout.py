@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwharf.operators.views import query_views
 from starwharf.sales import RAW_TABLES, STAR_TABLES
 from starwharf.schema import TableSpec
 from starwharf.session import run_together
@@ -55,9 +56,15 @@ class Warehouse:
         return self._table("processed_zone", STAR_TABLES, table_name)
 
     def views(self) -> dict[str, DataFrame]:
-        """The current raw and star tables, under the names that SQL rules use for them."""
-        raw = {f"raw_{name}": self.raw(name).read() for name in RAW_TABLES}
-        return raw | {name: self.star(name).read() for name in STAR_TABLES}
+        """The current tables by their names in SQL: raw_zone.orders or raw_orders, processed_zone.fact_sales."""
+        views = {f"processed_zone.{name}": self.star(name).read() for name in STAR_TABLES}
+        for name in RAW_TABLES:
+            views[f"raw_zone.{name}"] = views[f"raw_{name}"] = self.raw(name).read()
+        return views
+
+    def sql(self, query: str) -> DataFrame:
+        """The result of a query over the `views`."""
+        return query_views(query, self.views())
 
     def add_report(self, kind: str, records: Iterable[NamedTuple]) -> None:
         """Keep a job's few result lines, such as quality findings, with the time of the run."""

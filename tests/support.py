@@ -17,6 +17,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def one_row(data_dir: str, statement: str) -> tuple:
+    [row] = connect(data_dir).sql(statement).fetchall()
+    return row
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples, sorted by their exact values first, since floats may differ in the last digits."""
 
