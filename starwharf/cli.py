@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from starwharf.catalog import jobs
 from starwharf.operators.quality import RuleBook, parse_rules
-from starwharf.sales import RAW_TABLES
+from starwharf.sales import RAW_TABLES, STAR_TABLES
 from starwharf.session import build_session
 from starwharf.sources.dataset import Dataset
 from starwharf.sources.files import ConcurrentWrite, SharedPath
@@ -28,7 +28,7 @@ from starwharf.warehouse import (
 )
 from starwharf.warehouse.extract import Source
 from starwharf.warehouse.refresh import changes_frame
-from starwharf.warehouse.star import RECIPES
+from starwharf.warehouse.star import RECIPES, update_fact
 
 log = logging.getLogger("starwharf")
 
@@ -66,7 +66,20 @@ def load(args: argparse.Namespace) -> None:
 
 def build(args: argparse.Namespace) -> None:
     """Check and clean raw tables and upsert them into their star table."""
-    build_star_table(_warehouse(args), args.table, _rules(args))
+    if not args.changed_only:
+        build_star_table(_warehouse(args), args.table, _rules(args))
+    elif args.table == "orders":
+        update_fact(_warehouse(args))
+    else:
+        raise ValueError("--changed-only applies to orders alone")
+
+
+def compact(args: argparse.Namespace) -> None:
+    """Rewrite a raw or star table as files of adjacent keys, and list the files that it no longer needs."""
+    warehouse = _warehouse(args)
+    table = warehouse.raw(args.table) if args.table in RAW_TABLES else warehouse.star(args.table)
+    table.compact((RAW_TABLES | STAR_TABLES)[args.table].keys)
+    print(*table.superseded_files(), sep="\n")
 
 
 def marks(args: argparse.Namespace) -> None:
@@ -134,7 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     loading = add(load, "--warehouse")
     loading.add_argument("table", choices=RAW_TABLES)
     loading.add_argument("--skip-rejected", action="store_true", help="report a bad batch and go on")
-    add(build, "--warehouse", "--rules").add_argument("table", choices=RECIPES)
+    building = add(build, "--warehouse", "--rules")
+    building.add_argument("table", choices=RECIPES)
+    building.add_argument("--changed-only", action="store_true", help="redo only newly loaded orders, unchecked")
+    add(compact, "--warehouse").add_argument("table", choices=RAW_TABLES | STAR_TABLES)
     add(marks, "--warehouse", "--result")
     add(preview, "--warehouse").add_argument("table")
     add(sql, "--warehouse", "--result").add_argument("query")

@@ -17,7 +17,9 @@ from starwharf.sources.scratch import materialize
 MONTHLY_DECAY = 0.95
 
 
-def product_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = 2024) -> DataFrame:
+def product_demand_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = 2024
+) -> DataFrame:
     """Forecast every product's units in October, November and December from the orders up to September.
 
     Reports the summed absolute error on those three months, beside that of repeating September.

@@ -8,6 +8,9 @@ from starwharf.sources.dataset import Dataset
 from starwharf.sources.scratch import materialize, scratch_dir
 from starwharf.sources.table import StoredTable
 
+WORD = r"[\p{L}\p{N}]+"
+
+# Added to every count, so that one unseen word does not rule a label out.
 SMOOTHING = 0.5
 
 AGREEMENT_SCHEMA = "productline string, product_count bigint, agreement double"
@@ -33,31 +36,33 @@ def classify_from_others(texts: DataFrame) -> DataFrame:
     """(id, label, predicted) for texts (id, label, text), by naive Bayes on their sets of words.
 
     The model is only counts, so taking a text's own counts off gives exactly the model learned from all
-    the other texts. Every text is thus judged by a model that never saw its label, in a single pass.
+    the other texts. Every text is thus classified by a model that never saw its label, in a single pass.
     """
     # Every text also gets the empty word. Its counts are the label sizes, and it lets every label compete.
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0))
-    tokens = (
-        texts.withColumn("words", F.explode(F.array(words)))
-        .selectExpr("id", "label", "size(words) AS length", "explode(array_append(words, '')) AS word")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
+    tokens = materialize(
+        texts.withColumn("words", words).selectExpr(
+            "id", "label", "size(words) AS length", "explode(array_append(words, '')) AS word"
+        )
     )
-    tokens = materialize(tokens)
     counts = materialize(tokens.groupBy("word", F.col("label").alias("candidate")).count())
     sizes = counts.groupBy("candidate").agg(
         F.expr("sum(IF(word = '', count, 0)) AS texts"), F.expr("sum(IF(word = '', 0, count)) AS words")
     )
-    vocabulary = counts.agg(F.count_distinct("word")).scalar()
-    own = "int(candidate = label)"
-    return (
+
+    own, length = (F.col("candidate") == F.col("label")).cast("int"), F.col("length")
+    word_evidence = F.when(F.col("word") != "", F.log1p((F.col("count") - own) / SMOOTHING)).otherwise(0)
+    evidence = (
         tokens.join(counts, "word")
         .groupBy("id", "label", "length", "candidate")
-        .agg(F.expr(f"sum(IF(word = '', 0, log1p((count - {own}) / {SMOOTHING}D))) AS evidence"))
-        .transform(lookup, sizes, ["candidate"], "inner")
-        .withColumn("vocabulary", vocabulary)
-        .withColumn(
-            "score",
-            F.expr(f"log(texts - {own}) + evidence - length * log((words - {own} * length) / {SMOOTHING}D + vocabulary)"),
-        )
+        .agg(F.sum(word_evidence).alias("evidence"))
+    )
+    vocabulary = counts.agg(F.count_distinct("word")).scalar()
+    cost_per_word = F.log((F.col("words") - own * length) / SMOOTHING + vocabulary)
+    score = F.log(F.col("texts") - own) + F.col("evidence") - length * cost_per_word
+    return (
+        lookup(evidence, sizes, ["candidate"], "inner")
+        .withColumn("score", F.round(score, 9))
         .groupBy("id", "label")
-        .agg(F.expr("max(struct(round(score, 9), candidate)).candidate AS predicted"))
+        .agg(F.max(F.struct("score", "candidate"))["candidate"].alias("predicted"))
     )

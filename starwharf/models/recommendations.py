@@ -1,9 +1,10 @@
 """Recommending products that a customer has not bought, from association rules between products."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwharf.models.store import ModelStore
@@ -18,41 +19,44 @@ from starwharf.sources.scratch import materialize
 MIN_SUPPORT = 2
 MIN_CONFIDENCE = 0.02
 
-_OWNED = ["customernumber", "productcode"]
+_PURCHASE = ["customernumber", "productcode"]
 _RANKS_PER_ROW = 1_000
 
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: date = RAW_ZONE_MARK, count: int = 10
 ) -> DataFrame:
-    """`count` new products for every customer with purchases by the cut-off, best first.
+    """Ten new products, or `count`, for every customer with purchases by the cut-off, best first.
 
     A product scores the summed confidence of the rules that lead to it from the customer's purchases. Best
     sellers fill the places that rules leave open. Reports how many customers went on to order one of
     their recommendations, and how many would have with best sellers alone.
     """
     lines = Dataset(spark, data_dir).order_lines()
-    known = materialize(lines.where(F.col("orderdate") <= cut_off).select("ordernumber", *_OWNED))
-    owned = materialize(known.select(_OWNED).distinct())
-    rules, best_sellers = run_together(spark, [partial(association_rules, known), partial(unowned_best_sellers, owned, count)])
-
-    suggested = owned.join(rules, "productcode").selectExpr("customernumber", "suggestion AS productcode", "confidence")
-    scored = (
-        suggested.unionByName(best_sellers, allowMissingColumns=True)
-        .groupBy(_OWNED)
-        .agg(F.round(F.sum("confidence"), 9).alias("score"), F.min("sales_rank").alias("sales_rank"))
-        .join(owned, _OWNED, "left_anti")
+    known = materialize(lines.where(F.col("orderdate") <= cut_off).select("ordernumber", *_PURCHASE))
+    owned = materialize(known.select(_PURCHASE).distinct())
+    rules, best_sellers = run_together(
+        spark, [partial(association_rules, known), partial(unowned_best_sellers, owned, count)]
     )
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("sales_rank"), "productcode"]
-    chosen = materialize(_top(scored, best_first, count).select("customernumber", "recommendation_no", "productcode"))
-
-    later = lines.where(F.col("orderdate") > cut_off).select(_OWNED).distinct()
-    offers = chosen.unionByName(best_sellers, allowMissingColumns=True).join(later, _OWNED, "left_semi")
-    hits = offers.selectExpr(
-        "count(DISTINCT customernumber) FILTER (WHERE sales_rank IS NULL) AS hits",
-        "count(DISTINCT customernumber) FILTER (WHERE sales_rank IS NOT NULL) AS best_seller_hits",
+    scored = (
+        owned.join(rules, "productcode")
+        .selectExpr("customernumber", "suggestion AS productcode", "confidence")
+        .unionByName(best_sellers, allowMissingColumns=True)
+        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+        .groupBy(_PURCHASE)
+        .agg(
+            F.round(F.sum("confidence"), 9).alias("score"),
+            F.min("sales_rank").alias("sales_rank"),
+            F.max("is_owned").alias("is_owned"),
+        )
+        .where("is_owned IS NULL")
     )
-    ModelStore(spark, out_dir).report(**hits.first().asDict())
+    ranked = _top(scored, [F.desc_nulls_last("score"), F.asc_nulls_last("sales_rank"), "productcode"], count)
+    chosen = materialize(ranked.selectExpr("customernumber", "place AS recommendation_no", "productcode"))
+
+    later = lines.where(F.col("orderdate") > cut_off).select(_PURCHASE).distinct()
+    hits, baseline = run_together(spark, [partial(_hits, offers, later) for offers in (chosen, best_sellers)])
+    ModelStore(spark, out_dir).report(hits=hits, best_seller_hits=baseline)
     return chosen
 
 
@@ -71,22 +75,27 @@ def unowned_best_sellers(owned: DataFrame, count: int) -> DataFrame:
     They lie within the first `count` ranks plus one for each of the customer's own products up there, so
     no customer is ever paired with the whole catalogue.
     """
-    buyers = owned.groupBy("productcode").count()
-    ranks = with_position(buyers, [F.desc("count"), "productcode"], "sales_rank").drop("count")
+    buyers = owned.groupBy("productcode").agg(F.count("*").alias("buyers"))
+    ranks = with_position(buyers, [F.desc("buyers"), "productcode"], "sales_rank").drop("buyers")
     owned_ranks = owned.join(ranks, "productcode").drop("productcode")
+    sizes = owned.groupBy("customernumber").agg(F.count("*").alias("products"))
     reach = (
-        lookup(owned_ranks, owned.groupBy("customernumber").count(), ["customernumber"], "inner")
+        lookup(owned_ranks, sizes, ["customernumber"], "inner")
         .groupBy("customernumber")
-        .agg(F.expr(f"{count} + count_if(sales_rank <= count + {count}) AS reach"))
+        .agg(F.expr(f"{count} + count_if(sales_rank <= products + {count}) AS reach"))
     )
     candidates = reach.selectExpr("*", f"explode(sequence(1, reach, {_RANKS_PER_ROW})) AS start").selectExpr(
         "customernumber", f"explode(sequence(start, least(reach, start + {_RANKS_PER_ROW - 1}))) AS sales_rank"
     )
     unowned = candidates.join(owned_ranks, ["customernumber", "sales_rank"], "left_anti")
-    return materialize(_top(unowned, ["sales_rank"], count).drop("recommendation_no").join(ranks, "sales_rank"))
+    return materialize(_top(unowned, ["sales_rank"], count).drop("place").join(ranks, "sales_rank"))
 
 
-def _top(rows: DataFrame, order_by: list, count: int) -> DataFrame:
+def _top(rows: DataFrame, order_by: Sequence[Column | str], count: int) -> DataFrame:
     """Spark applies this limit in every task before the shuffle, so a busy customer sends few rows."""
-    number = F.row_number().over(Window.partitionBy("customernumber").orderBy(order_by))
-    return rows.withColumn("recommendation_no", number).where(F.col("recommendation_no") <= count)
+    place = F.row_number().over(Window.partitionBy("customernumber").orderBy(*order_by))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _hits(offers: DataFrame, purchases: DataFrame) -> int:
+    return offers.join(purchases, _PURCHASE, "left_semi").select("customernumber").distinct().count()

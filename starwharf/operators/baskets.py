@@ -8,6 +8,7 @@ looked up afterwards, for the pairs that did turn up, which makes the counts exa
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, narrow: int = NARROW_BA
     `members` has the columns basket and item, without nulls; repeated rows count once. `narrow` is about
     the most items that are ever gathered in one row. It has no effect on the result.
     """
-    return _Baskets(members, [], min_baskets, narrow).frequent_pairs()
+    return _Baskets.of(members, [], min_baskets, narrow).frequent_pairs(min_baskets)
 
 
 def frequent_sets(
@@ -35,95 +36,109 @@ def frequent_sets(
     A set is a frequent pair within the baskets that hold its earlier items. So each size is one more pair
     count, over only those occurrences that survived the size before.
     """
-    found, prefix, may_be_wide = [], [], True
+    found, baskets = [], _Baskets.of(members, [], min_baskets, narrow)
     for size in range(2, max_size + 1):
-        baskets = _Baskets(members, prefix, min_baskets, narrow, may_be_wide)
-        pairs = materialize(baskets.frequent_pairs())
+        baskets = replace(baskets, narrow=materialize(baskets.narrow))
+        pairs = materialize(baskets.frequent_pairs(min_baskets))
         if size >= min_size:
-            found.append(pairs.select(F.array(*prefix, "item_a", "item_b").alias("items"), "baskets"))
+            found.append(pairs.select(F.array(baskets.pair).alias("items"), "baskets"))
         if size < max_size:
-            prefix, may_be_wide = [*prefix, f"prefix_{size}"], baskets.has_wide
-            renames = {"item_a": prefix[-1], "item_b": "item"}
-            members = materialize(baskets.occurrences(pairs).withColumnsRenamed(renames))
+            prefix = [*baskets.prefix, f"prefix_{size}"]
+            members = baskets.occurrences(pairs).withColumnsRenamed({"item_a": prefix[-1], "item_b": "item"})
+            if baskets.wide:
+                baskets = _Baskets.of(materialize(members), prefix, min_baskets, narrow)
+            else:
+                baskets = _Baskets(prefix, _gathered(members, prefix))
     return union_all(found)
 
 
-class _Baskets:
-    """Memberships (context, basket, item), divided into narrow baskets and wide ones attended or sat out."""
-
-    def __init__(
-        self, members: DataFrame, context: Sequence[str], min_baskets: int, narrow: int, may_be_wide: bool = True
-    ):
-        self.min_baskets, self.tile_size = min_baskets, narrow
-        self.context = list(context)
-        self.basket, self.pair = [*context, "basket"], [*context, "item_a", "item_b"]
-        self.narrow, self.has_wide = members, False
-        if may_be_wide:
-            sizes = members.groupBy(self.basket).agg(F.count("*").alias("size")).where(F.col("size") > narrow)
-            wide_baskets, self.has_wide = materialize_and_measure(sizes, F.count("*") > 0)
-        if self.has_wide:
-            self.narrow = members.join(wide_baskets, self.basket, "left_anti")
-            self.wide = materialize(self._with_absences(members.join(wide_baskets, self.basket).distinct()))
-
-    def frequent_pairs(self) -> DataFrame:
-        counts = self._listed().groupBy(self.pair).agg(F.count("*").alias("baskets"))
-        if self.has_wide:
-            counts = materialize(counts)
-            unlisted = self._sat_out(counts).select(*self.pair, F.lit(1).alias("baskets"))
-            counts = counts.unionByName(unlisted).groupBy(self.pair).agg(F.sum("baskets").alias("baskets"))
-        return counts.where(F.col("baskets") >= self.min_baskets)
+def _gathered(members: DataFrame, prefix: Sequence[str]) -> DataFrame:
+    items = F.sort_array(F.collect_set("item")).alias("items")
+    return members.groupBy(*prefix, "basket").agg(items).where("size(items) > 1")
 
-    def occurrences(self, pairs: DataFrame) -> DataFrame:
-        """One row for each of the given pairs and each basket that holds it."""
-        listed = self._listed().join(pairs, self.pair, "left_semi")
-        return listed.unionByName(self._sat_out(pairs)) if self.has_wide else listed
 
-    def _with_absences(self, wide: DataFrame) -> DataFrame:
-        membership = [*self.basket, "item"]
-        widest_first = Window.partitionBy(*self.context, "item").orderBy(F.desc("size"), "basket")
-        ranked = wide.withColumn("rank", F.row_number().over(widest_first))
-        absences = ranked.where(F.col("rank") < self.min_baskets).select(*membership, "rank")
-        return lookup(wide, absences, membership).selectExpr(*membership, "size", "rank IS NOT NULL AS sits_out")
+class _WideBaskets:
+    """Distinct memberships (prefix, basket, item, size) of wide baskets, each attended or sat out."""
 
-    def _listed(self) -> DataFrame:
-        pairs = (
-            self.narrow.groupBy(self.basket)
-            .agg(F.sort_array(F.collect_set("item")).alias("items"))
-            .selectExpr(*self.basket, "items", "posexplode(items) AS (place, item_a)")
-            .selectExpr(*self.basket, "item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
-        )
-        return pairs.unionByName(self._tiled()) if self.has_wide else pairs
+    def __init__(self, members: DataFrame, prefix: Sequence[str], min_baskets: int, chunk_size: int):
+        self.prefix, self.basket, self.chunk_size = prefix, [*prefix, "basket"], chunk_size
+        membership = [*self.basket, "item"]
+        widest_first = Window.partitionBy(*prefix, "item").orderBy(F.desc("size"), "basket")
+        ranked = members.select(*membership, F.row_number().over(widest_first).alias("rank"))
+        marked = members.join(ranked.where(F.col("rank") < min_baskets), membership, "left")
+        self.members = materialize(marked.withColumn("sits_out", F.isnotnull("rank")))
 
-    def _tiled(self) -> DataFrame:
-        """The pairs among a wide basket's attending items, in tiles of two chunks spread over the cluster."""
+    def attended_pairs(self) -> DataFrame:
+        """The pairs among each basket's attending items, as tiles of two chunks spread over the cluster."""
         chunks = (
-            self.wide.where("NOT sits_out")
-            .withColumn("chunks", F.ceil(F.col("size") / self.tile_size))
-            .groupBy(*self.basket, "chunks", F.pmod(F.xxhash64("item"), "chunks").alias("chunk"))
+            self.members.where("NOT sits_out")
+            .withColumn("n", F.ceil(F.col("size") / self.chunk_size))
+            .groupBy(*self.basket, "n", F.pmod(F.xxhash64("item"), "n").alias("chunk"))
             .agg(F.collect_list("item").alias("items"))
         )
-        across = chunks.selectExpr(*self.basket, "chunk AS x", "explode(sequence(0, chunk)) AS y", "items AS xs")
-        down = chunks.selectExpr(
-            *self.basket, "explode(sequence(chunk, chunks - 1)) AS x", "chunk AS y", "items AS ys"
-        )
+        xs = chunks.selectExpr(*self.basket, "chunk AS x", "explode(sequence(0, chunk)) AS y", "items AS xs")
+        ys = chunks.selectExpr(*self.basket, "explode(sequence(chunk, n - 1)) AS x", "chunk AS y", "items")
         tile = [*self.basket, "x", "y"]
         return (
-            spread(across, *tile)
-            .join(down, tile)
+            spread(xs, *tile)
+            .join(ys, tile)
             .withColumn("one", F.explode("xs"))
-            .withColumn("other", F.explode("ys"))
+            .withColumn("other", F.explode("items"))
             .where("x <> y OR one < other")
             .selectExpr(*self.basket, "least(one, other) AS item_a", "greatest(one, other) AS item_b")
         )
 
-    def _sat_out(self, pairs: DataFrame) -> DataFrame:
-        """The occurrences that `_listed` leaves out: fewer than `min_baskets` lookups per pair and item."""
+    def sat_out(self, pairs: DataFrame) -> DataFrame:
+        """The given pairs' other occurrences, found by a few lookups per pair."""
 
-        def look_up(absent: str, other: str, other_memberships: DataFrame) -> DataFrame:
-            absences = self.wide.where("sits_out").selectExpr(*self.basket, f"item AS {absent}")
-            present = other_memberships.selectExpr(*self.basket, f"item AS {other}")
-            possible = pairs.select(self.pair).join(absences, [*self.context, absent])
+        def look_up(absent: str, other: str, other_members: DataFrame) -> DataFrame:
+            absences = self.members.where("sits_out").selectExpr(*self.basket, f"item AS {absent}")
+            present = other_members.selectExpr(*self.basket, f"item AS {other}")
+            possible = pairs.drop("baskets").join(absences, [*self.prefix, absent])
             return possible.join(present, [*self.basket, other], "left_semi")
 
-        only_b_absent = look_up("item_b", "item_a", self.wide.where("NOT sits_out"))
-        return look_up("item_a", "item_b", self.wide).unionByName(only_b_absent)
+        only_b_absent = look_up("item_b", "item_a", self.members.where("NOT sits_out"))
+        return look_up("item_a", "item_b", self.members).unionByName(only_b_absent)
+
+
+@dataclass(frozen=True)
+class _Baskets:
+    """The baskets within each prefix: narrow ones as rows of sorted items, and wide ones if there are any."""
+
+    prefix: Sequence[str]
+    narrow: DataFrame
+    wide: _WideBaskets | None = None
+
+    @classmethod
+    def of(cls, members: DataFrame, prefix: Sequence[str], min_baskets: int, narrow: int) -> "_Baskets":
+        basket = [*prefix, "basket"]
+        sizes = members.groupBy(basket).agg(F.count("*").alias("size"))
+        wide_sizes, wide_count = materialize_and_measure(sizes.where(F.col("size") > narrow), F.count("*"))
+        if not wide_count:
+            return cls(prefix, _gathered(members, prefix))
+        sized = materialize(lookup(members.distinct(), wide_sizes, basket))
+        wide = _WideBaskets(sized.where("size IS NOT NULL"), prefix, min_baskets, narrow)
+        return cls(prefix, _gathered(sized.where("size IS NULL"), prefix), wide)
+
+    @property
+    def pair(self) -> list[str]:
+        return [*self.prefix, "item_a", "item_b"]
+
+    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+        counts = self._listed().groupBy(self.pair).agg(F.count("*").alias("baskets"))
+        if self.wide:
+            counts = materialize(counts)
+            unlisted = self.wide.sat_out(counts).select(*self.pair, F.lit(1).alias("baskets"))
+            counts = counts.unionByName(unlisted).groupBy(self.pair).agg(F.sum("baskets").alias("baskets"))
+        return counts.where(F.col("baskets") >= min_baskets)
+
+    def occurrences(self, pairs: DataFrame) -> DataFrame:
+        """One row for each of the given pairs and each basket that holds it."""
+        listed = self._listed().join(pairs, self.pair, "left_semi")
+        return listed.unionByName(self.wide.sat_out(pairs)) if self.wide else listed
+
+    def _listed(self) -> DataFrame:
+        pairs = self.narrow.selectExpr("*", "posexplode(items) AS (place, item_a)").selectExpr(
+            *self.prefix, "basket", "item_a", "explode(slice(items, place + 2, size(items))) AS item_b"
+        )
+        return pairs.unionByName(self.wide.attended_pairs()) if self.wide else pairs

@@ -34,15 +34,15 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, at: str, since: s
     return joined.drop("_key", "_is_first", "_until")
 
 
-def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The rows whose `column` lies within its range in `others`, or is null as it is in one of them.
+def in_range_of(rows: DataFrame, column: str) -> Column:
+    """Whether `column` lies within the range that it has in `rows`, or is null as it is in one of them.
 
-    The filter reaches a Parquet scan, which skips the row groups outside the range. With keys that rise
-    over time, a recent batch then reads only the recent part of a table.
+    As a filter, this reaches a Parquet scan, which skips the row groups outside the range. With keys that
+    rise over time, a recent batch then meets only the recent part of a table.
     """
-    low, high, has_nulls = others.agg(F.min(column), F.max(column), F.bool_or(F.isnull(column))).first()
+    low, high, has_nulls = rows.agg(F.min(column), F.max(column), F.bool_or(F.isnull(column))).first()
     inside = F.col(column).between(low, high)
-    return rows.where(inside | F.isnull(column) if has_nulls else inside)
+    return inside | F.isnull(column) if has_nulls else inside
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:

@@ -14,6 +14,7 @@ _FIELD = r'"([^"\r\n]*+(?:""[^"\r\n]*+)*+)"'
 
 # How values are written. Whether one is in range, or a real day, is left to the cast.
 _SPELLINGS = {
+    "string": r'[^"\r\n]++',
     "int": "-?[0-9]+",
     "bigint": "-?[0-9]+",
     MONEY: r"-?[0-9]{1,8}\.[0-9]{2}",
@@ -27,14 +28,18 @@ def parse_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
     An empty field is null and nothing is trimmed. `reason` is null for a sound record. Otherwise it names
     the first check that fails: format (quoting or number of fields), required, type or length.
     """
-    record = rf"\A{_FIELD}(?:,{_FIELD}){{{len(spec.fields) - 1}}}\z"
-    texts = f"IF(csv_line RLIKE r'{record}', regexp_extract_all(csv_line, r'{_FIELD}', 1), NULL)"
+    plain = ",".join(f'"(?:{_SPELLINGS[field.type]})?"' for field in spec.fields)
+    # Most records are plain: rightly spelled and without inner quotes. One match and a split settle them.
+    texts = rf"""CASE WHEN _plain THEN split(replace(substr(csv_line, 2), '","', '"'), '"')
+                      WHEN csv_line RLIKE r'\A{",".join([_FIELD] * len(spec.fields))}\z'
+                      THEN regexp_extract_all(csv_line, r'{_FIELD}', 1) END"""
     values = ", ".join(f"{_value(field, text)} AS {quoted(field.name)}" for field, text in _slots(spec))
     # The one-element generators stop the optimizer from copying these expressions into each later use.
     return (
-        lines.selectExpr("*", f"explode(array({texts})) AS _texts")
+        lines.selectExpr("*", rf"explode(array(csv_line RLIKE r'\A{plain}\z')) AS _plain")
+        .selectExpr("*", f"explode(array({texts})) AS _texts")
         .selectExpr("*", f"inline(array(struct({values})))")
-        .selectExpr("* EXCEPT (_texts)", f"{_reason(spec)} AS reason")
+        .selectExpr("* EXCEPT (_plain, _texts)", f"{_reason(spec)} AS reason")
     )
 
 
@@ -45,7 +50,8 @@ def _slots(spec: TableSpec) -> list[tuple[Field, str]]:
 def _value(field: Field, text: str) -> str:
     if field.type == "string":
         return f"""IF({text} = '', NULL, replace({text}, '""', '"'))"""
-    return rf"IF({text} RLIKE r'\A{_SPELLINGS[field.type]}\z', try_cast({text} AS {field.type}), NULL)"
+    is_spelled = rf"{text} <> '' AND (_plain OR {text} RLIKE r'\A{_SPELLINGS[field.type]}\z')"
+    return f"IF({is_spelled}, try_cast({text} AS {field.type}), NULL)"
 
 
 def _reason(spec: TableSpec) -> str:

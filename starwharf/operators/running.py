@@ -7,7 +7,7 @@ Spark samples the cuts anew in each computation, so the blocks are written once
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starwharf.operators.joins import lookup
@@ -26,14 +26,12 @@ def with_position(rows: DataFrame, order_by: Order, name: str, path: str | None
     path = path or scratch_dir(spark, "sorted")
     rows.orderBy(*order_by).write.option("maxRecordsPerFile", 0).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
-    stored = stored.selectExpr(
-        "*", "int(split_part(_metadata.file_name, '-', 2)) AS _block", "_metadata.row_index AS _index"
-    )
-    earlier = _before(Window.orderBy("_block"))
-    offsets = stored.groupBy("_block").count().select("_block", F.sum("count").over(earlier).alias("_offset"))
+    stored = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
+    earlier = _before(Window.orderBy(F.expr("int(split_part(_file, '-', 2))")))
+    offsets = stored.groupBy("_file").count().select("_file", F.sum("count").over(earlier).alias("_offset"))
     position = F.expr("coalesce(_offset, 0) + _index + 1")
     # One row per shuffle partition, whatever the size of the table.
-    return stored.join(F.broadcast(offsets), "_block").select(position.alias(name), *rows.columns)
+    return stored.join(F.broadcast(offsets), "_file").select(position.alias(name), *rows.columns)
 
 
 def with_preceding(
@@ -96,5 +94,5 @@ def medians(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
     return middle.groupBy(*group_by).agg(F.max("group_rows").alias("group_rows"), F.avg(value).alias("median"))
 
 
-def _before(window):
+def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

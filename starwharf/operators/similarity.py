@@ -1,8 +1,9 @@
 """An exact Jaccard self-join of sets that never compares all pairs and never gathers a set in one row.
 
-It uses length and prefix filters (Xiao, Wang, Lin and Yu, 2008) with a lengthened prefix (Wang, Li and
-Feng, 2012). With every set's tokens ranked from rare to common, two similar sets must meet early in both
-rankings. The most common tokens come last, so they bring no pair together.
+With every set's tokens ranked from rare to common, two similar sets must share a token that comes early
+in both (Xiao, Wang, Lin and Yu, 2008). The most common tokens come last, so they bring no pair together.
+Most pairs that do meet are then ruled out by a bitmap of each set (Sandes, Teodoro and Melo, 2020), and
+only the rest have their shared tokens counted.
 """
 
 from fractions import Fraction
@@ -10,12 +11,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwharf.operators.joins import lookup, spread
+from starwharf.operators.joins import lookup
 from starwharf.operators.running import with_position
 from starwharf.sources.scratch import materialize
 
-# Candidates must share this many early tokens. Asking for a second one rules out chance meetings.
-_EARLY_MATCHES = 2
+_BITMAP_WORDS = 4
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -29,14 +29,14 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     members = materialize(members.distinct())
     candidates = _candidates(_ranked(members, min_size), threshold)
     return (
-        candidates.join(members.selectExpr("set_id AS small", "token"), "small")
-        .join(members.selectExpr("set_id AS large", "token"), ["large", "token"], "left_semi")
+        candidates.join(members.selectExpr("set_id AS small_id", "token"), "small_id")
+        .join(members.selectExpr("set_id AS large_id", "token"), ["large_id", "token"], "left_semi")
         .groupBy(candidates.columns)
         .agg(F.count("*").alias("shared"))
         .where("shared >= needed")
         .selectExpr(
-            "least(small, large) AS set_a",
-            "greatest(small, large) AS set_b",
+            "least(small_id, large_id) AS set_a",
+            "greatest(small_id, large_id) AS set_b",
             "shared",
             "shared / (both_sizes - shared) AS similarity",
         )
@@ -44,34 +44,45 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
 
 
 def _ranked(members: DataFrame, min_size: int) -> DataFrame:
-    """Each membership with its set's size and the tokens `ahead`: itself and the set's more common ones."""
+    """Each membership with its set's size and bitmap, and the tokens `ahead`: itself and the more common.
+
+    Every token flips one bit, so two bitmaps never differ in more bits than their sets do in tokens.
+    """
     frequency = members.groupBy("token").agg(F.count("*").alias("sets"))
     placed = with_position(lookup(members, frequency, ["token"]), ["set_id", "sets", "token"], "position")
-    sets = placed.groupBy("set_id").agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    words = (f"bit_xor(IF(bit DIV 64 = {word}, shiftleft(1L, bit), 0))" for word in range(_BITMAP_WORDS))
+    sets = (
+        placed.withColumn("bit", F.pmod(F.hash("token"), 64 * _BITMAP_WORDS))
+        .groupBy("set_id")
+        .agg(
+            F.count("*").alias("size"),
+            F.max("position").alias("last"),
+            F.array(*map(F.expr, words)).alias("bitmap"),
+        )
+    )
     ranked = lookup(placed, sets.where(F.col("size") >= min_size), ["set_id"], "inner")
-    return ranked.selectExpr("set_id", "token", "size", "last - position + 1 AS ahead")
+    return ranked.selectExpr("set_id", "token", "size", "bitmap", "last - position + 1 AS ahead")
 
 
 def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs that may be similar, with the number of shared tokens `needed` for it."""
 
-    def at_least(share: Fraction, size: str) -> str:
-        return f"({share.numerator} * ({size}) + {share.denominator - 1}) DIV {share.denominator}"
+    def share_of(size: str, share: Fraction) -> str:
+        return f"({share.numerator} * {size} + {share.denominator - 1}) DIV {share.denominator}"
 
-    def early_tokens(role: str, share: Fraction) -> DataFrame:
-        early = ranked.where(f"ahead + {_EARLY_MATCHES} > {at_least(share, 'size')}")
-        return early.selectExpr("token", f"set_id AS {role}", f"size AS {role}_size", f"ahead AS {role}_ahead")
+    def early_tokens(role: str, least_shared: Fraction) -> DataFrame:
+        early = ranked.where(f"ahead >= {share_of('size', least_shared)}")
+        return early.select("token", F.struct("set_id", "size", "ahead", "bitmap").alias(role))
 
     overlap = threshold / (1 + threshold)
+    differing = " + ".join(f"bit_count(small.bitmap[{n}] ^ large.bitmap[{n}])" for n in range(_BITMAP_WORDS))
     return (
-        spread(early_tokens("large", threshold), "large")
+        early_tokens("large", threshold)
         .join(early_tokens("small", 2 * overlap), "token")
-        .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .withColumn("both_sizes", F.expr("small_size + large_size"))
-        .withColumn("needed", F.expr(at_least(overlap, "both_sizes")))
-        .where(f"small_size >= needed AND least(small_ahead, large_ahead) + {_EARLY_MATCHES} > needed")
-        .groupBy("small", "large", "both_sizes", "needed")
-        .agg(F.count("*").alias("matches"))
-        .where(f"matches >= least({_EARLY_MATCHES}, needed)")
-        .drop("matches")
+        .where("(small.size, small.set_id) < (large.size, large.set_id)")
+        .withColumn("both_sizes", F.expr("small.size + large.size"))
+        .withColumn("needed", F.expr(share_of("both_sizes", overlap)))
+        .where(f"least(small.ahead, large.ahead) >= needed AND {differing} <= both_sizes - 2 * needed")
+        .selectExpr("small.set_id AS small_id", "large.set_id AS large_id", "both_sizes", "needed")
+        .distinct()
     )

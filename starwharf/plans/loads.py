@@ -9,7 +9,8 @@ from starwharf.operators.incremental import Mark
 from starwharf.operators.normalize import as_landed
 from starwharf.operators.upsert import upsert
 from starwharf.plans import sql_parts as sql
-from starwharf.sales import CUSTOMERS, ORDERDETAILS, ORDERS, PRODUCTLINES, PRODUCTS, RAW_TABLES
+from starwharf.plans.star import with_product_count
+from starwharf.sales import CUSTOMERS, ORDER_TABLES, ORDERDETAILS, ORDERS, PRODUCTLINES, PRODUCTS, RAW_TABLES
 from starwharf.schema import TableSpec
 from starwharf.sources.dataset import RAW_ZONE_MARK, Dataset
 from starwharf.sources.scratch import materialize
@@ -64,27 +65,27 @@ def _load_archive_sql(spec: TableSpec) -> str:
 
 
 def load_raw_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """`load_archive` for customers, who keep their first sales representative."""
+    """Load the archived batches of customers. A customer keeps its first sales representative."""
     return load_archive(spark, data_dir, "customers", out_dir)
 
 
 def load_raw_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """`load_archive` for products."""
+    """Load the archived batches of products."""
     return load_archive(spark, data_dir, "products", out_dir)
 
 
 def load_raw_productlines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """`load_archive` for product lines."""
+    """Load the archived batches of product lines."""
     return load_archive(spark, data_dir, "productlines", out_dir)
 
 
 def load_raw_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """`load_archive` for orders, which keep their first date and customer."""
+    """Load the archived batches of orders. An order keeps its first date and customer."""
     return load_archive(spark, data_dir, "orders", out_dir)
 
 
 def load_raw_orderdetails(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """`load_archive` for order lines, which keep their first date."""
+    """Load the archived batches of order lines. A line keeps its first date."""
     return load_archive(spark, data_dir, "orderdetails", out_dir)
 
 
@@ -107,7 +108,7 @@ def load_raw_table(
     """Extract one table's next batch, load it into a copy of its raw table and return the stored result."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
     warehouse.raw(table_name).start_with(data[f"raw_{table_name}"])
-    warehouse.control.seed(mark=mark)
+    warehouse.control.seed(dict.fromkeys(ORDER_TABLES, mark))
     ingest_tables(data, warehouse, (table_name,))
     return warehouse.raw(table_name).read()
 
@@ -160,40 +161,40 @@ def _merge_source_sql(spec: TableSpec, source: str) -> str:
 
 
 def merge_raw_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`merge_source` for customers, who keep their first sales representative."""
+    """The raw customers after a full load. A customer keeps its first sales representative."""
     return merge_source(spark, data_dir, CUSTOMERS)
 
 
 def merge_raw_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`merge_source` for products."""
+    """The raw products after a full load."""
     return merge_source(spark, data_dir, PRODUCTS)
 
 
 def merge_raw_productlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`merge_source` for product lines."""
-    return merge_source(spark, data_dir, PRODUCTLINES)
+    """The raw product lines after a full load, each with the number of products that it describes."""
+    products = Dataset(spark, data_dir)["raw_products"]
+    return with_product_count(merge_source(spark, data_dir, PRODUCTLINES), products)
 
 
 def merge_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`merge_source` for orders, which keep their first date and customer."""
+    """The raw orders after a full load. An order keeps its first date and customer."""
     return merge_source(spark, data_dir, ORDERS)
 
 
 def merge_raw_orderdetails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`merge_source` for order lines, which keep their first date."""
+    """The raw order lines after a full load. A line keeps its first date."""
     return merge_source(spark, data_dir, ORDERDETAILS)
 
 
 def upsert_whole_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`merge_source` for orders with no column held back, which also repairs wrong dates and customers."""
+    """The raw orders after a full load that holds no column back, and so repairs dates and customers."""
     return merge_source(spark, data_dir, replace(ORDERS, insert_only=()))
 
 
 MERGE_RAW_CUSTOMERS_SQL = _merge_source_sql(CUSTOMERS, "src_customers")
 MERGE_RAW_PRODUCTS_SQL = _merge_source_sql(PRODUCTS, "src_products")
-MERGE_RAW_PRODUCTLINES_SQL = _merge_source_sql(
-    PRODUCTLINES, "(SELECT * REPLACE (base64(image) AS image) FROM src_productlines)"
-)
+_ENCODED_PRODUCTLINES = "(SELECT * REPLACE (base64(image) AS image) FROM src_productlines)"
+MERGE_RAW_PRODUCTLINES_SQL = sql.with_product_count(f"({_merge_source_sql(PRODUCTLINES, _ENCODED_PRODUCTLINES)})")
 MERGE_RAW_ORDERS_SQL = _merge_source_sql(ORDERS, "src_orders")
 MERGE_RAW_ORDERDETAILS_SQL = _merge_source_sql(ORDERDETAILS, sql.DATED_LINES)
 UPSERT_WHOLE_ORDERS_SQL = _merge_source_sql(replace(ORDERS, insert_only=()), "src_orders")

@@ -137,7 +137,8 @@ def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame
         F.when(F.length(digits) >= MIN_PHONE_DIGITS, F.array(digits)),
         F.when(F.forall(address, lambda part: part != ""), address),
     )
-    holders = customers.select(F.col("customernumber").alias("a"), F.explode(F.array_compact(contacts)).alias("contact"))
+    contact = F.explode(F.array_compact(contacts)).alias("contact")
+    holders = customers.select(F.col("customernumber").alias("a"), contact)
     lowest = holders.groupBy("contact").agg(F.min("a").alias("b"))
     components = connected_components(lookup(holders, lowest, ["contact"], "inner"))
 

@@ -1,18 +1,29 @@
-"""End-to-end runs: the first load, the routine refresh and a restart drill."""
+"""End-to-end runs: the first load, the routine refresh, a restart drill and a quick update of the fact."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starwharf.operators.incremental import Mark
 from starwharf.plans import sql_parts as sql
-from starwharf.sales import CUSTOMERS, FACT_SALES, ORDERDETAILS, ORDERS, PRODUCTLINES, PRODUCTS, RAW_TABLES
+from starwharf.sales import (
+    CUSTOMERS,
+    FACT_SALES,
+    ORDER_TABLES,
+    ORDERDETAILS,
+    ORDERS,
+    PRODUCTLINES,
+    PRODUCTS,
+    RAW_TABLES,
+)
 from starwharf.schema import TableSpec
 from starwharf.session import run_together
 from starwharf.sources.dataset import RAW_ZONE_MARK, Dataset
 from starwharf.sources.scratch import scratch_dir
 from starwharf.warehouse import INCREMENTAL, Warehouse, build_star_table, extract_table, refresh_all
 from starwharf.warehouse.refresh import changes_frame, ingest_tables, take_over
+from starwharf.warehouse.star import update_fact
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -90,17 +101,17 @@ def refresh_restart_after_stop(
     starts from the top with a new `Warehouse` object, so it knows only what is in storage.
     """
     source, path = Dataset(spark, data_dir), out_dir or scratch_dir(spark, "warehouse")
-    tables = ("orders", "orderdetails")
 
     def stop_after_landing(warehouse: Warehouse) -> None:
-        run_together(spark, [partial(extract_table, source, warehouse, name, INCREMENTAL) for name in tables])
+        extracts = [partial(extract_table, source, warehouse, name, INCREMENTAL) for name in ORDER_TABLES]
+        run_together(spark, extracts)
 
     def stop_after_raw_upsert(warehouse: Warehouse) -> None:
-        ingest_tables(source, warehouse, tables)
+        ingest_tables(source, warehouse, ORDER_TABLES)
 
     def run_to_end(warehouse: Warehouse, until: Mark = None) -> DataFrame:
         warehouse.control.seed()
-        ingest_tables(source, warehouse, tables, until)
+        ingest_tables(source, warehouse, ORDER_TABLES, until)
         return warehouse.star(build_star_table(warehouse, "orders").table_name).read()
 
     run_to_end(Warehouse(spark, path), first_run_until)
@@ -110,3 +121,24 @@ def refresh_restart_after_stop(
 
 
 REFRESH_RESTART_AFTER_STOP_SQL = f"SELECT * FROM {_LANDED_FACT}"
+
+
+def refresh_changed_orders(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    horizons: Sequence[Mark] = (RAW_ZONE_MARK, None),
+) -> DataFrame:
+    """Load orders and lines up to each horizon in turn, and return the stored fact.
+
+    After each load, only the orders that it touched are cleaned and joined again.
+    """
+    source, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    warehouse.control.seed()
+    for horizon in horizons:
+        ingest_tables(source, warehouse, ORDER_TABLES, horizon)
+        update_fact(warehouse)
+    return warehouse.star("fact_sales").read()
+
+
+REFRESH_CHANGED_ORDERS_SQL = f"SELECT * FROM {_LANDED_FACT}"

@@ -32,7 +32,7 @@ def lookback_reload_orders(
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
     warehouse.raw("orders").start_with(data["raw_orders"])
-    warehouse.control.seed({"orders": "orderdate"}, mark)
+    warehouse.control.seed({"orders": mark})
     extract_table(data, warehouse, "orders", INCREMENTAL, lookback_days=lookback_days)
     load_table(warehouse, "orders")
     rows = warehouse.raw("orders").read_with_outcome().withColumnRenamed(OUTCOME, "outcome")

@@ -141,6 +141,8 @@ LOAD_COLUMNS = {
     "payments": "paymentdate",
 }
 
+ORDER_TABLES = ("orders", "orderdetails")
+
 
 class Parent(NamedTuple):
     """Where a source table that has no date of its own gets one."""

@@ -1,8 +1,9 @@
 """Paths on any file system that the cluster can reach, and small JSON records kept there."""
 
 import json
-from functools import cached_property
+from functools import cache, cached_property
 from os import PathLike
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,11 +25,12 @@ class SharedPath:
 
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return _path_class(self.spark)(self.path)
 
-    @cached_property
+    @property
     def _fs(self):
-        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        scheme, host, *_ = urlsplit(self.path)
+        return _file_system(self.spark, f"{scheme}://{host}/" if scheme else "/")
 
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
@@ -116,3 +118,13 @@ class Journal:
 
     def _file(self, number: int) -> SharedPath:
         return self.folder / f"{number:010d}.json"
+
+
+@cache
+def _path_class(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop.fs.Path
+
+
+@cache
+def _file_system(spark: SparkSession, root: str):
+    return _path_class(spark)(root).getFileSystem(spark._jsc.hadoopConfiguration())

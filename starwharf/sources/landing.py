@@ -54,7 +54,7 @@ def write_batches(records: DataFrame, spec: TableSpec, path: str) -> dict[date,
     behind a question mark, so that it stays one record and stays unsound.
     """
     line = F.col("csv_line")
-    is_one_line = line.startswith('"') & ~line.contains("\r") & ~line.contains("\n")
+    is_one_line = line.like('"%"') & ~line.contains("\r") & ~line.contains("\n")
     marked = F.concat(F.lit("?"), F.translate(line, "\r\n", "  "))
     header = ",".join(f'"{name}"' for name in spec.columns)
     lines = records.select("batch_date", F.when(is_one_line, line).otherwise(marked).alias(header))

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starwharf.operators.joins import lookup, within_range_of
+from starwharf.operators.joins import in_range_of, lookup
 from starwharf.operators.upsert import OUTCOME, AmbiguousMatch, Outcome, upsert_with_outcome
 from starwharf.session import small_frame
 from starwharf.sources.files import Journal, OwnFolder, SharedPath
 
-# A position in a table's input that only ever rises: a batch number or an ISO date.
-Batch = int | str
+# A position in a table's input that only ever rises: a number, an ISO date or a list of numbers.
+Batch = int | str | list[int]
 
 _WRITE = "write_id"
 
@@ -44,7 +44,7 @@ class StoredTable:
     """
 
     # Up to this size, rewriting the whole table costs less than finding the files that must change.
-    small_table_bytes = 8 << 20
+    small_table_bytes = 1 << 20
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str | None = None
@@ -64,13 +64,18 @@ class StoredTable:
         """At least the rows whose `column` occurs in `rows`, skipping stored ranges that cannot match."""
         version = self._current()
         stored = self._scan(version.files)
-        return stored if self._is_small(version) else within_range_of(stored, rows, column)
+        return stored if self._is_small(version) else stored.where(in_range_of(rows, column))
 
     def read_last_write(self) -> DataFrame:
         """The rows that the latest change wrote. After an `append`, these are the appended rows."""
         version = self._current()
         return self._scan(file for file in version.files if file.startswith(f"{version.last_write}/"))
 
+    def read_since(self, version_number: int) -> DataFrame:
+        """The rows of the files written after that version: all that changed, and their neighbours."""
+        earlier = self._versions.read(version_number)["files"] if version_number else {}
+        return self._scan(file for file in self._current().files if file not in earlier)
+
     def read_with_outcome(self) -> DataFrame:
         """The current rows, each with the `Outcome` that the latest upsert had for it."""
         version = self._current()
@@ -78,6 +83,9 @@ class StoredTable:
         outcome = F.coalesce(F.when(is_new, F.col(OUTCOME)), F.lit(Outcome.KEPT))
         return self._scan(version.files, outcome.alias(OUTCOME))
 
+    def version_number(self) -> int:
+        return self._versions.last_number()
+
     def is_blank(self) -> bool:
         """Whether the table has no files at all."""
         return not self._current().files
@@ -169,15 +177,39 @@ class StoredTable:
         self._publish(version, written, touched, batch)
         return counts["matched"]
 
+    def fold(
+        self,
+        incoming: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        batch: Batch | None = None,
+    ) -> None:
+        """Add rows and let `combine` reduce each key's old and new rows together.
+
+        That scatters keys by hash. In a large table they are put back into ranges, or every batch would
+        touch all the files that the one before it wrote.
+        """
+        is_small = self._is_small(self._current())
+
+        def change(stored: DataFrame) -> DataFrame:
+            combined = combine(stored.union(incoming.select(stored.columns)))
+            return combined if is_small else combined.repartitionByRange(*keys)
+
+        self.rewrite(incoming, keys, change, batch)
+
     def add_totals(self, increments: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Add rows to a table of sums, which has one row per key. Null keys form groups too."""
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in keys]
-        added = increments.select(self.schema.names)
-        self.rewrite(added, keys, lambda stored: stored.union(added).groupBy(*keys).agg(*sums), batch)
+        self.fold(increments, keys, lambda rows: rows.groupBy(*keys).agg(*sums), batch)
 
     def compact(self, order_by: Sequence[str]) -> None:
-        """Rewrite the table as evenly sized files of adjacent keys, so that a batch touches few of them."""
-        self.replace(self.read().repartitionByRange(*order_by).sortWithinPartitions(*order_by))
+        """Rewrite the table as evenly sized files of adjacent keys, so that a batch touches few of them.
+
+        A row's place in its old file breaks ties, which spreads even the copies of one row.
+        """
+        if files := self._current().files:
+            rows = self._scan(files, F.col("_metadata.row_index").alias("_place"))
+            self.replace(rows.orderBy(*order_by, "_place"))
 
     def truncate(self) -> None:
         """Empty the table and free the files that this object wrote."""
@@ -216,7 +248,7 @@ class StoredTable:
             return list(version.files)
         key = F.struct(*keys).alias("key")
         stored = self._scan(version.files, F.col("_metadata.file_name").alias("_file"))
-        nearby = within_range_of(stored, incoming, keys[0]).select(key, "_file")
+        nearby = stored.where(in_range_of(incoming, keys[0])).select(key, "_file")
         hits = lookup(nearby, incoming.select(key).distinct(), ["key"], "left_semi")
         names = {row["_file"] for row in hits.select("_file").distinct().collect()}
         return [file for file in version.files if file.rpartition("/")[2] in names]

@@ -36,12 +36,12 @@ class RecordLoader(StreamJob):
         sound = batch.where("reason IS NULL").select(
             *self.spec.columns, position.alias("first_seen"), position.alias("last_seen")
         )
-        self._rows.rewrite(sound, self.spec.keys, lambda stored: self._fold(stored.union(sound)), batch_id)
+        self._rows.fold(sound, self.spec.keys, self._first_and_last, batch_id)
 
     def read(self) -> DataFrame:
         return self._rows.read().select(self.spec.columns)
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
+    def _first_and_last(self, rows: DataFrame) -> DataFrame:
         keys, insert_only = self.spec.keys, self.spec.insert_only
         updated = [name for name in self.spec.columns if name not in keys + insert_only]
         first, last = F.min(F.struct("first_seen", *insert_only)), F.max(F.struct("last_seen", *updated))

@@ -38,12 +38,17 @@ class ControlTable:
     def __init__(self, folder: SharedPath):
         self._folder = folder
 
-    def seed(self, load_columns: Mapping[str, str | None] = LOAD_COLUMNS, mark: Mark = None) -> None:
-        """Give tables their load columns and first mark. A table that has a load column is left alone."""
+    def seed(
+        self, marks: Mapping[str, Mark] | None = None, load_columns: Mapping[str, str | None] = LOAD_COLUMNS
+    ) -> None:
+        """Give tables their load columns and first marks, by default null.
+
+        A table that has a load column is left alone, so seeding again never moves a mark.
+        """
         for table_name, load_column in load_columns.items():
             state = self.current(table_name)
             if state.entry_no == 0 or (load_column and not state.load_column):
-                first_mark = _text(mark) if load_column else None
+                first_mark = _text((marks or {}).get(table_name))
                 self._write(ControlEntry(table_name, state.entry_no + 1, load_column, first_mark))
 
     def current(self, table_name: str) -> ControlEntry:

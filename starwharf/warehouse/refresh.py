@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwharf.operators.incremental import Mark
 from starwharf.operators.quality import Finding, RuleBook
+from starwharf.sales import ORDER_TABLES
 from starwharf.session import run_together, small_frame
 from starwharf.warehouse.extract import FULL_LOAD, INCREMENTAL, Source, extract_table
 from starwharf.warehouse.layout import Warehouse
@@ -99,7 +100,7 @@ def take_over(warehouse: Warehouse, raw: Mapping[str, DataFrame], mark: Mark) ->
     for target, inputs, derive in RECIPES.values():
         contents.append((warehouse.star(target.name), derive(*(raw[name] for name in inputs))))
     run_together(warehouse.spark, [partial(table.start_with, rows) for table, rows in contents])
-    warehouse.control.seed({"orders": "orderdate", "orderdetails": "orderdate"}, mark)
+    warehouse.control.seed(dict.fromkeys(ORDER_TABLES, mark))
 
 
 def changes_frame(spark: SparkSession, changes: Iterable[TableChange]) -> DataFrame:

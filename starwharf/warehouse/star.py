@@ -1,6 +1,6 @@
 """The build job: from the raw zone to two dimensions and the sales fact."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 from importlib.resources import files
 from typing import NamedTuple
@@ -12,12 +12,12 @@ from starwharf import sales
 from starwharf.functions.money import line_total
 from starwharf.operators.cleaning import clean, project
 from starwharf.operators.incremental import Span, increment
-from starwharf.operators.joins import lookup
+from starwharf.operators.joins import in_range_of, lookup, union_all
 from starwharf.operators.quality import Finding, RuleBook, check_tables, parse_rules
 from starwharf.operators.upsert import OUTCOME, Outcome
 from starwharf.schema import TableSpec
 from starwharf.sources.scratch import materialize
-from starwharf.sources.table import StoredTable
+from starwharf.sources.table import Batch, StoredTable
 from starwharf.warehouse.layout import Warehouse
 
 
@@ -99,7 +99,7 @@ class Recipe(NamedTuple):
 RECIPES = {
     "customers": Recipe(sales.DIM_CUSTOMERS, ("customers",), clean_customers),
     "products": Recipe(sales.DIM_PRODUCTS, ("products", "productlines"), product_rows),
-    "orders": Recipe(sales.FACT_SALES, ("orders", "orderdetails"), sales_rows),
+    "orders": Recipe(sales.FACT_SALES, sales.ORDER_TABLES, sales_rows),
 }
 
 
@@ -130,11 +130,25 @@ def build_star_table(
     table = warehouse.star(target.name)
 
     findings = check_and_report(warehouse, raw, rules)
-    matched = _upsert_differences(table, derive(*raw.values()), target)
+    matched = _upsert_differences(table, table.read(), derive(*raw.values()), target.keys)
     findings += check_and_report(warehouse, {target.name: table.read()}, rules)
     return StarBuild(target.name, matched, findings)
 
 
+def update_fact(warehouse: Warehouse) -> None:
+    """Bring the sales fact up to date from only the range of order numbers written since the last call.
+
+    The fact ends up as `build_star_table` would leave it, but the work follows the new batches and not the
+    whole history. No quality rules are run, since those read whole tables.
+    """
+    raw, fact = [warehouse.raw(name) for name in sales.ORDER_TABLES], warehouse.star(sales.FACT_SALES.name)
+    versions, taken_in = [table.version_number() for table in raw], fact.last_batch() or [0] * len(raw)
+    written = union_all(table.read_since(number).select("ordernumber") for table, number in zip(raw, taken_in))
+    affected = in_range_of(written, "ordernumber")
+    rows = sales_rows(*(table.read().where(affected) for table in raw))
+    _upsert_differences(fact, fact.read().where(affected), rows, sales.FACT_SALES.keys, versions)
+
+
 def merge_into_star(warehouse: Warehouse, table_name: str, incoming: DataFrame) -> DataFrame:
     """Upsert ready-made rows into a star table; return all its rows with their `merge_action`.
 
@@ -158,15 +172,19 @@ def check_and_report(
     return findings
 
 
-def _upsert_differences(table: StoredTable, rows: DataFrame, spec: TableSpec) -> int:
-    """Nearly all rows are stored already, just as they are. Only the others cause files to be rewritten."""
+def _upsert_differences(
+    table: StoredTable, stored: DataFrame, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None
+) -> int:
+    """Upsert rows of which nearly all are among the `stored` ones already, and count the stored rows met.
+
+    Only the new and changed rows go on to the upsert, so only their files are rewritten.
+    """
     if table.is_blank():
-        table.append(rows)
+        table.append(rows, batch)
         return 0
-    whole_row = F.struct(*spec.columns)
-    stored = table.read().select(*spec.keys, whole_row.alias("_stored"))
-    seen = Observation()
-    compared = rows.join(stored, list(spec.keys), "left").observe(seen, F.count("_stored").alias("matched"))
-    differences = materialize(compared.where(~whole_row.eqNullSafe(F.col("_stored"))).select(spec.columns))
-    table.upsert(differences.distinct(), spec.keys)
+    whole_row, seen = F.struct(*stored.columns), Observation()
+    compared = rows.join(stored.select(*keys, whole_row.alias("_stored")), list(keys), "left")
+    counted = compared.observe(seen, F.count("_stored").alias("matched"))
+    differences = materialize(counted.where(~whole_row.eqNullSafe(F.col("_stored"))).drop("_stored"))
+    table.upsert(differences.distinct(), keys, batch=batch)
     return seen.get["matched"]

@@ -50,7 +50,7 @@ class MonthlySummary:
             .groupBy(_LINE)
             .agg(F.expr("struct(min(order_month) AS month, sum(units) AS units, sum(revenue) AS revenue) AS was"))
         )
-        stated = lines.select(*_LINE, month_of("orderdate").alias("month"), "quantityordered", line_value().alias("value"))
+        stated = lines.withColumns({"month": month_of("orderdate"), "value": line_value()})
         entries = stated.join(booked, _LINE, "left").selectExpr(
             *_LINE,
             "IF(was IS NULL, month, was.month) AS order_month",

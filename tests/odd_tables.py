@@ -74,7 +74,8 @@ def _source(dice: Random) -> dict[str, list[tuple]]:
         return Decimal(pick(cents)).scaleb(-2)
 
     def day() -> date:
-        return RAW_ZONE_MARK + timedelta(pick([-500, -365, -182, -135, -45, -30, 0, 14, 95, 154, 184]) + pick([0, 1, 7, 8]))
+        boundary = pick([-500, -365, -182, -135, -45, -30, 0, 14, 95, 154, 184])
+        return RAW_ZONE_MARK + timedelta(boundary + pick([0, 1, 7, 8]))
 
     def order(number: int) -> tuple:
         placed = day()

@@ -10,6 +10,8 @@ def test_extract_load_build_and_query(spark, odd_dir, tmp_path, capsys):
         assert main(["extract", table, "incremental", "--source", odd_dir, "--until", "2024-06-30", *warehouse]) == 0
         assert main(["load", table, *warehouse]) == 0
     assert main(["build", "orders", *warehouse]) == 0
+    assert main(["compact", "fact_sales", *warehouse]) == 0
+    assert main(["build", "orders", "--changed-only", *warehouse]) == 0
     assert main(["marks", *warehouse]) == 0
     assert main(["preview", "orders", *warehouse]) == 0
     assert main(["sql", "SELECT concat('newest ', max(orderdate)) FROM processed_zone.fact_sales", *warehouse]) == 0

@@ -115,7 +115,8 @@ def test_an_unsound_record_fails_even_a_count(spark, tmp_path):
 def test_normalizing_goes_by_type_ignores_the_time_zone_and_is_idempotent(frame, configure):
     configure({"spark.sql.session.timeZone": "Pacific/Kiritimati"})
     late = datetime(1969, 12, 31, 23, 59, 59, 500_000)
-    rows = frame("`a.b` timestamp, `c``d` timestamp_ntz, date string, n int", (late.replace(tzinfo=UTC), late, "\r\n\t", 1))
+    schema = "`a.b` timestamp, `c``d` timestamp_ntz, date string, n int"
+    rows = frame(schema, (late.replace(tzinfo=UTC), late, "\r\n\t", 1))
     expected = [("1969-12-31", "1969-12-31", "  \t", 1)]
     assert_rows(normalize(rows), expected)
     assert_rows(normalize(normalize(rows)), expected)

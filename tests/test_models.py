@@ -120,7 +120,8 @@ def test_most_suggested_lines_agree(spark, large_sample_dir):
 
 
 def test_a_texts_own_label_has_no_say_in_its_prediction(frame):
-    others = [(1, "boat", "Keel, mast"), (2, "boat", "keel"), (3, "boat", ""), (4, "tram", "RAIL wire"), (5, "tram", "rail")]
+    others = [(1, "boat", "Keel, mast"), (2, "boat", "keel"), (3, "boat", "")]
+    others += [(4, "tram", "RAIL wire"), (5, "tram", "rail")]
     for label in ("boat", "tram", "only mine"):
         texts = frame("id int, label string, text string", *others, (6, label, "unheard-of rail"))
         assert_rows(classify_from_others(texts).where("id = 6").select("predicted"), [("tram",)])
@@ -140,15 +141,18 @@ def test_orders_after_the_cut_off_inform_nothing(spark, odd_dir, make_dataset, j
     assert_rows(job(spark, odd_dir), job(spark, make_dataset(**tables)).collect())
 
 
-def test_odd_rows_all_get_an_answer(spark, odd_dir):
-    def count(rows: str) -> int:
-        return one_row(odd_dir, f"SELECT count(*) FROM {rows}")[0]
-
-    scores = late_shipment_model(spark, odd_dir).where("late_probability BETWEEN 0 AND 1")
-    assert scores.count() == count(f"src_orders WHERE orderdate > '{RAW_ZONE_MARK}'")
-    assert product_demand_forecast(spark, odd_dir).where("forecast_units BETWEEN 0 AND 1e9").count() == 3 * count("src_products")
-    assert productline_suggestion(spark, odd_dir).dropna().count() == count("src_products")
-    assert customer_segments(spark, odd_dir).where("segment BETWEEN 0 AND 4").count() == count(f"({CUSTOMER_ACTIVITY_SQL})")
+@pytest.mark.parametrize(
+    ("job", "is_answered", "subjects"),
+    [
+        (late_shipment_model, "late_probability BETWEEN 0 AND 1", f"src_orders WHERE orderdate > '{RAW_ZONE_MARK}'"),
+        (product_demand_forecast, "forecast_units BETWEEN 0 AND 1e9", "src_products, range(3)"),
+        (productline_suggestion, "suggested_line IS NOT NULL", "src_products"),
+        (customer_segments, "segment BETWEEN 0 AND 4", "(SELECT DISTINCT customernumber FROM src_orders)"),
+    ],
+)
+def test_odd_rows_all_get_an_answer(spark, odd_dir, job, is_answered, subjects):
+    (expected,) = one_row(odd_dir, f"SELECT count(*) FROM {subjects}")
+    assert job(spark, odd_dir).where(is_answered).count() == expected
 
 
 @pytest.mark.parametrize(

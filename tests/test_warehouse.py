@@ -22,6 +22,7 @@ from starwharf.warehouse import (
 )
 from starwharf.warehouse.control import ControlTable
 from starwharf.warehouse.load import restore_batches
+from starwharf.warehouse.star import update_fact
 from tests.odd_tables import archive
 from tests.support import assert_rows
 
@@ -69,7 +70,7 @@ class TestExtract:
 
     def test_a_numeric_mark_compares_as_a_number(self, spark, source_with):
         warehouse = Warehouse(spark)
-        warehouse.control.seed({"orderdetails": "ordernumber"}, mark="9")
+        warehouse.control.seed({"orderdetails": "9"}, load_columns={"orderdetails": "ordernumber"})
         source = source_with(order(9, 2), order(10, 1), src_orderdetails=[line(9), line(10)])
         batch = extract_table(source, warehouse, "orderdetails", INCREMENTAL)
         assert (batch.rows_landed, batch.mark) == (1, "10")
@@ -174,6 +175,21 @@ class TestBuild:
         build([order(1, 1), order(2, 2)], [line(1), line(2)])
         assert warehouse.star("fact_sales").superseded_files() == []
 
+    def test_the_partial_update_follows_new_and_changed_rows_of_either_table(self, warehouse, frame, as_if_large):
+        def load(orders, lines):
+            warehouse.raw("orders").upsert(frame(ORDERS.ddl, *orders), ORDERS.keys)
+            dated = frame(ORDERDETAILS.ddl, *((*row, None) for row in lines))
+            warehouse.raw("orderdetails").upsert(dated, ORDERDETAILS.keys)
+            update_fact(warehouse)
+
+        load([order(1, 1), order(5, 5)], [line(1), line(2), line(5)])
+        load([order(1, 1, "Held"), order(2, 2)], [])
+        load([], [line(5, quantity=3), line(6)])
+        assert_rows(
+            warehouse.sql("SELECT ordernumber, status, quantityordered FROM fact_sales"),
+            [(1, "Held", 1), (2, "Open", 1), (5, "Open", 3), (6, None, 1)],
+        )
+
     def test_a_failed_build_leaves_the_table_as_it_was(self, warehouse, build):
         build([order(1, 1)], [line(1)])
         before = warehouse.star("fact_sales").read().collect()
