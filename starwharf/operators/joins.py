@@ -11,10 +11,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join rows whose keys may be hot to a table with few rows per key, typically an aggregate.
 
     Adaptive execution broadcasts the table if it measures small, and otherwise splits hot keys among
-    tasks. It splits only when both sides come straight from a shuffle, which a table that was just
-    grouped by the same keys does not. This gives the table a shuffle of its own.
+    tasks. But it does not split a join that shares its partitioning with an aggregate before or after it,
+    so this keeps the join's partitioning to itself.
     """
-    return rows.join(_with_opaque_keys(table, keys), list(keys), how)
+    joined = rows.join(_with_opaque_keys(table, keys), list(keys), how)
+    return _with_opaque_keys(joined, keys)
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:

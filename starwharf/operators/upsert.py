@@ -34,6 +34,8 @@ def upsert(
     Every target row with a matching key takes the incoming values, nulls included, except in the
     `insert_only` columns. Other incoming rows are inserted, repeats included. Null keys never match and
     nothing is deleted. If several incoming rows match one target row, reading the result fails.
+
+    Both inputs are scanned more than once, so materialize one that is costly to compute.
     """
     return refuse_ambiguous(upsert_with_outcome(target, incoming, keys, insert_only)).drop(OUTCOME)
 

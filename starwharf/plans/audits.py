@@ -87,16 +87,22 @@ RECONCILE_ORDERS_SQL = f"""
 def reconcile_monthly_totals(spark: SparkSession, data_dir: str, mark: date = RAW_ZONE_MARK) -> DataFrame:
     """Control totals of order lines by month: the source up to the mark against the raw zone as it is."""
 
-    def control_totals(lines: DataFrame, side: str) -> DataFrame:
-        return lines.groupBy(month_of("orderdate").alias("order_month")).agg(
-            F.count("*").alias(f"{side}_rows"),
-            F.count_distinct("ordernumber").alias(f"{side}_order_count"),
-            F.sum(line_value()).alias(f"{side}_value"),
+    def per_order(lines: DataFrame, *also_by: str) -> DataFrame:
+        totals = F.count("*").alias("lines"), F.sum(line_value()).alias("value")
+        return lines.groupBy("ordernumber", *also_by).agg(*totals)
+
+    def control_totals(orders: DataFrame, side: str) -> DataFrame:
+        return orders.groupBy("order_month").agg(
+            F.sum("lines").alias(f"{side}_rows"),
+            F.count("ordernumber").alias(f"{side}_order_count"),
+            F.sum("value").alias(f"{side}_value"),
         )
 
-    data = Dataset(spark, data_dir)
-    source = control_totals(data.order_lines().where(F.col("orderdate") <= mark), "source")
-    both = source.join(control_totals(data["raw_orderdetails"], "raw"), "order_month", "full").fillna(0)
+    data, month = Dataset(spark, data_dir), month_of("orderdate")
+    due = data["src_orders"].where(F.col("orderdate") <= mark).withColumn("order_month", month)
+    source = control_totals(per_order(data["src_orderdetails"]).join(due, "ordernumber"), "source")
+    raw = control_totals(per_order(data["raw_orderdetails"].withColumn("order_month", month), "order_month"), "raw")
+    both = source.join(raw, "order_month", "full").fillna(0)
     return both.select(
         "order_month",
         "source_rows",

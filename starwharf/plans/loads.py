@@ -150,9 +150,10 @@ ZONE_TABLE_WRITE_SQL = f"SELECT * FROM {sql.DATED_LINES}"
 
 
 def merge_source(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """A raw table as it would be after a full load from the source. Nothing is stored."""
+    """A raw table as it would be after a full load from the source, without changing any table."""
     data = Dataset(spark, data_dir)
-    return upsert(data[f"raw_{spec.name}"], as_landed(data.extract(spec.name)), spec.keys, spec.insert_only)
+    incoming = materialize(as_landed(data.extract(spec.name)))
+    return upsert(data[f"raw_{spec.name}"], incoming, spec.keys, spec.insert_only)
 
 
 def _merge_source_sql(spec: TableSpec, source: str) -> str:

@@ -63,14 +63,15 @@ def monthly_productline_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     lines = clean(data["raw_orderdetails"], ORDERDETAILS.keys, _LINE_COLUMNS)
     orders = clean(data["raw_orders"], ORDERS.keys, ["ordernumber", "orderdate"])
     products = clean(data["raw_products"], PRODUCTS.keys, ["productcode", "productline"])
+    per_order = (
+        lookup(lines, products, PRODUCTS.keys)
+        .groupBy("ordernumber", "productline")
+        .agg(F.count("*").alias("lines"), F.sum(line_value()).alias("value"))
+    )
     monthly = (
-        lookup(lookup(lines, products, PRODUCTS.keys), orders, ORDERS.keys)
+        per_order.join(orders, "ordernumber", "left")
         .groupBy(month_of("orderdate").alias("order_month"), "productline")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("ordernumber").alias("order_count"),
-            total(line_value()).alias("revenue"),
-        )
+        .agg(F.sum("lines").alias("line_count"), F.count("*").alias("order_count"), total("value").alias("revenue"))
     )
     month_number = F.year("order_month") * 12 + F.month("order_month")
     year_before = Window.partitionBy("productline").orderBy(month_number).rangeBetween(-12, -12)

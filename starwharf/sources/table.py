@@ -156,6 +156,7 @@ class StoredTable:
         """Update rows by key and insert the rest; return how many stored rows were matched.
 
         Raises `AmbiguousMatch`, and changes nothing, if several incoming rows match one stored row.
+        `incoming` is scanned several times, so it should be stored rows and not a costly query.
         """
         version = self._current()
         if version.includes(batch):
@@ -248,7 +249,7 @@ class StoredTable:
             return list(version.files)
         key = F.struct(*keys).alias("key")
         stored = self._scan(version.files, F.col("_metadata.file_name").alias("_file"))
-        nearby = stored.where(in_range_of(incoming, keys[0])).select(key, "_file")
+        nearby = stored.where(in_range_of(incoming, keys[0])).select(key, "_file").distinct()
         hits = lookup(nearby, incoming.select(key).distinct(), ["key"], "left_semi")
         names = {row["_file"] for row in hits.select("_file").distinct().collect()}
         return [file for file in version.files if file.rpartition("/")[2] in names]

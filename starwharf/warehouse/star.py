@@ -155,7 +155,7 @@ def merge_into_star(warehouse: Warehouse, table_name: str, incoming: DataFrame)
     The action is inserted, updated (matched, whether or not a value changed) or kept.
     """
     table = warehouse.star(table_name)
-    table.upsert(incoming, sales.STAR_TABLES[table_name].keys)
+    table.upsert(materialize(incoming), sales.STAR_TABLES[table_name].keys)
     was_matched = F.col(OUTCOME).isin(Outcome.CHANGED, Outcome.UNCHANGED)
     action = F.when(was_matched, "updated").otherwise(F.col(OUTCOME))
     return table.read_with_outcome().withColumn("merge_action", action).drop(OUTCOME)

@@ -32,7 +32,7 @@ def skewed(spark, configure):
 def test_a_hot_key_is_split_against_an_aggregate_where_a_plain_join_does_not_split_it(skewed):
     counts = skewed.groupBy("key").count()
     assert "skew=true" not in final_plan(skewed.join(counts, "key", "left"))
-    assert "skew=true" in final_plan(lookup(skewed, counts, ["key"]))
+    assert "skew=true" in final_plan(lookup(skewed, counts, ["key"]).groupBy("key").max("count", "n"))
 
 
 def test_an_upsert_splits_a_hot_stored_key(spark, skewed):
