@@ -116,9 +116,8 @@ class _Baskets:
         wide_sizes, wide_count = materialize_and_measure(sizes.where(F.col("size") > narrow), F.count("*"))
         if not wide_count:
             return cls(prefix, _gathered(members, prefix))
-        sized = materialize(lookup(members.distinct(), wide_sizes, basket))
-        wide = _WideBaskets(sized.where("size IS NOT NULL"), prefix, min_baskets, narrow)
-        return cls(prefix, _gathered(sized.where("size IS NULL"), prefix), wide)
+        wide = _WideBaskets(lookup(members, wide_sizes, basket, "inner").distinct(), prefix, min_baskets, narrow)
+        return cls(prefix, _gathered(lookup(members, wide_sizes, basket, "left_anti"), prefix), wide)
 
     @property
     def pair(self) -> list[str]:
@@ -128,8 +127,9 @@ class _Baskets:
         counts = self._listed().groupBy(self.pair).agg(F.count("*").alias("baskets"))
         if self.wide:
             counts = materialize(counts)
-            unlisted = self.wide.sat_out(counts).select(*self.pair, F.lit(1).alias("baskets"))
-            counts = counts.unionByName(unlisted).groupBy(self.pair).agg(F.sum("baskets").alias("baskets"))
+            unlisted = materialize(self.wide.sat_out(counts).groupBy(self.pair).agg(F.count("*").alias("more")))
+            counts = counts.join(unlisted, self.pair, "left")
+            counts = counts.selectExpr(*self.pair, "baskets + coalesce(more, 0) AS baskets")
         return counts.where(F.col("baskets") >= min_baskets)
 
     def occurrences(self, pairs: DataFrame) -> DataFrame:

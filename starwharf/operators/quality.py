@@ -47,6 +47,10 @@ class Rule:
     def broken_by_row(self) -> Column:
         return F.expr(" OR ".join(f"{quoted(name)} {_ROW_CHECKS[self.check]}" for name in self.columns))
 
+    def issues_in_group(self) -> Column:
+        """Aggregate. For a uniqueness check, the group must be the rows of one key."""
+        return (F.count("*") > 1).cast("bigint") if self.check == UNIQUE else F.count_if(self.broken_by_row())
+
 
 RuleBook = Mapping[str, Sequence[Rule]]
 
@@ -81,6 +85,8 @@ def check_tables(
 
     SQL rules can query `views` by name, by default the checked tables, and the session's catalog.
     """
+    if not tables:
+        return []
     spark = next(iter(tables.values())).sparkSession
     steps = []
     for table_name, rows in tables.items():
@@ -111,14 +117,11 @@ def count_issues(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     keys = [rule.columns for rule in rules if rule.check == UNIQUE]
     if len(keys) > 1:
         raise ValueError("one scan serves one uniqueness rule")
-    counts = [
-        (F.count("*") > 1).cast("bigint") if rule.check == UNIQUE else F.count_if(rule.broken_by_row())
-        for rule in rules
-    ]
-    names = [f"_issues_{place}" for place in range(len(rules))]
-    groups = rows.groupBy(*(keys[0] if keys else ())).agg(*map(lambda c, name: c.alias(name), counts, names))
-    totals = groups.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names))
-    pairs = [item for rule, name in zip(rules, names) for item in (F.lit(rule.name), name)]
+    by_column = {f"_issues_{place}": rule for place, rule in enumerate(rules)}
+    groups = rows.groupBy(*keys[0]) if keys else rows.groupBy()
+    per_group = groups.agg(*(rule.issues_in_group().alias(column) for column, rule in by_column.items()))
+    totals = per_group.agg(*(F.sum(column).alias(column) for column in by_column)).fillna(0)
+    pairs = [item for column, rule in by_column.items() for item in (F.lit(rule.name), column)]
     return totals.select(F.stack(F.lit(len(rules)), *pairs).alias("rule_name", "issue_count"))
 
 

@@ -23,6 +23,7 @@ from starwharf.sources.files import SharedPath
 from starwharf.sources.scratch import scratch_dir
 from starwharf.sources.table import StoredTable
 from starwharf.warehouse import Warehouse, build_star_table
+from starwharf.warehouse.layout import raw_views
 from starwharf.warehouse.star import RECIPES, standard_rules
 
 
@@ -117,8 +118,8 @@ def dq_custom_sql(spark: SparkSession, data_dir: str, rules_path: str | None = N
     """
     rule_file = SharedPath(spark, rules_path) if rules_path else files(__package__) / "example_rules.json"
     rules, data = parse_rules(rule_file.read_text()), Dataset(spark, data_dir)
-    views = {f"raw_{name}": data[f"raw_{name}"] for name in rules}
-    findings = check_tables({name: views[f"raw_{name}"] for name in rules}, rules, views)
+    raw = {name: data[f"raw_{name}"] for name in RAW_TABLES}
+    findings = check_tables({name: rows for name, rows in raw.items() if name in rules}, rules, raw_views(raw))
     return findings_frame(spark, findings).select(
         "rule_name", "issue_count", F.isnotnull("error_text").alias("failed"), "error_text"
     )

@@ -1,5 +1,7 @@
 """Reports on what sells. Orders of every status count, and returns count as negative sales."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from starwharf.sources.dataset import Dataset
 from starwharf.sources.scratch import scratch_dir
 from starwharf.sources.table import StoredTable
 
+log = logging.getLogger(__name__)
+
 _LINE_COLUMNS = [*ORDERDETAILS.keys, "orderlinenumber", "quantityordered", "priceeach"]
 
 _DESCRIBED_LINES = f"""(
@@ -27,10 +31,12 @@ def wide_sales_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     A rerun replaces the earlier export in one step. Returns the export as it is stored.
     """
     data = Dataset(spark, data_dir)
+    # Customers are joined to the orders, not to the lines, which saves a shuffle of the largest table.
+    orders = data["src_orders"].join(data["src_customers"], "customernumber", "left")
     rows = (
-        data.order_lines()
-        .join(data["src_customers"], "customernumber", "left")
+        data["src_orderdetails"]
         .join(data["src_products"], "productcode", "left")
+        .join(orders, "ordernumber")
         .select(
             *ORDERDETAILS.keys,
             month_of("orderdate").alias("order_month"),
@@ -41,7 +47,8 @@ def wide_sales_export(spark: SparkSession, data_dir: str, out_dir: str | None =
         )
     )
     export = StoredTable(spark, out_dir or scratch_dir(spark, "export"), rows.schema, partition_by="order_month")
-    export.replace(rows)
+    folder = export.replace(rows)
+    log.info("the current export is in %s", folder)
     return export.read()
 
 

@@ -203,6 +203,12 @@ class StoredTable:
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in keys]
         self.fold(increments, keys, lambda rows: rows.groupBy(*keys).agg(*sums), batch)
 
+    def skip(self, batch: Batch) -> None:
+        """Count a batch as dealt with, without changing a row."""
+        version = self._current()
+        if not version.includes(batch):
+            self._publish(version, batch=batch)
+
     def compact(self, order_by: Sequence[str]) -> None:
         """Rewrite the table as evenly sized files of adjacent keys, so that a batch touches few of them.
 

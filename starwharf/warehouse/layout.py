@@ -19,6 +19,11 @@ from starwharf.sources.table import StoredTable
 from starwharf.warehouse.control import ControlEntry, ControlTable
 
 
+def raw_views(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Raw tables by their names in SQL, such as raw_zone.orders and raw_orders."""
+    return {prefix + name: rows for name, rows in tables.items() for prefix in ("raw_zone.", "raw_")}
+
+
 class Warehouse:
     """A folder with the subfolders control, landing, staging, raw_zone, processed_zone and reports.
 
@@ -56,11 +61,9 @@ class Warehouse:
         return self._table("processed_zone", STAR_TABLES, table_name)
 
     def views(self) -> dict[str, DataFrame]:
-        """The current tables by their names in SQL: raw_zone.orders or raw_orders, processed_zone.fact_sales."""
-        views = {f"processed_zone.{name}": self.star(name).read() for name in STAR_TABLES}
-        for name in RAW_TABLES:
-            views[f"raw_zone.{name}"] = views[f"raw_{name}"] = self.raw(name).read()
-        return views
+        """The current raw and star tables, by the names that SQL uses for them."""
+        star = {f"processed_zone.{name}": self.star(name).read() for name in STAR_TABLES}
+        return star | raw_views({name: self.raw(name).read() for name in RAW_TABLES})
 
     def sql(self, query: str) -> DataFrame:
         """The result of a query over the `views`."""

@@ -36,12 +36,11 @@ def load_table(warehouse: Warehouse, table_name: str, skip_rejected: bool = Fals
     """Upsert the table's batches that are not loaded yet, oldest first, each all or nothing.
 
     A batch is rejected if it holds an unsound record, or several records for a key that is already
-    stored. That raises `BatchRejected` and leaves the batch first in line. With `skip_rejected` it is only
-    reported, and the later batches go ahead without it.
+    stored. That raises `BatchRejected` and leaves the batch first in line. With `skip_rejected` it is
+    reported and passed over for good, and the later batches go ahead.
     """
-    loaded_up_to = warehouse.raw(table_name).last_batch() or 0
-    loads = []
-    for batch in warehouse.control.batches(table_name, after=loaded_up_to):
+    raw, loads = warehouse.raw(table_name), []
+    for batch in warehouse.control.batches(table_name, after=raw.last_batch() or 0):
         load = _load_batch(warehouse, batch)
         warehouse.add_report("loads", [load])
         loads.append(load)
@@ -50,6 +49,8 @@ def load_table(warehouse: Warehouse, table_name: str, skip_rejected: bool = Fals
             if not skip_rejected:
                 raise BatchRejected(message)
             log.warning(message)
+        if load.rejection or batch.rows_landed == 0:
+            raw.skip(batch.entry_no)
     return loads
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starwharf.session import build_session, small_frame
 from starwharf.sources.table import StoredTable
 from tests.odd_tables import odd_tables, write_tables
+from tests.support import LARGE_TABLE_SETTINGS
 
 settings.register_profile(
     "spark", deadline=None, max_examples=8, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -58,9 +59,7 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 @pytest.fixture
 def as_if_large(configure, monkeypatch) -> None:
     """Send tiny tables down the paths of large ones: shuffled joins, many blocks and per-file rewrites."""
-    configure(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    )
+    configure(LARGE_TABLE_SETTINGS)
     monkeypatch.setattr(StoredTable, "small_table_bytes", 0)
 
 

@@ -7,6 +7,12 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+# With these, tiny tables are joined by shuffles and cut into many blocks, as large ones are.
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table in the folder."""

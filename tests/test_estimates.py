@@ -41,6 +41,13 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
         assert bisect_right(values[line, year], value) >= count * (percent - 0.5) / 100 - 1
 
 
+def test_hot_keys_stand_out_among_more_values_than_the_sketch_tracks(spark, make_dataset):
+    customers = [*[-1] * 200, *range(99_502), *[-2] * 99, *[-3] * 199]
+    data_dir = make_dataset(raw_orders=[(*[None] * 6, customer) for customer in customers])
+    estimates = dict(approx_hot_keys(spark, data_dir).select("key_text", "estimated_rows").collect())
+    assert estimates == {"-1": pytest.approx(200, abs=40), "-3": pytest.approx(199, abs=40)}
+
+
 def test_hot_keys_are_all_found_and_closely_counted(spark, data_dir):
     exact = connect(data_dir).sql(
         """SELECT name, key, count(*), sum(count(*)) OVER (PARTITION BY name)

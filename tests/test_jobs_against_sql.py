@@ -1,24 +1,44 @@
 """Every job that has a SQL statement beside it must return the same rows as DuckDB does for that."""
 
 import sys
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from starwharf.catalog import jobs
-from tests.support import assert_matches_sql
+from starwharf.sources.table import StoredTable
+from tests.support import LARGE_TABLE_SETTINGS, assert_matches_sql
 
+JOBS = jobs()
 STATEMENTS = {
-    name: getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None) for name, job in jobs().items()
+    name: statement
+    for name, job in JOBS.items()
+    if (statement := getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None))
 }
-CASES = [pytest.param(job, STATEMENTS[name], id=name) for name, job in jobs().items() if STATEMENTS[name]]
 
+# The odd rows take the paths of large tables, in a time zone that is not UTC.
+SETTINGS = {"odd_dir": {**LARGE_TABLE_SETTINGS, "spark.sql.session.timeZone": "America/Sao_Paulo"}, "empty_dir": {}}
 
-@pytest.mark.parametrize(("job", "statement"), CASES)
-def test_odd_rows_on_the_paths_of_large_tables(spark, odd_dir, as_if_large, configure, job, statement):
-    configure({"spark.sql.session.timeZone": "America/Sao_Paulo"})
-    assert_matches_sql(job(spark, odd_dir), statement, odd_dir)
 
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """The selected jobs' comparisons on one folder. Tiny jobs mostly wait, so several run at once."""
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for setting, value in SETTINGS[request.param].items():
+        session.conf.set(setting, value)
 
-@pytest.mark.parametrize(("job", "statement"), CASES)
-def test_empty_tables(spark, empty_dir, job, statement):
-    assert_matches_sql(job(spark, empty_dir), statement, empty_dir)
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](session, data_dir), STATEMENTS[name], data_dir)
+
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        if request.param == "odd_dir":
+            patch.setattr(StoredTable, "small_table_bytes", 0)
+        yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

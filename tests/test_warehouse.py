@@ -137,6 +137,11 @@ class TestLoad:
         assert_rows(warehouse.raw("orders").read(), [order(1, 1), order(3, 3)])
         assert warehouse.read_reports("loads").where("rejection IS NOT NULL").count() == 3
 
+    def test_a_skipped_batch_does_not_come_back(self, warehouse, land):
+        land(['"1","cut off'])
+        load_table(warehouse, "orders", skip_rejected=True)
+        assert load_table(warehouse, "orders") == []
+
     def test_a_record_that_looks_like_the_header_is_loaded(self, warehouse, land):
         names = tuple(RAW_TABLES["productlines"].columns)
         land([names], table_name="productlines")
