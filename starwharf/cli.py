@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from starwharf.catalog import jobs
@@ -123,8 +124,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.command(args)
-    except (ValueError, ConcurrentWrite) as refusal:
-        log.error("%s", refusal)
+    except (ValueError, AnalysisException, ConcurrentWrite) as refusal:
+        log.error("%s", str(refusal).partition("\n")[0])
         return 1
     return 0
 

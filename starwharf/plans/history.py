@@ -62,7 +62,7 @@ def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     history = StoredTable(spark, out_dir or scratch_dir(spark, "history"), CUSTOMER_HISTORY.ddl)
     for day, snapshot in _by_batch(Dataset(spark, data_dir).batch_rows(CUSTOMERS, *TRACKED_COLUMNS)):
         extend = partial(extend_history, snapshot=snapshot, keys=CUSTOMERS.keys, day=day)
-        history.rewrite(snapshot, CUSTOMERS.keys, extend, batch=day.isoformat())
+        history.rewrite(snapshot.select(*CUSTOMERS.keys), extend, batch=day.isoformat())
     return history.read()
 
 

@@ -1,8 +1,10 @@
 """Loading landed batches into the raw zone, and the upserts behind that."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwharf.operators.constraints import conform
 from starwharf.operators.incremental import Mark
@@ -12,6 +14,7 @@ from starwharf.plans import sql_parts as sql
 from starwharf.plans.star import with_product_count
 from starwharf.sales import CUSTOMERS, ORDER_TABLES, ORDERDETAILS, ORDERS, PRODUCTLINES, PRODUCTS, RAW_TABLES
 from starwharf.schema import TableSpec
+from starwharf.session import run_together
 from starwharf.sources.dataset import RAW_ZONE_MARK, Dataset
 from starwharf.sources.scratch import materialize
 from starwharf.warehouse import INCREMENTAL, Warehouse, extract_table, load_table
@@ -33,9 +36,9 @@ def load_archive(spark: SparkSession, data_dir: str, table_name: str, out_dir: s
     return raw.read()
 
 
-def _load_archive_sql(spec: TableSpec) -> str:
-    """Walks through the batches to find the accepted ones, then applies those to the raw table."""
-    keys, columns = ", ".join(spec.keys), ", ".join(spec.columns)
+def _accepted_sql(spec: TableSpec) -> str:
+    """A WITH clause that walks through the batches. `loaded` holds the records of the accepted ones."""
+    keys = ", ".join(spec.keys)
     return f"""
     WITH RECURSIVE
     records AS (SELECT *, dense_rank() OVER (ORDER BY batch_date) AS batch FROM {sql.checked_records(spec)}),
@@ -52,7 +55,14 @@ def _load_archive_sql(spec: TableSpec) -> str:
         UNION ALL
         SELECT b.batch, if(hopeless OR list_has_any(rivals, accepted), accepted, accepted || [b.batch])
         FROM walk w JOIN batches b ON b.batch = w.batch + 1),
-    loaded AS (SELECT * FROM records WHERE batch IN (SELECT unnest(accepted) FROM walk)),
+    loaded AS (SELECT * FROM records WHERE batch IN (SELECT unnest(accepted) FROM walk))
+    """
+
+
+def _load_archive_sql(spec: TableSpec) -> str:
+    keys, columns = ", ".join(spec.keys), ", ".join(spec.columns)
+    return f"""
+    {_accepted_sql(spec)},
     inserts AS (
         SELECT * FROM loaded ANTI JOIN raw_{spec.name} USING ({keys})
         QUALIFY batch = min(batch) OVER (PARTITION BY {keys})),
@@ -95,6 +105,26 @@ LOAD_RAW_PRODUCTLINES_SQL = _load_archive_sql(PRODUCTLINES)
 LOAD_RAW_ORDERS_SQL = _load_archive_sql(ORDERS)
 LOAD_RAW_ORDERDETAILS_SQL = _load_archive_sql(ORDERDETAILS)
 
+
+def load_rejection_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the whole archive and list the batches that were rejected, which have to be extracted again.
+
+    The cause is `unsound record` or `repeated key`; the warehouse's load reports have the details.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    run_together(spark, [partial(load_archive, spark, data_dir, name, warehouse.root.path) for name in RAW_TABLES])
+    rejected = warehouse.read_reports("loads").where("cause IS NOT NULL")
+    batch_date = F.substring_index("batch_folder", "=", -1).try_cast("date").alias("batch_date")
+    return rejected.select("table_name", batch_date, "cause").distinct()
+
+
+LOAD_REJECTION_REPORT_SQL = " UNION ALL ".join(
+    f"""({_accepted_sql(spec)}
+         SELECT table_name, batch_date, if(count(reason) > 0, 'unsound record', 'repeated key') AS cause
+         FROM records ANTI JOIN loaded USING (batch) GROUP BY ALL)"""
+    for spec in RAW_TABLES.values()
+)
+
 _NEW_ORDERS = sql.as_landed(f"(FROM src_orders WHERE orderdate > '{RAW_ZONE_MARK}')", ORDERS.fields)
 
 

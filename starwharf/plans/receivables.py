@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starwharf.functions.money import amount, total
 from starwharf.operators.allocation import allocate_in_order
+from starwharf.operators.periods import merge_periods
 from starwharf.plans import sql_parts as sql
 from starwharf.sales import VOIDED
 from starwharf.schema import MONEY
@@ -149,3 +150,27 @@ RECEIVABLES_AGING_SQL = f"""
           WHERE amount > 0 AND orderdate <= '{SOURCE_DATE}')
     WHERE unpaid > 0 GROUP BY ALL
 """
+
+
+def duplicate_payments(spark: SparkSession, data_dir: str, max_gap_days: int = 7) -> DataFrame:
+    """Sums that a customer has probably paid twice: runs of equal payments at most a week apart.
+
+    `overpaid` is what all but one payment of the run add up to.
+    """
+    payments = Dataset(spark, data_dir)["src_payments"].where("amount > 0")
+    keys = ["customernumber", "amount"]
+    days = payments.selectExpr(*keys, "paymentdate AS first_date", "paymentdate AS last_date", "1 AS payment_count")
+    runs = merge_periods(days, keys, max_gap_days).where("payment_count > 1")
+    return runs.withColumn("overpaid", amount(F.expr("amount * (payment_count - 1)")))
+
+
+DUPLICATE_PAYMENTS_SQL = """
+    WITH gaps AS (
+        SELECT *, paymentdate - lag(paymentdate) OVER (PARTITION BY customernumber, amount ORDER BY paymentdate) AS gap
+        FROM src_payments WHERE amount > 0)
+    SELECT customernumber, amount, min(paymentdate) AS first_date, max(paymentdate) AS last_date,
+           count(*) AS payment_count, sum(amount) - amount AS overpaid
+    FROM (SELECT *, count(*) FILTER (gap > 7) OVER (PARTITION BY customernumber, amount ORDER BY paymentdate) AS run
+          FROM gaps)
+    GROUP BY customernumber, amount, run HAVING count(*) > 1
+"""

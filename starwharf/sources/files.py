@@ -90,6 +90,7 @@ class Journal:
     def __init__(self, folder: SharedPath):
         self.folder = folder
         self._seen = 0
+        self._last_read: tuple[int, dict] = (0, {})
 
     def last_number(self) -> int:
         """The number of the newest record, 0 without any. A long journal takes few probes."""
@@ -103,7 +104,11 @@ class Journal:
         return number
 
     def read(self, number: int) -> dict:
-        return json.loads(self._file(number).read_text())
+        known_number, record = self._last_read
+        if known_number != number:
+            record = json.loads(self._file(number).read_text())
+            self._last_read = number, record
+        return record
 
     def last(self) -> dict | None:
         number = self.last_number()

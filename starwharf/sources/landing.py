@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starwharf.operators.normalize import normalize
 from starwharf.operators.records import parse_records
@@ -30,15 +31,19 @@ def write_landing(rows: DataFrame, path: str) -> None:
     normalize(rows).write.options(**_FILES, **_FIELDS).csv(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a landed folder as text, in the column csv_line, without the files' headers."""
-    return spark.read.schema("csv_line string").options(header=True, **_WHOLE_LINES).csv(path)
+def read_lines(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:
+    """The records of a landed folder as text, in the column csv_line, without the files' headers.
+
+    Spark logs a warning for a header other than that of `spec`, and skips it all the same.
+    """
+    schema = StructType().add(_header(spec) if spec else "csv_line", "string")
+    return spark.read.schema(schema).options(header=True, **_WHOLE_LINES).csv(path).toDF("csv_line")
 
 
 def read_landing(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """A landed folder as typed rows, by position. An unsound record fails whichever job reads them."""
     problem = F.format_string("record of %s fails the %s check: %s", F.lit(spec.name), "reason", "csv_line")
-    records = parse_records(read_lines(spark, path), spec)
+    records = parse_records(read_lines(spark, path, spec), spec)
     return records.where(F.assert_true(F.isnull("reason"), problem).isNull()).select(spec.columns)
 
 
@@ -56,8 +61,11 @@ def write_batches(records: DataFrame, spec: TableSpec, path: str) -> dict[date,
     line = F.col("csv_line")
     is_one_line = line.like('"%"') & ~line.contains("\r") & ~line.contains("\n")
     marked = F.concat(F.lit("?"), F.translate(line, "\r\n", "  "))
-    header = ",".join(f'"{name}"' for name in spec.columns)
-    lines = records.select("batch_date", F.when(is_one_line, line).otherwise(marked).alias(header))
+    lines = records.select("batch_date", F.when(is_one_line, line).otherwise(marked).alias(_header(spec)))
     lines.write.partitionBy("batch_date").options(escapeQuotes=False, **_FILES, **_WHOLE_LINES).csv(path)
     folders = sorted(SharedPath(records.sparkSession, path).sizes("batch_date=*"))
     return {date.fromisoformat(folder.partition("=")[2]): folder for folder in folders}
+
+
+def _header(spec: TableSpec) -> str:
+    return ",".join(f'"{name}"' for name in spec.columns)

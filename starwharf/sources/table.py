@@ -5,8 +5,9 @@ change writes new files beside the old ones and then publishes one small record
 now making up the table. A job that dies before that leaves the table as it was.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +26,27 @@ _WRITE = "write_id"
 
 @dataclass(frozen=True)
 class _Version:
+    """A table's files with their sizes, by paths that begin with the folder of the write that made them."""
+
     number: int = 0
     schema: str | None = None
     files: dict[str, int] = field(default_factory=dict)
+    files_written: dict[str, int] = field(default_factory=dict)
     last_write: str | None = None
     last_batch: Batch | None = None
 
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batch is not None and batch <= self.last_batch
 
+    def only(self, wanted: Callable[[str], bool]) -> "_Version":
+        return replace(self, files={file: size for file, size in self.files.items() if wanted(file)})
+
+    def paths(self) -> list[str]:
+        """A write that is still complete is named by its folder, which is far quicker to list."""
+        present = Counter(map(_write_of, self.files))
+        complete = {write for write, count in present.items() if count == self.files_written[write]}
+        return sorted(complete) + [file for file in self.files if _write_of(file) not in complete]
+
 
 class StoredTable:
     """A table in a folder, for one writer at a time and any number of readers.
@@ -58,30 +71,30 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table do not alter the result."""
-        return self._scan(self._current().files)
+        return self._scan(self._current())
 
     def read_near(self, rows: DataFrame, column: str) -> DataFrame:
         """At least the rows whose `column` occurs in `rows`, skipping stored ranges that cannot match."""
         version = self._current()
-        stored = self._scan(version.files)
+        stored = self._scan(version)
         return stored if self._is_small(version) else stored.where(in_range_of(rows, column))
 
     def read_last_write(self) -> DataFrame:
         """The rows that the latest change wrote. After an `append`, these are the appended rows."""
         version = self._current()
-        return self._scan(file for file in version.files if file.startswith(f"{version.last_write}/"))
+        return self._scan(version.only(lambda file: _write_of(file) == version.last_write))
 
     def read_since(self, version_number: int) -> DataFrame:
         """The rows of the files written after that version: all that changed, and their neighbours."""
         earlier = self._versions.read(version_number)["files"] if version_number else {}
-        return self._scan(file for file in self._current().files if file not in earlier)
+        return self._scan(self._current().only(lambda file: file not in earlier))
 
     def read_with_outcome(self) -> DataFrame:
         """The current rows, each with the `Outcome` that the latest upsert had for it."""
         version = self._current()
         is_new = F.concat(F.lit(f"{_WRITE}="), _WRITE) == F.lit(version.last_write)
         outcome = F.coalesce(F.when(is_new, F.col(OUTCOME)), F.lit(Outcome.KEPT))
-        return self._scan(version.files, outcome.alias(OUTCOME))
+        return self._scan(version, outcome.alias(OUTCOME))
 
     def version_number(self) -> int:
         return self._versions.last_number()
@@ -124,27 +137,33 @@ class StoredTable:
         version = self._current()
         chosen = {f"{self.partition_by}={value}" for value in values}
         written = self._write(rows)
-        strays = {_partition(file) for file in self._files_in(written)} - chosen
+        strays = {_partition_of(file) for file in self._files_in(written)} - chosen
         if strays:
             written.remove()
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
-        self._publish(version, written, [file for file in version.files if _partition(file) in chosen])
+        self._publish(version, written, [file for file in version.files if _partition_of(file) in chosen])
 
     def rewrite(
         self,
-        incoming: DataFrame,
-        keys: Sequence[str],
+        affected: DataFrame | Column,
         change: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
+        order_by: Sequence[str] = (),
     ) -> None:
-        """Replace the files that hold a key of `incoming` by `change(their rows)`.
+        """Replace the files that hold an affected row by `change(their rows)`.
 
-        `change` also receives rows of other keys that share those files, and must pass them on.
+        `affected` is a DataFrame of key values, or a condition. `change` also receives the other rows of
+        those files, and must pass them on. If it scatters rows by hash, the next batch would touch all the
+        files that this one writes; `order_by` prevents that by cutting a large table's files by range.
         """
         version = self._current()
-        if not version.includes(batch):
-            touched = self._files_holding(version, incoming, keys)
-            self._publish(version, self._write(change(self._scan(touched))), touched, batch)
+        if version.includes(batch):
+            return
+        touched = self._files_holding(version, affected)
+        rows = change(self._scan(touched))
+        if order_by and not self._is_small(version):
+            rows = rows.repartitionByRange(*order_by)
+        self._publish(version, self._write(rows), touched.files, batch)
 
     def upsert(
         self,
@@ -161,7 +180,7 @@ class StoredTable:
         version = self._current()
         if version.includes(batch):
             return 0
-        touched = self._files_holding(version, incoming, keys)
+        touched = self._files_holding(version, incoming.select(*keys))
         merged = upsert_with_outcome(self._scan(touched), incoming, keys, insert_only)
         seen = Observation()
         written = self._write_files(
@@ -175,33 +194,14 @@ class StoredTable:
         if counts["ambiguous"]:
             written.remove()
             raise AmbiguousMatch(f"{counts['ambiguous']} stored row(s) match more than one incoming row")
-        self._publish(version, written, touched, batch)
+        self._publish(version, written, touched.files, batch)
         return counts["matched"]
 
-    def fold(
-        self,
-        incoming: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
-    ) -> None:
-        """Add rows and let `combine` reduce each key's old and new rows together.
-
-        That scatters keys by hash. In a large table they are put back into ranges, or every batch would
-        touch all the files that the one before it wrote.
-        """
-        is_small = self._is_small(self._current())
-
-        def change(stored: DataFrame) -> DataFrame:
-            combined = combine(stored.union(incoming.select(stored.columns)))
-            return combined if is_small else combined.repartitionByRange(*keys)
-
-        self.rewrite(incoming, keys, change, batch)
-
     def add_totals(self, increments: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Add rows to a table of sums, which has one row per key. Null keys form groups too."""
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in keys]
-        self.fold(increments, keys, lambda rows: rows.groupBy(*keys).agg(*sums), batch)
+        added = increments.select(self.schema.names)
+        self.rewrite(added.select(*keys), lambda rows: rows.union(added).groupBy(*keys).agg(*sums), batch, keys)
 
     def skip(self, batch: Batch) -> None:
         """Count a batch as dealt with, without changing a row."""
@@ -214,8 +214,8 @@ class StoredTable:
 
         A row's place in its old file breaks ties, which spreads even the copies of one row.
         """
-        if files := self._current().files:
-            rows = self._scan(files, F.col("_metadata.row_index").alias("_place"))
+        if not self.is_blank():
+            rows = self._scan(self._current(), F.col("_metadata.row_index").alias("_place"))
             self.replace(rows.orderBy(*order_by, "_place"))
 
     def truncate(self) -> None:
@@ -240,8 +240,8 @@ class StoredTable:
     def _schema_with(self, *text_columns: str) -> StructType:
         return StructType(self.schema.fields + [StructField(name, StringType()) for name in text_columns])
 
-    def _scan(self, files: Iterable[str], *extra: Column) -> DataFrame:
-        paths = [(self._data / file).path for file in files]
+    def _scan(self, version: _Version, *extra: Column) -> DataFrame:
+        paths = [(self._data / path).path for path in version.paths()]
         schema = self._schema_with(OUTCOME, _WRITE)
         if paths:
             rows = self.spark.read.schema(schema).option("basePath", self._data.path).parquet(*paths)
@@ -249,16 +249,19 @@ class StoredTable:
             rows = small_frame(self.spark, [], schema)
         return rows.select(*self.schema.names, *extra)
 
-    def _files_holding(self, version: _Version, incoming: DataFrame, keys: Sequence[str]) -> list[str]:
-        """Found from the key columns alone. Only file names come back from the cluster."""
+    def _files_holding(self, version: _Version, affected: DataFrame | Column) -> _Version:
+        """Only the columns in `affected` are read, and only file names come back from the cluster."""
         if self._is_small(version):
-            return list(version.files)
-        key = F.struct(*keys).alias("key")
-        stored = self._scan(version.files, F.col("_metadata.file_name").alias("_file"))
-        nearby = stored.where(in_range_of(incoming, keys[0])).select(key, "_file").distinct()
-        hits = lookup(nearby, incoming.select(key).distinct(), ["key"], "left_semi")
+            return version
+        stored = self._scan(version, F.col("_metadata.file_name").alias("_file"))
+        if isinstance(affected, Column):
+            hits = stored.where(affected)
+        else:
+            key = F.struct(affected.columns).alias("key")
+            nearby = stored.where(in_range_of(affected, affected.columns[0])).select(key, "_file").distinct()
+            hits = lookup(nearby, affected.select(key).distinct(), ["key"], "left_semi")
         names = {row["_file"] for row in hits.select("_file").distinct().collect()}
-        return [file for file in version.files if file.rpartition("/")[2] in names]
+        return version.only(lambda file: file.rpartition("/")[2] in names)
 
     def _laid_out(self, rows: DataFrame, *text_columns: str) -> DataFrame:
         """Rows in the table's types. Rebalancing merges small partitions and splits large ones."""
@@ -287,17 +290,23 @@ class StoredTable:
         replaced: Iterable[str] = (),
         batch: Batch | None = None,
     ) -> None:
-        gone = set(replaced)
-        kept = {file: size for file, size in base.files.items() if file not in gone}
+        gone, added = set(replaced), self._files_in(written) if written else {}
+        kept = base.only(lambda file: file not in gone).files
+        earlier_writes = {write: base.files_written[write] for write in map(_write_of, kept)}
         version = _Version(
             number=base.number + 1,
             schema=self.schema.simpleString(),
-            files=kept | (self._files_in(written) if written else {}),
+            files=kept | added,
+            files_written=earlier_writes | ({written.name: len(added)} if written else {}),
             last_write=written.name if written else None,
             last_batch=base.last_batch if batch is None else batch,
         )
         self._versions.write(version.number, asdict(version))
 
 
-def _partition(file: str) -> str:
+def _write_of(file: str) -> str:
+    return file.split("/")[0]
+
+
+def _partition_of(file: str) -> str:
     return file.split("/")[1]

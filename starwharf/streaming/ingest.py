@@ -36,7 +36,10 @@ class RecordLoader(StreamJob):
         sound = batch.where("reason IS NULL").select(
             *self.spec.columns, position.alias("first_seen"), position.alias("last_seen")
         )
-        self._rows.fold(sound, self.spec.keys, self._first_and_last, batch_id)
+        keys = self.spec.keys
+        self._rows.rewrite(
+            sound.select(*keys), lambda stored: self._first_and_last(stored.union(sound)), batch_id, order_by=keys
+        )
 
     def read(self) -> DataFrame:
         return self._rows.read().select(self.spec.columns)
@@ -85,7 +88,7 @@ class SalesFact(StreamJob):
         self._headers.append(headers, batch_id)
         new_rows = join_order_headers(with_line_total(lines), self._headers.read_near(lines, "ordernumber"))
         self._fact.rewrite(
-            headers, ORDERS.keys, lambda stored: _fill_in_headers(stored, headers).union(new_rows), batch_id
+            headers.select("ordernumber"), lambda stored: _fill_in_headers(stored, headers).union(new_rows), batch_id
         )
 
     def read(self) -> DataFrame:

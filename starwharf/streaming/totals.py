@@ -92,6 +92,7 @@ class OrderBursts(StreamJob):
     """Groups each customer's orders into bursts with at most some days between one order and the next.
 
     Only the bursts are stored. A late order is merged with them like a one-day burst, and may join two.
+    They are filed by their last day, so a batch of recent orders leaves the older files alone.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, max_gap_days: int = 7):
@@ -104,8 +105,12 @@ class OrderBursts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         keys = ["customernumber"]
         days = batch.selectExpr(*keys, "orderdate AS first_date", "orderdate AS last_date", "1 AS order_count")
+        (earliest,) = batch.agg(F.min("orderdate")).first()
         self._bursts.rewrite(
-            days, keys, lambda stored: merge_periods(stored.union(days), keys, self.max_gap_days), batch_id
+            F.col("last_date") >= F.date_sub(F.lit(earliest), self.max_gap_days),
+            lambda stored: merge_periods(stored.union(days), keys, self.max_gap_days),
+            batch_id,
+            order_by=["last_date", *keys],
         )
 
     def read(self) -> DataFrame:

@@ -8,16 +8,22 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwharf.operators.quality import FINDINGS_SCHEMA
 from starwharf.operators.views import query_views
 from starwharf.sales import RAW_TABLES, STAR_TABLES
 from starwharf.schema import TableSpec
-from starwharf.session import run_together
+from starwharf.session import run_together, small_frame
 from starwharf.sources.dataset import QUARANTINE_SCHEMA
 from starwharf.sources.files import SharedPath
 from starwharf.sources.scratch import scratch_dir
 from starwharf.sources.table import StoredTable
 from starwharf.warehouse.control import ControlEntry, ControlTable
 
+REPORT_SCHEMAS = {
+    "loads": "table_name string, batch_folder string, rows_matched bigint, cause string, rejection string",
+    "quality": FINDINGS_SCHEMA,
+}
+
 
 def raw_views(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Raw tables by their names in SQL, such as raw_zone.orders and raw_orders."""
@@ -77,8 +83,9 @@ class Warehouse:
             (self.root / "reports" / kind / f"{uuid4().hex}.json").publish_text(text)
 
     def read_reports(self, kind: str) -> DataFrame:
-        """All lines reported so far; the jobs write the kinds "loads" and "quality"."""
-        return self.spark.read.json((self.root / "reports" / kind).path)
+        """All lines reported so far of one of the kinds in `REPORT_SCHEMAS`."""
+        folder, schema = self.root / "reports" / kind, f"{REPORT_SCHEMAS[kind]}, reported_at timestamp"
+        return self.spark.read.json(folder.path, schema) if folder.exists() else small_frame(self.spark, [], schema)
 
     def _table(self, zone: str, specs: Mapping[str, TableSpec], table_name: str) -> StoredTable:
         if table_name not in specs:

@@ -24,11 +24,12 @@ class BatchRejected(ValueError):
 
 
 class BatchLoad(NamedTuple):
-    """What became of one batch: the stored rows that it matched, or why it was rejected."""
+    """What became of one batch: the stored rows that it matched, or the cause and details of its rejection."""
 
     table_name: str
     batch_folder: str
     rows_matched: int = 0
+    cause: str | None = None
     rejection: str | None = None
 
 
@@ -58,7 +59,7 @@ def load_table(warehouse: Warehouse, table_name: str, skip_rejected: bool = Fals
 def staged(warehouse: Warehouse, batch: ControlEntry) -> Iterator[DataFrame]:
     """Validate a batch into its staging table, hand out the typed rows and empty the table afterwards."""
     spec, staging = RAW_TABLES[batch.table_name], warehouse.staging(batch.table_name)
-    records = parse_records(read_lines(warehouse.spark, warehouse.batch_path(batch)), spec)
+    records = parse_records(read_lines(warehouse.spark, warehouse.batch_path(batch), spec), spec)
     seen = Observation()
     try:
         staging.replace(records.observe(seen, F.count("reason").alias("n"), F.min("reason").alias("check")))
@@ -89,6 +90,7 @@ def _load_batch(warehouse: Warehouse, batch: ControlEntry) -> BatchLoad:
         with staged(warehouse, batch) as rows:
             matched = warehouse.raw(spec.name).upsert(rows, spec.keys, spec.insert_only, batch.entry_no)
     except (BatchRejected, AmbiguousMatch) as fault:
-        return BatchLoad(spec.name, batch.batch_folder, rejection=str(fault))
+        cause = "repeated key" if isinstance(fault, AmbiguousMatch) else "unsound record"
+        return BatchLoad(spec.name, batch.batch_folder, cause=cause, rejection=str(fault))
     log.info("%s: loaded batch %s, matching %d stored row(s)", spec.name, batch.batch_folder, matched)
     return BatchLoad(spec.name, batch.batch_folder, matched)

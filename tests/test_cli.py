@@ -30,6 +30,7 @@ def test_a_report_is_written_as_parquet(spark, odd_dir, tmp_path):
 def test_refusals_end_with_a_message_and_status_1(spark, odd_dir, tmp_path, caplog):
     assert main(["extract", "customers", "incremental", "--source", odd_dir, "--warehouse", str(tmp_path)]) == 1
     assert main(["run", "no_such_job", "--data", odd_dir]) == 1
+    assert main(["sql", "SELECT nothing FROM fact_sales", "--warehouse", str(tmp_path)]) == 1
     assert "has no load column" in caplog.text
 
 

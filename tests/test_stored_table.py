@@ -66,6 +66,11 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(frame, table, as_i
     assert_rows(table.read(), [(1, 10), (2, 21), (3, 30), (None, 40), (9, 90)])
 
 
+def test_a_rewrite_by_condition_gets_whole_files_and_no_others(table, as_if_large):
+    table.rewrite(F.col("value") > 30, lambda rows: rows.withColumn("value", -F.col("value")))
+    assert_rows(table.read(), [(1, 10), (2, 20), (3, -30), (None, -40)])
+
+
 def test_outcomes_are_those_of_the_latest_upsert_alone(frame, table, as_if_large):
     table.upsert(frame(SCHEMA, (2, 21), (9, 90)), ["key"])
     table.upsert(frame(SCHEMA, (3, 30)), ["key"])
@@ -93,7 +98,7 @@ def test_a_change_based_on_an_old_version_is_refused(spark, frame, table, path):
         return stored.limit(0)
 
     with pytest.raises(ConcurrentWrite):
-        table.rewrite(frame(SCHEMA, (1, 0)), ["key"], overtaken)
+        table.rewrite(F.col("key") == 1, overtaken)
     assert_rows(table.read(), [*ROWS, (5, 50)])
 
 
