@@ -68,26 +68,26 @@ def snapshot_changes(snapshots: DataFrame, keys: Sequence[str], taken_on: str) -
     all_days, own_days = Window.orderBy("day"), Window.partitionBy(*keys).orderBy("day")
     days = rows.select("day").distinct()
     days = days.withColumns({"before": F.lag("day").over(all_days), "after": F.lead("day").over(all_days)})
-    neighbours = rows.withColumns(
-        {
-            "seen_before": F.lag("day").over(own_days),
-            "seen_after": F.lead("day").over(own_days),
-            "old": F.lag("row").over(own_days),
-        }
-    ).join(days, "day")
-
-    def change(applies: str, day: str, kind: str, columns: Column = F.lit(None).cast("string")) -> Column:
-        event = F.col(day).alias(taken_on), F.lit(kind).alias("change_type"), columns.alias("changed_columns")
-        return F.when(F.expr(applies), F.struct(*event))
+    sightings = {
+        "seen_before": F.lag("day").over(own_days),
+        "seen_after": F.lead("day").over(own_days),
+        "old": F.lag("row").over(own_days),
+    }
+    # At most one row for each day of the calendar.
+    neighbours = rows.withColumns(sightings).join(F.broadcast(days), "day")
+
+    def change(applies: str, day: str, kind: str) -> Column:
+        return F.when(F.expr(applies), F.struct(F.col(day).alias(taken_on), F.lit(kind).alias("change_type")))
 
     changed = names_where({name: F.expr(f"NOT old.{name} <=> row.{name}") for name in values})
     events = F.array(
         change("NOT seen_before <=> before", "day", "insert"),
-        change("seen_before = before AND NOT old <=> row", "day", "update", changed),
+        change("seen_before = before AND NOT old <=> row", "day", "update"),
         change("NOT seen_after <=> after", "after", "delete"),
     )
-    feed = neighbours.select(*keys, F.inline(F.array_compact(events)))
-    return feed.select(taken_on, *keys, "change_type", "changed_columns")
+    feed = neighbours.select(*keys, "old", "row", F.inline(F.array_compact(events)))
+    changed_columns = F.when(F.col("change_type") == "update", changed).alias("changed_columns")
+    return feed.select(taken_on, *keys, "change_type", changed_columns)
 
 
 def extend_history(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], day: date) -> DataFrame:

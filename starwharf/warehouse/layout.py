@@ -31,7 +31,7 @@ def raw_views(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 class Warehouse:
-    """A folder with the subfolders control, landing, staging, raw_zone, processed_zone and reports.
+    """A folder with the subfolders control, landing, staging, quarantine, raw_zone, processed_zone and reports.
 
     Without a path, the warehouse is a new one in scratch space and lasts as long as the application.
     """

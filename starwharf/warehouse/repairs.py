@@ -1,4 +1,4 @@
-"""Upkeep that a plain upsert cannot do: noticing deletes, reloading months and filling early references."""
+"""Upkeep that a plain upsert cannot do: noticing deletes, reloading months and adding placeholders."""
 
 from collections.abc import Sequence
 from datetime import date
