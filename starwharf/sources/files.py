@@ -32,6 +32,11 @@ class SharedPath:
         scheme, host, *_ = urlsplit(self.path)
         return _file_system(self.spark, f"{scheme}://{host}/" if scheme else "/")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, so that it means the same to any program on any machine."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
@@ -48,13 +53,13 @@ class SharedPath:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
+    def publish(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing."""
         folder = self.path.rpartition("/")[0]
         draft = SharedPath(self.spark, f"{folder}/_draft-{uuid4().hex}")
         stream = self._fs.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -119,7 +124,7 @@ class Journal:
 
     def write(self, number: int, record: dict) -> None:
         """Publish a record. It fails if another writer has taken the number since it was read."""
-        self._file(number).publish_text(json.dumps(record) + "\n")
+        self._file(number).publish(f"{json.dumps(record)}\n".encode())
 
     def _file(self, number: int) -> SharedPath:
         return self.folder / f"{number:010d}.json"

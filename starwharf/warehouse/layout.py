@@ -80,7 +80,7 @@ class Warehouse:
         now = datetime.now(UTC).isoformat()
         text = "".join(json.dumps({**record._asdict(), "reported_at": now}) + "\n" for record in records)
         if text:
-            (self.root / "reports" / kind / f"{uuid4().hex}.json").publish_text(text)
+            (self.root / "reports" / kind / f"{uuid4().hex}.json").publish(text.encode())
 
     def read_reports(self, kind: str) -> DataFrame:
         """All lines reported so far of one of the kinds in `REPORT_SCHEMAS`."""
