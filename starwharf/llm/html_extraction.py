@@ -43,7 +43,7 @@ def fit_extractor(
 ) -> TreeCrf:
     """Train on at most `max_pages` rows of (html, is_main), with a verdict for each of a page's `blocks`.
 
-    Every page is also shown without its telling tags and names, so that the model learns to do without.
+    Pages are also shown without their telling tags and names, so that the model learns to do without.
     Pages of over `max_nodes` nodes, or with the wrong number of verdicts, are not learnt from. Without any
     usable page the model stays `UNTRAINED`.
     """
@@ -53,7 +53,7 @@ def fit_extractor(
     usable = [(page, main) for page, main in parsed if len(page.nodes) <= max_nodes and page.is_text.sum() == len(main)]
     if not usable:
         return UNTRAINED
-    examples = [(shown, page.states(main)) for page, main in usable for shown in (page, page.without_markup())]
+    examples = [(shown, page.states(main)) for page, main in usable for shown in page.variants()]
     pages, states = zip(*examples)
     return UNTRAINED.fitted(_forest(pages), np.concatenate(states))
 

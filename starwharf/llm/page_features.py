@@ -50,10 +50,15 @@ class Page:
         self._link_chars = np.array([node.link_chars for node in nodes])
         self._holds_headline = self._below(self._has_tag({"h1"})) > 0
 
-    def without_markup(self) -> "Page":
-        """The same page as if it were written with nameless div elements."""
-        plain = (replace(node, clutter=frozenset(), landmark=None) for node in self.nodes)
-        return Page([replace(node, tag="div") if node.tag in _SEMANTIC else node for node in plain])
+    def variants(self) -> list["Page"]:
+        """The page itself, without its landmarks, and as nameless div elements.
+
+        The last is left out if clutter then outweighs the article, as nothing would be left to tell them by.
+        """
+        unmarked = [replace(node, landmark=None) for node in self.nodes]
+        nameless = (replace(node, clutter=frozenset()) for node in unmarked)
+        plain = Page([replace(node, tag="div") if node.tag in _SEMANTIC else node for node in nameless])
+        return [self, Page(unmarked), *([plain] if 2 * self._prose[0] > plain._prose[0] else [])]
 
     def features(self) -> np.ndarray:
         """A row for each node, with a column for each of the `PRIOR_WEIGHTS`."""
@@ -128,16 +133,24 @@ class Page:
     @cached_property
     def _in_clutter(self) -> dict[str, np.ndarray]:
         """By kind of clutter, the nodes in an element announced as that, unless it evidently wraps the article."""
-        holds_main = self._below(self._is_landmark("main")) > 0
-        holds_story = self._holds_headline & (self._below(self._has_tag(_PARAGRAPHS)) > 0) & self._has_tag(_CONTAINERS)
-        found = {}
-        for kind in frozenset().union(*(node.clutter for node in self.nodes)):
-            excused = holds_story if kind in ("form", "sidebar") else self._holds_headline & self._is_landmark("article")
-            if kind == "header":
-                excused = (self._below(self._has_tag(HEADINGS)) > 0) & self._within(self._is_landmark("article"))
-            announced = np.array([kind in node.clutter for node in self.nodes])
-            found[f"in_{kind}"] = self._within(announced & ~holds_main & ~excused)
-        return found
+        return {
+            f"in_{kind}": self._within(np.array([kind in node.clutter for node in self.nodes]) & ~self._excused(kind))
+            for kind in frozenset().union(*(node.clutter for node in self.nodes))
+        }
+
+    def _excused(self, kind: str) -> np.ndarray:
+        """An article may have a header of its own, and some pages lie wholly in a form or a sidebar layout."""
+        if kind == "header":
+            titles = (self._below(self._has_tag(HEADINGS)) > 0) & self._within(self._has_tag({"article"}))
+            return self._wraps_article | titles
+        if kind in ("form", "sidebar"):
+            holds_story = self._holds_headline & (self._below(self._has_tag(_PARAGRAPHS)) > 0)
+            return self._wraps_article | holds_story & self._has_tag(_CONTAINERS)
+        return self._wraps_article
+
+    @cached_property
+    def _wraps_article(self) -> np.ndarray:
+        return (self._below(self._is_landmark("main")) > 0) | self._holds_headline & self._has_tag({"article"})
 
     @cached_property
     def _is_set_aside(self) -> np.ndarray:
@@ -164,9 +177,9 @@ class Page:
         is_story = self._has_tag(_PARAGRAPHS | {"h1"}) & (self._prose > 0)
         story_parents = {self.parents[number] for number in np.flatnonzero(is_story)}
         core = 0
-        for number in np.flatnonzero(self._has_tag(_CONTAINERS)).tolist():
-            leads = self._holds_headline[number] and number in story_parents and self._ends[number] > number + 3
-            if self.parents[number] == core and self._prose[number] > (0.2 if leads else 0.5) * self._prose[core]:
+        for number in np.flatnonzero(self._has_tag(_CONTAINERS) & (self._below(self.is_text) > 1)).tolist():
+            share = 0.2 if self._holds_headline[number] and number in story_parents else 0.5
+            if self.parents[number] == core and self._prose[number] > share * self._prose[core]:
                 core = number
                 if core in story_parents:
                     break
