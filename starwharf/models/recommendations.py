@@ -15,19 +15,24 @@ from starwharf.session import run_together
 from starwharf.sources.dataset import RAW_ZONE_MARK, Dataset
 from starwharf.sources.scratch import materialize
 
-# "Who orders a also orders b" is a rule if it held in this many orders, and in this share of a's orders.
-MIN_SUPPORT = 2
-MIN_CONFIDENCE = 0.02
-
 _PURCHASE = ["customernumber", "productcode"]
 _RANKS_PER_ROW = 1_000
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: date = RAW_ZONE_MARK, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cut_off: date = RAW_ZONE_MARK,
+    count: int = 10,
+    min_support: int = 2,
+    min_confidence: float = 0.02,
 ) -> DataFrame:
     """Ten new products, or `count`, for every customer with purchases by the cut-off, best first.
 
+    "Who orders a also orders b" is a rule if it held in `min_support` orders, and in the share
+    `min_confidence` of a's orders.
+
     A product scores the summed confidence of the rules that lead to it from the customer's purchases. Best
     sellers fill the places that rules leave open. Reports how many customers went on to order one of
     their recommendations, and how many would have with best sellers alone.
@@ -35,9 +40,8 @@ def product_recommendations(
     lines = Dataset(spark, data_dir).order_lines()
     known = materialize(lines.where(F.col("orderdate") <= cut_off).select("ordernumber", *_PURCHASE))
     owned = materialize(known.select(_PURCHASE).distinct())
-    rules, best_sellers = run_together(
-        spark, [partial(association_rules, known), partial(unowned_best_sellers, owned, count)]
-    )
+    find_rules = partial(association_rules, known, min_support, min_confidence)
+    rules, best_sellers = run_together(spark, [find_rules, partial(unowned_best_sellers, owned, count)])
     scored = (
         owned.join(rules, "productcode")
         .selectExpr("customernumber", "suggestion AS productcode", "confidence")
@@ -60,13 +64,13 @@ def product_recommendations(
     return chosen
 
 
-def association_rules(lines: DataFrame) -> DataFrame:
+def association_rules(lines: DataFrame, min_support: int, min_confidence: float) -> DataFrame:
     """(productcode, suggestion, confidence): the share of the product's orders that also hold the other."""
-    pairs = frequent_pairs(lines.selectExpr("ordernumber AS basket", "productcode AS item"), MIN_SUPPORT)
+    pairs = frequent_pairs(lines.selectExpr("ordernumber AS basket", "productcode AS item"), min_support)
     both_ways = pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (productcode, suggestion)", "baskets")
     rules = lookup(both_ways, lines.groupBy("productcode").count(), ["productcode"], "inner")
     rules = rules.selectExpr("productcode", "suggestion", "baskets / count AS confidence")
-    return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE))
+    return materialize(rules.where(F.col("confidence") >= min_confidence))
 
 
 def unowned_best_sellers(owned: DataFrame, count: int) -> DataFrame:

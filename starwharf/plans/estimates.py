@@ -18,8 +18,9 @@ SKETCH_BITS = 14
 # An estimated percentile is off by at most one part in this many of the group's rows.
 QUANTILE_ACCURACY = 1_000
 
-# Counting this many values at once keeps every count within 0.04% of the column's rows.
-TRACKED_VALUES = 10_000
+# Counting n values at once keeps every count within 4 / n of the column's rows. Spark allows up to a million.
+TRACKED_PER_HOT_VALUE = 15
+MAX_TRACKED_VALUES = 1_000_000
 
 
 def _lines_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +73,13 @@ def approx_line_value_quantiles(
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.0015) -> DataFrame:
     """The products and customers that hold at least about `min_share` of the raw lines and orders."""
-    data = Dataset(spark, data_dir)
+    if not TRACKED_PER_HOT_VALUE / MAX_TRACKED_VALUES <= min_share <= 1:
+        raise ValueError(f"a sketch finds shares from {TRACKED_PER_HOT_VALUE / MAX_TRACKED_VALUES} to 1")
+    data, tracked = Dataset(spark, data_dir), round(TRACKED_PER_HOT_VALUE / min_share)
 
     def hot_values(table_name: str, column: str) -> DataFrame:
         # No more than 1 / min_share values can reach the share; twice that leaves room for the error.
-        top = F.expr(f"approx_top_k({column}, {int(2 / min_share)}, {TRACKED_VALUES})")
+        top = F.expr(f"approx_top_k({column}, {int(2 / min_share)}, {tracked})")
         return (
             data[table_name]
             .where(F.isnotnull(column))

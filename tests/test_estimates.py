@@ -48,6 +48,11 @@ def test_hot_keys_stand_out_among_more_values_than_the_sketch_tracks(spark, make
     assert estimates == {"-1": pytest.approx(200, abs=40), "-3": pytest.approx(199, abs=40)}
 
 
+def test_the_sketch_grows_as_the_share_to_find_shrinks(spark, make_dataset):
+    data_dir = make_dataset(raw_orders=[(*[None] * 6, customer) for customer in [*[-1] * 9, *range(50_000)]])
+    assert dict(approx_hot_keys(spark, data_dir, 0.0001).select("key_text", "estimated_rows").collect()) == {"-1": 9}
+
+
 def test_hot_keys_are_all_found_and_closely_counted(spark, data_dir):
     exact = connect(data_dir).sql(
         """SELECT name, key, count(*), sum(count(*)) OVER (PARTITION BY name)
