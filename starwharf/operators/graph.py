@@ -6,7 +6,7 @@ The loops write their state to scratch space, so a lost executor costs one step
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwharf.operators.joins import lookup
+from starwharf.operators.joins import lookup, union_all
 from starwharf.sources.scratch import materialize, materialize_and_measure
 
 _ITERATIONS_PER_WRITE = 5
@@ -65,6 +65,53 @@ def hierarchy_bridge(links: DataFrame) -> DataFrame:
     return paths
 
 
+def roll_up(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For distinct rows of (node, measures): the sums over all who reach the node, and the greatest `depth`.
+
+    Links are (child, parent). Everyone counts once, at their shortest distance. Plain subtrees are folded,
+    with one row per node however deep they are. Pairs are listed only among the tangled nodes: those on a
+    cycle, or above someone with several parents.
+    """
+    measures = [name for name in nodes.columns if name != "node"]
+    folded = [*(F.sum(name).alias(name) for name in measures), F.max("depth").alias("depth")]
+    known = links.where("child <> parent").join(nodes.selectExpr("node AS parent"), "parent", "left_semi").distinct()
+    parents = known.groupBy("child").agg((F.count("*") > 1).alias("is_shared"))
+    links = materialize(lookup(known, parents, ["child"], "inner"))
+    subtrees = _fold_subtrees(nodes, links, measures)
+
+    is_tangled = subtrees.selectExpr("node AS parent", "tangled AS into_tangle")
+    steps = lookup(links, is_tangled, ["parent"]).where("into_tangle").join(subtrees, F.expr("child = node"))
+    branches = steps.where("NOT (tangled OR is_shared)").selectExpr("parent AS node", *measures, "depth + 1 AS depth")
+    own = nodes.join(subtrees.where("tangled"), "node", "left_semi").withColumn("depth", F.lit(0))
+    plain = subtrees.where("NOT tangled").select(own.columns)
+    weights = materialize(union_all([own, branches, plain]).groupBy("node").agg(*folded))
+    paths = hierarchy_bridge(steps.where("tangled OR is_shared").select("child", "parent"))
+    reached = paths.join(weights, F.expr("child = node")).selectExpr("parent AS node", *measures, "depth + distance AS depth")
+    return weights.unionByName(reached).groupBy("node").agg(*folded)
+
+
+def _fold_subtrees(nodes: DataFrame, links: DataFrame, measures: list[str]) -> DataFrame:
+    """(node, measures, depth, tangled), where the sums cover the whole subtree unless the node is tangled.
+
+    Each node covers its descendants nearer than `reach`, and hands that to its ancestor at this distance,
+    which doubles the reach. Once as many nodes receive something as in the pass before, they lie on cycles.
+    """
+    above = links.where("NOT is_shared").selectExpr("child AS node", "parent AS above")
+    sharers = links.where("is_shared").selectExpr("parent AS node", "true AS tangled").distinct()
+    state = nodes.join(above, "node", "left").join(sharers, "node", "left").fillna({"tangled": False})
+    state, reach, receivers, before = materialize(state.withColumn("depth", F.lit(0))), 1, None, -1
+    sums = [F.sum(name).alias(name) for name in measures]
+    flags = [F.max(name).alias(name) for name in ("depth", "tangled", "receives")]
+    while receivers not in (0, before):
+        kept = state.selectExpr("node", *measures, "depth", "tangled", "false AS receives")
+        handed = state.where("above IS NOT NULL").selectExpr("above", *measures, f"depth + {reach}", "tangled", "true")
+        further = lookup(state.select("node", "above"), state.selectExpr("node AS above", "above AS next"), ["above"])
+        state = kept.union(handed).groupBy("node").agg(*sums, *flags).join(further.selectExpr("node", "next AS above"), "node")
+        before, reach = receivers, 2 * reach
+        state, receivers = materialize_and_measure(state, F.count_if("receives"))
+    return state.selectExpr("node", *measures, "depth", "tangled OR receives AS tangled")
+
+
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """(node, neighbours, score) for distinct nodes and undirected links (a, b, weight), each given once.
 

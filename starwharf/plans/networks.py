@@ -5,10 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwharf.functions.money import total
+from starwharf.functions.money import amount
 from starwharf.operators.baskets import frequent_pairs, frequent_sets
 from starwharf.operators.cleaning import drop_null_keys
-from starwharf.operators.graph import connected_components, hierarchy_bridge, page_rank
+from starwharf.operators.graph import connected_components, page_rank, roll_up
 from starwharf.operators.joins import lookup
 from starwharf.operators.similarity import similar_sets
 from starwharf.plans import sql_parts as sql
@@ -173,7 +173,6 @@ def sales_team_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     links = materialize(data.sound_records(EMPLOYEES).selectExpr("employeenumber AS child", "reportsto AS parent"))
-    selves = links.selectExpr("child", "child AS parent", "0 AS distance").distinct()
     spend = data.valued_orders().groupBy("customernumber").agg(F.sum("amount").alias("spend"))
     books = (
         data["src_customers"]
@@ -181,16 +180,15 @@ def sales_team_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("salesrepemployeenumber").alias("child"))
         .agg(F.count("*").alias("customers"), F.sum("spend").alias("revenue"))
     )
-    return (
-        lookup(hierarchy_bridge(links).unionByName(selves), books, ["child"])
-        .groupBy(F.col("parent").alias("employeenumber"))
-        .agg(
-            F.count("*").alias("team_size"),
-            F.max("distance").alias("team_depth"),
-            F.coalesce(F.sum("customers"), F.lit(0)).alias("customer_count"),
-            total("revenue").alias("team_revenue"),
-        )
-        .join(selves.selectExpr("child AS employeenumber"), "employeenumber", "left_semi")
+    staff = links.select("child").distinct().join(books, "child", "left")
+    own = staff.select(
+        F.col("child").alias("node"),
+        F.lit(1).alias("team_size"),
+        F.coalesce("customers", F.lit(0)).alias("customer_count"),
+        amount("revenue").alias("team_revenue"),
+    )
+    return roll_up(materialize(own), links).selectExpr(
+        "node AS employeenumber", "team_size", "depth AS team_depth", "customer_count", "team_revenue"
     )
 
 

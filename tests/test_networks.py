@@ -7,8 +7,9 @@ from random import Random
 
 import pytest
 
+from starwharf.operators import graph
 from starwharf.operators.baskets import frequent_pairs, frequent_sets
-from starwharf.operators.graph import connected_components, hierarchy_bridge, page_rank
+from starwharf.operators.graph import connected_components, hierarchy_bridge, page_rank, roll_up
 from starwharf.operators.similarity import similar_sets
 from tests.support import assert_rows
 
@@ -85,6 +86,32 @@ def test_the_bridge_has_shortest_distances_despite_cycles_and_shortcuts(frame):
     assert_rows(hierarchy_bridge(frame("child int, parent int", *links)), expected)
 
 
+def test_rolling_up_counts_everyone_once_despite_cycles_and_several_parents(frame):
+    dice = Random(2)
+    links = [(n, dice.randrange(max(n - 4, 0), n)) for n in range(1, 40)] + [(20, 3), (20, 3), (9, 9), (0, 999), (0, None)]
+    links += [*pairwise([40, 41, 42, 40]), (43, 42), (44, 43), *pairwise([45, 46, 47, 45]), (46, 48), (49, 46)]
+    distances = {}
+    for start in range(51):
+        frontier, distance = {start}, 0
+        while frontier:
+            distances |= {(start, node): distance for node in frontier}
+            frontier = {parent for child, parent in links if child in frontier and (start, parent) not in distances}
+            distance += 1
+    teams = {n: {member: far for (member, leader), far in distances.items() if leader == n} for n in range(51)}
+    nodes = frame("node int, value bigint", *((n, 2**n) for n in range(51)))
+    expected = [(n, sum(2**member for member in team), max(team.values())) for n, team in teams.items()]
+    assert_rows(roll_up(nodes, frame("child int, parent int", *links)), expected)
+
+
+def test_a_long_chain_is_rolled_up_with_one_row_per_node(spark, monkeypatch):
+    stored, store = [], graph.materialize_and_measure
+    monkeypatch.setattr(graph, "materialize_and_measure", lambda *args: stored.append(store(*args)) or stored[-1])
+    chain = spark.range(100)
+    rolled = roll_up(chain.selectExpr("id AS node", "1 AS size"), chain.selectExpr("id AS child", "id + 1 AS parent"))
+    assert_rows(rolled, [(n, n + 1, n) for n in range(100)])
+    assert max(rows.count() for rows, _ in stored) == 100
+
+
 def test_page_rank(frame):
     nodes, links = range(6), [(0, 1, 2), (1, 2, 5), (1, 3, 1), (2, 3, 3)]
     weights = {n: {a + b - n: weight for a, b, weight in links if n in (a, b)} for n in nodes}
