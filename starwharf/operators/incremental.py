@@ -9,21 +9,36 @@ from pyspark.sql import functions as F
 Mark = str | date | None
 
 
+class Entered(NamedTuple):
+    """The rows above `after` in a key that rises as rows are entered."""
+
+    key: str
+    after: int
+
+
 class Span(NamedTuple):
-    """The values of a load column strictly after `after` and up to `until`. None leaves an end open."""
+    """The values of a load column strictly after `after` and up to `until`. None leaves an end open.
+
+    The `late` rows belong to the span although they are dated on or before `after`.
+    """
 
     column: str
     after: Mark = None
     until: Mark = None
+    late: Entered | None = None
 
 
 def increment(rows: DataFrame, span: Span | None) -> DataFrame:
     """The rows in the span. Its ends take the column's type, so the filter reaches the source."""
-    if span and span.after is not None:
-        rows = rows.where(F.col(span.column) > _like_column(span.after, rows, span.column))
-    if span and span.until is not None:
-        rows = rows.where(F.col(span.column) <= _like_column(span.until, rows, span.column))
-    return rows
+    if span is None:
+        return rows
+    value, after, until = F.col(span.column), *(_like_column(end, rows, span.column) for end in (span.after, span.until))
+    inside = F.lit(True) if span.after is None else value > after
+    if span.until is not None:
+        inside &= value <= until
+    if span.late and span.after is not None:
+        inside |= (F.col(span.late.key) > span.late.after) & (value <= after)
+    return rows.where(inside)
 
 
 def child_increment(

@@ -57,6 +57,9 @@ class Dataset:
             return child_increment(rows, self[f"src_{parent.table}"], parent.key, parent.date_column, span)
         return increment(rows, span)
 
+    def not_yet_entered(self, table_name: str) -> None:
+        """A dump does not grow, so its mark alone says what is new."""
+
     def order_lines(self) -> DataFrame:
         """The source's order lines that have an order, with that order's columns."""
         return self["src_orderdetails"].join(self["src_orders"], "ordernumber")

@@ -1,7 +1,7 @@
 """The control table: each source table's load column, high-water mark and landed batches."""
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,10 @@ CONTROL_SCHEMA = (
 
 @dataclass(frozen=True)
 class ControlEntry:
-    """A table's state after one event. If the event was an extract, the entry also names its batch."""
+    """A table's state after one event. If the event was an extract, the entry also names its batch.
+
+    `highest_key` is how far a running source had numbered its rows at the last incremental extract.
+    """
 
     table_name: str
     entry_no: int = 0
@@ -26,6 +29,7 @@ class ControlEntry:
     mark: str | None = None
     batch_folder: str | None = None
     rows_landed: int | None = None
+    highest_key: int | None = None
 
 
 class ControlTable:
@@ -61,12 +65,17 @@ class ControlTable:
         self._write(ControlEntry(table_name, state.entry_no + 1, state.load_column, _text(mark)))
 
     def add_batch(
-        self, before: ControlEntry, batch_folder: str, mark: str | None, rows_landed: int | None = None
+        self,
+        before: ControlEntry,
+        batch_folder: str,
+        mark: str | None,
+        rows_landed: int | None = None,
+        highest_key: int | None = None,
     ) -> ControlEntry:
         """Announce a fully written batch. It fails if the table's state is no longer `before`."""
-        entry = ControlEntry(
-            before.table_name, before.entry_no + 1, before.load_column, mark, batch_folder, rows_landed
-        )
+        entry = replace(before, entry_no=before.entry_no + 1, mark=mark, batch_folder=batch_folder, rows_landed=rows_landed)
+        if highest_key is not None:
+            entry = replace(entry, highest_key=highest_key)
         self._write(entry)
         return entry
 
