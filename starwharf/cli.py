@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from starwharf.catalog import jobs
-from starwharf.operators.quality import RuleBook, parse_rules
+from starwharf.operators.quality import RuleBook, read_rules
 from starwharf.sales import RAW_TABLES, STAR_TABLES
 from starwharf.session import build_session
 from starwharf.sources.dataset import Dataset
@@ -41,6 +41,7 @@ OPTIONS = {
     "--until": {"help": "leave rows after this date for a later run"},
     "--lookback-days": {"type": int, "default": 0, "help": "read this many days before the mark again"},
     "--rules": {"help": "a JSON file of quality rules to use instead of the standard ones"},
+    "--changed-only": {"action": "store_true", "help": "redo only the fact's changed orders, without its checks"},
     "--result": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
 SOURCE_OPTIONS = ("--source", "--jdbc-options", "--connections", "--until", "--lookback-days")
@@ -49,7 +50,7 @@ SOURCE_OPTIONS = ("--source", "--jdbc-options", "--connections", "--until", "--l
 def refresh(args: argparse.Namespace) -> None:
     """Run every extract, load and build."""
     warehouse = _warehouse(args)
-    report = refresh_all(_source(args), warehouse, _rules(args), args.until, args.lookback_days)
+    report = refresh_all(_source(args), warehouse, _rules(args), args.until, args.lookback_days, args.changed_only)
     changes_frame(warehouse.spark, report.changes).show()
 
 
@@ -76,10 +77,10 @@ def build(args: argparse.Namespace) -> None:
 
 
 def compact(args: argparse.Namespace) -> None:
-    """Rewrite a raw or star table as files of adjacent keys, and list the files that it no longer needs."""
+    """Rewrite a raw or star table as evenly sized files, and list the files that it no longer needs."""
     warehouse = _warehouse(args)
     table = warehouse.raw(args.table) if args.table in RAW_TABLES else warehouse.star(args.table)
-    table.compact((RAW_TABLES | STAR_TABLES)[args.table].keys)
+    table.compact()
     print(*table.superseded_files(), sep="\n")
 
 
@@ -102,6 +103,11 @@ def sql(args: argparse.Namespace) -> None:
     _deliver(_warehouse(args).sql(args.query), args)
 
 
+def views(args: argparse.Namespace) -> None:
+    """Print SQL that lets DuckDB query the raw and star tables as they are now."""
+    print(_warehouse(args).view_script())
+
+
 def run(args: argparse.Namespace) -> None:
     """Run a ready-made job or report over a folder of tables."""
     job = jobs().get(args.job)
@@ -141,20 +147,19 @@ def _parser() -> argparse.ArgumentParser:
             arguments.add_argument(option, **OPTIONS[option])
         return arguments
 
-    add(refresh, "--warehouse", *SOURCE_OPTIONS, "--rules")
+    add(refresh, "--warehouse", *SOURCE_OPTIONS, "--rules", "--changed-only")
     extracting = add(extract, "--warehouse", *SOURCE_OPTIONS)
     extracting.add_argument("table")
     extracting.add_argument("load_type", choices=[FULL_LOAD, INCREMENTAL])
     loading = add(load, "--warehouse")
     loading.add_argument("table", choices=RAW_TABLES)
     loading.add_argument("--skip-rejected", action="store_true", help="report a bad batch and go on")
-    building = add(build, "--warehouse", "--rules")
-    building.add_argument("table", choices=RECIPES)
-    building.add_argument("--changed-only", action="store_true", help="redo only newly loaded orders, unchecked")
+    add(build, "--warehouse", "--rules", "--changed-only").add_argument("table", choices=RECIPES)
     add(compact, "--warehouse").add_argument("table", choices=RAW_TABLES | STAR_TABLES)
     add(marks, "--warehouse", "--result")
     add(preview, "--warehouse").add_argument("table")
     add(sql, "--warehouse", "--result").add_argument("query")
+    add(views, "--warehouse")
     running = add(run, "--result")
     running.add_argument("job")
     running.add_argument("--data", required=True, help="the folder of tables")
@@ -175,7 +180,7 @@ def _source(args: argparse.Namespace) -> Source:
 
 
 def _rules(args: argparse.Namespace) -> RuleBook | None:
-    return parse_rules(SharedPath(build_session(), args.rules).read_text()) if args.rules else None
+    return read_rules(SharedPath(build_session(), args.rules)) if args.rules else None
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:

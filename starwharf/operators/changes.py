@@ -91,24 +91,29 @@ def snapshot_changes(snapshots: DataFrame, keys: Sequence[str], taken_on: str) -
 
 
 def extend_history(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], day: date) -> DataFrame:
-    """A type-2 history (keys, version_no, valid_from, valid_to, tracked columns) after a later snapshot.
+    """A type-2 history (keys, version_no, valid_from, valid_to, seen_on, tracked columns) after a snapshot.
 
-    The snapshot has one row per key, and all its other columns are tracked. A new key starts version 1, a
-    changed one has its open version closed and a new one started, and an absent key stays as it is.
+    The snapshot has one row per key, and all its other columns are tracked. An absent key stays as it is,
+    and so does one already seen on that day. A version lists the days that it was `seen_on`, so a snapshot
+    that arrives late can split it, and the history does not depend on the order of arrival.
     """
-    tracked = [name for name in snapshot.columns if name not in keys]
-    current = history.where("valid_to IS NULL").select(
-        *keys, "version_no", "valid_from", F.struct(*tracked).alias("old")
+    tracked = F.struct(*(name for name in snapshot.columns if name not in keys)).alias("tracked")
+    halves = F.array(F.filter("seen_on", lambda seen: seen <= day), F.filter("seen_on", lambda seen: seen > day))
+    stored = history.select(*keys, tracked, F.explode(halves).alias("days"), F.lit(False).alias("is_new"))
+    runs = stored.where("size(days) > 0").union(snapshot.select(*keys, tracked, F.array(F.lit(day)), F.lit(True)))
+
+    in_order = Window.partitionBy(*keys).orderBy(F.col("days")[0], "is_new")
+    is_resent = F.col("is_new") & F.lag(F.array_max("days")).over(in_order).eqNullSafe(day)
+    starts = ~F.col("tracked").eqNullSafe(F.lag("tracked").over(in_order))
+    return (
+        runs.withColumn("is_resent", is_resent)
+        .where("NOT is_resent")
+        .withColumn("starts", starts)
+        .withColumn("version_no", F.count_if("starts").over(in_order))
+        .groupBy(*keys, "version_no", "tracked")
+        .agg(F.sort_array(F.flatten(F.collect_list("days"))).alias("seen_on"))
+        .withColumn("valid_from", F.col("seen_on")[0])
+        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("version_no")))
+        .select("*", "tracked.*")
+        .select(history.columns)
     )
-    both = current.join(snapshot.select(*keys, F.struct(*tracked).alias("new")), list(keys), "full")
-    starts = F.expr("new IS NOT NULL AND NOT new <=> old")
-
-    def version(number: Column, valid_from: Column, valid_to: Column, values: str) -> Column:
-        dates = valid_from.alias("valid_from"), valid_to.cast("date").alias("valid_to")
-        return F.struct(number.alias("version_no"), *dates, F.col(values).alias("tracked"))
-
-    previous = version(F.col("version_no"), F.col("valid_from"), F.when(starts, day), "old")
-    following = version(F.coalesce("version_no", F.lit(0)) + 1, F.lit(day), F.lit(None), "new")
-    versions = F.array_compact(F.array(F.when(F.isnotnull("old"), previous), F.when(starts, following)))
-    extended = both.select(*keys, F.inline(versions)).select("*", "tracked.*").select(history.columns)
-    return history.where("valid_to IS NOT NULL").union(extended)

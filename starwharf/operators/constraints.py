@@ -7,16 +7,16 @@ from starwharf.functions.text import quoted
 from starwharf.schema import TableSpec
 
 
-def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def conform(rows: DataFrame, spec: TableSpec, allow_nulls: bool = False) -> DataFrame:
     """The table's columns, matched by name and cast to its types.
 
-    A missing required value, a value that does not fit its type or overlong text fails whichever job
-    reads the result. The check is a filter, so it also holds for columns that the job does not use.
+    A value that does not fit its type, overlong text and, without `allow_nulls`, a missing required value
+    fail whichever job reads the result. The check is a filter, so it also holds for unused columns.
     """
     cases = []
     for field in spec.fields:
         name, label = quoted(field.name), f"{spec.name}.{field.name}"
-        if field.required:
+        if field.required and not allow_nulls:
             cases.append(f"WHEN {name} IS NULL THEN '{label} is required'")
         unfit = f"{name} IS NOT NULL AND try_cast({name} AS {field.type}) IS NULL"
         cases.append(f"WHEN {unfit} THEN '{label} does not fit {field.type}'")

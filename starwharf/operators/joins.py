@@ -41,7 +41,11 @@ def in_range_of(rows: DataFrame, column: str) -> Column:
     As a filter, this reaches a Parquet scan, which skips the row groups outside the range. With keys that
     rise over time, a recent batch then meets only the recent part of a table.
     """
-    low, high, has_nulls = rows.agg(F.min(column), F.max(column), F.bool_or(F.isnull(column))).first()
+    return in_range(column, *rows.agg(F.min(column), F.max(column), F.bool_or(F.isnull(column))).first())
+
+
+def in_range(column: str, low, high, has_nulls: bool = False) -> Column:
+    """The condition of `in_range_of`, for a range that is already known."""
     inside = F.col(column).between(low, high)
     return inside | F.isnull(column) if has_nulls else inside
 

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from importlib.resources.abc import Traversable
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -16,10 +17,12 @@ from starwharf.functions.text import quoted
 from starwharf.operators.joins import lookup
 from starwharf.operators.views import query_views
 from starwharf.session import run_together, small_frame
+from starwharf.sources.files import SharedPath
 
 log = logging.getLogger(__name__)
 
 UNIQUE = "unique"
+RULE_FILE = "rule file"
 
 # What makes a value fail each check of single rows. Nulls pass the two range checks.
 _ROW_CHECKS = {"not_null": "IS NULL", "non_negative": "< 0", "positive": "<= 0"}
@@ -32,13 +35,15 @@ class Rule:
     """A named `check` on some columns, or a SQL query whose first value is the number of issues.
 
     not_null, non_negative and positive count the rows in which any of the columns fails. unique counts
-    the combinations of the columns that occur more than once, with nulls equal to each other.
+    the combinations of the columns that occur more than once, with nulls equal to each other. A rule that
+    could not be understood has a `fault` instead, which is reported whenever it should have run.
     """
 
     name: str
     check: str | None = None
     columns: tuple[str, ...] = ()
     sql: str | None = None
+    fault: str | None = None
 
     def __post_init__(self):
         if self.check is not None and not (self.check in (UNIQUE, *_ROW_CHECKS) and self.columns):
@@ -67,36 +72,47 @@ class Finding(NamedTuple):
 FINDINGS_SCHEMA = "table_name string, rule_name string, issue_count bigint, error_text string"
 
 
+def read_rules(file: SharedPath | Traversable) -> RuleBook:
+    """The rules in a file. One that cannot be read becomes a single faulty rule, so it stops no load."""
+    try:
+        return parse_rules(file.read_text())
+    except (*_RULE_ERRORS, OSError) as error:
+        return {RULE_FILE: [Rule("is readable", fault=_summary(error))]}
+
+
 def parse_rules(text: str) -> RuleBook:
     """Rules from JSON of the form {table: [{"rule", "check", "columns"} or {"rule", "sql"}]}."""
-    return {
-        table_name: [
-            Rule(entry["rule"], entry.get("check"), tuple(entry.get("columns", ())), entry.get("sql"))
-            for entry in entries
-        ]
-        for table_name, entries in json.loads(text).items()
-    }
+    book = json.loads(text)
+    if not isinstance(book, dict):
+        raise ValueError("rules must be listed by table")
+    listed = {table_name: entries if isinstance(entries, list) else [entries] for table_name, entries in book.items()}
+    return {table_name: list(map(_parse_rule, entries)) for table_name, entries in listed.items()}
 
 
 def check_tables(
-    tables: Mapping[str, DataFrame], rules: RuleBook, views: Mapping[str, DataFrame] | None = None
+    tables: Mapping[str, DataFrame | None], rules: RuleBook, views: Mapping[str, DataFrame] | None = None
 ) -> list[Finding]:
     """Run and log each table's rules. A rule that errs is reported as such and the others carry on.
 
-    SQL rules can query `views` by name, by default the checked tables, and the session's catalog.
+    SQL rules can query `views` by name, by default the checked tables, and the session's catalog. They
+    also run under a name that has None for a table, where checks of columns fail.
     """
-    if not tables:
-        return []
-    spark = next(iter(tables.values())).sparkSession
-    steps = []
+    views = views or {name: rows for name, rows in tables.items() if rows is not None}
+    findings, steps = [], []
     for table_name, rows in tables.items():
-        declared = [rule for rule in rules.get(table_name, ()) if rule.check]
-        queries = [rule for rule in rules.get(table_name, ()) if not rule.check and (rule.sql or "").strip()]
-        if not declared and not queries:
+        own = [rule for rule in rules.get(table_name, ()) if rule.fault or rule.check or (rule.sql or "").strip()]
+        if not own:
             log.warning("no quality rules for table %s", table_name)
-        steps += [partial(_run_checks, table_name, rows, group) for group in _shared_scans(declared)]
-        steps += [partial(_run_query, table_name, rule, views or tables) for rule in queries]
-    findings = [finding for found in run_together(spark, steps) for finding in found]
+        declared = [rule for rule in own if rule.check]
+        findings += [Finding(table_name, rule.name, None, rule.fault) for rule in own if rule.fault]
+        if rows is None:
+            findings += [Finding(table_name, rule.name, None, "there is no such table") for rule in declared]
+        else:
+            steps += [partial(_run_checks, table_name, rows, group) for group in _shared_scans(declared)]
+        steps += [partial(_run_query, table_name, rule, views) for rule in own if rule.sql and not rule.check]
+    if steps:
+        spark = next(iter(views.values())).sparkSession
+        findings += [finding for found in run_together(spark, steps) for finding in found]
     for finding in findings:
         if finding.error_text:
             log.error("%s: rule %r failed: %s", finding.table_name, finding.rule_name, finding.error_text)
@@ -144,6 +160,18 @@ def failing_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.select(F.explode(F.array_compact(F.array(*broken))).alias("rule_name"), *columns)
 
 
+def _parse_rule(entry: object) -> Rule:
+    if not isinstance(entry, dict):
+        return Rule(str(entry), fault="a rule must be a JSON object")
+    name, sql = str(entry.get("rule", "unnamed rule")), entry.get("sql")
+    try:
+        if "columns" in entry and not (entry.get("check") or sql):
+            raise ValueError("the rule names columns but no check")
+        return Rule(name, entry.get("check"), tuple(map(str, entry.get("columns", ()))), sql and str(sql))
+    except (TypeError, ValueError) as error:
+        return Rule(name, fault=_summary(error))
+
+
 def _shared_scans(rules: Sequence[Rule]) -> list[list[Rule]]:
     """All row checks go with the first uniqueness check; each further one takes a scan of its own."""
     further = [rule for rule in rules if rule.check == UNIQUE][1:]
@@ -171,5 +199,9 @@ def _run_query(table_name: str, rule: Rule, views: Mapping[str, DataFrame]) -> l
 
 
 def _failure(table_name: str, rule: Rule, error: Exception) -> Finding:
-    summary = str(error).strip().partition("\n")[0]
-    return Finding(table_name, rule.name, None, summary or type(error).__name__)
+    return Finding(table_name, rule.name, None, _summary(error))
+
+
+def _summary(error: Exception) -> str:
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else error
+    return str(cause).strip().partition("\n")[0] or type(error).__name__

@@ -1,13 +1,20 @@
-"""Update or insert by key, with the semantics of SQL's MERGE."""
+"""Update or insert by key, with the semantics of SQL's MERGE.
+
+A full outer join can be neither broadcast nor split at a hot key. So a first pass finds the stored rows
+that the batch matches, and refuses an ambiguous batch. The merge is then one left join of the target, and
+the inserts are the batch without the matched keys.
+"""
 
 from collections.abc import Sequence
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions.text import quoted
 from starwharf.operators.joins import lookup
+from starwharf.sources.scratch import materialize_and_measure
 
 OUTCOME = "upsert_outcome"
 
@@ -19,13 +26,20 @@ class Outcome(StrEnum):
     CHANGED = "changed"
     UNCHANGED = "unchanged"
     KEPT = "kept"
-    AMBIGUOUS = "ambiguous"
 
 
 class AmbiguousMatch(ValueError):
     """Several incoming rows match one stored row, so the update has no single meaning."""
 
 
+class Matches(NamedTuple):
+    """The keys of the matched target rows, their number, and the parts of the target in which one changes."""
+
+    keys: DataFrame
+    count: int = 0
+    changed_parts: Sequence[str] = ()
+
+
 def upsert(
     target: DataFrame, incoming: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = ()
 ) -> DataFrame:
@@ -33,43 +47,59 @@ def upsert(
 
     Every target row with a matching key takes the incoming values, nulls included, except in the
     `insert_only` columns. Other incoming rows are inserted, repeats included. Null keys never match and
-    nothing is deleted. If several incoming rows match one target row, reading the result fails.
+    nothing is deleted. If several incoming rows match one target row, it raises `AmbiguousMatch`.
 
     Both inputs are scanned more than once, so materialize one that is costly to compute.
     """
-    return refuse_ambiguous(upsert_with_outcome(target, incoming, keys, insert_only)).drop(OUTCOME)
-
-
-def refuse_ambiguous(merged: DataFrame) -> DataFrame:
-    """Fail at the first ambiguous row. The check is a filter, so column pruning cannot remove it."""
-    is_clear = F.col(OUTCOME) != Outcome.AMBIGUOUS
-    return merged.where(F.assert_true(is_clear, "several incoming rows match one stored row").isNull())
+    return upsert_with_outcome(target, incoming, keys, insert_only).drop(OUTCOME)
 
 
 def upsert_with_outcome(
     target: DataFrame, incoming: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = ()
 ) -> DataFrame:
-    """Like `upsert`, but each row carries its `Outcome`, and ambiguity is left for the caller to refuse.
-
-    A full outer join can be neither broadcast nor split at a hot key. A left join for the stored rows and
-    an anti join for the new ones can be both, since each faces a side with one row per key.
-    """
-    columns = target.columns
-    updated = [name for name in columns if name not in keys and name not in insert_only]
-    values = f"struct({', '.join(map(quoted, updated))})"
-    updates = incoming.groupBy(*keys).agg(F.expr("count(*) AS _matches"), F.expr(f"first({values}) AS _new"))
-    stored = lookup(target, updates, keys).selectExpr(
-        *(_newest(name) if name in updated else quoted(name) for name in columns),
-        f"""CASE WHEN _matches IS NULL THEN '{Outcome.KEPT}'
-                 WHEN _matches > 1 THEN '{Outcome.AMBIGUOUS}'
-                 WHEN {values} <=> _new THEN '{Outcome.UNCHANGED}'
+    """Like `upsert`, but each row carries its `Outcome`."""
+    updated = [name for name in target.columns if name not in (*keys, *insert_only)]
+    new_rows = inserts(incoming.select(*map(quoted, target.columns)), find_matches(target, incoming, keys))
+    return apply_updates(target, incoming, keys, updated).unionByName(new_rows)
+
+
+def find_matches(
+    target: DataFrame, incoming: DataFrame, keys: Sequence[str], compared: Sequence[str] = (), part: str | None = None
+) -> Matches:
+    """The first pass, which reads only the keys, the `compared` columns and the column that names a `part`."""
+    sent = incoming.groupBy(*keys).agg(F.expr("count(*) AS _sent"), F.expr(f"first({_struct(compared)}) AS _new"))
+    changed_part = F.when(F.expr(f"NOT {_struct(compared)} <=> _new"), F.col(part) if part else "")
+    hits = lookup(target, sent, keys, "inner").select(*keys, "_sent", changed_part.alias("_part"))
+    hits, count, ambiguous, parts = materialize_and_measure(
+        hits, F.count("*"), F.count_if(F.col("_sent") > 1), F.collect_set("_part")
+    )
+    if ambiguous:
+        raise AmbiguousMatch(f"{ambiguous} stored row(s) match several incoming rows")
+    return Matches(hits.select(*keys), count, parts)
+
+
+def apply_updates(target: DataFrame, incoming: DataFrame, keys: Sequence[str], updated: Sequence[str]) -> DataFrame:
+    """The target's rows with the `updated` columns of their one match, if they have one, and their outcome."""
+    updates = incoming.selectExpr(*map(quoted, keys), f"{_struct(updated)} AS _new")
+    return target.join(updates, list(keys), "left").selectExpr(
+        *(_newest(name) if name in updated else quoted(name) for name in target.columns),
+        f"""CASE WHEN _new IS NULL THEN '{Outcome.KEPT}'
+                 WHEN {_struct(updated)} <=> _new THEN '{Outcome.UNCHANGED}'
                  ELSE '{Outcome.CHANGED}' END AS {OUTCOME}""",
     )
-    matched_keys = target.select(*keys).distinct().join(updates.select(*keys), list(keys), "left_semi")
-    inserted = lookup(incoming, matched_keys, keys, "left_anti")
-    return stored.union(inserted.selectExpr(*map(quoted, columns), f"'{Outcome.INSERTED}'"))
+
+
+def inserts(incoming: DataFrame, matches: Matches) -> DataFrame:
+    """The incoming rows that matched nothing, with their outcome."""
+    if matches.count:
+        incoming = lookup(incoming, matches.keys.distinct(), matches.keys.columns, "left_anti")
+    return incoming.withColumn(OUTCOME, F.lit(Outcome.INSERTED))
+
+
+def _struct(columns: Sequence[str]) -> str:
+    return f"struct({', '.join(map(quoted, columns))})" if columns else "true"
 
 
 def _newest(column: str) -> str:
     name = quoted(column)
-    return f"IF(_matches IS NULL, {name}, _new.{name}) AS {name}"
+    return f"IF(_new IS NULL, {name}, _new.{name}) AS {name}"

@@ -2,25 +2,39 @@
 
 import re
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+# Quoted text and comments, which are passed over, or a two-part name and the dot after it, if any.
+_TEXT_OR_NAME = re.compile(
+    r"""'(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | --[^\n]* | /\*.*?\*/
+    | (?P<name> (?:\b\w+|`\w+`) \s*\.\s* (?:\w+|`\w+`) | `\w+\.\w+` ) (?P<dot>\s*\.)? | `[^`]*`""",
+    re.VERBOSE | re.DOTALL,
+)
+
 
 def query_views(statement: str, views: Mapping[str, DataFrame]) -> DataFrame:
     """The result of one query, which may end in a semicolon, over views that exist for it alone.
 
-    It runs as a subquery, so it can only read. A view named `zone.table` is also known as `table`.
+    It runs as a subquery, so it can only read. A view named `zone.table` is also known as `table`, unless
+    the query defines that name itself. Only catalog tables can have two-part names, so these are replaced
+    by generated ones, which nothing in the query can capture.
     """
-    body = statement.strip().rstrip(";")
-    for name in views:
-        body = _without_zone(body, name)
-    body = body.replace("{", "{{").replace("}", "}}")
-    named = (f"`{name.rpartition('.')[2]}` AS (SELECT * FROM {{view{n}}})" for n, name in enumerate(views))
-    frames = {f"view{n}": rows for n, rows in enumerate(views.values())}
-    return frames["view0"].sparkSession.sql(f"WITH {', '.join(named)} SELECT * FROM (\n{body}\n)", **frames)
-
-
-def _without_zone(statement: str, name: str) -> str:
-    """Only catalog tables can have two-part names, so the zone is dropped, except inside quoted text."""
-    text_or_name = rf"('(?:[^'\\]|\\.)*')|\b{re.escape(name)}\b"
-    return re.sub(text_or_name, lambda found: found[1] or name.rpartition(".")[2], statement, flags=re.I)
+    generated = {name.lower(): f"view_{uuid4().hex}" for name in views}
+
+    def resolve(found: re.Match) -> str:
+        name = re.sub(r"[`\s]", "", found["name"] or "").lower()
+        if name not in generated:
+            return found[0]
+        return f"{_short(name)}." if found["dot"] else f"({generated[name]} AS {_short(name)})"
+
+    body = _TEXT_OR_NAME.sub(resolve, statement.strip().rstrip(";")).replace("{", "{{").replace("}", "}}")
+    frames = {generated[name.lower()]: rows for name, rows in views.items()}
+    named = (f"{own} AS (FROM {{{own}}}), {_short(name)} AS (FROM {own})" for name, own in generated.items())
+    spark = next(iter(views.values())).sparkSession
+    return spark.sql(f"WITH {', '.join(named)} SELECT * FROM (\n{body}\n)", **frames)
+
+
+def _short(name: str) -> str:
+    return f"`{name.rpartition('.')[2]}`"

@@ -57,13 +57,15 @@ PRODUCT_SNAPSHOT_CHANGES_SQL = f"""
 def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extend a stored history of customers by the snapshots that it has not seen, and return it.
 
-    A version starts wherever a tracked column changes, and is valid until the next one starts.
+    A version starts wherever a tracked column changes, and is valid until the next one starts. Snapshots
+    may land in any order.
     """
-    history = StoredTable(spark, out_dir or scratch_dir(spark, "history"), CUSTOMER_HISTORY.ddl)
+    schema = f"{CUSTOMER_HISTORY.ddl}, seen_on array<date>"
+    history = StoredTable(spark, out_dir or scratch_dir(spark, "history"), schema, CUSTOMER_HISTORY.keys)
     for day, snapshot in _by_batch(Dataset(spark, data_dir).batch_rows(CUSTOMERS, *TRACKED_COLUMNS)):
         extend = partial(extend_history, snapshot=snapshot, keys=CUSTOMERS.keys, day=day)
         history.rewrite(snapshot.select(*CUSTOMERS.keys), extend, batch=day.isoformat())
-    return history.read()
+    return history.read().drop("seen_on")
 
 
 CUSTOMER_HISTORY_SQL = f"""

@@ -6,12 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwharf.operators.constraints import conform
 from starwharf.operators.incremental import Mark
 from starwharf.operators.normalize import as_landed
 from starwharf.operators.upsert import upsert
 from starwharf.plans import sql_parts as sql
-from starwharf.plans.star import with_product_count
 from starwharf.sales import CUSTOMERS, ORDER_TABLES, ORDERDETAILS, ORDERS, PRODUCTLINES, PRODUCTS, RAW_TABLES
 from starwharf.schema import TableSpec
 from starwharf.session import run_together
@@ -30,8 +28,8 @@ def load_archive(spark: SparkSession, data_dir: str, table_name: str, out_dir: s
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
     raw = warehouse.raw(table_name)
-    raw.replace(data[f"raw_{table_name}"])
-    restore_batches(warehouse, data["landed_lines"], table_name)
+    restore = partial(restore_batches, warehouse, data["landed_lines"], table_name)
+    run_together(spark, [partial(raw.adopt, data[f"raw_{table_name}"]), restore])
     load_table(warehouse, table_name, skip_rejected=True)
     return raw.read()
 
@@ -158,7 +156,7 @@ def staging_clone_reset(
     first, second = (extract_table(data, warehouse, "orders", INCREMENTAL, until) for until in (mark, None))
     with staged(warehouse, first):
         pass
-    with staged(warehouse, second) as rows:
+    with staged(warehouse, second) as (rows, _):
         return materialize(rows)
 
 
@@ -172,7 +170,7 @@ def zone_table_write(
     warehouse = Warehouse(spark, out_dir)
     warehouse.create()
     raw = warehouse.raw(table_name)
-    raw.replace(conform(Dataset(spark, data_dir).extract(table_name), RAW_TABLES[table_name]))
+    raw.replace(Dataset(spark, data_dir).extract(table_name))
     return raw.read()
 
 
@@ -202,9 +200,8 @@ def merge_raw_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_raw_productlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw product lines after a full load, each with the number of products that it describes."""
-    products = Dataset(spark, data_dir)["raw_products"]
-    return with_product_count(merge_source(spark, data_dir, PRODUCTLINES), products)
+    """The raw product lines after a full load."""
+    return merge_source(spark, data_dir, PRODUCTLINES)
 
 
 def merge_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +222,7 @@ def upsert_whole_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_RAW_CUSTOMERS_SQL = _merge_source_sql(CUSTOMERS, "src_customers")
 MERGE_RAW_PRODUCTS_SQL = _merge_source_sql(PRODUCTS, "src_products")
 _ENCODED_PRODUCTLINES = "(SELECT * REPLACE (base64(image) AS image) FROM src_productlines)"
-MERGE_RAW_PRODUCTLINES_SQL = sql.with_product_count(f"({_merge_source_sql(PRODUCTLINES, _ENCODED_PRODUCTLINES)})")
+MERGE_RAW_PRODUCTLINES_SQL = _merge_source_sql(PRODUCTLINES, _ENCODED_PRODUCTLINES)
 MERGE_RAW_ORDERS_SQL = _merge_source_sql(ORDERS, "src_orders")
 MERGE_RAW_ORDERDETAILS_SQL = _merge_source_sql(ORDERDETAILS, sql.DATED_LINES)
 UPSERT_WHOLE_ORDERS_SQL = _merge_source_sql(replace(ORDERS, insert_only=()), "src_orders")

@@ -12,7 +12,7 @@ from starwharf.operators.quality import (
     count_issues,
     failing_rows,
     findings_frame,
-    parse_rules,
+    read_rules,
     repeated_keys,
 )
 from starwharf.plans.star import BUILD_DIM_CUSTOMERS_SQL, BUILD_DIM_PRODUCTS_SQL, BUILD_FACT_SALES_SQL
@@ -23,8 +23,8 @@ from starwharf.sources.files import SharedPath
 from starwharf.sources.scratch import scratch_dir
 from starwharf.sources.table import StoredTable
 from starwharf.warehouse import Warehouse, build_star_table
-from starwharf.warehouse.layout import raw_views
-from starwharf.warehouse.star import RECIPES, standard_rules
+from starwharf.warehouse.layout import zone_views
+from starwharf.warehouse.star import RECIPES, by_plain_name, standard_rules
 
 
 def count_by_check(spark: SparkSession, data_dir: str, check: str) -> DataFrame:
@@ -112,14 +112,16 @@ DQ_RULE_SUITE_SQL = f"""
 
 
 def dq_custom_sql(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
-    """Run a JSON file of SQL rules over the raw tables, carrying on past rules that fail.
+    """Run every rule in a JSON file, carrying on past rules that fail.
 
-    The default file, example_rules.json, also shows a broken, a blank and a rowless rule.
+    Rules can be filed under any name, and can query the raw tables and the star tables that these would
+    give. The default file, example_rules.json, also shows a broken, a blank and a rowless rule.
     """
     rule_file = SharedPath(spark, rules_path) if rules_path else files(__package__) / "example_rules.json"
-    rules, data = parse_rules(rule_file.read_text()), Dataset(spark, data_dir)
+    rules, data = by_plain_name(read_rules(rule_file)), Dataset(spark, data_dir)
     raw = {name: data[f"raw_{name}"] for name in RAW_TABLES}
-    findings = check_tables({name: rows for name, rows in raw.items() if name in rules}, rules, raw_views(raw))
+    star = {target.name: derive(*map(raw.get, inputs)) for target, inputs, derive in RECIPES.values()}
+    findings = check_tables({name: (raw | star).get(name) for name in rules}, rules, zone_views(raw, star))
     return findings_frame(spark, findings).select(
         "rule_name", "issue_count", F.isnotnull("error_text").alias("failed"), "error_text"
     )

@@ -12,7 +12,8 @@ from starwharf.operators.upsert import OUTCOME, Outcome
 from starwharf.plans import sql_parts as sql
 from starwharf.sales import DIM_CUSTOMERS, ORDERS, PRODUCTS
 from starwharf.sources.dataset import RAW_ZONE_MARK, SOURCE_DATE, Dataset
-from starwharf.sources.scratch import scratch_dir
+from starwharf.sources.partitioned import PartitionedFolder
+from starwharf.sources.scratch import materialize, scratch_dir
 from starwharf.sources.table import StoredTable
 from starwharf.warehouse import INCREMENTAL, Warehouse, extract_table, load_table
 from starwharf.warehouse.repairs import add_inferred_members, backfill_months, sync_snapshot
@@ -69,10 +70,13 @@ def backfill_orderdetails_quarter(
     out_dir: str | None = None,
     months: Sequence[date] = (date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)),
 ) -> DataFrame:
-    """Reload some months from the source into a copy of the raw order lines that is stored by month."""
+    """Reload some months from the source into a copy of the raw order lines that is stored by month.
+
+    `<out_dir>/data` is plain Parquet with one folder per month. The files of other months are not touched.
+    """
     data = Dataset(spark, data_dir)
     raw = data["raw_orderdetails"].withColumn("order_month", month_of("orderdate"))
-    table = StoredTable(spark, out_dir or scratch_dir(spark, "lines"), raw.schema, partition_by="order_month")
+    table = PartitionedFolder(spark, out_dir or scratch_dir(spark, "lines"), raw.schema, "order_month")
     table.start_with(raw)
     backfill_months(table, data.extract("orderdetails"), "orderdate", months)
     return table.read()
@@ -94,9 +98,9 @@ def inferred_customer_members(spark: SparkSession, data_dir: str, out_dir: str |
     data = Dataset(spark, data_dir)
     orders = drop_null_keys(data["raw_orders"], ORDERS.keys)
     path = out_dir or scratch_dir(spark, "customers")
-    dimension = StoredTable(spark, path, f"{DIM_CUSTOMERS.ddl}, inferred boolean")
+    dimension = StoredTable(spark, path, f"{DIM_CUSTOMERS.ddl}, inferred boolean", DIM_CUSTOMERS.keys)
     known = clean_customers(data["raw_customers"]).withColumn("inferred", F.lit(False))
-    dimension.upsert(known, DIM_CUSTOMERS.keys)
+    dimension.upsert(materialize(known), DIM_CUSTOMERS.keys)
     add_inferred_members(dimension, orders, "customernumber")
     activity = orders.groupBy("customernumber").agg(
         F.count_distinct("ordernumber").alias("order_count"), F.min("orderdate").alias("first_orderdate")

@@ -13,8 +13,8 @@ from starwharf.operators.running import with_preceding
 from starwharf.plans import sql_parts as sql
 from starwharf.sales import ORDERDETAILS, ORDERS, PRODUCTS
 from starwharf.sources.dataset import Dataset
+from starwharf.sources.partitioned import PartitionedFolder
 from starwharf.sources.scratch import scratch_dir
-from starwharf.sources.table import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ _DESCRIBED_LINES = f"""(
 def wide_sales_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish all order lines with customer and product attributes as one flat table, a folder per month.
 
-    A rerun replaces the earlier export in one step. Returns the export as it is stored.
+    Reporting tools read `<out_dir>/data` as plain Parquet, and a rerun replaces it. Returns what is stored there.
     """
     data = Dataset(spark, data_dir)
     # Customers are joined to the orders, not to the lines, which saves a shuffle of the largest table.
@@ -46,10 +46,10 @@ def wide_sales_export(spark: SparkSession, data_dir: str, out_dir: str | None =
             line_value(F.col("priceeach") - F.col("buyprice")).cast(AMOUNT).alias("line_margin"),
         )
     )
-    export = StoredTable(spark, out_dir or scratch_dir(spark, "export"), rows.schema, partition_by="order_month")
-    folder = export.replace(rows)
-    log.info("the current export is in %s", folder)
-    return export.read()
+    export = PartitionedFolder(spark, out_dir or scratch_dir(spark, "export"), rows.schema, "order_month")
+    export.replace(rows)
+    log.info("the export is in %s", export.data.path)
+    return export.read().select(rows.columns)
 
 
 WIDE_SALES_EXPORT_SQL = f"""

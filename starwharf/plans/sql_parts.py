@@ -54,13 +54,6 @@ def cleaned(spec: TableSpec, columns: Sequence[str]) -> str:
                                    ORDER BY {', '.join(f'{name} NULLS LAST' for name in columns)}) = 1)"""
 
 
-def with_product_count(productlines: str) -> str:
-    return f"""
-        SELECT *, (SELECT count(DISTINCT productcode) FROM raw_products WHERE productline = l.productline)
-                      AS product_count
-        FROM {productlines} l"""
-
-
 def upserted(stored: str, incoming: str, spec: TableSpec) -> str:
     """`stored` after an upsert, with each row's `outcome`."""
     match = " AND ".join(f"t.{key} = s.{key}" for key in spec.keys)

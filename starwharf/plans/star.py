@@ -1,7 +1,6 @@
 """Cleaning the raw zone, step by step, and building the star schema from it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starwharf.operators.cleaning import drop_null_keys, first_per_key, project
 from starwharf.plans import sql_parts as sql
@@ -61,14 +60,8 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_productlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per product line of the raw zone, with the number of products that it describes."""
-    data = Dataset(spark, data_dir)
-    return with_product_count(star.clean_productlines(data["raw_productlines"]), data["raw_products"])
-
-
-def with_product_count(productlines: DataFrame, products: DataFrame) -> DataFrame:
-    counts = products.groupBy("productline").agg(F.count_distinct("productcode").alias("product_count"))
-    return productlines.join(counts, "productline", "left").fillna({"product_count": 0})
+    """One row per product line of the raw zone, with its plain description."""
+    return star.clean_productlines(Dataset(spark, data_dir)["raw_productlines"])
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +76,7 @@ def clean_orderdetails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLEAN_CUSTOMERS_SQL = f"FROM {sql.cleaned(CUSTOMERS, DIM_CUSTOMERS.columns)}"
 CLEAN_PRODUCTS_SQL = f"FROM {sql.cleaned(PRODUCTS, PRODUCTS.columns)}"
-CLEAN_PRODUCTLINES_SQL = sql.with_product_count(sql.cleaned(PRODUCTLINES, ["productline", "textdescription"]))
+CLEAN_PRODUCTLINES_SQL = f"FROM {sql.cleaned(PRODUCTLINES, ['productline', 'textdescription'])}"
 CLEAN_ORDERS_SQL = f"FROM {sql.cleaned(ORDERS, ORDERS.columns)}"
 CLEAN_ORDERDETAILS_SQL = f"""
     SELECT *, {sql.LINE_VALUE} AS totalprices

@@ -25,7 +25,7 @@ class SharedPath:
 
     @cached_property
     def _hadoop_path(self):
-        return _path_class(self.spark)(self.path)
+        return _hadoop_class(self.spark, "Path")(self.path)
 
     @property
     def _fs(self):
@@ -40,11 +40,15 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The bytes of each file that matches a glob below this folder, by relative path."""
+    def glob(self, pattern: str) -> list[str]:
+        """The relative paths that match below this folder. They leave the JVM in one piece, however many."""
+        found = self._fs.globStatus((self / pattern)._hadoop_path)
+        if not found:
+            return []
+        paths = _hadoop_class(self.spark, "FileUtil").stat2Paths(found)
+        listing = _jvm_class(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
         depth = pattern.count("/") + 1
-        found = self._fs.globStatus((self / pattern)._hadoop_path) or []
-        return {"/".join(file.getPath().toString().split("/")[-depth:]): file.getLen() for file in found}
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)
@@ -131,10 +135,14 @@ class Journal:
 
 
 @cache
-def _path_class(spark: SparkSession):
-    return spark._jvm.org.apache.hadoop.fs.Path
+def _jvm_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
+def _hadoop_class(spark: SparkSession, name: str):
+    return _jvm_class(spark, f"org.apache.hadoop.fs.{name}")
 
 
 @cache
 def _file_system(spark: SparkSession, root: str):
-    return _path_class(spark)(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    return _hadoop_class(spark, "Path")(root).getFileSystem(spark._jsc.hadoopConfiguration())

@@ -34,10 +34,13 @@ def write_landing(rows: DataFrame, path: str) -> None:
 def read_lines(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:
     """The records of a landed folder as text, in the column csv_line, without the files' headers.
 
-    Spark logs a warning for a header other than that of `spec`, and skips it all the same.
+    Spark logs a warning for a header other than that of `spec`, and skips it all the same. Its CSV source
+    also skips blank lines, so those are fetched as plain text: they are records, and unsound ones.
     """
     schema = StructType().add(_header(spec) if spec else "csv_line", "string")
-    return spark.read.schema(schema).options(header=True, **_WHOLE_LINES).csv(path).toDF("csv_line")
+    filled = spark.read.schema(schema).options(header=True, **_WHOLE_LINES).csv(path)
+    blank = spark.read.text(path).where(r"""NOT startswith(value, '"') AND value RLIKE r'\A[\x00-\x20]*\z'""")
+    return filled.union(blank).toDF("csv_line")
 
 
 def read_landing(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -63,7 +66,7 @@ def write_batches(records: DataFrame, spec: TableSpec, path: str) -> dict[date,
     marked = F.concat(F.lit("?"), F.translate(line, "\r\n", "  "))
     lines = records.select("batch_date", F.when(is_one_line, line).otherwise(marked).alias(_header(spec)))
     lines.write.partitionBy("batch_date").options(escapeQuotes=False, **_FILES, **_WHOLE_LINES).csv(path)
-    folders = sorted(SharedPath(records.sparkSession, path).sizes("batch_date=*"))
+    folders = SharedPath(records.sparkSession, path).glob("batch_date=*")
     return {date.fromisoformat(folder.partition("=")[2]): folder for folder in folders}
 
 

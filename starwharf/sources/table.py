@@ -5,41 +5,61 @@ change writes new files beside the old ones and then publishes one small record
 now making up the table. A job that dies before that leaves the table as it was.
 """
 
-from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from starwharf.functions.text import quoted
 from starwharf.operators.joins import in_range_of, lookup
-from starwharf.operators.upsert import OUTCOME, AmbiguousMatch, Outcome, upsert_with_outcome
+from starwharf.operators.upsert import OUTCOME, Matches, Outcome, apply_updates, find_matches, inserts
 from starwharf.session import small_frame
 from starwharf.sources.files import Journal, OwnFolder, SharedPath
 
-# A position in a table's input that only ever rises: a number, an ISO date or a list of numbers.
-Batch = int | str | list[int]
+# A position in a table's input that only ever rises, or the name of a batch that may come at any time.
+Batch = int | list[int] | str
 
 _WRITE = "write_id"
+_CHANGED_IN = "changed_in_version"
+_FILE = "_file"
+_BOOKKEEPING = [
+    StructField(OUTCOME, StringType()),
+    StructField(_CHANGED_IN, LongType()),
+    StructField(_WRITE, StringType()),
+]
+
+# By table, the folders that this process has written. No others are ever removed.
+_own_writes: dict[str, list[OwnFolder]] = defaultdict(list)
 
 
 @dataclass(frozen=True)
 class _Version:
-    """A table's files with their sizes, by paths that begin with the folder of the write that made them."""
+    """A table's files, by paths that begin with the folder of the write that made them."""
 
     number: int = 0
     schema: str | None = None
-    files: dict[str, int] = field(default_factory=dict)
+    files: list[str] = field(default_factory=list)
     files_written: dict[str, int] = field(default_factory=dict)
+    rows: int | None = None
     last_write: str | None = None
     last_batch: Batch | None = None
+    batch_names: list[str] = field(default_factory=list)
 
     def includes(self, batch: Batch | None) -> bool:
+        if isinstance(batch, str):
+            return batch in self.batch_names
         return batch is not None and self.last_batch is not None and batch <= self.last_batch
 
     def only(self, wanted: Callable[[str], bool]) -> "_Version":
-        return replace(self, files={file: size for file, size in self.files.items() if wanted(file)})
+        return replace(self, files=list(filter(wanted, self.files)))
+
+    def named(self, file_names: Iterable[str]) -> "_Version":
+        names = set(file_names)
+        return self.only(lambda file: file.rpartition("/")[2] in names)
 
     def paths(self) -> list[str]:
         """A write that is still complete is named by its folder, which is far quicker to list."""
@@ -48,26 +68,39 @@ class _Version:
         return sorted(complete) + [file for file in self.files if _write_of(file) not in complete]
 
 
+class _Written(NamedTuple):
+    """Files that are not published yet, with their rows and how many of these are inserts."""
+
+    files: Sequence[str] = ()
+    rows: int = 0
+    inserted: int | None = 0
+
+
 class StoredTable:
     """A table in a folder, for one writer at a time and any number of readers.
 
+    Every write is cut into files by ranges of `order_by`, so a batch of adjacent keys meets few files.
+    `check` is applied to all incoming rows, and may refuse them; a missing column is always refused.
+
     The methods that add to the table take an optional `batch`, which is stored together with the change.
-    They do nothing for a batch that is no later than the stored one, so a job that restarts applies every
-    batch exactly once.
+    They do nothing for a name that is stored or a position that has been passed, so a job that restarts
+    applies every batch exactly once.
     """
 
-    # Up to this size, rewriting the whole table costs less than finding the files that must change.
-    small_table_bytes = 1 << 20
-
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        order_by: Sequence[str] = (),
+        check: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark = spark
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-        self.partition_by = partition_by
+        self.order_by = order_by
+        self._check = check
         self._data = SharedPath(spark, path) / "data"
         self._versions = Journal(SharedPath(spark, path) / "versions")
-        self._own_writes: list[OwnFolder] = []
 
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table do not alter the result."""
@@ -75,36 +108,41 @@ class StoredTable:
 
     def read_near(self, rows: DataFrame, column: str) -> DataFrame:
         """At least the rows whose `column` occurs in `rows`, skipping stored ranges that cannot match."""
-        version = self._current()
-        stored = self._scan(version)
-        return stored if self._is_small(version) else stored.where(in_range_of(rows, column))
+        return self.read() if self.is_blank() else self.read().where(in_range_of(rows, column))
 
     def read_last_write(self) -> DataFrame:
         """The rows that the latest change wrote. After an `append`, these are the appended rows."""
         version = self._current()
         return self._scan(version.only(lambda file: _write_of(file) == version.last_write))
 
-    def read_since(self, version_number: int) -> DataFrame:
-        """The rows of the files written after that version: all that changed, and their neighbours."""
-        earlier = self._versions.read(version_number)["files"] if version_number else {}
-        return self._scan(self._current().only(lambda file: file not in earlier))
+    def read_changed_since(self, version_number: int) -> DataFrame:
+        """The rows added or changed after that version, without those that an upsert only carried along."""
+        earlier = set(self._versions.read(version_number)["files"] if version_number else ())
+        newer = self._scan(self._current().only(lambda file: file not in earlier), _CHANGED_IN)
+        return newer.where(f"({_CHANGED_IN} <= {version_number}) IS NOT TRUE").drop(_CHANGED_IN)
 
     def read_with_outcome(self) -> DataFrame:
-        """The current rows, each with the `Outcome` that the latest upsert had for it."""
+        """The current rows with the `Outcome` of the latest upsert. In a file that it left alone, all are kept."""
         version = self._current()
         is_new = F.concat(F.lit(f"{_WRITE}="), _WRITE) == F.lit(version.last_write)
         outcome = F.coalesce(F.when(is_new, F.col(OUTCOME)), F.lit(Outcome.KEPT))
         return self._scan(version, outcome.alias(OUTCOME))
 
+    def current_files(self) -> list[str]:
+        """The plain Parquet files that make up the table now."""
+        return [(self._data / file).path for file in self._current().files]
+
     def version_number(self) -> int:
         return self._versions.last_number()
 
     def is_blank(self) -> bool:
-        """Whether the table has no files at all."""
+        """Whether the table has no files, and so no rows."""
         return not self._current().files
 
     def count(self) -> int:
-        return 0 if self.is_blank() else self.read().count()
+        """Known from the writes themselves, except after a `rewrite` of some of the files."""
+        version = self._current()
+        return self._scan(version).count() if version.files and version.rows is None else version.rows or 0
 
     def last_batch(self) -> Batch | None:
         return self._current().last_batch
@@ -116,54 +154,40 @@ class StoredTable:
             self._publish(version)
 
     def start_with(self, rows: DataFrame) -> None:
-        """Give a blank table its first rows. One that has been filled is left alone."""
+        """Let a blank table `adopt` rows. One that has been filled is left alone."""
         if self.is_blank():
-            self.append(rows)
+            self.adopt(rows)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def adopt(self, rows: DataFrame) -> None:
+        """Make the table a copy of one that was filled elsewhere, as it is and without the `check`."""
         version = self._current()
-        if not version.includes(batch):
-            self._publish(version, self._write(rows), batch=batch)
+        self._publish(version, self._write_new(version, rows), version.files)
 
-    def replace(self, rows: DataFrame) -> str:
-        """Make `rows` the whole table, and return the plain Parquet folder that holds them."""
-        version = self._current()
-        written = self._write(rows)
-        self._publish(version, written, version.files)
-        return written.path
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self.adopt(self._check(rows))
 
-    def replace_partitions(self, rows: DataFrame, values: Collection) -> None:
-        """Make `rows` the content of the given partitions. A partition without rows becomes empty."""
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         version = self._current()
-        chosen = {f"{self.partition_by}={value}" for value in values}
-        written = self._write(rows)
-        strays = {_partition_of(file) for file in self._files_in(written)} - chosen
-        if strays:
-            written.remove()
-            raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
-        self._publish(version, written, [file for file in version.files if _partition_of(file) in chosen])
+        if not version.includes(batch):
+            self._publish(version, self._write_new(version, self._check(rows)), batch=batch)
 
     def rewrite(
         self,
-        affected: DataFrame | Column,
+        affected: DataFrame | Callable[[DataFrame], DataFrame],
         change: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
-        order_by: Sequence[str] = (),
     ) -> None:
         """Replace the files that hold an affected row by `change(their rows)`.
 
-        `affected` is a DataFrame of key values, or a condition. `change` also receives the other rows of
-        those files, and must pass them on. If it scatters rows by hash, the next batch would touch all the
-        files that this one writes; `order_by` prevents that by cutting a large table's files by range.
+        `affected` is a DataFrame of key values, or a filter of the stored rows. `change` also receives the
+        other rows of those files, and must pass them on.
         """
         version = self._current()
-        if version.includes(batch):
-            return
-        touched = self._files_holding(version, affected)
-        rows = change(self._scan(touched))
-        if order_by and not self._is_small(version):
-            rows = rows.repartitionByRange(*order_by)
-        self._publish(version, self._write(rows), touched.files, batch)
+        if not version.includes(batch):
+            touched = self._files_holding(version, affected)
+            written = self._write_new(version, self._check(change(self._scan(touched))))
+            self._publish(version, written._replace(inserted=None), touched.files, batch)
 
     def upsert(
         self,
@@ -171,37 +195,36 @@ class StoredTable:
         keys: Sequence[str],
         insert_only: Sequence[str] = (),
         batch: Batch | None = None,
-    ) -> int:
-        """Update rows by key and insert the rest; return how many stored rows were matched.
+        key_range: Column | None = None,
+    ) -> Matches:
+        """Update rows by key and insert the rest. Only the files in which a value changes are rewritten.
 
-        Raises `AmbiguousMatch`, and changes nothing, if several incoming rows match one stored row.
-        `incoming` is scanned several times, so it should be stored rows and not a costly query.
+        Raises `AmbiguousMatch`, before any file of the table is written, if several incoming rows match one
+        stored row. `incoming` is scanned several times, so it should be stored rows and not a costly query.
+        A caller who knows `in_range_of` its first key saves one scan by passing that as `key_range`.
         """
-        version = self._current()
+        version, incoming = self._current(), self._typed(self._check(incoming))
+        matches = Matches(incoming.select(*keys).limit(0))
         if version.includes(batch):
-            return 0
-        touched = self._files_holding(version, incoming.select(*keys))
-        merged = upsert_with_outcome(self._scan(touched), incoming, keys, insert_only)
-        seen = Observation()
-        written = self._write_files(
-            self._laid_out(merged, OUTCOME).observe(
-                seen,
-                F.count_if(F.col(OUTCOME).isin(Outcome.CHANGED, Outcome.UNCHANGED)).alias("matched"),
-                F.count_if(F.col(OUTCOME) == Outcome.AMBIGUOUS).alias("ambiguous"),
-            )
-        )
-        counts = seen.get
-        if counts["ambiguous"]:
-            written.remove()
-            raise AmbiguousMatch(f"{counts['ambiguous']} stored row(s) match more than one incoming row")
-        self._publish(version, written, touched.files, batch)
-        return counts["matched"]
+            return matches
+        updated = [name for name in self.schema.names if name not in (*keys, *insert_only)]
+        if version.files:
+            nearby = self._scan_by_file(version).where(in_range_of(incoming, keys[0]) if key_range is None else key_range)
+            matches = find_matches(nearby, incoming, keys, updated, _FILE)
+        touched = version.named(matches.changed_parts)
+        rows = inserts(incoming, matches).withColumn(_CHANGED_IN, F.lit(version.number + 1).cast("bigint"))
+        if touched.files:
+            merged = apply_updates(self._scan(touched, _CHANGED_IN), incoming, keys, updated)
+            changed_in = F.expr(f"IF({OUTCOME} = '{Outcome.CHANGED}', {version.number + 1}, {_CHANGED_IN})")
+            rows = merged.withColumn(_CHANGED_IN, changed_in).unionByName(rows)
+        self._publish(version, self._write(rows), touched.files, batch)
+        return matches
 
     def add_totals(self, increments: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Add rows to a table of sums, which has one row per key. Null keys form groups too."""
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in keys]
         added = increments.select(self.schema.names)
-        self.rewrite(added.select(*keys), lambda rows: rows.union(added).groupBy(*keys).agg(*sums), batch, keys)
+        self.rewrite(added.select(*keys), lambda rows: rows.union(added).groupBy(*keys).agg(*sums), batch)
 
     def skip(self, batch: Batch) -> None:
         """Count a batch as dealt with, without changing a row."""
@@ -209,104 +232,106 @@ class StoredTable:
         if not version.includes(batch):
             self._publish(version, batch=batch)
 
-    def compact(self, order_by: Sequence[str]) -> None:
-        """Rewrite the table as evenly sized files of adjacent keys, so that a batch touches few of them.
-
-        A row's place in its old file breaks ties, which spreads even the copies of one row.
-        """
-        if not self.is_blank():
-            rows = self._scan(self._current(), F.col("_metadata.row_index").alias("_place"))
-            self.replace(rows.orderBy(*order_by, "_place"))
+    def compact(self) -> None:
+        """Rewrite the table as evenly sized files, after many small batches. No row counts as changed."""
+        version = self._current()
+        rows = self._scan(version, _CHANGED_IN, F.lit(Outcome.KEPT).alias(OUTCOME))
+        self._publish(version, self._write(rows if self.order_by else rows.hint("rebalance")), version.files)
 
     def truncate(self) -> None:
-        """Empty the table and free the files that this object wrote."""
+        """Empty the table and free the files that this process wrote."""
         version = self._current()
         self._publish(version, replaced=version.files)
-        while self._own_writes:
-            self._own_writes.pop().remove()
+        self.free_superseded(keep_versions=1)
+
+    def free_superseded(self, keep_versions: int) -> None:
+        """Remove the writes of this process that none of the newest `keep_versions` versions has a file of.
+
+        Readers of those versions are safe. What earlier runs wrote is only listed, by `superseded_files`.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        kept = range(self.version_number(), 0, -1)[:keep_versions]
+        needed = {write for number in kept for write in self._versions.read(number)["files_written"]}
+        own = _own_writes[self._data.path]
+        for folder in [folder for folder in own if folder.name not in needed]:
+            folder.remove()
+            own.remove(folder)
 
     def superseded_files(self) -> list[str]:
         """Files that are no longer part of the table. They can go once no reader or writer is running."""
-        live = self._current().files
-        found = self._data.sizes(f"*/{self._file_pattern()}")
-        return sorted((self._data / file).path for file in found if file not in live)
+        found = set(self._data.glob("*/part-*")) - set(self._current().files)
+        return sorted((self._data / file).path for file in found)
 
     def _current(self) -> _Version:
         return _Version(**(self._versions.last() or {}))
 
-    def _is_small(self, version: _Version) -> bool:
-        return sum(version.files.values()) <= self.small_table_bytes
-
-    def _schema_with(self, *text_columns: str) -> StructType:
-        return StructType(self.schema.fields + [StructField(name, StringType()) for name in text_columns])
-
-    def _scan(self, version: _Version, *extra: Column) -> DataFrame:
+    def _scan(self, version: _Version, *extra: Column | str) -> DataFrame:
         paths = [(self._data / path).path for path in version.paths()]
-        schema = self._schema_with(OUTCOME, _WRITE)
+        schema = StructType(self.schema.fields + _BOOKKEEPING)
         if paths:
             rows = self.spark.read.schema(schema).option("basePath", self._data.path).parquet(*paths)
         else:
             rows = small_frame(self.spark, [], schema)
         return rows.select(*self.schema.names, *extra)
 
-    def _files_holding(self, version: _Version, affected: DataFrame | Column) -> _Version:
-        """Only the columns in `affected` are read, and only file names come back from the cluster."""
-        if self._is_small(version):
+    def _scan_by_file(self, version: _Version) -> DataFrame:
+        return self._scan(version, F.col("_metadata.file_name").alias(_FILE))
+
+    def _files_holding(self, version: _Version, affected: DataFrame | Callable[[DataFrame], DataFrame]) -> _Version:
+        """Only the columns that `affected` needs are read, and only file names come back from the cluster."""
+        if not version.files:
             return version
-        stored = self._scan(version, F.col("_metadata.file_name").alias("_file"))
-        if isinstance(affected, Column):
-            hits = stored.where(affected)
-        else:
+        stored = self._scan_by_file(version)
+        if isinstance(affected, DataFrame):
             key = F.struct(affected.columns).alias("key")
-            nearby = stored.where(in_range_of(affected, affected.columns[0])).select(key, "_file").distinct()
+            nearby = stored.where(in_range_of(affected, affected.columns[0])).select(key, _FILE)
             hits = lookup(nearby, affected.select(key).distinct(), ["key"], "left_semi")
-        names = {row["_file"] for row in hits.select("_file").distinct().collect()}
-        return version.only(lambda file: file.rpartition("/")[2] in names)
-
-    def _laid_out(self, rows: DataFrame, *text_columns: str) -> DataFrame:
-        """Rows in the table's types. Rebalancing merges small partitions and splits large ones."""
-        rows = rows.to(self._schema_with(*text_columns))
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
-
-    def _write(self, rows: DataFrame) -> OwnFolder:
-        return self._write_files(self._laid_out(rows))
-
-    def _write_files(self, rows: DataFrame) -> OwnFolder:
-        folder = self._data.new_folder(f"{_WRITE}=")
-        self._own_writes.append(folder)
-        rows.write.parquet(folder.path, partitionBy=self.partition_by)
-        return folder
-
-    def _file_pattern(self) -> str:
-        return f"{self.partition_by}=*/part-*" if self.partition_by else "part-*"
-
-    def _files_in(self, written: OwnFolder) -> dict[str, int]:
-        return self._data.sizes(f"{written.name}/{self._file_pattern()}")
+        else:
+            hits = affected(stored)
+        return version.named(name for (name,) in hits.select(_FILE).distinct().collect())
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*map(quoted, self.schema.names)).to(self.schema)
+
+    def _write_new(self, base: _Version, rows: DataFrame) -> _Written:
+        marks = f"{base.number + 1}L AS {_CHANGED_IN}", f"'{Outcome.INSERTED}' AS {OUTCOME}"
+        return self._write(self._typed(rows).selectExpr("*", *marks))
+
+    def _write(self, rows: DataFrame) -> _Written:
+        """A hash of the whole row breaks ties between ranges, which spreads the rows of a hot key."""
+        if self.order_by:
+            whole_row = F.expr(f"xxhash64({', '.join(map(quoted, self.schema.names))})")
+            rows = rows.repartitionByRange(*self.order_by, whole_row).sortWithinPartitions(*self.order_by)
+        folder, seen = self._data.new_folder(f"{_WRITE}="), Observation()
+        _own_writes[self._data.path].append(folder)
+        counts = F.expr("count(*) AS rows"), F.expr(f"count_if({OUTCOME} = '{Outcome.INSERTED}') AS inserted")
+        rows.observe(seen, *counts).write.parquet(folder.path)
+        measured = seen.get
+        if not measured["rows"]:
+            folder.remove()
+            return _Written()
+        return _Written(self._data.glob(f"{folder.name}/part-*"), measured["rows"], measured["inserted"])
 
     def _publish(
-        self,
-        base: _Version,
-        written: OwnFolder | None = None,
-        replaced: Iterable[str] = (),
-        batch: Batch | None = None,
+        self, base: _Version, written: _Written = _Written(), replaced: Iterable[str] = (), batch: Batch | None = None
     ) -> None:
-        gone, added = set(replaced), self._files_in(written) if written else {}
+        gone = set(replaced)
         kept = base.only(lambda file: file not in gone).files
         earlier_writes = {write: base.files_written[write] for write in map(_write_of, kept)}
+        grown = None if None in (base.rows, written.inserted) else base.rows + written.inserted
         version = _Version(
             number=base.number + 1,
             schema=self.schema.simpleString(),
-            files=kept | added,
-            files_written=earlier_writes | ({written.name: len(added)} if written else {}),
-            last_write=written.name if written else None,
+            files=[*kept, *written.files],
+            files_written=earlier_writes | dict(Counter(map(_write_of, written.files))),
+            rows=grown if kept else written.rows,
+            last_write=_write_of(written.files[0]) if written.files else None,
             last_batch=base.last_batch if batch is None else batch,
+            batch_names=[*base.batch_names, batch] if isinstance(batch, str) else base.batch_names,
         )
         self._versions.write(version.number, asdict(version))
 
 
 def _write_of(file: str) -> str:
     return file.split("/")[0]
-
-
-def _partition_of(file: str) -> str:
-    return file.split("/")[1]

@@ -25,7 +25,7 @@ class RecordLoader(StreamJob):
         super().__init__(spark, path)
         self.spec = spec
         self.quarantine = self._table("quarantine", QUARANTINE_SCHEMA)
-        self._rows = self._table(spec.name, f"{spec.ddl}, first_seen {_POSITION}, last_seen {_POSITION}")
+        self._rows = self._table(spec.name, f"{spec.ddl}, first_seen {_POSITION}, last_seen {_POSITION}", spec.keys)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         return parse_records(records_of(super().prepare(*streams), self.spec), self.spec)
@@ -36,10 +36,8 @@ class RecordLoader(StreamJob):
         sound = batch.where("reason IS NULL").select(
             *self.spec.columns, position.alias("first_seen"), position.alias("last_seen")
         )
-        keys = self.spec.keys
-        self._rows.rewrite(
-            sound.select(*keys), lambda stored: self._first_and_last(stored.union(sound)), batch_id, order_by=keys
-        )
+        keys = sound.select(*self.spec.keys)
+        self._rows.rewrite(keys, lambda stored: self._first_and_last(stored.union(sound)), batch_id)
 
     def read(self) -> DataFrame:
         return self._rows.read().select(self.spec.columns)
@@ -57,7 +55,7 @@ class FirstOfEachKey(StreamJob):
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str | None = None):
         super().__init__(spark, path)
         self.spec = spec
-        self._passed = self._table(spec.name, spec.ddl)
+        self._passed = self._table(spec.name, spec.ddl, spec.keys)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         keys = list(self.spec.keys)
@@ -76,8 +74,8 @@ class SalesFact(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         super().__init__(spark, path)
-        self._headers = self._table(ORDERS.name, ORDERS.ddl)
-        self._fact = self._table(FACT_SALES.name, FACT_SALES.ddl)
+        self._headers = self._table(ORDERS.name, ORDERS.ddl, ORDERS.keys)
+        self._fact = self._table(FACT_SALES.name, FACT_SALES.ddl, FACT_SALES.keys)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         headers, lines = streams
@@ -86,7 +84,8 @@ class SalesFact(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         headers, lines = batch.where("is_header"), batch.where("is_header IS NULL")
         self._headers.append(headers, batch_id)
-        new_rows = join_order_headers(with_line_total(lines), self._headers.read_near(lines, "ordernumber"))
+        own_headers = self._headers.read_near(lines, "ordernumber").join(lines, "ordernumber", "left_semi")
+        new_rows = join_order_headers(with_line_total(lines), own_headers)
         self._fact.rewrite(
             headers.select("ordernumber"), lambda stored: _fill_in_headers(stored, headers).union(new_rows), batch_id
         )

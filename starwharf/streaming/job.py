@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint and exactly-once handling of micro-batches."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,10 +16,14 @@ class StreamJob(ABC):
 
     After a stop, Spark delivers the unfinished micro-batch again under the same id. Every table stores
     that id together with its change and ignores one that it has seen, so nothing is lost or repeated.
+    A running job frees the files that it has superseded, once they are `keep_versions` changes old.
     """
 
+    keep_versions = 10
+
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.folder = SharedPath(spark, path or scratch_dir(spark, "stream"))
+        self._tables: list[StoredTable] = []
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The one stream whose micro-batches go to `apply`. A job with several inputs unites them here."""
@@ -35,7 +40,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. `trigger` holds the arguments of Spark's `DataStreamWriter.trigger`."""
-        writer = self.prepare(*streams).writeStream.foreachBatch(self.apply)
+        writer = self.prepare(*streams).writeStream.foreachBatch(self._take)
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -43,5 +48,15 @@ class StreamJob(ABC):
         """Process what has arrived since the last run, then stop."""
         self.start(*streams, availableNow=True).awaitTermination()
 
-    def _table(self, name: str, schema: str) -> StoredTable:
-        return StoredTable(self.folder.spark, (self.folder / name).path, schema)
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        """A job reads its micro-batch several times, so it is computed once and held until then."""
+        try:
+            self.apply(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+        for table in self._tables:
+            table.free_superseded(self.keep_versions)
+
+    def _table(self, name: str, schema: str, order_by: Sequence[str] = ()) -> StoredTable:
+        self._tables.append(StoredTable(self.folder.spark, (self.folder / name).path, schema, order_by))
+        return self._tables[-1]

@@ -26,8 +26,9 @@ class QualityMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         super().__init__(spark, path)
-        self._ledger = self._table("keys", f"orderdate date, ordernumber bigint, productcode string, {self._COUNTS}")
-        self._report = self._table("report", f"orderdate date, {self._COUNTS}")
+        by_day = f"orderdate date, {self._COUNTS}"
+        self._ledger = self._table("keys", f"ordernumber bigint, productcode string, {by_day}", ORDERDETAILS.keys)
+        self._report = self._table("report", by_day, ["orderdate"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         columns = ["orderdate", *ORDERDETAILS.keys]
@@ -62,10 +63,9 @@ class SlidingRevenue(StreamJob):
     def __init__(self, spark: SparkSession, products: DataFrame, path: str | None = None, weeks: int = 4):
         super().__init__(spark, path)
         self.products, self.weeks = products.select("productcode", "productline"), weeks
-        self._counted = self._table("lines", ORDERDETAILS.ddl)
-        self._windows = self._table(
-            "windows", f"window_start date, productline string, line_count bigint, units bigint, revenue {AMOUNT}"
-        )
+        self._counted = self._table("lines", ORDERDETAILS.ddl, ORDERDETAILS.keys)
+        schema = f"window_start date, productline string, line_count bigint, units bigint, revenue {AMOUNT}"
+        self._windows = self._table("windows", schema, ["window_start", "productline"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counted = self._counted.read_near(batch, "ordernumber")
@@ -92,25 +92,24 @@ class OrderBursts(StreamJob):
     """Groups each customer's orders into bursts with at most some days between one order and the next.
 
     Only the bursts are stored. A late order is merged with them like a one-day burst, and may join two.
-    They are filed by their last day, so a batch of recent orders leaves the older files alone.
+    They are filed by their last day, and only the files with a burst that an order reaches are rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, max_gap_days: int = 7):
         super().__init__(spark, path)
         self.max_gap_days = max_gap_days
-        self._bursts = self._table(
-            "bursts", "customernumber bigint, first_date date, last_date date, order_count bigint"
-        )
+        schema = "customernumber bigint, first_date date, last_date date, order_count bigint"
+        self._bursts = self._table("bursts", schema, ["last_date", "customernumber"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        keys = ["customernumber"]
+        keys, gap = ["customernumber"], self.max_gap_days
         days = batch.selectExpr(*keys, "orderdate AS first_date", "orderdate AS last_date", "1 AS order_count")
-        (earliest,) = batch.agg(F.min("orderdate")).first()
+        orders = batch.selectExpr("customernumber AS buyer", "orderdate").distinct()
+        is_near = f"(orderdate BETWEEN first_date - {gap} AND last_date + {gap}) IS NOT FALSE"
         self._bursts.rewrite(
-            F.col("last_date") >= F.date_sub(F.lit(earliest), self.max_gap_days),
-            lambda stored: merge_periods(stored.union(days), keys, self.max_gap_days),
+            lambda stored: stored.join(orders, F.expr(f"buyer <=> customernumber AND {is_near}"), "left_semi"),
+            lambda stored: merge_periods(stored.union(days), keys, gap),
             batch_id,
-            order_by=["last_date", *keys],
         )
 
     def read(self) -> DataFrame:
@@ -128,7 +127,7 @@ class CustomerBalances(StreamJob):
         self.orders = orders.where(F.col("status") != VOIDED).select("ordernumber", "customernumber")
         self.limits = customers.select("customernumber", "creditlimit")
         self._balances = self._table(
-            "balances", f"customernumber bigint, billed {AMOUNT}, paid {AMOUNT}, balance {AMOUNT}"
+            "balances", f"customernumber bigint, billed {AMOUNT}, paid {AMOUNT}, balance {AMOUNT}", ["customernumber"]
         )
 
     def prepare(self, *streams: DataFrame) -> DataFrame:

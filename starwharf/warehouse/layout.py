@@ -3,11 +3,13 @@
 import json
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwharf.operators.constraints import conform
 from starwharf.operators.quality import FINDINGS_SCHEMA
 from starwharf.operators.views import query_views
 from starwharf.sales import RAW_TABLES, STAR_TABLES
@@ -25,25 +27,31 @@ REPORT_SCHEMAS = {
 }
 
 
-def raw_views(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Raw tables by their names in SQL, such as raw_zone.orders and raw_orders."""
-    return {prefix + name: rows for name, rows in tables.items() for prefix in ("raw_zone.", "raw_")}
+def zone_views(raw: Mapping[str, DataFrame], star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Tables by their names in SQL, such as raw_zone.orders, raw_orders and processed_zone.fact_sales."""
+    named = {prefix + name: rows for name, rows in raw.items() for prefix in ("raw_zone.", "raw_")}
+    return named | {f"processed_zone.{name}": rows for name, rows in star.items()}
 
 
 class Warehouse:
     """A folder with the subfolders control, landing, staging, quarantine, raw_zone, processed_zone and reports.
 
     Without a path, the warehouse is a new one in scratch space and lasts as long as the application.
+    `raw_tables` declares further tables to load, or replaces the standard ones of the same name.
+
+    Raw and star tables are filed by key, and hold new rows to their types and lengths. Raw tables also
+    refuse nulls in required columns; in star tables, the quality rules report them.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, raw_tables: Iterable[TableSpec] = ()):
         self.spark = spark
+        self.raw_tables = RAW_TABLES | {spec.name: spec for spec in raw_tables}
         self.root = SharedPath(spark, path or scratch_dir(spark, "warehouse"))
         self.control = ControlTable(self.root / "control")
 
     def create(self) -> None:
         """Create the control table and the typed raw, staging and star tables that do not exist yet."""
-        tables = [zone(name) for zone in (self.raw, self.staging) for name in RAW_TABLES]
+        tables = [zone(name) for zone in (self.raw, self.staging) for name in self.raw_tables]
         tables += [self.star(name) for name in STAR_TABLES]
         run_together(self.spark, [self.control.seed, *(table.create for table in tables)])
 
@@ -54,27 +62,38 @@ class Warehouse:
         return (self.landing(batch.table_name) / batch.batch_folder).path
 
     def staging(self, table_name: str) -> StoredTable:
-        return self._table("staging", RAW_TABLES, table_name)
+        return StoredTable(self.spark, (self.root / "staging" / table_name).path, self.raw_tables[table_name].ddl)
 
     def quarantine(self) -> StoredTable:
         """Archived records that were set aside one by one, each with the check that it fails."""
         return StoredTable(self.spark, (self.root / "quarantine").path, QUARANTINE_SCHEMA)
 
     def raw(self, table_name: str) -> StoredTable:
-        return self._table("raw_zone", RAW_TABLES, table_name)
+        return self._table("raw_zone", self.raw_tables, table_name, allow_nulls=False)
 
     def star(self, table_name: str) -> StoredTable:
-        return self._table("processed_zone", STAR_TABLES, table_name)
+        return self._table("processed_zone", STAR_TABLES, table_name, allow_nulls=True)
 
     def views(self) -> dict[str, DataFrame]:
         """The current raw and star tables, by the names that SQL uses for them."""
-        star = {f"processed_zone.{name}": self.star(name).read() for name in STAR_TABLES}
-        return star | raw_views({name: self.raw(name).read() for name in RAW_TABLES})
+        raw = {name: self.raw(name).read() for name in self.raw_tables}
+        return zone_views(raw, {name: self.star(name).read() for name in STAR_TABLES})
 
     def sql(self, query: str) -> DataFrame:
         """The result of a query over the `views`."""
         return query_views(query, self.views())
 
+    def view_script(self) -> str:
+        """SQL that gives DuckDB a view of the current files of each filled table, for use without Spark."""
+        statements = []
+        for zone, table_of, names in (("raw_zone", self.raw, self.raw_tables), ("processed_zone", self.star, STAR_TABLES)):
+            statements.append(f"CREATE SCHEMA IF NOT EXISTS {zone};")
+            for name, table in zip(names, map(table_of, names)):
+                if files := ", ".join("'" + file.replace("'", "''") + "'" for file in table.current_files()):
+                    query = f"SELECT {', '.join(table.schema.names)} FROM read_parquet([{files}], union_by_name = true)"
+                    statements.append(f"CREATE OR REPLACE VIEW {zone}.{name} AS {query};")
+        return "\n".join(statements)
+
     def add_report(self, kind: str, records: Iterable[NamedTuple]) -> None:
         """Keep a job's few result lines, such as quality findings, with the time of the run."""
         now = datetime.now(UTC).isoformat()
@@ -87,7 +106,9 @@ class Warehouse:
         folder, schema = self.root / "reports" / kind, f"{REPORT_SCHEMAS[kind]}, reported_at timestamp"
         return self.spark.read.json(folder.path, schema) if folder.exists() else small_frame(self.spark, [], schema)
 
-    def _table(self, zone: str, specs: Mapping[str, TableSpec], table_name: str) -> StoredTable:
+    def _table(self, zone: str, specs: Mapping[str, TableSpec], table_name: str, allow_nulls: bool) -> StoredTable:
         if table_name not in specs:
             raise ValueError(f"{zone} has no table {table_name!r}; choose from {', '.join(specs)}")
-        return StoredTable(self.spark, (self.root / zone / table_name).path, specs[table_name].ddl)
+        spec = specs[table_name]
+        check = partial(conform, spec=spec, allow_nulls=allow_nulls)
+        return StoredTable(self.spark, (self.root / zone / table_name).path, spec.ddl, spec.keys, check)

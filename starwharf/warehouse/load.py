@@ -5,12 +5,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starwharf.operators.joins import in_range
 from starwharf.operators.records import parse_records
 from starwharf.operators.upsert import AmbiguousMatch
-from starwharf.sales import RAW_TABLES
 from starwharf.sources.dataset import records_of
 from starwharf.sources.landing import read_lines, write_batches
 from starwharf.warehouse.control import ControlEntry
@@ -33,6 +33,13 @@ class BatchLoad(NamedTuple):
     rejection: str | None = None
 
 
+class Staged(NamedTuple):
+    """A batch's typed rows, and the range of their first key as a filter for the raw table."""
+
+    rows: DataFrame
+    key_range: Column
+
+
 def load_table(warehouse: Warehouse, table_name: str, skip_rejected: bool = False) -> list[BatchLoad]:
     """Upsert the table's batches that are not loaded yet, oldest first, each all or nothing.
 
@@ -56,24 +63,25 @@ def load_table(warehouse: Warehouse, table_name: str, skip_rejected: bool = Fals
 
 
 @contextmanager
-def staged(warehouse: Warehouse, batch: ControlEntry) -> Iterator[DataFrame]:
+def staged(warehouse: Warehouse, batch: ControlEntry) -> Iterator[Staged]:
     """Validate a batch into its staging table, hand out the typed rows and empty the table afterwards."""
-    spec, staging = RAW_TABLES[batch.table_name], warehouse.staging(batch.table_name)
+    spec, staging = warehouse.raw_tables[batch.table_name], warehouse.staging(batch.table_name)
     records = parse_records(read_lines(warehouse.spark, warehouse.batch_path(batch), spec), spec)
-    seen = Observation()
+    key, seen = spec.keys[0], Observation()
+    figures = "count(reason) AS unsound", "min(reason) AS check", f"min({key}) AS low", f"max({key}) AS high"
     try:
-        staging.replace(records.observe(seen, F.count("reason").alias("n"), F.min("reason").alias("check")))
-        unsound = seen.get
-        if unsound["n"]:
-            raise BatchRejected(f"{unsound['n']} unsound record(s), one in the {unsound['check']} check")
-        yield staging.read()
+        staging.replace(records.observe(seen, *map(F.expr, figures)))
+        found = seen.get
+        if found["unsound"]:
+            raise BatchRejected(f"{found['unsound']} unsound record(s), one in the {found['check']} check")
+        yield Staged(staging.read(), in_range(key, found["low"], found["high"]))
     finally:
         staging.truncate()
 
 
 def restore_batches(warehouse: Warehouse, archive: DataFrame, table_name: str) -> list[ControlEntry]:
     """Put a table's archived batches back into the landing area, queued for loading by batch date."""
-    spec = RAW_TABLES[table_name]
+    spec = warehouse.raw_tables[table_name]
     folder = warehouse.landing(table_name).new_folder("restored-")
     state, batches = warehouse.control.current(table_name), []
     for subfolder in write_batches(records_of(archive, spec), spec, folder.path).values():
@@ -83,12 +91,13 @@ def restore_batches(warehouse: Warehouse, archive: DataFrame, table_name: str) -
 
 
 def _load_batch(warehouse: Warehouse, batch: ControlEntry) -> BatchLoad:
-    spec = RAW_TABLES[batch.table_name]
+    spec = warehouse.raw_tables[batch.table_name]
     if batch.rows_landed == 0:
         return BatchLoad(spec.name, batch.batch_folder)
     try:
-        with staged(warehouse, batch) as rows:
-            matched = warehouse.raw(spec.name).upsert(rows, spec.keys, spec.insert_only, batch.entry_no)
+        with staged(warehouse, batch) as (rows, key_range):
+            raw = warehouse.raw(spec.name)
+            matched = raw.upsert(rows, spec.keys, spec.insert_only, batch.entry_no, key_range).count
     except (BatchRejected, AmbiguousMatch) as fault:
         cause = "repeated key" if isinstance(fault, AmbiguousMatch) else "unsound record"
         return BatchLoad(spec.name, batch.batch_folder, cause=cause, rejection=str(fault))

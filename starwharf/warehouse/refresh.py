@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwharf.operators.incremental import Mark
 from starwharf.operators.quality import Finding, RuleBook
-from starwharf.sales import ORDER_TABLES
+from starwharf.sales import ORDER_TABLES, RAW_TABLES, STAR_TABLES
 from starwharf.session import run_together, small_frame
 from starwharf.warehouse.extract import FULL_LOAD, INCREMENTAL, Source, extract_table
 from starwharf.warehouse.layout import Warehouse
 from starwharf.warehouse.load import load_table
-from starwharf.warehouse.star import RECIPES, build_star_table
+from starwharf.warehouse.star import RECIPES, build_star_table, by_plain_name, check_and_report, update_fact
 
 
 class TableChange(NamedTuple):
@@ -43,12 +43,14 @@ def refresh_all(
     rules: RuleBook | None = None,
     until: Mark = None,
     lookback_days: int = 0,
+    changed_only: bool = False,
 ) -> Refresh:
     """Bring the five raw and three star tables up to date with the source.
 
     Independent steps run side by side. A step that fails stops those that depend on it: a dimension needs
     its raw tables, and the fact is stored only after everything else has succeeded. `until` and
-    `lookback_days` are those of `extract_table`.
+    `lookback_days` are those of `extract_table`. With `changed_only`, the fact is kept up by `update_fact`.
+    Rules that are filed under none of the eight tables run at the end.
     """
 
     def ingest(subject: str) -> Refresh:
@@ -57,7 +59,8 @@ def refresh_all(
     def build(subject: str) -> Refresh:
         table = warehouse.star(RECIPES[subject].target.name)
         rows_before = table.count()
-        built = build_star_table(warehouse, subject, rules)
+        is_partial = changed_only and subject == "orders"
+        built = update_fact(warehouse) if is_partial else build_star_table(warehouse, subject, rules)
         change = TableChange(built.table_name, rows_before, built.rows_matched, table.count())
         return Refresh([change], built.findings)
 
@@ -67,7 +70,7 @@ def refresh_all(
     warehouse.create()
     branches = [partial(ingest, "orders"), partial(dimension, "customers"), partial(dimension, "products")]
     prepared = run_together(warehouse.spark, branches)
-    return _combined(*prepared, build("orders"))
+    return _combined(*prepared, build("orders"), Refresh([], _check_others(warehouse, rules or {})))
 
 
 def ingest_tables(
@@ -108,6 +111,12 @@ def changes_frame(spark: SparkSession, changes: Iterable[TableChange]) -> DataFr
     return small_frame(spark, changes, schema)
 
 
+def _check_others(warehouse: Warehouse, rules: RuleBook) -> list[Finding]:
+    others = [name for name in by_plain_name(rules) if name not in RAW_TABLES | STAR_TABLES]
+    tables = {name: warehouse.raw(name).read() if name in warehouse.raw_tables else None for name in others}
+    return check_and_report(warehouse, tables, rules)
+
+
 def _combined(*parts: Refresh) -> Refresh:
     return Refresh(
         [change for part in parts for change in part.changes],

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions.dates import month_of
-from starwharf.operators.upsert import OUTCOME, Outcome, refuse_ambiguous, upsert_with_outcome
+from starwharf.operators.upsert import OUTCOME, Outcome, upsert_with_outcome
+from starwharf.sources.partitioned import PartitionedFolder
 from starwharf.sources.table import StoredTable
 
 
@@ -18,12 +19,12 @@ def sync_snapshot(table: StoredTable, snapshot: DataFrame, keys: Sequence[str],
     the first snapshot that lacked them.
     """
     live = snapshot.withColumn("deleted_on", F.lit(None).cast("date"))
-    merged = refuse_ambiguous(upsert_with_outcome(table.read(), live, keys))
+    merged = upsert_with_outcome(table.read(), live, keys)
     deleted_on = F.when(F.col(OUTCOME) == Outcome.KEPT, F.coalesce("deleted_on", F.lit(taken_on)))
     table.replace(merged.withColumn("deleted_on", deleted_on))
 
 
-def backfill_months(table: StoredTable, rows: DataFrame, day: str, months: Sequence[date]) -> None:
+def backfill_months(table: PartitionedFolder, rows: DataFrame, day: str, months: Sequence[date]) -> None:
     """In a table partitioned by the month of `day`, replace the given months with their share of `rows`.
 
     The files of other months are neither read nor written.

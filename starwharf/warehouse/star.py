@@ -1,5 +1,7 @@
 """The build job: from the raw zone to two dimensions and the sales fact."""
 
+import re
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 from importlib.resources import files
@@ -12,11 +14,11 @@ from starwharf import sales
 from starwharf.functions.money import line_total
 from starwharf.operators.cleaning import clean, project
 from starwharf.operators.incremental import Span, increment
-from starwharf.operators.joins import in_range_of, lookup, union_all
+from starwharf.operators.joins import in_range, lookup, union_all
 from starwharf.operators.quality import Finding, RuleBook, check_tables, parse_rules
 from starwharf.operators.upsert import OUTCOME, Outcome
 from starwharf.schema import TableSpec
-from starwharf.sources.scratch import materialize
+from starwharf.sources.scratch import materialize, materialize_and_measure
 from starwharf.sources.table import Batch, StoredTable
 from starwharf.warehouse.layout import Warehouse
 
@@ -71,7 +73,7 @@ def join_product_lines(products: DataFrame, productlines: DataFrame) -> DataFram
 def join_order_headers(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Rows of the sales fact. A line without a header stays, with nulls in the header's columns."""
     own_columns = [name for name in sales.FACT_SALES.columns if name not in sales.ORDERS.columns]
-    joined = lookup(lines.select("ordernumber", *own_columns), orders, sales.ORDERS.keys)
+    joined = lines.select("ordernumber", *own_columns).join(orders, "ordernumber", "left")
     return joined.select(sales.FACT_SALES.columns)
 
 
@@ -126,27 +128,36 @@ def build_star_table(
     if table_name not in RECIPES:
         raise ValueError(f"no star table is built from {table_name!r}; choose from {', '.join(RECIPES)}")
     target, inputs, derive = RECIPES[table_name]
+    versions = [warehouse.raw(name).version_number() for name in inputs]
     raw = {name: read_raw(name) if read_raw else warehouse.raw(name).read() for name in inputs}
     table = warehouse.star(target.name)
 
     findings = check_and_report(warehouse, raw, rules)
     matched = _upsert_differences(table, table.read(), derive(*raw.values()), target.keys)
+    if not read_raw:
+        table.skip(versions)
     findings += check_and_report(warehouse, {target.name: table.read()}, rules)
     return StarBuild(target.name, matched, findings)
 
 
-def update_fact(warehouse: Warehouse) -> None:
-    """Bring the sales fact up to date from only the range of order numbers written since the last call.
+def update_fact(warehouse: Warehouse) -> StarBuild:
+    """Bring the sales fact up to date for only the orders whose header or lines changed since it was built.
 
     The fact ends up as `build_star_table` would leave it, but the work follows the new batches and not the
     whole history. No quality rules are run, since those read whole tables.
     """
     raw, fact = [warehouse.raw(name) for name in sales.ORDER_TABLES], warehouse.star(sales.FACT_SALES.name)
     versions, taken_in = [table.version_number() for table in raw], fact.last_batch() or [0] * len(raw)
-    written = union_all(table.read_since(number).select("ordernumber") for table, number in zip(raw, taken_in))
-    affected = in_range_of(written, "ordernumber")
-    rows = sales_rows(*(table.read().where(affected) for table in raw))
-    _upsert_differences(fact, fact.read().where(affected), rows, sales.FACT_SALES.keys, versions)
+    changed = union_all(table.read_changed_since(number).select("ordernumber") for table, number in zip(raw, taken_in))
+    orders, low, high = materialize_and_measure(changed.distinct(), F.min("ordernumber"), F.max("ordernumber"))
+
+    def of_these_orders(table: StoredTable) -> DataFrame:
+        """The range only spares the scan some files. The join decides."""
+        return table.read().where(in_range("ordernumber", low, high)).join(orders, "ordernumber", "left_semi")
+
+    rows = sales_rows(*map(of_these_orders, raw))
+    matched = _upsert_differences(fact, of_these_orders(fact), rows, sales.FACT_SALES.keys, versions)
+    return StarBuild(sales.FACT_SALES.name, matched, [])
 
 
 def merge_into_star(warehouse: Warehouse, table_name: str, incoming: DataFrame) -> DataFrame:
@@ -154,24 +165,32 @@ def merge_into_star(warehouse: Warehouse, table_name: str, incoming: DataFrame)
 
     The action is inserted, updated (matched, whether or not a value changed) or kept.
     """
-    table = warehouse.star(table_name)
-    table.upsert(materialize(incoming), sales.STAR_TABLES[table_name].keys)
-    was_matched = F.col(OUTCOME).isin(Outcome.CHANGED, Outcome.UNCHANGED)
-    action = F.when(was_matched, "updated").otherwise(F.col(OUTCOME))
-    return table.read_with_outcome().withColumn("merge_action", action).drop(OUTCOME)
+    table, spec = warehouse.star(table_name), sales.STAR_TABLES[table_name]
+    matches = table.upsert(materialize(incoming.select(spec.columns)), spec.keys)
+    matched = matches.keys.distinct().withColumn("merge_action", F.lit("updated"))
+    rows = table.read_with_outcome().join(matched, list(spec.keys), "left")
+    return rows.select(*spec.columns, F.coalesce("merge_action", OUTCOME).alias("merge_action"))
 
 
 def check_and_report(
-    warehouse: Warehouse, tables: Mapping[str, DataFrame], rules: RuleBook | None = None
+    warehouse: Warehouse, tables: Mapping[str, DataFrame | None], rules: RuleBook | None = None
 ) -> list[Finding]:
     """Run the rules, by default the standard ones, over some tables and keep the findings."""
-    rules = standard_rules() if rules is None else rules
+    rules = standard_rules() if rules is None else by_plain_name(rules)
     uses_sql = any(rule.sql for name in tables for rule in rules.get(name, ()))
     findings = check_tables(tables, rules, warehouse.views() if uses_sql else None)
     warehouse.add_report("quality", findings)
     return findings
 
 
+def by_plain_name(rules: RuleBook) -> RuleBook:
+    """The rules filed under any of a table's names, such as raw_zone.orders or raw_orders, under its plain one."""
+    filed = defaultdict(list)
+    for name, own in rules.items():
+        filed[re.sub(r"^(raw_zone\.|processed_zone\.|raw_)", "", name.lower())] += own
+    return dict(filed)
+
+
 def _upsert_differences(
     table: StoredTable, stored: DataFrame, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None
 ) -> int:
@@ -185,6 +204,7 @@ def _upsert_differences(
     whole_row, seen = F.struct(*stored.columns), Observation()
     compared = rows.join(stored.select(*keys, whole_row.alias("_stored")), list(keys), "left")
     counted = compared.observe(seen, F.count("_stored").alias("matched"))
-    differences = materialize(counted.where(~whole_row.eqNullSafe(F.col("_stored"))).drop("_stored"))
-    table.upsert(differences.distinct(), keys, batch=batch)
+    differences = counted.where(~whole_row.eqNullSafe(F.col("_stored"))).drop("_stored")
+    differences, low, high = materialize_and_measure(differences, F.min(keys[0]), F.max(keys[0]))
+    table.upsert(differences.distinct(), keys, batch=batch, key_range=in_range(keys[0], low, high))
     return seen.get["matched"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwharf.functions.dates import month_of
-from starwharf.functions.money import AMOUNT, line_value
+from starwharf.functions.money import AMOUNT, amount, line_value
 from starwharf.sales import ORDERDETAILS
 from starwharf.sources.table import StoredTable
 
@@ -18,24 +18,24 @@ _TOTALS = f"order_month date, productcode string, line_count bigint, units bigin
 class MonthlySummary:
     """Lines, units and revenue per month and product, kept current without summing the history again.
 
-    A ledger records how much each batch changed each line. A corrected line is booked as the difference
-    from its earlier entries, and the summary takes on the entries that it has not seen yet.
+    For every line of a batch, a ledger takes back what the line stood at and books it anew. The summary
+    takes on the entries that it has not seen yet.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._ledger = StoredTable(spark, f"{path}/ledger", f"ordernumber bigint, {_TOTALS}")
-        self._totals = StoredTable(spark, f"{path}/totals", _TOTALS)
+        self._ledger = StoredTable(spark, f"{path}/ledger", f"ordernumber bigint, batch_date date, {_TOTALS}", _LINE)
+        self._totals = StoredTable(spark, f"{path}/totals", _TOTALS, _GROUP)
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        return self._totals.read().where("line_count > 0")
 
     def apply(self, lines: DataFrame, batch_date: date) -> None:
-        """Take in a batch with one row per line. One that is no later than the last batch changes nothing.
+        """Take in a batch with one row per line. Batches may come in any order; a repeated one changes nothing.
 
-        A known line takes the new quantity and price and stays in its month.
+        A line has the month from its earliest batch, and the quantity and price from its latest.
         """
         self._post_last_entries()
-        self._ledger.append(self._entries(lines), batch_date.isoformat())
+        self._ledger.append(self._entries(lines, batch_date), batch_date.isoformat())
         self._post_last_entries()
 
     def _post_last_entries(self) -> None:
@@ -43,19 +43,25 @@ class MonthlySummary:
         if batch := self._ledger.last_batch():
             self._totals.add_totals(self._ledger.read_last_write(), _GROUP, batch)
 
-    def _entries(self, lines: DataFrame) -> DataFrame:
-        booked = (
-            self._ledger.read_near(lines, "ordernumber")
-            .join(lines, _LINE, "left_semi")
-            .groupBy(_LINE)
-            .agg(F.expr("struct(min(order_month) AS month, sum(units) AS units, sum(revenue) AS revenue) AS was"))
+    def _entries(self, lines: DataFrame, batch_date: date) -> DataFrame:
+        standing = """struct(
+            min(batch_date) AS first_batch, max(batch_date) AS last_batch, sum(units) AS units, sum(revenue) AS revenue,
+            min_by(order_month, batch_date) FILTER (WHERE line_count = 1) AS month) AS was"""
+        earlier = self._ledger.read_near(lines, "ordernumber").join(lines, _LINE, "left_semi")
+        stated = lines.select(
+            *_LINE,
+            F.lit(batch_date.isoformat()).cast("date").alias("batch_date"),
+            month_of("orderdate").alias("month"),
+            F.expr("coalesce(quantityordered, 0L) AS units"),
+            amount(line_value()).alias("revenue"),
         )
-        stated = lines.withColumns({"month": month_of("orderdate"), "value": line_value()})
-        entries = stated.join(booked, _LINE, "left").selectExpr(
+        entries = stated.join(earlier.groupBy(_LINE).agg(F.expr(standing)), _LINE, "left").selectExpr(
             *_LINE,
-            "IF(was IS NULL, month, was.month) AS order_month",
-            "IF(was IS NULL, 1, 0) AS line_count",
-            "coalesce(quantityordered, 0) - coalesce(was.units, 0) AS units",
-            "coalesce(value, 0) - coalesce(was.revenue, 0) AS revenue",
+            "batch_date",
+            """stack(2,
+                IF(was IS NULL, 0, -1), was.month, -was.units, -was.revenue,
+                1, IF(was.first_batch < batch_date, was.month, month),
+                IF(was.last_batch > batch_date, was.units, units),
+                IF(was.last_batch > batch_date, was.revenue, revenue)) AS (line_count, order_month, units, revenue)""",
         )
-        return entries.where("line_count <> 0 OR units <> 0 OR revenue <> 0")
+        return entries.where("line_count <> 0")

@@ -6,7 +6,6 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 
 from starwharf.session import build_session, small_frame
-from starwharf.sources.table import StoredTable
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import LARGE_TABLE_SETTINGS
 
@@ -57,10 +56,9 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch) -> None:
-    """Send tiny tables down the paths of large ones: shuffled joins, many blocks and per-file rewrites."""
+def as_if_large(configure) -> None:
+    """Have Spark plan tiny tables like large ones: with shuffled joins, and many blocks and files."""
     configure(LARGE_TABLE_SETTINGS)
-    monkeypatch.setattr(StoredTable, "small_table_bytes", 0)
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,8 @@
-"""Helpers for comparing results."""
+"""Helpers for making rows and comparing results."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -14,6 +16,14 @@ LARGE_TABLE_SETTINGS = {
 }
 
 
+def order(number: int, day: int, status: str = "Open", customer: int = 1) -> tuple:
+    return number, date(2024, 1, day), date(2024, 2, 1), None, status, None, customer
+
+
+def line(number: int, quantity: int = 1, price: str = "2.50") -> tuple:
+    return number, "P1", quantity, Decimal(price), 1
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()

@@ -7,7 +7,6 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from starwharf.catalog import jobs
-from starwharf.sources.table import StoredTable
 from tests.support import LARGE_TABLE_SETTINGS, assert_matches_sql
 
 JOBS = jobs()
@@ -17,7 +16,7 @@ STATEMENTS = {
     if (statement := getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None))
 }
 
-# The odd rows take the paths of large tables, in a time zone that is not UTC.
+# The odd rows are planned like large tables, in a time zone that is not UTC.
 SETTINGS = {"odd_dir": {**LARGE_TABLE_SETTINGS, "spark.sql.session.timeZone": "America/Sao_Paulo"}, "empty_dir": {}}
 
 
@@ -32,9 +31,7 @@ def comparisons(request, spark) -> Iterator[dict[str, Future]]:
         assert_matches_sql(JOBS[name](session, data_dir), STATEMENTS[name], data_dir)
 
     selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
-        if request.param == "odd_dir":
-            patch.setattr(StoredTable, "small_table_bytes", 0)
+    with ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
         pool.shutdown(cancel_futures=True)
 

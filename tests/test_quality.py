@@ -6,7 +6,7 @@ from starwharf.operators.quality import Rule, check_tables, count_issues, failin
 from starwharf.operators.views import query_views
 from starwharf.plans.quality import dq_custom_sql
 from starwharf.warehouse.star import standard_rules
-from tests.support import assert_rows, final_plan, one_row
+from tests.support import assert_rows, final_plan, line, one_row, order
 
 RULES = [
     Rule("null", "not_null", ("key",)),
@@ -61,9 +61,12 @@ def test_a_table_without_rules_gets_a_warning(rows, caplog):
     assert "no quality rules for table t" in caplog.text
 
 
-def test_an_unknown_check_is_refused():
-    with pytest.raises(ValueError, match="needs columns"):
-        parse_rules(json.dumps({"t": [{"rule": "x", "check": "prime", "columns": ["n"]}]}))
+def test_rules_that_cannot_be_understood_are_reported_and_the_others_run(rows):
+    entries = [{"rule": "prime", "check": "prime", "columns": ["n"]}, {"rule": "key", "chek": "unique", "columns": ["n"]}]
+    rules = parse_rules(json.dumps({"t": [*entries, 7, {"rule": "fine", "check": "positive", "columns": ["n"]}]}))
+    findings = check_tables({"t": rows}, rules)
+    assert counts(findings) == {"prime": None, "key": None, "7": None, "fine": 2}
+    assert "needs columns" in findings[0].error_text
 
 
 def test_there_are_19_standard_rules():
@@ -76,6 +79,9 @@ def test_there_are_19_standard_rules():
         ("SELECT n FROM zone.t ORDER BY n DESC ;\n", 6),
         ("WITH k AS (SELECT t.key FROM ZONE.T) SELECT count(*) FROM k -- all", 6),
         ("SELECT 'zone.t {a}' FROM t", "zone.t {a}"),
+        ("WITH t AS (SELECT * FROM zone.t WHERE n > 4) SELECT (SELECT count(*) FROM zone.t) - count(*) FROM t", 4),
+        ("SELECT max(zone.t.n) /* it's */ FROM `zone`.`t` JOIN `zone` . t other ON other.n = t.key", 1),
+        ('SELECT "zone.t" FROM `zone.t` AS x', "zone.t"),
     ],
 )
 def test_queries_over_views_leave_none_behind(spark, rows, statement, value):
@@ -101,3 +107,23 @@ def test_the_example_rule_file(spark, odd_dir):
             ("no_rows", None, True, True),
         ],
     )
+
+
+def test_rules_run_under_whatever_name_they_are_filed(spark, make_dataset, tmp_path):
+    data_dir = make_dataset(raw_orders=[order(1, 1), order(1, 1)], raw_orderdetails=[(*line(n), None) for n in (1, 1, 2)])
+    rules = {
+        "fact_sales": [
+            {"rule": "facts", "sql": "SELECT count(*) FROM processed_zone.fact_sales"},
+            {"rule": "no header", "check": "not_null", "columns": ["status"]},
+        ],
+        "raw_orders": [{"rule": "repeats", "check": "unique", "columns": ["ordernumber"]}],
+        "other": [
+            {"rule": "lines", "sql": "SELECT count(*) FROM orderdetails"},
+            {"rule": "no table", "check": "unique", "columns": ["n"]},
+        ],
+    }
+    (tmp_path / "rules.json").write_text(json.dumps(rules))
+    assert_rows(
+        dq_custom_sql(spark, data_dir, str(tmp_path / "rules.json")).drop("error_text"),
+        [("facts", 2, False), ("no header", 1, False), ("repeats", 1, False), ("lines", 3, False), ("no table", None, True)],
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starwharf.operators.joins import as_of_join, lookup
 from starwharf.operators.upsert import upsert
-from starwharf.plans import extracts, landing, sales_reports, star
+from starwharf.plans import extracts, landing, loads, sales_reports, star
 from starwharf.sources.scratch import materialize
 from starwharf.streaming.job import StreamJob
 from starwharf.streaming.replay import replay
@@ -39,6 +39,18 @@ def test_an_upsert_splits_a_hot_stored_key(spark, skewed):
     assert "skew=true" in final_plan(upsert(skewed, spark.range(100).selectExpr("id AS key", "id AS n"), ["key"]))
 
 
+def test_a_merge_reads_and_shuffles_its_target_once(spark, sample_dir, as_if_large):
+    plan = final_plan(loads.merge_raw_orderdetails(spark, sample_dir))
+    updates, _ = plan.split("raw_orderdetails.parquet")
+    assert updates.count("Exchange") == 1
+
+
+def test_the_header_join_has_three_shuffles_and_a_key_filter_reaches_both_scans(spark, sample_dir, as_if_large):
+    plan = final_plan(star.join_order_headers(spark, sample_dir).where("ordernumber > 12345"))
+    assert plan.count("Exchange") <= 3
+    assert plan.count("GreaterThan(ordernumber,12345)") == 2
+
+
 def test_an_as_of_join_splits_a_hot_key(spark, skewed):
     versions = spark.range(100).select((F.col("id") % 10).alias("key"), F.col("id").alias("since"))
     assert "skew=true" in final_plan(as_of_join(skewed, versions, "key", at="n", since="since"))

@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from shutil import copytree
 
 import pytest
 from pyspark.errors import PySparkException
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starwharf.operators.upsert import AmbiguousMatch
 from starwharf.sources.files import ConcurrentWrite, Journal, SharedPath
+from starwharf.sources.partitioned import PartitionedFolder
 from starwharf.sources.scratch import materialize, scratch_dir
 from starwharf.sources.table import StoredTable
 from tests.support import assert_rows
@@ -60,21 +62,50 @@ def test_a_reader_keeps_the_version_it_started_with(frame, table):
 
 def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(frame, table, as_if_large):
     untouched = set(table.read_last_write().inputFiles())
-    assert table.upsert(frame(SCHEMA, (2, 21), (9, 90)), ["key"]) == 1
+    assert table.upsert(frame(SCHEMA, (2, 21), (9, 90)), ["key"]).count == 1
     assert untouched < set(table.read().inputFiles())
     assert len(table.superseded_files()) == 1
     assert_rows(table.read(), [(1, 10), (2, 21), (3, 30), (None, 40), (9, 90)])
 
 
 def test_a_rewrite_by_condition_gets_whole_files_and_no_others(table, as_if_large):
-    table.rewrite(F.col("value") > 30, lambda rows: rows.withColumn("value", -F.col("value")))
+    table.rewrite(lambda rows: rows.where("value > 30"), lambda rows: rows.withColumn("value", -F.col("value")))
     assert_rows(table.read(), [(1, 10), (2, 20), (3, -30), (None, -40)])
 
 
 def test_outcomes_are_those_of_the_latest_upsert_alone(frame, table, as_if_large):
     table.upsert(frame(SCHEMA, (2, 21), (9, 90)), ["key"])
-    table.upsert(frame(SCHEMA, (3, 30)), ["key"])
-    assert_rows(table.read_with_outcome().where("upsert_outcome <> 'kept'"), [(3, 30, "unchanged")])
+    table.upsert(frame(SCHEMA, (3, 31)), ["key"])
+    assert_rows(table.read_with_outcome().where("upsert_outcome <> 'kept'"), [(3, 31, "changed")])
+
+
+def test_a_match_that_changes_nothing_counts_but_leaves_its_file_alone(frame, table):
+    before = table.current_files()
+    assert table.upsert(frame(SCHEMA, (1, 10), (3, 30)), ["key"]).count == 2
+    assert table.current_files() == before
+
+
+def test_changed_rows_are_known_through_later_upserts_and_compaction(frame, table):
+    version = table.version_number()
+    table.upsert(frame(SCHEMA, (1, 10), (2, 21)), ["key"])
+    table.upsert(frame(SCHEMA, (2, 22), (9, 90)), ["key"])
+    table.compact()
+    assert_rows(table.read_changed_since(version), [(2, 22), (9, 90)])
+
+
+def test_the_row_count_follows_every_kind_of_change(frame, table):
+    counts = [table.count()]
+    table.upsert(frame(SCHEMA, (2, 21), (9, 90), (9, 91)), ["key"])
+    counts.append(table.count())
+    table.rewrite(frame("key bigint", (3,)), lambda rows: rows.where("key IS NULL"))
+    counts.append(table.count())
+    table.append(frame(SCHEMA))
+    assert [*counts, table.count()] == [4, 6, 5, 5]
+
+
+def test_a_missing_column_is_refused(frame, table):
+    with pytest.raises(PySparkException, match="`value` cannot be resolved"):
+        table.append(frame("key bigint, valeu bigint", (5, 50)))
 
 
 def test_totals_find_their_null_key_in_another_file(frame, table, as_if_large):
@@ -98,38 +129,47 @@ def test_a_change_based_on_an_old_version_is_refused(spark, frame, table, path):
         return stored.limit(0)
 
     with pytest.raises(ConcurrentWrite):
-        table.rewrite(F.col("key") == 1, overtaken)
+        table.rewrite(frame("key bigint", (1,)), overtaken)
     assert_rows(table.read(), [*ROWS, (5, 50)])
 
 
 def test_compacting_keeps_the_rows_and_the_progress(frame, table):
     table.append(frame(SCHEMA, (5, 50)), batch=4)
-    table.compact(["key"])
+    table.compact()
     assert len(table.read().inputFiles()) == 1
     assert table.last_batch() == 4
     assert_rows(table.read(), [*ROWS, (5, 50)])
 
 
-def test_truncating_frees_only_the_files_that_this_object_wrote(spark, frame, table, path):
-    other = StoredTable(spark, path, SCHEMA)
-    own_folder = other.replace(frame(SCHEMA, (9, 90)))
-    other.truncate()
-    assert table.count() == 0
-    assert not Path(own_folder).exists()
-    assert len(table.superseded_files()) == 2
+def test_freeing_keeps_what_the_newest_versions_need(frame, table):
+    table.replace(frame(SCHEMA, (8, 80)))
+    reader = table.read()
+    table.replace(frame(SCHEMA, (9, 90)))
+    table.free_superseded(keep_versions=2)
+    assert len(table.superseded_files()) == len(reader.inputFiles())
+    assert_rows(reader, [(8, 80)])
+    table.truncate()
+    assert (table.count(), table.superseded_files()) == (0, [])
+
+
+def test_files_that_another_run_wrote_are_never_removed(spark, table, path, tmp_path):
+    copy = StoredTable(spark, str(copytree(path, tmp_path / "copy")), SCHEMA)
+    copy.truncate()
+    assert (copy.count(), len(copy.superseded_files())) == (0, 2)
 
 
 def test_replacing_partitions(spark, frame, path):
     schema, (jan, feb, mar) = "n int, month date", (date(2024, month, 1) for month in (1, 2, 3))
-    table = StoredTable(spark, path, schema, partition_by="month")
-    table.append(frame(schema, (1, jan), (2, feb), (3, mar), (4, None)))
-    before = set(table.read().inputFiles())
+    folder = PartitionedFolder(spark, path, schema, "month")
+    folder.replace(frame(schema, (1, jan), (2, feb), (3, mar), (4, None)))
+    before = set(folder.read().inputFiles())
 
-    table.replace_partitions(frame(schema, (5, jan)), [jan, feb])
-    assert_rows(table.read(), [(5, jan), (3, mar), (4, None)])
-    assert len(before & set(table.read().inputFiles())) == 2
+    folder.replace_partitions(frame(schema, (5, jan)), [jan, feb])
     with pytest.raises(ValueError, match="outside the partitions"):
-        table.replace_partitions(frame(schema, (6, mar)), [jan])
+        folder.replace_partitions(frame(schema, (6, mar)), [jan])
+    assert_rows(folder.read(), [(5, jan), (3, mar), (4, None)])
+    assert len(before & set(folder.read().inputFiles())) == 2
+    assert len(list(Path(path, "replaced").glob("*/month=*/*.parquet"))) == 2
 
 
 def test_a_journal_finds_its_last_record(spark, path):

@@ -67,3 +67,13 @@ def test_a_late_order_joins_two_bursts_in_a_running_stream(spark, frame, tmp_pat
     finally:
         query.stop()
     assert_rows(job.read(), [(1, date(2024, 1, 1), date(2024, 1, 15), 3)])
+
+
+def test_a_very_old_order_rewrites_only_the_file_of_the_burst_that_it_reaches(spark, frame, as_if_large):
+    schema, job = "customernumber bigint, orderdate date", OrderBursts(spark)
+    job.apply(frame(schema, *((customer, date(2024, month, 1)) for customer in (1, 2) for month in range(1, 13))), 0)
+    before = set(job.read().inputFiles())
+    job.apply(frame(schema, (1, date(2024, 1, 3)), (2, date(2025, 1, 1))), 1)
+    assert (len(before), len(before - set(job.read().inputFiles()))) == (8, 1)
+    assert_rows(job.read().where("order_count > 1"), [(1, date(2024, 1, 1), date(2024, 1, 3), 2)])
+    assert job.read().count() == 25

@@ -2,9 +2,13 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
+from itertools import permutations
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from starwharf.plans.extracts import sort_newest_first
 from starwharf.plans.history import customer_history, monthly_summary_upkeep
@@ -12,11 +16,12 @@ from starwharf.plans.repairs import backfill_orderdetails_quarter, inferred_cust
 from starwharf.plans.sales_reports import wide_sales_export
 from starwharf.plans.star import build_dim_products
 from starwharf.sales import ORDERDETAILS
+from starwharf.session import run_together
 from starwharf.sources.table import StoredTable
 from starwharf.warehouse.repairs import sync_snapshot
 from starwharf.warehouse.summary import MonthlySummary
 from tests.odd_tables import archive
-from tests.support import assert_rows
+from tests.support import assert_rows, line
 
 
 @pytest.mark.parametrize(
@@ -46,6 +51,51 @@ def test_history_grows_with_each_snapshot_and_a_return_is_a_new_version(spark, m
     assert_rows(run((3, None), (4, "a")), [(1, 1, 3, "a"), (2, 3, 4, None), (3, 4, None, "a")])
 
 
+def in_every_order(spark, job, folders: list[str], out_dir: Path) -> list[DataFrame]:
+    """The job's result after the folders arrive in each possible order, the first of them twice."""
+
+    def deliver(number: int, arrivals: tuple[str, ...]) -> DataFrame:
+        return [job(spark, folder, str(out_dir / str(number))) for folder in (*arrivals, arrivals[0])][-1]
+
+    return run_together(spark, [partial(deliver, *numbered) for numbered in enumerate(permutations(folders))])
+
+
+def test_a_late_snapshot_splits_a_version(spark, make_dataset, tmp_path):
+    def snapshot(day: int, *phones: str) -> str:
+        customers = [(number, "", "", "", phone, *[None] * 8) for number, phone in enumerate(phones)]
+        return make_dataset(landed_lines=archive(("customers", date(2024, 1, day), customers)))
+
+    folders = [snapshot(1, "a", "x"), snapshot(2, "b", "x", "p"), snapshot(3, "a", "y")]
+    for history in in_every_order(spark, customer_history, folders, tmp_path):
+        assert_rows(
+            history.selectExpr("customernumber", "version_no", "day(valid_from)", "day(valid_to)", "phone"),
+            [(0, 1, 1, 2, "a"), (0, 2, 2, 3, "b"), (0, 3, 3, None, "a")]
+            + [(1, 1, 1, 3, "x"), (1, 2, 3, None, "y"), (2, 1, 2, None, "p")],
+        )
+
+
+def test_a_late_batch_gives_a_line_its_month_but_not_its_values(spark, make_dataset, tmp_path):
+    def batch(day: int, month: int, *lines: tuple) -> str:
+        dated = [(*row, date(2024, month, 9)) for row in lines]
+        return make_dataset(landed_lines=archive(("orderdetails", date(2024, 7, day), dated)))
+
+    folders = [batch(1, 1, line(1, 2)), batch(2, 2, line(1, 50), line(2, 60), line(3, 1)), batch(3, 3, line(1, 2), line(2, 4))]
+    for summary in in_every_order(spark, monthly_summary_upkeep, folders, tmp_path):
+        assert_rows(
+            summary.selectExpr("month(order_month)", "line_count", "units", "revenue"),
+            [(1, 1, 2, Decimal("5.00")), (2, 2, 5, Decimal("12.50"))],
+        )
+
+
+@pytest.mark.parametrize("job", [backfill_orderdetails_quarter, wide_sales_export])
+def test_after_two_runs_any_reader_sees_the_returned_rows_in_a_folder_per_month(spark, odd_dir, tmp_path, job):
+    job(spark, odd_dir, str(tmp_path))
+    returned = job(spark, odd_dir, str(tmp_path))
+    assert_rows(spark.read.parquet(str(tmp_path / "data")).select(returned.columns), returned.collect())
+    assert pq.read_table(tmp_path / "data", columns=["ordernumber"]).num_rows == returned.count()
+    assert len(list(tmp_path.glob("data/**/order_month=*"))) == returned.select("order_month").distinct().count()
+
+
 def test_a_customer_that_arrives_replaces_its_placeholder(spark, make_dataset, tmp_path):
     orders = [(1, None, None, None, None, None, 7)]
     early = make_dataset(raw_orders=orders)

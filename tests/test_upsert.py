@@ -1,9 +1,8 @@
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.errors import PySparkException
 
-from starwharf.operators.upsert import upsert, upsert_with_outcome
+from starwharf.operators.upsert import AmbiguousMatch, upsert, upsert_with_outcome
 from tests.support import assert_rows
 
 SCHEMA = "key int, value string, first int"
@@ -32,10 +31,9 @@ def test_every_kind_of_match(frame):
     )
 
 
-def test_several_rows_for_a_stored_key_fail_even_if_equal_and_only_counted(frame):
-    merged = upsert(frame(SCHEMA, (1, "a", 1)), frame(SCHEMA, (1, "b", 1), (1, "b", 1)), ["key"])
-    with pytest.raises(PySparkException, match="several incoming rows"):
-        merged.count()
+def test_several_rows_for_a_stored_key_fail_at_once_even_if_equal(frame):
+    with pytest.raises(AmbiguousMatch, match="several incoming rows"):
+        upsert(frame(SCHEMA, (1, "a", 1)), frame(SCHEMA, (1, "b", 1), (1, "b", 1)), ["key"])
 
 
 def test_columns_bind_by_name(frame):

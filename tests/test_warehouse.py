@@ -3,13 +3,16 @@
 from datetime import date
 from decimal import Decimal
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 
-from starwharf.operators.quality import Rule
+from starwharf.operators.quality import Rule, read_rules
+from starwharf.operators.upsert import AmbiguousMatch
 from starwharf.plans.refresh import refresh_restart_after_stop
-from starwharf.sales import ORDERDETAILS, ORDERS, RAW_TABLES, STAR_TABLES
+from starwharf.sales import ORDERDETAILS, ORDERS, PAYMENTS, RAW_TABLES, STAR_TABLES
 from starwharf.sources.dataset import Dataset
+from starwharf.sources.files import SharedPath
 from starwharf.warehouse import (
     FULL_LOAD,
     INCREMENTAL,
@@ -19,20 +22,13 @@ from starwharf.warehouse import (
     extract_table,
     load_table,
     refresh_all,
+    star,
 )
 from starwharf.warehouse.control import ControlTable
 from starwharf.warehouse.load import restore_batches
-from starwharf.warehouse.star import update_fact
+from starwharf.warehouse.star import merge_into_star, update_fact
 from tests.odd_tables import archive
-from tests.support import assert_rows
-
-
-def order(number: int, day: int, status: str = "Open", customer: int = 1) -> tuple:
-    return number, date(2024, 1, day), date(2024, 2, 1), None, status, None, customer
-
-
-def line(number: int, quantity: int = 1, price: str = "2.50") -> tuple:
-    return number, "P1", quantity, Decimal(price), 1
+from tests.support import assert_rows, line, order
 
 
 @pytest.fixture
@@ -152,6 +148,60 @@ class TestLoad:
         with pytest.raises(ValueError, match="no table 'payments'"):
             load_table(warehouse, "payments")
 
+    def test_a_table_that_the_caller_declares_is_loaded(self, spark, source_with):
+        payment = 1, "CK1", date(2024, 1, 5), Decimal("9.50")
+        warehouse = Warehouse(spark, raw_tables=[PAYMENTS])
+        warehouse.create()
+        extract_table(source_with(src_payments=[payment]), warehouse, "payments", INCREMENTAL)
+        load_table(warehouse, "payments")
+        assert_rows(warehouse.sql("SELECT * FROM raw_zone.payments"), [payment])
+
+    @pytest.mark.parametrize("blank", ["", "  \t"])
+    def test_a_blank_line_in_a_file_from_another_tool_fails_the_format_check(self, warehouse, blank):
+        batch = warehouse.control.add_batch(warehouse.control.current("productlines"), "foreign", None)
+        content = f'header\r\n"Trams","","",""\r\n{blank}\r\n"Ships","","",""\r\n'
+        (warehouse.landing("productlines") / batch.batch_folder / "lines.csv").publish(content.encode())
+        with pytest.raises(BatchRejected, match="1 unsound record.* format"):
+            load_table(warehouse, "productlines")
+
+    def test_a_raw_table_refuses_a_new_null_key_but_adopts_an_existing_one(self, warehouse, frame):
+        rows, raw = frame(ORDERS.ddl, order(None, 1)), warehouse.raw("orders")
+        with pytest.raises(PySparkException, match="orders.ordernumber is required"):
+            raw.append(rows)
+        raw.start_with(rows)
+        assert_rows(raw.read(), [order(None, 1)])
+
+
+@pytest.mark.parametrize(
+    ("table_name", "text"), [("dim_customers", "city"), ("dim_products", "productname"), ("fact_sales", "status")]
+)
+def test_merging_into_a_star_table(warehouse, frame, table_name, text):
+    spec, table = STAR_TABLES[table_name], warehouse.star(table_name)
+
+    def rows(*pairs: tuple):
+        values = {**dict.fromkeys(spec.keys, "key"), text: "text"}
+        columns = (f"CAST({values.get(field.name, 'NULL')} AS {field.type}) AS {field.name}" for field in spec.fields)
+        return frame("key int, text string", *pairs).selectExpr(*columns)
+
+    table.append(rows((1, "old"), (1, "older"), (2, "old"), (None, "old")))
+    table.append(rows((3, "same"), (4, "old")))
+    before = table.current_files()
+    with pytest.raises(AmbiguousMatch):
+        merge_into_star(warehouse, table_name, rows((2, "new"), (2, "new"), (5, "new")))
+    with pytest.raises(PySparkException, match=f"{text} is too long"):
+        merge_into_star(warehouse, table_name, rows((5, "x" * 71)))
+    with pytest.raises(PySparkException, match="cannot be resolved"):
+        merge_into_star(warehouse, table_name, rows((5, "new")).drop(text))
+    assert (table.current_files(), table.superseded_files()) == (before, [])
+
+    batch = rows((1, "new"), (2, None), (3, "same"), (5, "new"), (5, "new"), (None, "new"))
+    assert_rows(
+        merge_into_star(warehouse, table_name, batch).selectExpr(f"int({spec.keys[0]})", text, "merge_action"),
+        [(1, "new", "updated"), (1, "new", "updated"), (2, None, "updated"), (3, "same", "updated")]
+        + [(5, "new", "inserted"), (5, "new", "inserted"), (None, "new", "inserted")]
+        + [(4, "old", "kept"), (None, "old", "kept")],
+    )
+
 
 class TestBuild:
     @pytest.fixture
@@ -195,6 +245,18 @@ class TestBuild:
             [(1, "Held", 1), (2, "Open", 1), (5, "Open", 3), (6, None, 1)],
         )
 
+    def test_one_very_old_and_one_new_order_are_all_that_is_cleaned_again(self, warehouse, build, frame, monkeypatch):
+        build([order(n, 1) for n in range(100)], [line(n) for n in range(100)])
+        update_fact(warehouse)
+        changes = frame(ORDERDETAILS.ddl, (*line(0, quantity=7), None), (*line(50), None), (*line(100), None))
+        warehouse.raw("orderdetails").upsert(changes, ORDERDETAILS.keys)
+
+        cleaned, sales_rows = [], star.sales_rows
+        monkeypatch.setattr(star, "sales_rows", lambda *raw: cleaned.extend(raw) or sales_rows(*raw))
+        assert update_fact(warehouse).rows_matched == 1
+        assert [sorted(row.ordernumber for row in rows.collect()) for rows in cleaned] == [[0], [0, 100]]
+        assert_rows(warehouse.sql("SELECT count(*), sum(quantityordered) FROM fact_sales"), [(101, 107)])
+
     def test_a_failed_build_leaves_the_table_as_it_was(self, warehouse, build):
         build([order(1, 1)], [line(1)])
         before = warehouse.star("fact_sales").read().collect()
@@ -230,6 +292,43 @@ class TestRefresh:
         for name, rows in before.items():
             assert_rows(after[name], rows)
 
+    def test_a_day_with_a_look_back_leaves_most_files_alone(self, warehouse, source_with, as_if_large):
+        def refresh(last_day: int, quantity: int, **options):
+            numbers = range(20 * last_day)
+            lines = [line(n, quantity if n >= 20 * 29 else 1) for n in numbers]
+            source = source_with(*(order(n, n // 20 + 1) for n in numbers), src_orderdetails=lines)
+            return {change.table_name: change for change in refresh_all(source, warehouse, **options).changes}
+
+        tables = warehouse.raw("orderdetails"), warehouse.star("fact_sales"), warehouse.raw("orders")
+        refresh(30, quantity=1)
+        before = [set(table.current_files()) for table in tables]
+        changes = refresh(31, quantity=2, lookback_days=1, changed_only=True)
+        assert [len(files) for files in before] == [8, 8, 8]
+        assert [len(files & set(table.current_files())) for files, table in zip(before, tables)] == [7, 7, 8]
+        assert [changes[name][1:4] for name in ("orders", "orderdetails", "fact_sales")] == [(600, 20, 620)] * 3
+        with duckdb.connect() as other_client:
+            other_client.sql(warehouse.view_script())
+            assert other_client.sql("SELECT sum(quantityordered) FROM processed_zone.fact_sales").fetchall() == [(660,)]
+
+    @pytest.mark.parametrize(
+        ("content", "reported"),
+        [
+            (None, [("is readable", None)]),
+            (
+                """{"raw_zone.orders": [{"rule": "misspelt", "check": "not_nul", "columns": ["status"]}],
+                    "daily": [{"rule": "facts", "sql": "SELECT count(*) FROM fact_sales"}]}""",
+                [("misspelt", None), ("facts", 1)],
+            ),
+        ],
+    )
+    def test_a_bad_rule_file_is_reported_and_stops_nothing(self, warehouse, source_with, tmp_path, content, reported):
+        file = SharedPath(warehouse.spark, tmp_path / "rules.json")
+        if content:
+            file.publish(content.encode())
+        refresh_all(source_with(order(1, 1), src_orderdetails=[line(1)]), warehouse, read_rules(file))
+        assert_rows(warehouse.read_reports("quality").select("rule_name", "issue_count"), reported)
+        assert warehouse.star("fact_sales").count() == 1
+
     def test_a_failed_dimension_stops_the_fact_but_not_the_other_dimension(self, warehouse, source_with):
         overlong = ("P1", "x" * 71, "Trams", "1:43", "Acme", "", 1, Decimal("1.00"), Decimal("2.00"))
         customer = (1, *["a"] * 10, None, None)
