@@ -30,7 +30,8 @@ def load_tokenizer(definition: bytes) -> SegmentTokenizer:
     tokenizer.no_padding()
 
     def encode(segments: list[str]) -> list[bytes]:
-        return [array("i", one.ids).tobytes() for one in tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
+        encodings = tokenizer.encode_batch_fast(segments, add_special_tokens=False)
+        return [array("i", encoding.ids).tobytes() for encoding in encodings]
 
     return SegmentTokenizer(partial(_find_cuts, _cut_table(json.loads(definition))), encode)
 

@@ -70,7 +70,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFra
     spark = docs.sparkSession
     winnow_items = text_function(spark, partial(_winnow_items, window), _WINNOWED)
     tests = benchmark.select("item_id", F.inline(winnow_items(whole_text())["prints"]))
-    tests = materialize(tests.drop("at").withColumnsRenamed({"behind": "item_behind", "ahead": "item_ahead"}).distinct())
+    tests = materialize(tests.drop("at").distinct())
+    tests = tests.withColumnsRenamed({"behind": "item_behind", "ahead": "item_ahead"})
     windows = tests.agg(F.collect_set("window")).first()[0] or [window]
     sieve = spark.sparkContext.broadcast(_build_sieve(tests))
 

@@ -20,6 +20,7 @@ from starwharf.llm.tree_crf import Forest, TreeCrf
 
 MAX_TRAINING_PAGES = 400
 MAX_TRAINING_NODES = 2000
+MAX_TRAINING_BYTES = 1 << 18
 
 # Before training, children tend to share the state of their parent unless that is a wrapper.
 UNTRAINED = TreeCrf(
@@ -39,15 +40,18 @@ def label_by_landmarks(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
 
 
 def fit_extractor(
-    labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_nodes: int = MAX_TRAINING_NODES
+    labelled: DataFrame,
+    max_pages: int = MAX_TRAINING_PAGES,
+    max_nodes: int = MAX_TRAINING_NODES,
+    max_bytes: int = MAX_TRAINING_BYTES,
 ) -> TreeCrf:
     """Train on at most `max_pages` rows of (html, is_main), with a verdict for each of a page's `blocks`.
 
     Pages are also shown without their telling tags and names, so that the model learns to do without.
-    Pages of over `max_nodes` nodes, or with the wrong number of verdicts, are not learnt from. Without any
-    usable page the model stays `UNTRAINED`.
+    Pages over `max_nodes` or `max_bytes`, or with the wrong number of verdicts, are not learnt from. Without
+    any usable page the model stays `UNTRAINED`.
     """
-    sample = labelled.select(whole_text("html").alias("html"), "is_main")
+    sample = labelled.select(whole_text("html").alias("html"), "is_main").where(F.octet_length("html") <= max_bytes)
     rows = sample.orderBy(F.xxhash64("html", "is_main")).limit(max_pages).collect()
     parsed = ((Page(parse(html)), [bool(verdict) for verdict in is_main or []]) for html, is_main in rows)
     usable = [(page, main) for page, main in parsed if len(page.nodes) <= max_nodes and page.is_text.sum() == len(main)]

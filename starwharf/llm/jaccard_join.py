@@ -12,8 +12,6 @@ least `percent` per cent of their union. A text without words links with nothing
    become rows.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -145,17 +143,15 @@ class JaccardJoin:
             F.ceil((F.sum("weight") - F.max("weight")) / self.tile_shingles).alias("n_rows"),
             F.ceil(F.sum("weight") / self.tile_shingles).alias("n_columns"),
         )
-        tiles = F.expr(
-            """concat(
-                transform(sequence(0, n_rows - 1), i -> (i AS i, pmod(xxhash64(node), n_columns) AS j, false AS is_row)),
-                IF(label = heaviest, array(),
-                   transform(sequence(0, n_columns - 1), j -> (pmod(xxhash64(node), n_rows) AS i, j AS j, true AS is_row))))"""
-        )
-        unsettled = lookup(members, grids.where("n_rows > 0"), ["hub"], "inner")
+        as_column = "transform(sequence(0, n_rows - 1), i -> (i AS i, own_column AS j, false AS is_row))"
+        as_row = "transform(sequence(0, n_columns - 1), j -> (own_row AS i, j AS j, true AS is_row))"
+        tiles = F.expr(f"concat({as_column}, IF(label = heaviest, array(), {as_row}))")
+        own_place = "pmod(xxhash64(node), n_rows) AS own_row", "pmod(xxhash64(node), n_columns) AS own_column"
+        unsettled = lookup(members, grids.where("n_rows > 0"), ["hub"], "inner").selectExpr("*", *own_place)
         unsettled = unsettled.join(self._nodes.select("node", "shared"), "node")
         dealt = unsettled.select("hub", "node", "size", "label", "shared", F.inline(tiles))
-        verify = partial(_verify_tile, self.percent, spanning)
-        return dealt.groupBy("hub", "i", "j").applyInArrow(lambda tile: verify(tile), "a long, b long, similarity double")
+        percent, schema = self.percent, "a long, b long, similarity double"
+        return dealt.groupBy("hub", "i", "j").applyInArrow(lambda tile: _verify_tile(percent, spanning, tile), schema)
 
 
 def _each_copy(rows: DataFrame, column: str) -> DataFrame:
@@ -180,8 +176,8 @@ def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     """The size of the intersection of each left set with each right one, as a product of 0/1 matrices."""
     tokens, offsets = unpack_lists(pa.concat_arrays([left, right]))
     codes, distinct = pd.factorize(tokens)
-    on_left, on_right = (np.bincount(side, minlength=len(distinct)) > 0 for side in np.split(codes, [offsets[len(left)]]))
-    on_both = on_left & on_right
+    on_left, on_right = (np.bincount(side, minlength=len(distinct)) for side in np.split(codes, [offsets[len(left)]]))
+    on_both = (on_left > 0) & (on_right > 0)
     wanted = on_both[codes]
     owner, column = owners(np.diff(offsets))[wanted], (np.cumsum(on_both) - 1)[codes[wanted]]
     common, n_columns = np.zeros((len(left), len(right)), np.int64), np.count_nonzero(on_both)

@@ -175,12 +175,14 @@ class Page:
     def _core(self) -> int:
         """Follow most of the prose down from the root, to the first container with paragraphs of its own."""
         is_story = self._has_tag(_PARAGRAPHS | {"h1"}) & (self._prose > 0)
-        story_parents = {self.parents[number] for number in np.flatnonzero(is_story)}
+        has_story = np.bincount(np.array(self.parents)[is_story], minlength=len(self.nodes)) > 0
+        # A container with a single run of text is itself a paragraph.
+        is_candidate = self._has_tag(_CONTAINERS) & (has_story | (self._below(self.is_text) > 1))
         core = 0
-        for number in np.flatnonzero(self._has_tag(_CONTAINERS) & (self._below(self.is_text) > 1)).tolist():
-            share = 0.2 if self._holds_headline[number] and number in story_parents else 0.5
+        for number in np.flatnonzero(is_candidate).tolist():
+            share = 0.2 if self._holds_headline[number] and has_story[number] else 0.5
             if self.parents[number] == core and self._prose[number] > share * self._prose[core]:
                 core = number
-                if core in story_parents:
+                if has_story[core]:
                     break
         return core

@@ -80,17 +80,20 @@ class Lattice:
         self._piece_at = np.array([ids.get(prefix, -1) for prefix in prefixes])
 
         self._bigrams = {prefix[-2:] for prefix in prefixes if len(prefix) > 1}
-        may_cut = np.ones((256, 256), bool)
-        may_cut[0x80:0xC0] = False
+        self._may_cut = np.ones((256, 256), bool)
+        self._may_cut[0x80:0xC0] = False
         for one, other in self._bigrams:
-            may_cut[other.encode()[0], one.encode()[-1]] = False
-        self.tokenize = SegmentTokenizer(lambda data: np.flatnonzero(may_cut.ravel()[byte_pairs(data)]) + 1, self._encode)
+            self._may_cut[other.encode()[0], one.encode()[-1]] = False
+        self.tokenize = SegmentTokenizer(self._barriers, self._encode)
 
     def states(self, text: str, cut: int) -> list[tuple[int, int]]:
         """How a path can cross a cut: each piece over the character before it, and how far it overhangs."""
-        spans = ((start, end) for start in range(max(cut - self.longest, 0), cut) for end in range(cut, start + self.longest + 1))
-        ids = self.vocabulary.ids
-        found = [(ids[text[start:end]], end - cut) for start, end in spans if end <= len(text) and text[start:end] in ids]
+        found = [
+            (piece, end - cut)
+            for start in range(max(cut - self.longest, 0), cut)
+            for end in range(cut, min(start + self.longest, len(text)) + 1)
+            if (piece := self.vocabulary.ids.get(text[start:end])) is not None
+        ]
         return found or [(self.vocabulary.unknown, 0)]
 
     def outline(self, text: str, start: int, end: int) -> str:
@@ -124,6 +127,10 @@ class Lattice:
                 rows[chunk].append(np.where(last[ends] == pieces, best[ends], -np.inf))
         return [(np.array(matrix), overhangs.tolist()) for matrix, (_, overhangs) in zip(rows, exits)]
 
+    def _barriers(self, data: np.ndarray) -> np.ndarray:
+        """The places between two characters whose bytes meet in no piece. Every path passes through them."""
+        return np.flatnonzero(self._may_cut.ravel()[byte_pairs(data)]) + 1
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = []
         for low, high in bounded_runs([len(text) for text in texts], _CHARS_PER_PASS):

@@ -23,7 +23,8 @@ class MergeWeights:
         # By piece and step of its own encoding: the score of the next merge, and the outer symbols before it.
         shape = (self._size, max(map(len, ids)))
         self._next_score = np.full(shape, -np.inf, np.float32)
-        self._first, self._last = (np.broadcast_to(np.arange(self._size)[:, None], shape).astype(np.int32) for _ in "ab")
+        self._first = np.indices(shape, np.int32)[0].copy()
+        self._last = self._first.copy()
         self._is_reachable = np.ones(self._size, bool)
         score_of = dict(zip(ids, scores[list(ids.values())].tolist()))
         for piece in ids:

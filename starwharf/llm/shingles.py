@@ -7,13 +7,12 @@ a third of all documents still costs one entry per block, and no row is made per
 
 import hashlib
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,7 +40,7 @@ def shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes: int = B
     n_blocks = max(total // block_bytes + 1, spark.sparkContext.defaultParallelism)
     keyed = docs.select(row_key().alias("key"), whole_text().alias("text"))
 
-    def blocks():
+    def blocks() -> GroupedData:
         """Built anew for each use, as Spark cannot tell a frame from itself. The shuffle is still shared."""
         dealt = keyed.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks))).repartition("block")
         return dealt.groupBy("block", "key", "text").agg(F.count("*").alias("copies")).groupBy("block")
@@ -51,8 +50,8 @@ def shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes: int = B
     )
     replies = requests.groupBy("bucket").applyInArrow(_reply, "sender long, bucket long, levels binary")
     schema = StructType([keyed.schema["key"], *StructType.fromDDL(_DESCRIPTION)])
-    describe = partial(_describe, width, percent)
-    return blocks().cogroup(replies.groupBy("sender")).applyInArrow(lambda left, right: describe(left, right), schema)
+    answered = blocks().cogroup(replies.groupBy("sender"))
+    return answered.applyInArrow(lambda block, answers: _describe(width, percent, block, answers), schema)
 
 
 def _sets(texts: pa.ChunkedArray, width: int) -> Iterator[np.ndarray]:

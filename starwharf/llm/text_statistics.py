@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwharf.llm.arrays import mix, owners, span_hashes, struct_array, window_hashes
+from starwharf.llm.arrays import mix, span_hashes, struct_array, window_hashes
 from starwharf.llm.documents import whole_text
 from starwharf.llm.tasks import text_function
 from starwharf.llm.words import WHITE_SPACE, Words
@@ -107,10 +107,9 @@ def _count(texts: pa.Array) -> pa.StructArray:
 
 
 def _count_characters(words: Words) -> dict[str, np.ndarray]:
-    kinds = np.frombuffer(words.data.translate(_KIND_OF_BYTE), np.uint8)[1:]
-    cells = owners(np.diff(words.text_starts)) * len(_KINDS) + kinds
-    table = np.bincount(cells, minlength=len(words.counts) * len(_KINDS)).reshape(-1, len(_KINDS))
-    return {**dict(zip(_KINDS, table.T)), "word_chars": table[:, 1:].sum(axis=1)}
+    kinds, starts = np.frombuffer(words.data.translate(_KIND_OF_BYTE), np.uint8), words.text_starts[:-1]
+    table = np.array([np.add.reduceat(kinds == kind, starts, dtype=np.int32) for kind in range(len(_KINDS))], np.int64)
+    return {**dict(zip(_KINDS, table)), "word_chars": table[1:].sum(axis=0)}
 
 
 def _count_lines(words: Words, salts: np.ndarray) -> dict[str, np.ndarray]:

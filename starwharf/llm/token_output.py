@@ -76,7 +76,7 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for start, end in bounded_runs(batch["n_tokens"].to_numpy(), _IDS_PER_BATCH):
                 rows, ids = batch[start:end], []
-                for name, extents in groupby(rows.select(["file", "offset", "n_tokens"]).to_pylist(), itemgetter("file")):
+                for name, extents in groupby(rows.to_pylist(), itemgetter("file")):
                     with TokenFile(f"{folder}/ids/{name}") as file:
                         ids += [file.read(extent["offset"], extent["n_tokens"]).tobytes() for extent in extents]
                 yield rows.select(["doc_id", "start", "n_tokens"]).append_column("ids", pa.array(ids, pa.binary()))

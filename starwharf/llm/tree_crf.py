@@ -55,7 +55,7 @@ class TreeCrf:
             edges += from_above.T @ beliefs[nodes] * potentials
         return marginals, edges
 
-    def fitted(self, forest: Forest, states: np.ndarray, steps: int = 40, pull: float = 0.05) -> "TreeCrf":
+    def fitted(self, forest: Forest, states: np.ndarray, steps: int = 40, pull: float = 0.5) -> "TreeCrf":
         """Maximise the mean log-likelihood of the trees by Adagrad, under a Gaussian prior around this model.
 
         `pull` is the precision of that prior. A feature that the trees never show keeps its weights.

@@ -9,11 +9,9 @@ import pytest
 from starwharf.llm.dom import parse
 from starwharf.llm.html_extraction import UNTRAINED, extract_main_text, fit_extractor, label_by_landmarks
 from starwharf.llm.tree_crf import Forest, TreeCrf
-from tests.llm.corpora import some_words
+from tests.llm.corpora import PAGES, some_words
 from tests.support import assert_rows
 
-PAGES = "page_id long, url string, html string"
-
 LAYOUTS = {
     "semantic": """<!DOCTYPE html><html><head><title>{other}</title><script>x = "<p>{other}</p>"</script></head>
         <body class="has-sidebar"><header><h1>{short}</h1>{menu}</header><div id="cookieNotice"><p>{other}</p></div>
@@ -24,7 +22,8 @@ LAYOUTS = {
     "named": """<form id="page"><div class="navbar">{menu}</div><div class="content-sidebar-wrap"><div class="post">
         <h1>{title}</h1>{first}<span class="sponsored">{other}</span><div class="text">{rest}</div></div>
         <div class="sidebar"><p>{other}</p></div></div><div class="comment-list">{comments}</div></form>""",
-    "nameless": """<div class="k1">{menu}</div><div>{short}</div><div class="k2"><div><h1>{title}</h1>{first}{rest}</div>
+    "nameless": """<div class="k1">{menu}</div><div>{short}</div>
+        <div class="k2"><div><h1>{title}</h1>{first}{rest}</div>
         <div><h3>{short}</h3>{menu}<p>{short}</p></div></div><div>{short}</div>""",
     "table": """<table><tr><td colspan=2>{short}<tr><td>{menu}<td><h1>{title}</h1>{first}{rest}</table>{short}""",
 }
@@ -37,10 +36,11 @@ def made_page(random: Random, layout: str) -> tuple[str, str]:
         return " ".join(some_words(random, random.randint(low, high)))
 
     title, paragraphs = line(2, 8), [line(30, 60), *(line(1, 60) for _ in range(random.randint(0, 8)))]
+    wrappings = ["<p>{}</p>", "<p><b>{}<br></p>", "<ul><li>{}</ul>"]
     html = LAYOUTS[layout].format(
         title=title,
         first=f"<p>{paragraphs[0]}</p>",
-        rest="".join(random.choice(["<p>{}</p>", "<p><b>{}<br></p>", "<ul><li>{}</ul>"]).format(p) for p in paragraphs[1:]),
+        rest="".join(random.choice(wrappings).format(paragraph) for paragraph in paragraphs[1:]),
         menu="<ul>" + "".join(f"<li><a href=/>{line(1, 2)}</a>" for _ in range(5)) + "</ul>",
         comments="".join(f"<article><p>{line(20, 90)}</p></article>" for _ in range(random.randint(0, 30))),
         short=line(2, 6),
@@ -83,7 +83,7 @@ def test_training_from_nothing_learns_that_children_follow_their_parent():
     states = np.repeat(np.random.default_rng(0).integers(0, 2, 50), 3)
     only_at_roots = np.eye(2)[states] * np.tile([1, 0, 0], 50)[:, None]
     forest = Forest.of_trees([3] * 50, np.tile([-1, 0, 1], 50), np.tile([0, 1, 2], 50), only_at_roots)
-    marginals, _ = TreeCrf(np.zeros((2, 2)), np.zeros((2, 2))).fitted(forest, states).marginals(forest)
+    marginals, _ = TreeCrf(np.zeros((2, 2)), np.zeros((2, 2))).fitted(forest, states, pull=0).marginals(forest)
     assert marginals[range(150), states].min() > 0.7
 
 
@@ -100,7 +100,8 @@ def test_pages_that_mark_their_article_teach_the_model_for_held_out_layouts(fram
 def test_hand_made_labels_overrule_the_starting_weights(frame):
     html = "<div><p>The story, which is the longest text here.</p></div>" + "<div>A note.</div>" * 3
     page = frame(PAGES, (1, None, html))
-    model = fit_extractor(frame("html string, is_main array<boolean>", (html, [True] * 4), (html, [False]), (None, None)))
+    labelled = frame("html string, is_main array<boolean>", (html, [True] * 4), (html, [False]), (None, None))
+    model = fit_extractor(labelled)
     assert "note" not in extract_main_text(page, UNTRAINED).first().text
     assert extract_main_text(page, model).first().text.count("note") == 3
 

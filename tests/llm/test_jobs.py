@@ -13,17 +13,18 @@ import pytest
 
 import corpus_pipeline
 from starwharf.llm import jobs
+from starwharf.llm.__main__ import JOBS, main
 from starwharf.llm.sentence_pieces import decode_pieces
 from starwharf.sources.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.corpora import DOCS, ITEMS, LABELS, edited, labelled_corpus, prose
+from tests.llm.corpora import DOCS, ITEMS, LABELS, PAGES, edited, labelled_corpus, prose
 from tests.support import assert_rows
 
 
 @pytest.fixture
 def folder(cluttered, tmp_path) -> Callable[..., str]:
     def write(**tables: list[tuple]) -> str:
-        schemas = {"documents": DOCS, "labels": LABELS, "benchmark": ITEMS, "pages": "page_id long, url string, html string"}
+        schemas = {"documents": DOCS, "labels": LABELS, "benchmark": ITEMS, "pages": PAGES}
         for name, schema in schemas.items():
             cluttered(tables.get(name, []), schema).write.parquet(str(tmp_path / f"{name}.parquet"))
         return str(tmp_path)
@@ -69,8 +70,8 @@ def test_balanced_shards(spark, sample_dir):
 
 def test_quality_jobs_agree_with_held_out_labels(spark, large_sample_dir):
     labels = spark.read.parquet(f"{large_sample_dir}/labels.parquet")
-    both = jobs.quality_scores(spark, large_sample_dir).join(jobs.quality_rule_verdicts(spark, large_sample_dir), "doc_id")
-    held_out = both.where("held_out").join(labels, "doc_id")
+    scores, verdicts = (job(spark, large_sample_dir) for job in (jobs.quality_scores, jobs.quality_rule_verdicts))
+    held_out = scores.where("held_out").join(verdicts, "doc_id").join(labels, "doc_id")
     assert min(held_out.selectExpr("avg(int(predicted = quality))", "avg(int(int(kept) = quality))").first()) > 0.93
 
 
@@ -85,12 +86,20 @@ def test_page_main_texts(spark, sample_dir):
 
 def test_every_job_and_the_pipeline_accept_empty_tables(spark, folder):
     data_dir = folder()
-    own = [job for job in vars(jobs).values() if getattr(job, "__module__", None) == jobs.__name__]
-    assert len(own) == 9
-    for job in [*own, corpus_pipeline.run]:
+    assert len(JOBS) == 9
+    for job in [*JOBS.values(), corpus_pipeline.run]:
         assert job(spark, data_dir).collect() == []
 
 
+def test_the_command_line_keeps_a_jobs_files_and_its_report(spark, folder, tmp_path):
+    data_dir = folder(documents=[(1, "é"), (2, None)])
+    places = ["--out-dir", f"{tmp_path}/shards", "--result", f"{tmp_path}/report.parquet"]
+    main(["balanced_shards", "--data", data_dir, *places])
+    report = read(data_dir, "report", "doc_id", "size", "text_crc32")
+    assert sorted(report) == [(1, 18, zlib.crc32("é".encode())), (2, 16, 0)]
+    assert pq.read_table(tmp_path / "shards" / "version=1").num_rows == 2
+
+
 def test_each_stage_of_the_pipeline_removes_its_own_cases_and_no_clean_document(spark, folder):
     random = Random(9)
     rows, labels = labelled_corpus(300)

@@ -61,7 +61,7 @@ def test_before_any_training_the_score_is_that_of_the_counts(frame, as_if_large)
     model = train_language_model(frame(DOCS, (1, "a a a b"), (2, "b once twice")), epochs=0)
     # Of ten shares, a has three and b two, each rare word two and an unseen word one.
     scores = model.score(frame(DOCS, (1, "a b"), (2, "once once never"))).orderBy("doc_id").collect()
-    assert [row.log_likelihood for row in scores] == pytest.approx([math.log(0.3 * 0.2), math.log(0.2 * 0.2 * 0.1)], 1e-5)
+    assert [math.exp(row.log_likelihood) for row in scores] == pytest.approx([0.3 * 0.2, 0.2 * 0.2 * 0.1], 1e-5)
 
 
 def test_odd_rows(cluttered):

@@ -75,7 +75,8 @@ def test_base_counts_and_rules_without_labels(frame, cluttered):
     twice = [f"w{n}" for n in range(9)]
     at_the_limit = " ".join([*twice, *(f"x{n}" for n in range(42)), *twice])
     rows = odd_documents() + [(n, tricky_text(random, n)) for n in range(100)]
-    rows += [(200, at_the_limit), (201, at_the_limit.replace("x0 ", "")), (202, prose(random, 19)), (203, prose(random, 20))]
+    rows += [(200, at_the_limit), (201, at_the_limit.replace("x0 ", ""))]
+    rows += [(202, prose(random, 19)), (203, prose(random, 20))]
     expected = []
     for doc_id, text in rows:
         counts = brute_force.base_counts(text)

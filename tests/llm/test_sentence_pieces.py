@@ -47,8 +47,8 @@ def test_with_unigram_scores_the_best_path_has_the_highest_sum():
     lattice, text = Lattice(vocabulary), " " + prose(Random(0), 100).replace("\n", " ")
     best = [0.0]
     for end in range(1, len(text) + 1):
-        pieces = [(start, text[start:end]) for start in range(max(end - 16, 0), end) if text[start:end] in vocabulary.ids]
-        best.append(max(best[start] + vocabulary.scores[vocabulary.ids[piece]] for start, piece in pieces))
+        pieces = {start: vocabulary.ids.get(text[start:end]) for start in range(max(end - 16, 0), end)}
+        best.append(max(best[start] + vocabulary.scores[piece] for start, piece in pieces.items() if piece))
     assert vocabulary.scores[lattice.tokenize(pa.array([text])).ids].sum() == pytest.approx(best[-1])
     (head, _), (tail, _) = lattice.transfer_matrices([(text, 0, 301), (text, 301, len(text))])
     assert (head.T + tail).max() == pytest.approx(best[-1])
@@ -68,8 +68,8 @@ def test_the_scan_finds_the_best_of_all_state_sequences(count):
 
 def test_chunked_documents_get_the_same_ids_even_where_every_cut_splits_a_piece(frame, as_if_large):
     random = Random(0)
-    texts = [prose(random, 200), "".join(random.choices("acgt", k=900)), "a" * 701, " " * 333, "=" * 500 + "-" * 77, "x"]
-    texts += [tricky_text(random, length) for length in range(10, 400, 13)] + ["𝄞" * 100, "a▁b " * 40]
+    texts = [prose(random, 200), "".join(random.choices("acgt", k=900)), "a" * 701, " " * 333, "=" * 500 + "-" * 77]
+    texts += [tricky_text(random, length) for length in range(10, 400, 13)] + ["x", "𝄞" * 100, "a▁b " * 40]
     rows = list(enumerate(texts))
     assert_rows(encode_pieces(frame(DOCS, *rows), chunk_chars=37, giant_bytes=0), library_rows(rows))
 
@@ -84,5 +84,6 @@ def test_odd_rows_survive_the_round_trip(frame, cluttered):
 
 def test_odd_ids_decode(frame):
     word, lone_byte = LIBRARY.encode("word"), LIBRARY.piece_to_id("<0xFF>")
-    encoded = frame("doc_id long, ids array<int>", (1, None), (2, [1, *word, 2]), (3, [*word, None, -1, 10**6, lone_byte]))
+    rows = [(1, None), (2, [1, *word, 2]), (3, [*word, None, -1, 10**6, lone_byte])]
+    encoded = frame("doc_id long, ids array<int>", *rows)
     assert_rows(decode_pieces(encoded), [(1, ""), (2, "word"), (3, "word" + 3 * " ⁇ " + "�")])

@@ -31,7 +31,7 @@ def test_counts_stay_exact_over_generations_of_random_edits(frame, library_ids):
         listed = []
         for doc_id, text in texts.items():
             places = sorted(random.randint(0, len(text)) for _ in range(2 * random.randint(0, 4)))
-            spans = [(start, random.choice([start, min(start + 1, end), end])) for start, end in zip(places[::2], places[1::2])]
+            spans = [(a, random.choice([a, min(a + 1, b), b])) for a, b in zip(places[::2], places[1::2])]
             edits = [(start, end, tricky_text(random, random.choice([0, 1, 3, 80]))) for start, end in spans]
             for start, end, replacement in reversed(edits):
                 texts[doc_id] = texts[doc_id][:start] + replacement + texts[doc_id][end:]

@@ -24,7 +24,8 @@ DEFINITION = (TOKENIZERS / DEFAULT_TOKENIZER).read_bytes()
 @settings(max_examples=300)
 @given(st.lists(tricky_texts, max_size=4))
 def test_encoding_by_segments_gives_the_ids_of_the_whole_text(library_ids, texts):
-    assert load_tokenizer(DEFINITION)(pa.array(texts, pa.string())).by_text().to_pylist() == list(map(library_ids, texts))
+    tokenized = load_tokenizer(DEFINITION)(pa.array(texts, pa.string()))
+    assert tokenized.by_text().to_pylist() == list(map(library_ids, texts))
 
 
 def test_a_full_cache_changes_no_id(library_ids, monkeypatch):
