@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.operators.joins import lookup, union_all
-from starwharf.sources.scratch import materialize, materialize_and_measure
+from starwharf.sources.scratch import last_use_of, materialize, materialize_and_measure
 
 _ITERATIONS_PER_WRITE = 5
 
@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges, moved = materialize_and_measure(edges, F.count("*") > 0)
     while moved:
-        edges, moved = materialize_and_measure(_small_star(_large_star(edges)), F.bool_or("moved"))
+        with last_use_of(edges):
+            edges, moved = materialize_and_measure(_small_star(_large_star(edges)), F.bool_or("moved"))
     return edges.selectExpr("high AS node", "low AS component")
 
 
@@ -60,7 +61,8 @@ def hierarchy_bridge(links: DataFrame) -> DataFrame:
         second_leg = paths.selectExpr("child AS via", "parent", f"distance + {covered} AS distance")
         longer = first_leg.join(second_leg, "via").where("child <> parent").drop("via")
         shortest = paths.unionByName(longer).groupBy("child", "parent").agg(F.min("distance").alias("distance"))
-        paths, longest = materialize_and_measure(shortest, F.max("distance"))
+        with last_use_of(paths):
+            paths, longest = materialize_and_measure(shortest, F.max("distance"))
         covered *= 2
     return paths
 
@@ -86,7 +88,8 @@ def roll_up(nodes: DataFrame, links: DataFrame) -> DataFrame:
     plain = subtrees.where("NOT tangled").select(own.columns)
     weights = materialize(union_all([own, branches, plain]).groupBy("node").agg(*folded))
     paths = hierarchy_bridge(steps.where("tangled OR is_shared").select("child", "parent"))
-    reached = paths.join(weights, F.expr("child = node")).selectExpr("parent AS node", *measures, "depth + distance AS depth")
+    members = paths.join(weights, F.expr("child = node"))
+    reached = members.selectExpr("parent AS node", *measures, "depth + distance AS depth")
     return weights.unionByName(reached).groupBy("node").agg(*folded)
 
 
@@ -106,9 +109,11 @@ def _fold_subtrees(nodes: DataFrame, links: DataFrame, measures: list[str]) -> D
         kept = state.selectExpr("node", *measures, "depth", "tangled", "false AS receives")
         handed = state.where("above IS NOT NULL").selectExpr("above", *measures, f"depth + {reach}", "tangled", "true")
         further = lookup(state.select("node", "above"), state.selectExpr("node AS above", "above AS next"), ["above"])
-        state = kept.union(handed).groupBy("node").agg(*sums, *flags).join(further.selectExpr("node", "next AS above"), "node")
+        covered = kept.union(handed).groupBy("node").agg(*sums, *flags)
+        doubled = covered.join(further.selectExpr("node", "next AS above"), "node")
         before, reach = receivers, 2 * reach
-        state, receivers = materialize_and_measure(state, F.count_if("receives"))
+        with last_use_of(state):
+            state, receivers = materialize_and_measure(doubled, F.count_if("receives"))
     return state.selectExpr("node", *measures, "depth", "tangled OR receives AS tangled")
 
 
@@ -124,7 +129,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
         nodes.join(degrees, "node", "left"), F.count("*"), F.count_if(F.isnull("neighbours"))
     )
     even = unlinked_score = 1 / max(count, 1)
-    scores = nodes.select("node", "strength", F.lit(even).alias("score"))
+    scores = stored = nodes.select("node", "strength", F.lit(even).alias("score"))
     for iteration in range(1, iterations + 1):
         unlinked_score = even * (1 - damping + damping * unlinked * unlinked_score)
         received = F.expr("sum(score * weight / strength)")
@@ -134,6 +139,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
             .agg(F.sum("weight").alias("strength"), (unlinked_score + damping * received).alias("score"))
         )
         if iteration % _ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
+            with last_use_of(stored):
+                scores = stored = materialize(scores)
     ranked = nodes.select("node", "neighbours").join(scores.drop("strength"), "node", "left")
     return ranked.fillna({"neighbours": 0, "score": unlinked_score})

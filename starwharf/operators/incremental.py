@@ -32,10 +32,10 @@ def increment(rows: DataFrame, span: Span | None) -> DataFrame:
     """The rows in the span. Its ends take the column's type, so the filter reaches the source."""
     if span is None:
         return rows
-    value, after, until = F.col(span.column), *(_like_column(end, rows, span.column) for end in (span.after, span.until))
+    value, after = F.col(span.column), _like_column(span.after, rows, span.column)
     inside = F.lit(True) if span.after is None else value > after
     if span.until is not None:
-        inside &= value <= until
+        inside &= value <= _like_column(span.until, rows, span.column)
     if span.late and span.after is not None:
         inside |= (F.col(span.late.key) > span.late.after) & (value <= after)
     return rows.where(inside)

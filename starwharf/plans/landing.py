@@ -14,7 +14,7 @@ from starwharf.schema import TableSpec
 from starwharf.session import run_together
 from starwharf.sources.dataset import Dataset, records_of
 from starwharf.sources.landing import read_landing, read_lines, write_landing
-from starwharf.sources.scratch import scratch_dir
+from starwharf.sources.scratch import materialize, scratch_dir
 from starwharf.warehouse import Warehouse
 
 
@@ -104,7 +104,13 @@ def landing_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns the quarantine, in which each record has the first check that it fails as its reason.
     """
     archive, warehouse = Dataset(spark, data_dir)["landed_lines"], Warehouse(spark, out_dir)
-    checked = {name: parse_records(records_of(archive, spec), spec) for name, spec in RAW_TABLES.items()}
+
+    def check(spec: TableSpec) -> DataFrame:
+        """Parse once for both destinations. Only an unsound record needs to keep its text."""
+        records = parse_records(records_of(archive, spec), spec)
+        return materialize(records.withColumn("csv_line", F.when(F.isnotnull("reason"), F.col("csv_line"))))
+
+    checked = dict(zip(RAW_TABLES, run_together(spark, [partial(check, spec) for spec in RAW_TABLES.values()])))
     unsound = union_all(
         records.where("reason IS NOT NULL").select(*archive.columns, "reason") for records in checked.values()
     )

@@ -15,7 +15,7 @@ from starwharf.schema import TableSpec
 from starwharf.session import run_together
 from starwharf.sources.dataset import RAW_ZONE_MARK, Dataset
 from starwharf.sources.scratch import materialize
-from starwharf.warehouse import INCREMENTAL, Warehouse, extract_table, load_table
+from starwharf.warehouse import INCREMENTAL, BatchRejected, Warehouse, extract_table, load_table
 from starwharf.warehouse.load import restore_batches, staged
 from starwharf.warehouse.refresh import ingest_tables
 
@@ -156,8 +156,10 @@ def staging_clone_reset(
     first, second = (extract_table(data, warehouse, "orders", INCREMENTAL, until) for until in (mark, None))
     with staged(warehouse, first):
         pass
-    with staged(warehouse, second) as (rows, _):
-        return materialize(rows)
+    with staged(warehouse, second) as [ready]:
+        if ready.fault:
+            raise BatchRejected(ready.fault)
+        return materialize(ready.table.read())
 
 
 STAGING_CLONE_RESET_SQL = f"SELECT * FROM {_NEW_ORDERS}"

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh runs some hundred distinct stages, and the next batch runs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site costs about a millisecond for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,10 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -9,11 +12,12 @@ from starwharf.sources.files import OwnFolder, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_materialized: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach. It is removed when the application ends."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return _session_folder(spark, shared).new_folder(f"{label}-").path
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -22,9 +26,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several steps share one computation and gives the optimizer the true size.
     """
     spark = rows.sparkSession
-    path = scratch_dir(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "rows")
+    rows.write.parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _materialized[stored] = folder
+    return stored
+
+
+@contextmanager
+def last_use_of(rows: DataFrame) -> Iterator[None]:
+    """Afterwards, free the files of rows that `materialize` returned. Loops use it to keep only one pass."""
+    yield
+    if folder := _materialized.pop(rows, None):
+        folder.remove()
 
 
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple:
@@ -41,6 +55,11 @@ def share_as(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return _session_folder(spark, shared).new_folder(f"{label}-")
+
+
 @cache
 def _session_folder(spark: SparkSession, shared: str | None) -> OwnFolder:
     if shared is None:

@@ -209,8 +209,8 @@ class StoredTable:
             return matches
         updated = [name for name in self.schema.names if name not in (*keys, *insert_only)]
         if version.files:
-            nearby = self._scan_by_file(version).where(in_range_of(incoming, keys[0]) if key_range is None else key_range)
-            matches = find_matches(nearby, incoming, keys, updated, _FILE)
+            is_near = in_range_of(incoming, keys[0]) if key_range is None else key_range
+            matches = find_matches(self._scan_by_file(version).where(is_near), incoming, keys, updated, _FILE)
         touched = version.named(matches.changed_parts)
         rows = inserts(incoming, matches).withColumn(_CHANGED_IN, F.lit(version.number + 1).cast("bigint"))
         if touched.files:
@@ -241,7 +241,8 @@ class StoredTable:
     def truncate(self) -> None:
         """Empty the table and free the files that this process wrote."""
         version = self._current()
-        self._publish(version, replaced=version.files)
+        if version.files:
+            self._publish(version, replaced=version.files)
         self.free_superseded(keep_versions=1)
 
     def free_superseded(self, keep_versions: int) -> None:

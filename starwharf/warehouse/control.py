@@ -1,7 +1,7 @@
 """The control table: each source table's load column, high-water mark and landed batches."""
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,9 +73,10 @@ class ControlTable:
         highest_key: int | None = None,
     ) -> ControlEntry:
         """Announce a fully written batch. It fails if the table's state is no longer `before`."""
-        entry = replace(before, entry_no=before.entry_no + 1, mark=mark, batch_folder=batch_folder, rows_landed=rows_landed)
-        if highest_key is not None:
-            entry = replace(entry, highest_key=highest_key)
+        highest_key = before.highest_key if highest_key is None else highest_key
+        entry = ControlEntry(
+            before.table_name, before.entry_no + 1, before.load_column, mark, batch_folder, rows_landed, highest_key
+        )
         self._write(entry)
         return entry
 

@@ -61,8 +61,9 @@ class Warehouse:
     def batch_path(self, batch: ControlEntry) -> str:
         return (self.landing(batch.table_name) / batch.batch_folder).path
 
-    def staging(self, table_name: str) -> StoredTable:
-        return StoredTable(self.spark, (self.root / "staging" / table_name).path, self.raw_tables[table_name].ddl)
+    def staging(self, table_name: str, lane: int = 0) -> StoredTable:
+        folder = self.root / "staging" / table_name / str(lane)
+        return StoredTable(self.spark, folder.path, self.raw_tables[table_name].ddl)
 
     def quarantine(self) -> StoredTable:
         """Archived records that were set aside one by one, each with the check that it fails."""
@@ -85,13 +86,13 @@ class Warehouse:
 
     def view_script(self) -> str:
         """SQL that gives DuckDB a view of the current files of each filled table, for use without Spark."""
-        statements = []
-        for zone, table_of, names in (("raw_zone", self.raw, self.raw_tables), ("processed_zone", self.star, STAR_TABLES)):
-            statements.append(f"CREATE SCHEMA IF NOT EXISTS {zone};")
-            for name, table in zip(names, map(table_of, names)):
-                if files := ", ".join("'" + file.replace("'", "''") + "'" for file in table.current_files()):
-                    query = f"SELECT {', '.join(table.schema.names)} FROM read_parquet([{files}], union_by_name = true)"
-                    statements.append(f"CREATE OR REPLACE VIEW {zone}.{name} AS {query};")
+        tables = {f"raw_zone.{name}": self.raw(name) for name in self.raw_tables}
+        tables |= {f"processed_zone.{name}": self.star(name) for name in STAR_TABLES}
+        statements = ["CREATE SCHEMA IF NOT EXISTS raw_zone;", "CREATE SCHEMA IF NOT EXISTS processed_zone;"]
+        for name, table in tables.items():
+            if files := ", ".join("'" + file.replace("'", "''") + "'" for file in table.current_files()):
+                query = f"SELECT {', '.join(table.schema.names)} FROM read_parquet([{files}], union_by_name = true)"
+                statements.append(f"CREATE OR REPLACE VIEW {name} AS {query};")
         return "\n".join(statements)
 
     def add_report(self, kind: str, records: Iterable[NamedTuple]) -> None:

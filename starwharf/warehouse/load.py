@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -11,13 +12,18 @@ from pyspark.sql import functions as F
 from starwharf.operators.joins import in_range
 from starwharf.operators.records import parse_records
 from starwharf.operators.upsert import AmbiguousMatch
+from starwharf.session import run_together
 from starwharf.sources.dataset import records_of
 from starwharf.sources.landing import read_lines, write_batches
+from starwharf.sources.table import StoredTable
 from starwharf.warehouse.control import ControlEntry
 from starwharf.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
 
+# How many waiting batches are validated at once. They are still applied one by one.
+STAGING_LANES = 8
+
 
 class BatchRejected(ValueError):
     """A landed batch was refused whole. The raw table is as it was."""
@@ -34,10 +40,12 @@ class BatchLoad(NamedTuple):
 
 
 class Staged(NamedTuple):
-    """A batch's typed rows, and the range of their first key as a filter for the raw table."""
+    """A batch in its staging table, with the range of its first key and what is wrong with it, if anything."""
 
-    rows: DataFrame
-    key_range: Column
+    batch: ControlEntry
+    table: StoredTable
+    key_range: Column | None = None
+    fault: str | None = None
 
 
 def load_table(warehouse: Warehouse, table_name: str, skip_rejected: bool = False) -> list[BatchLoad]:
@@ -48,35 +56,22 @@ def load_table(warehouse: Warehouse, table_name: str, skip_rejected: bool = Fals
     reported and passed over for good, and the later batches go ahead.
     """
     raw, loads = warehouse.raw(table_name), []
-    for batch in warehouse.control.batches(table_name, after=raw.last_batch() or 0):
-        load = _load_batch(warehouse, batch)
-        warehouse.add_report("loads", [load])
-        loads.append(load)
-        if load.rejection:
-            message = f"{table_name}: batch {batch.batch_folder} rejected: {load.rejection}"
-            if not skip_rejected:
-                raise BatchRejected(message)
-            log.warning(message)
-        if load.rejection or batch.rows_landed == 0:
-            raw.skip(batch.entry_no)
+    waiting = warehouse.control.batches(table_name, after=raw.last_batch() or 0)
+    for first in range(0, len(waiting), STAGING_LANES):
+        with staged(warehouse, *waiting[first : first + STAGING_LANES]) as ready:
+            loads += [_load_batch(warehouse, batch, skip_rejected) for batch in ready]
     return loads
 
 
 @contextmanager
-def staged(warehouse: Warehouse, batch: ControlEntry) -> Iterator[Staged]:
-    """Validate a batch into its staging table, hand out the typed rows and empty the table afterwards."""
-    spec, staging = warehouse.raw_tables[batch.table_name], warehouse.staging(batch.table_name)
-    records = parse_records(read_lines(warehouse.spark, warehouse.batch_path(batch), spec), spec)
-    key, seen = spec.keys[0], Observation()
-    figures = "count(reason) AS unsound", "min(reason) AS check", f"min({key}) AS low", f"max({key}) AS high"
+def staged(warehouse: Warehouse, *batches: ControlEntry) -> Iterator[list[Staged]]:
+    """Validate batches side by side, each into a staging table of its own, and empty these afterwards."""
+    tables = [warehouse.staging(batch.table_name, lane) for lane, batch in enumerate(batches)]
     try:
-        staging.replace(records.observe(seen, *map(F.expr, figures)))
-        found = seen.get
-        if found["unsound"]:
-            raise BatchRejected(f"{found['unsound']} unsound record(s), one in the {found['check']} check")
-        yield Staged(staging.read(), in_range(key, found["low"], found["high"]))
+        yield run_together(warehouse.spark, [partial(_stage, warehouse, *pair) for pair in zip(batches, tables)])
     finally:
-        staging.truncate()
+        for table in tables:
+            table.truncate()
 
 
 def restore_batches(warehouse: Warehouse, archive: DataFrame, table_name: str) -> list[ControlEntry]:
@@ -90,16 +85,44 @@ def restore_batches(warehouse: Warehouse, archive: DataFrame, table_name: str) -
     return batches
 
 
-def _load_batch(warehouse: Warehouse, batch: ControlEntry) -> BatchLoad:
-    spec = warehouse.raw_tables[batch.table_name]
+def _stage(warehouse: Warehouse, batch: ControlEntry, table: StoredTable) -> Staged:
     if batch.rows_landed == 0:
-        return BatchLoad(spec.name, batch.batch_folder)
+        table.truncate()
+        return Staged(batch, table)
+    spec, seen = warehouse.raw_tables[batch.table_name], Observation()
+    records = parse_records(read_lines(warehouse.spark, warehouse.batch_path(batch), spec), spec)
+    key = spec.keys[0]
+    figures = "count(reason) AS unsound", "min(reason) AS check", f"min({key}) AS low", f"max({key}) AS high"
+    table.replace(records.observe(seen, *map(F.expr, figures)))
+    found = seen.get
+    fault = f"{found['unsound']} unsound record(s), one in the {found['check']} check" if found["unsound"] else None
+    return Staged(batch, table, in_range(key, found["low"], found["high"]), fault)
+
+
+def _load_batch(warehouse: Warehouse, ready: Staged, skip_rejected: bool) -> BatchLoad:
+    load = _upsert_staged(warehouse, ready)
+    ready.table.truncate()
+    warehouse.add_report("loads", [load])
+    if load.rejection:
+        message = f"{load.table_name}: batch {load.batch_folder} rejected: {load.rejection}"
+        if not skip_rejected:
+            raise BatchRejected(message)
+        log.warning(message)
+    else:
+        log.info("%s: loaded batch %s, matching %d row(s)", load.table_name, load.batch_folder, load.rows_matched)
+    warehouse.raw(load.table_name).skip(ready.batch.entry_no)
+    return load
+
+
+def _upsert_staged(warehouse: Warehouse, ready: Staged) -> BatchLoad:
+    spec = warehouse.raw_tables[ready.batch.table_name]
+    raw, load = warehouse.raw(spec.name), partial(BatchLoad, spec.name, ready.batch.batch_folder)
+    if ready.fault:
+        return load(cause="unsound record", rejection=ready.fault)
+    if ready.table.is_blank():
+        return load()
     try:
-        with staged(warehouse, batch) as (rows, key_range):
-            raw = warehouse.raw(spec.name)
-            matched = raw.upsert(rows, spec.keys, spec.insert_only, batch.entry_no, key_range).count
-    except (BatchRejected, AmbiguousMatch) as fault:
-        cause = "repeated key" if isinstance(fault, AmbiguousMatch) else "unsound record"
-        return BatchLoad(spec.name, batch.batch_folder, cause=cause, rejection=str(fault))
-    log.info("%s: loaded batch %s, matching %d stored row(s)", spec.name, batch.batch_folder, matched)
-    return BatchLoad(spec.name, batch.batch_folder, matched)
+        matches = raw.upsert(ready.table.read(), spec.keys, spec.insert_only, ready.batch.entry_no, ready.key_range)
+    except AmbiguousMatch as fault:
+        return load(cause="repeated key", rejection=str(fault))
+    return load(matches.count)

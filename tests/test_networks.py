@@ -88,7 +88,8 @@ def test_the_bridge_has_shortest_distances_despite_cycles_and_shortcuts(frame):
 
 def test_rolling_up_counts_everyone_once_despite_cycles_and_several_parents(frame):
     dice = Random(2)
-    links = [(n, dice.randrange(max(n - 4, 0), n)) for n in range(1, 40)] + [(20, 3), (20, 3), (9, 9), (0, 999), (0, None)]
+    links = [(n, dice.randrange(max(n - 4, 0), n)) for n in range(1, 40)]
+    links += [(20, 3), (20, 3), (9, 9), (0, 999), (0, None)]
     links += [*pairwise([40, 41, 42, 40]), (43, 42), (44, 43), *pairwise([45, 46, 47, 45]), (46, 48), (49, 46)]
     distances = {}
     for start in range(51):

@@ -62,7 +62,8 @@ def test_a_table_without_rules_gets_a_warning(rows, caplog):
 
 
 def test_rules_that_cannot_be_understood_are_reported_and_the_others_run(rows):
-    entries = [{"rule": "prime", "check": "prime", "columns": ["n"]}, {"rule": "key", "chek": "unique", "columns": ["n"]}]
+    entries = [{"rule": "prime", "check": "prime", "columns": ["n"]}]
+    entries += [{"rule": "key", "chek": "unique", "columns": ["n"]}]
     rules = parse_rules(json.dumps({"t": [*entries, 7, {"rule": "fine", "check": "positive", "columns": ["n"]}]}))
     findings = check_tables({"t": rows}, rules)
     assert counts(findings) == {"prime": None, "key": None, "7": None, "fine": 2}
@@ -110,7 +111,7 @@ def test_the_example_rule_file(spark, odd_dir):
 
 
 def test_rules_run_under_whatever_name_they_are_filed(spark, make_dataset, tmp_path):
-    data_dir = make_dataset(raw_orders=[order(1, 1), order(1, 1)], raw_orderdetails=[(*line(n), None) for n in (1, 1, 2)])
+    data_dir = make_dataset(raw_orders=[order(1, 1)] * 2, raw_orderdetails=[(*line(n), None) for n in (1, 1, 2)])
     rules = {
         "fact_sales": [
             {"rule": "facts", "sql": "SELECT count(*) FROM processed_zone.fact_sales"},
@@ -125,5 +126,6 @@ def test_rules_run_under_whatever_name_they_are_filed(spark, make_dataset, tmp_p
     (tmp_path / "rules.json").write_text(json.dumps(rules))
     assert_rows(
         dq_custom_sql(spark, data_dir, str(tmp_path / "rules.json")).drop("error_text"),
-        [("facts", 2, False), ("no header", 1, False), ("repeats", 1, False), ("lines", 3, False), ("no table", None, True)],
+        [("facts", 2, False), ("no header", 1, False), ("repeats", 1, False)]
+        + [("lines", 3, False), ("no table", None, True)],
     )

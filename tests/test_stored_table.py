@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starwharf.operators.upsert import AmbiguousMatch
 from starwharf.sources.files import ConcurrentWrite, Journal, SharedPath
 from starwharf.sources.partitioned import PartitionedFolder
-from starwharf.sources.scratch import materialize, scratch_dir
+from starwharf.sources.scratch import last_use_of, materialize, scratch_dir
 from starwharf.sources.table import StoredTable
 from tests.support import assert_rows
 
@@ -182,3 +182,11 @@ def test_scratch_space_is_in_the_folder_that_the_session_names(spark, frame):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_dir(spark, "x").startswith(shared)
     assert all(shared.removeprefix("file:") in file for file in materialize(frame(SCHEMA, (1, 1))).inputFiles())
+
+
+def test_a_last_use_frees_materialized_rows_and_nothing_else(frame, table):
+    stored, copy = table.read(), materialize(frame(SCHEMA, (1, 1)))
+    with last_use_of(stored), last_use_of(copy):
+        both = materialize(stored.union(copy))
+    assert not any(SharedPath(table.spark, file).exists() for file in copy.inputFiles())
+    assert (both.count(), stored.count()) == (5, 4)

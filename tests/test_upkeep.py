@@ -79,7 +79,11 @@ def test_a_late_batch_gives_a_line_its_month_but_not_its_values(spark, make_data
         dated = [(*row, date(2024, month, 9)) for row in lines]
         return make_dataset(landed_lines=archive(("orderdetails", date(2024, 7, day), dated)))
 
-    folders = [batch(1, 1, line(1, 2)), batch(2, 2, line(1, 50), line(2, 60), line(3, 1)), batch(3, 3, line(1, 2), line(2, 4))]
+    folders = [
+        batch(1, 1, line(1, 2)),
+        batch(2, 2, line(1, 50), line(2, 60), line(3, 1)),
+        batch(3, 3, line(1, 2), line(2, 4)),
+    ]
     for summary in in_every_order(spark, monthly_summary_upkeep, folders, tmp_path):
         assert_rows(
             summary.selectExpr("month(order_month)", "line_count", "units", "revenue"),
