@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starwharf.operators import graph
 from starwharf.operators.baskets import frequent_pairs, frequent_sets
@@ -105,12 +106,18 @@ def test_rolling_up_counts_everyone_once_despite_cycles_and_several_parents(fram
 
 
 def test_a_long_chain_is_rolled_up_with_one_row_per_node(spark, monkeypatch):
-    stored, store = [], graph.materialize_and_measure
-    monkeypatch.setattr(graph, "materialize_and_measure", lambda *args: stored.append(store(*args)) or stored[-1])
+    stored_rows, store = [], graph.materialize_and_measure
+
+    def count_and_store(rows, *aggregates):
+        *result, count = store(rows, *aggregates, F.count("*"))
+        stored_rows.append(count)
+        return result
+
+    monkeypatch.setattr(graph, "materialize_and_measure", count_and_store)
     chain = spark.range(100)
     rolled = roll_up(chain.selectExpr("id AS node", "1 AS size"), chain.selectExpr("id AS child", "id + 1 AS parent"))
     assert_rows(rolled, [(n, n + 1, n) for n in range(100)])
-    assert max(rows.count() for rows, _ in stored) == 100
+    assert max(stored_rows) == 100
 
 
 def test_page_rank(frame):
