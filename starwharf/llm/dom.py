@@ -4,7 +4,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 TEXT = "#text"
@@ -21,6 +21,8 @@ _NOT_PROSE = set(
     "audio button canvas iframe noembed noframes noscript object script select style svg template textarea title "
     "video".split()
 )
+# Only their own end tag ends these, whatever markup they seem to hold.
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.I) for tag in ("script", "style", "textarea", "title")}
 # The open blocks that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -52,6 +54,19 @@ _QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|category|tag)[-_]\S*"
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# As in a browser, what is left open runs to the end of the page. No match fails after reading ahead, so the
+# time is linear in any input, which it is not with the standard library's parser.
+_MARKUP = re.compile(
+    r"""<!-- (?: -?> | .*? (?: --!?> | \Z ) )
+    | < (?P<end>/?) (?P<tag>[a-zA-Z][^\s/>]*+) (?P<rest> (?: [^>=]++ | =\s*+ (?: "[^"]*+"? | '[^']*+'? )? )*+ ) >?
+    | <[!?/] [^>]*+ >?""",
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
+# Far beyond any code point, and too long for Python to convert.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 
 @dataclass(slots=True)
 class Node:
@@ -82,9 +97,19 @@ def parse(html: str) -> list[Node]:
 
     Scripts, styles, comments, controls and hidden elements leave nothing, and a line break is white space.
     """
-    builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
-    builder.close()
+    builder, at = _TreeBuilder(), int(html.startswith("\ufeff"))
+    while markup := _MARKUP.search(html, at):
+        builder.add_text(html[at : markup.start()])
+        at, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["end"]:
+            builder.end(tag)
+        elif tag:
+            builder.start(tag, markup["rest"])
+            if _SELF_CLOSING.search(markup["rest"]):
+                builder.end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+    builder.add_text(html[at:])
     builder.end_text()
     return builder.nodes
 
@@ -99,22 +124,21 @@ def _is_block(tag: str) -> bool:
     return tag in _BLOCKS or "-" in tag
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.nodes = [Node(-1, 0, "html")]
         self._stack = [_Open("", 0, False, False, frozenset())]
         self._open_at: dict[str, list[int]] = defaultdict(list)
         self._runs: list[tuple[str, _Open]] = []
         self._links = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         elif tag == "a":
-            self.handle_endtag("a")
+            self.end("a")
             self._links += 1
         elif _is_block(tag):
             self._end_implied(tag)
@@ -123,9 +147,10 @@ class _TreeBuilder(HTMLParser):
             self.end_text()
         if tag not in _VOID:
             self._open_at[tag].append(len(self._stack))
-            self._stack.append(self._enter(tag, {name: value or "" for name, value in attrs}, outer))
+            values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
+            self._stack.append(self._enter(tag, values, outer))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if not self._open_at[tag]:
             if tag == "p" and not self._stack[-1].is_silent:
                 self.end_text()
@@ -135,13 +160,9 @@ class _TreeBuilder(HTMLParser):
         if _is_block(tag) or self._stack[depth].block == self._stack[-1].block:
             self._end_from(depth)
 
-    def handle_data(self, data: str) -> None:
-        if not self._stack[-1].is_silent:
-            self._runs.append((data, self._stack[-1]))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Take "<![" for a comment, as browsers do. Some Python versions raise an error instead."""
-        return self.parse_bogus_comment(i, report)
+    def add_text(self, data: str) -> None:
+        if data and not self._stack[-1].is_silent:
+            self._runs.append((unescape(_HUGE_REFERENCE.sub("\ufffd", data)), self._stack[-1]))
 
     def end_text(self) -> None:
         if text := " ".join("".join([data for data, _ in self._runs]).split()):

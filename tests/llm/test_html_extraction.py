@@ -58,6 +58,10 @@ def made_page(random: Random, layout: str) -> tuple[str, str]:
         ("a<!-- <p>x --><style>p{}</style><script>'</p>'</script><svg><g/><text>x</text></svg>b", ["ab"]),
         ("<div hidden><div>x</div>x</div><p style='display: none'>x</p><p title='1 > 0'>1 < 2", ["1 < 2"]),
         ("<![odd]><![if x]>a<table><tr><td>b<td>c<tr><td>d</table>", ["a", "b", "c", "d"]),
+        ("<P CLASS=x>a<SCRIPT src='x'/>b<br/>c<TITLE><p>x</TITLE ><!-->d<script>x", ["ab cd"]),
+        pytest.param("a" + "<a " * 300_000, ["a"], id="open tags"),
+        pytest.param("a" + "<!--" * 300_000, ["a"], id="open comments"),
+        pytest.param("&#" + "9" * 10_000 + ";", ["\ufffd"], id="huge reference"),
     ],
 )
 def test_blocks_of_broken_markup(html, blocks):
