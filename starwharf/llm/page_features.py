@@ -141,8 +141,8 @@ class Page:
     def _excused(self, kind: str) -> np.ndarray:
         """An article may have a header of its own, and some pages lie wholly in a form or a sidebar layout."""
         if kind == "header":
-            titles = (self._below(self._has_tag(HEADINGS)) > 0) & self._within(self._has_tag({"article"}))
-            return self._wraps_article | titles
+            is_inner = self._within(self._has_tag({"article", "main"}))
+            return self._wraps_article | is_inner & (self._below(self._has_tag(HEADINGS)) > 0)
         if kind in ("form", "sidebar"):
             holds_story = self._holds_headline & (self._below(self._has_tag(_PARAGRAPHS)) > 0)
             return self._wraps_article | holds_story & self._has_tag(_CONTAINERS)
@@ -150,7 +150,8 @@ class Page:
 
     @cached_property
     def _wraps_article(self) -> np.ndarray:
-        return (self._below(self._is_landmark("main")) > 0) | self._holds_headline & self._has_tag({"article"})
+        stories = self._is_landmark("main") | self._holds_headline & self._has_tag({"article"})
+        return (self._below(stories) > 0) & self._has_tag(_CONTAINERS)
 
     @cached_property
     def _is_set_aside(self) -> np.ndarray:

@@ -118,6 +118,7 @@ def test_odd_rows(cluttered):
         (None, None, "just text", "just text"),
         (2, "u", "<nav><a>Home</a></nav><div class=ad>Buy it now</div><article></article><footer>Us</footer>", ""),
         (3, "u", "<article><p>See</p><p><a href=/>a link on its own</a></p></article>", "See\na link on its own"),
+        (3, "u", "<div class=modal-closed><article><h1>Title</h1><p>Text</article>Imprint</div>", "Title\nText"),
         (4, "u", "<div>" * 3000 + "deep", "deep"),
         (5, "u", "<article>" + "<p>line" * 20_000, "\n".join(["line"] * 20_000)),
     ]
