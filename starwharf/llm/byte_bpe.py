@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import string
 from array import array
 from functools import lru_cache, partial
@@ -12,6 +13,10 @@ from tokenizers import Tokenizer
 from starwharf.llm.segments import SegmentTokenizer, byte_pairs
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+CACHE_BYTES = 192 << 20
+
+# Such a segment is one pre-token, which the byte-level alphabet spells alike but for the space.
+_PLAIN_WORD = re.compile(" ?[A-Za-z]*")
 
 # White space beyond ASCII, as its two or three UTF-8 bytes. U+180E counted as such until Unicode 6.3.
 _WIDE_SPACES = [int.from_bytes(chr(c).encode()) for c in range(0x80, 0x3001) if chr(c).isspace() or c == 0x180E]
@@ -28,29 +33,48 @@ def load_tokenizer(definition: bytes) -> SegmentTokenizer:
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    settings = json.loads(definition)
+    if not _is_plain_byte_level(settings):
+        return SegmentTokenizer(lambda _: np.empty(0, np.int64), partial(_encode_whole, tokenizer))
+    return SegmentTokenizer(partial(_find_cuts, _cut_table(settings)), partial(_encode_words, tokenizer), CACHE_BYTES)
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    return [array("i", one.ids).tobytes() for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _encode_words(tokenizer: Tokenizer, segments: list[str]) -> list[bytes]:
+    """Plain words go straight to the library's model, which takes a third of the time of all its steps."""
+    merge, is_plain = tokenizer.model.tokenize, list(map(_PLAIN_WORD.fullmatch, segments))
+    others = iter(_encode_whole(tokenizer, [segment for segment, plain in zip(segments, is_plain) if not plain]))
+    return [
+        array("i", [token.id for token in merge(segment.replace(" ", "Ġ"))]).tobytes() if plain else next(others)
+        for segment, plain in zip(segments, is_plain)
+    ]
 
-    def encode(segments: list[str]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(segments, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
 
-    return SegmentTokenizer(partial(_find_cuts, _cut_table(json.loads(definition))), encode)
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether text reaches the usual byte-level pre-tokenizer unchanged, and no added token hides in words."""
+    splitter = settings["pre_tokenizer"] or {}
+    is_usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    intrudes = any(
+        token["lstrip"] or token["rstrip"] or token["single_word"] or _PLAIN_WORD.fullmatch(token["content"])
+        for token in settings["added_tokens"]
+    )
+    return is_usual and not (splitter["add_prefix_space"] or settings["normalizer"] or intrudes)
 
 
-def _cut_table(definition: dict) -> np.ndarray:
+def _cut_table(settings: dict) -> np.ndarray:
     """For each pair of bytes, whether the pre-tokenizer splits between them whatever surrounds them.
 
     No pre-token has white space after another character, or punctuation after a letter or digit. Its
     pattern never looks back, and looks ahead only from white space, so both sides can be encoded apart.
     """
     table = np.zeros((256, 256), bool)
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    reads_context = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    if is_byte_level and not (splitter["add_prefix_space"] or definition["normalizer"] or reads_context):
-        table[list(string.whitespace.encode()), ord("!") :] = True
-        table[np.ix_(list(string.punctuation.encode()), list((string.ascii_letters + string.digits).encode()))] = True
+    table[list(string.whitespace.encode()), ord("!") :] = True
+    table[np.ix_(list(string.punctuation.encode()), list((string.ascii_letters + string.digits).encode()))] = True
     table = table.ravel()
-    for token in added:
+    for token in settings["added_tokens"]:
         table[byte_pairs(np.frombuffer(token["content"].encode(), np.uint8))] = False
     return table
 

@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 
 from starwharf.llm.arrays import list_array, pack, unpack
 
-CACHE_BYTES = 96 << 20
 _ENTRY_OVERHEAD = 140
 
 
@@ -44,14 +43,19 @@ class Tokenized:
 
 
 class SegmentTokenizer:
-    """Encodes each distinct segment once, and remembers about `CACHE_BYTES` of them.
+    """Encodes each distinct segment once, and remembers about `cache_bytes` of them.
 
     `find_cuts` lists the places at which a run of bytes may be cut, and `encode` gives each segment its
     ids as the bytes of 32-bit integers.
     """
 
-    def __init__(self, find_cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], list[bytes]]):
-        self._find_cuts, self._encode = find_cuts, encode
+    def __init__(
+        self,
+        find_cuts: Callable[[np.ndarray], np.ndarray],
+        encode: Callable[[list[str]], list[bytes]],
+        cache_bytes: int = 96 << 20,
+    ):
+        self._find_cuts, self._encode, self.cache_bytes = find_cuts, encode, cache_bytes
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -71,12 +75,12 @@ class SegmentTokenizer:
             for place, ids in zip(missing, self._encode([segments[place].decode() for place in missing])):
                 encoded[place] = self._known[segments[place]] = ids
                 self._known_bytes += len(segments[place]) + len(ids) + _ENTRY_OVERHEAD
-        if self._known_bytes > CACHE_BYTES:
+        if self._known_bytes > self.cache_bytes:
             self._forget_newest()
         return encoded
 
     def _forget_newest(self) -> None:
         """Frequent segments turn up early, so the latest are the least likely to be missed."""
-        while self._known_bytes > CACHE_BYTES * 3 // 4:
+        while self._known_bytes > self.cache_bytes * 3 // 4:
             segment, ids = self._known.popitem()
             self._known_bytes -= len(segment) + len(ids) + _ENTRY_OVERHEAD

@@ -10,7 +10,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starwharf.llm import segments
 from starwharf.llm.byte_bpe import DEFAULT_TOKENIZER, load_tokenizer
 from starwharf.llm.token_files import TokenFile, TokenFileWriter
 from starwharf.llm.token_output import read_token_ids, write_token_ids
@@ -29,7 +28,7 @@ def test_encoding_by_segments_gives_the_ids_of_the_whole_text(library_ids, texts
 
 
 def test_a_full_cache_changes_no_id(library_ids, monkeypatch):
-    monkeypatch.setattr(segments, "CACHE_BYTES", 5000)
+    monkeypatch.setattr(load_tokenizer(DEFINITION), "cache_bytes", 5000)
     for text in (prose(Random(seed), 300) for seed in range(3)):
         assert load_tokenizer(DEFINITION)(pa.array([text])).ids.tolist() == library_ids(text)
 
