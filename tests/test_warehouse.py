@@ -25,6 +25,7 @@ from starwharf.warehouse import (
     star,
 )
 from starwharf.warehouse.control import ControlTable
+from starwharf.warehouse.extract import Source
 from starwharf.warehouse.load import restore_batches
 from starwharf.warehouse.star import merge_into_star, update_fact
 from tests.odd_tables import archive
@@ -82,7 +83,7 @@ class TestExtract:
             extract_table(source_with(), warehouse, table_name, load_type)
 
     def test_a_failed_landing_leaves_no_mark_and_no_batch(self, warehouse, source_with):
-        class FailingSource:
+        class FailingSource(Source):
             def extract(self, table_name, span=None):
                 return source_with(order(0, 1)).extract(table_name).selectExpr("*", "1 DIV ordernumber AS x")
 
