@@ -41,7 +41,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     A document is hit wherever it has `window` consecutive words of an item, or all words of a shorter
     item. `spans` are the longest runs of hit words, as word numbers from `start` up to `end`, and
     `item_ids` the distinct items that hit; both are sorted. Texts without words neither hit nor are hit. An
-    item with a null id hits but is not listed. Rows are judged by their own text, whatever their ids.
+    item with a null id hits but is not listed. Rows are judged by their own text, whatever their ids, and
+    repeated ones are reported each time. Other columns are ignored, and either table may be empty.
     """
     winnowed, hits = _search(docs, benchmark, window)
     found = hits.groupBy("key").agg(

@@ -67,7 +67,7 @@ def extract_main_text(pages: DataFrame, model: TreeCrf) -> DataFrame:
 
     `blocks` has every visible run of text with its probability of being `content`, and `text` joins those
     above one half by line feeds. Null or empty html gives an empty text. Ids and URLs are only passed on,
-    so null and repeated ones are fine, and other columns are left out.
+    so null and repeated ones are fine. Other columns are left out, and an empty table gives no row.
     """
     judge = text_function(pages.sparkSession, partial(_judge, model), "array<struct<text: string, content: double>>")
     judged = pages.select("page_id", "url", judge(whole_text("html")).alias("blocks"))

@@ -84,7 +84,8 @@ class MaskedLanguageModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """(doc_id, n_tokens, log_likelihood, perplexity) for every row, in natural logarithms.
 
-        A text without words has likelihood 1 and a null perplexity. Ids play no part in the score.
+        A text without words has likelihood 1 and a null perplexity. Ids play no part in the score, so null
+        and repeated ones are fine. Texts are scored whole, other columns are ignored, and no rows give none.
         """
         spark = docs.sparkSession
         shared = spark.sparkContext.broadcast((self.lexicon, self.network))

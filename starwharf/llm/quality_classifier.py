@@ -82,7 +82,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
     """(doc_id, held_out, score, predicted) for every row, learnt from the labels that are not held out.
 
     The score depends on the text alone, so repeated rows and null ids are scored like any other. Null and
-    empty texts score 0. A score equal to the threshold is predicted good.
+    empty texts score 0. A score equal to the threshold is predicted good. Long texts are read whole,
+    other columns are ignored, and an empty table gives no row.
     """
     measured = materialize(measure(docs))
     scored = fit_classifier(training_rows(measured, labels)).with_score(measured, F.col("counts"), "score")

@@ -96,7 +96,8 @@ def judge_by_rules(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     """For every row: doc_id, five counts, base_failed, kept and the learnt `rule` that covers it, if any.
 
     The verdict depends on the text alone, so repeated rows and null ids are judged like any other. Null
-    and empty texts fail the base rules. Without usable labels only the base rules apply.
+    and empty texts fail the base rules. Without usable labels only the base rules apply. Long texts are read
+    whole, other columns are ignored, and an empty table gives no row.
     """
     measured, counts = materialize(measure(docs)), F.col("counts")
     rules = learn_rules(training_rows(measured, labels), max_rows)

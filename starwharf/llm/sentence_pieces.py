@@ -45,7 +45,8 @@ def encode_pieces(
 
     `round_trip` tells whether decoding the ids gave the text back. It does not where the model's
     normalization loses something, as it does with the model's own space symbol, U+2581. Repeated rows and
-    rows that share an id are encoded each on their own. Only texts over `giant_bytes` are shuffled.
+    rows that share an id are encoded each on their own. Only texts over `giant_bytes` are shuffled. Other
+    columns are ignored, and an empty table gives no row.
     """
     spark = docs.sparkSession
     model = share_vocabulary(spark, model_path, DEFAULT_MODEL)

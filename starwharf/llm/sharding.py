@@ -88,7 +88,7 @@ class ShardedCorpus:
 
         Positions run from 0 without gaps in each shard, by slot, doc_id and a hash of the text. Nulls hash
         like any value and repeated rows get adjacent positions. Other columns are kept, unless they have
-        one of the three names. A shard may be empty.
+        one of the three names. Shards may be empty, and so may the table. A text is never split.
         """
         slot_bytes, slot_rows = self._weigh(docs)
         slot_map = self._next_map(slot_bytes, n_shards)

@@ -34,7 +34,8 @@ _LEAF_GROWTH = 4
 def build_count_trees(docs: DataFrame, tokenizer_path: str | None = None, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
     """(doc_id, text, n_tokens, char_tree, token_tree) for every row. A null text is stored as an empty one.
 
-    The trees are arrays with the root at 1 and the children of node i at 2i and 2i + 1.
+    The trees are arrays with the root at 1 and the children of node i at 2i and 2i + 1. Ids are only passed
+    on, so null and repeated ones are fine. Other columns are ignored, and an empty table gives no row.
     """
     spark = docs.sparkSession
     definition = share_vocabulary(spark, tokenizer_path, DEFAULT_TOKENIZER)

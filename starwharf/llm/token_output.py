@@ -35,7 +35,8 @@ def write_token_ids(
     """Encode every row, append `end_id` and store all ids by ascending doc_id in a new folder.
 
     A null or empty text is the end id alone. Null ids come last, rows that share an id are ordered by a
-    hash of their text, and a repeated row is stored each time.
+    hash of their text, and a repeated row is stored each time. A long text runs over as many chunks as it
+    needs. Other columns are ignored, and an empty table gives a corpus without files.
     """
     spark = docs.sparkSession
     ship_library(spark)
