@@ -1,8 +1,8 @@
 """From raw documents to token ids: drop poor texts, near duplicates and benchmark leaks, then encode.
 
 Every stage takes the session, the documents that the stage before kept and the folder of tables. All but
-the last return whole rows of their input. Null and empty texts leave in the first stage, repeated rows in
-the third, and an empty table passes through all five.
+the last return whole rows of their input, with any further columns, whatever their names. Rows are judged
+by their whole text, so null and shared ids do no harm. An empty table passes through all five.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +17,27 @@ from starwharf.sources.scratch import materialize
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop what the classifier rejects, which includes texts without words. Without labels, only those."""
     return keep_good_documents(docs, Dataset(spark, sf_dir)["labels"])
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop very short and repetitive texts, and those that the rules learnt on this input reject."""
     return keep_by_rules(docs, Dataset(spark, sf_dir)["labels"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the smallest id of each group of near duplicates, null ids last, and a repeated row once."""
     return JaccardJoin(docs).one_per_component()
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop every document with a passage of the benchmark. Texts without words stay."""
     return drop_contaminated(docs, Dataset(spark, sf_dir)["benchmark"])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """(doc_id, ids, n_pieces, round_trip) for every row. A null or empty text has no ids."""
     return encode_pieces(docs)
 
 
