@@ -16,7 +16,7 @@ from starwharf.operators.cleaning import clean, project
 from starwharf.operators.incremental import Span, increment
 from starwharf.operators.joins import in_range, lookup, union_all
 from starwharf.operators.quality import Finding, RuleBook, check_tables, parse_rules
-from starwharf.operators.upsert import OUTCOME, Outcome
+from starwharf.operators.upsert import OUTCOME
 from starwharf.schema import TableSpec
 from starwharf.sources.scratch import materialize, materialize_and_measure
 from starwharf.sources.table import Batch, StoredTable
