@@ -7,7 +7,7 @@ from functools import cache
 from importlib.resources import files
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starwharf import sales
@@ -18,7 +18,7 @@ from starwharf.operators.joins import in_range, lookup, union_all
 from starwharf.operators.quality import Finding, RuleBook, check_tables, parse_rules
 from starwharf.operators.upsert import OUTCOME
 from starwharf.schema import TableSpec
-from starwharf.sources.scratch import materialize, materialize_and_measure
+from starwharf.sources.scratch import materialize_and_measure
 from starwharf.sources.table import Batch, StoredTable
 from starwharf.warehouse.layout import Warehouse
 
@@ -149,11 +149,11 @@ def update_fact(warehouse: Warehouse) -> StarBuild:
     raw, fact = [warehouse.raw(name) for name in sales.ORDER_TABLES], warehouse.star(sales.FACT_SALES.name)
     versions, taken_in = [table.version_number() for table in raw], fact.last_batch() or [0] * len(raw)
     changed = union_all(table.read_changed_since(number).select("ordernumber") for table, number in zip(raw, taken_in))
-    orders, low, high = materialize_and_measure(changed.distinct(), F.min("ordernumber"), F.max("ordernumber"))
+    orders, key_range = _stored_with_range(changed.distinct(), "ordernumber")
 
     def of_these_orders(table: StoredTable) -> DataFrame:
         """The range only spares the scan some files. The join decides."""
-        return table.read().where(in_range("ordernumber", low, high)).join(orders, "ordernumber", "left_semi")
+        return table.read().where(key_range).join(orders, "ordernumber", "left_semi")
 
     rows = sales_rows(*map(of_these_orders, raw))
     matched = _upsert_differences(fact, of_these_orders(fact), rows, sales.FACT_SALES.keys, versions)
@@ -166,7 +166,8 @@ def merge_into_star(warehouse: Warehouse, table_name: str, incoming: DataFrame)
     The action is inserted, updated (matched, whether or not a value changed) or kept.
     """
     table, spec = warehouse.star(table_name), sales.STAR_TABLES[table_name]
-    matches = table.upsert(materialize(incoming.select(spec.columns)), spec.keys)
+    batch, key_range = _stored_with_range(incoming.select(spec.columns), spec.keys[0])
+    matches = table.upsert(batch, spec.keys, key_range=key_range)
     matched = matches.keys.distinct().withColumn("merge_action", F.lit("updated"))
     rows = table.read_with_outcome().join(matched, list(spec.keys), "left")
     return rows.select(*spec.columns, F.coalesce("merge_action", OUTCOME).alias("merge_action"))
@@ -205,6 +206,12 @@ def _upsert_differences(
     compared = rows.join(stored.select(*keys, whole_row.alias("_stored")), list(keys), "left")
     counted = compared.observe(seen, F.count("_stored").alias("matched"))
     differences = counted.where(~whole_row.eqNullSafe(F.col("_stored"))).drop("_stored")
-    differences, low, high = materialize_and_measure(differences, F.min(keys[0]), F.max(keys[0]))
-    table.upsert(differences.distinct(), keys, batch=batch, key_range=in_range(keys[0], low, high))
+    differences, key_range = _stored_with_range(differences, keys[0])
+    table.upsert(differences.distinct(), keys, batch=batch, key_range=key_range)
     return seen.get["matched"]
+
+
+def _stored_with_range(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The rows, materialized, and the range of a key in them as a filter."""
+    stored, low, high = materialize_and_measure(rows, F.min(key), F.max(key))
+    return stored, in_range(key, low, high)
