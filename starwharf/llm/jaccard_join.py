@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwharf.functions.text import quoted
 from starwharf.llm.arrays import owners, unpack_lists
 from starwharf.llm.documents import row_key, unused_name
 from starwharf.llm.shingles import shingle_sets
@@ -65,12 +66,13 @@ class JaccardJoin:
         rank = F.struct(F.isnull("key.doc_id"), "key")
         component = F.struct("component", F.when(F.isnull("component"), F.col("key")).alias("alone"))
         key, copy = unused_name(), unused_name()
-        chosen = self._with_components().groupBy(component).agg(F.min_by("key", rank).alias(key)).select(key)
-        others = self.docs.drop("text").columns
-        whole_row = F.xxhash64(F.struct(*(f"`{name.replace('`', '``')}`" for name in others)).cast("string"))
-        numbered = self.docs.withColumn(key, row_key())
-        numbered = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(whole_row)))
-        return numbered.where(F.col(copy) == 1).join(materialize(chosen), key, "inner").drop(key, copy)
+        chosen = self._with_components().groupBy(component).agg(F.min_by("key", rank).alias(key))
+        chosen = materialize(chosen.select(key))
+        whole_row = F.xxhash64(F.struct(*map(quoted, self.docs.drop("text").columns)).cast("string"))
+        # With exactly the stored type, nullability included, the window and the join share one shuffle.
+        keyed = self.docs.withColumn(key, row_key().cast(chosen.schema[key].dataType))
+        numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(whole_row)))
+        return numbered.where(F.col(copy) == 1).join(chosen, key).drop(key, copy)
 
     def membership(self) -> DataFrame:
         """(doc_id, n_shingles, representative) for every row: the smallest id with the same, non-empty set."""

@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from starwharf.llm.jaccard_join import JaccardJoin
+from starwharf.llm.shingles import shingle_sets
 from starwharf.llm.signatures import least_overlap, signatures
 from tests.llm import brute_force
 from tests.llm.corpora import DOCS, edited, odd_documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 
 def hard_corpus() -> list[tuple]:
@@ -61,13 +62,33 @@ def test_components_and_pairs_are_those_of_comparing_all_pairs(frame, as_if_larg
     assert_rows(join.pairs(), [(i, j, similarity) for (i, j), similarity in linked.items() if {i, j} <= first])
 
 
+def test_a_group_so_large_that_its_shingles_are_indexed_in_triples(frame):
+    random = Random(2)
+    base = prose(random, 70)
+    variants = [edited(random, base, random.randint(1, 2)) for _ in range(700)]
+    rows = list(enumerate(variants + [edited(random, variant, 1) for variant in variants]))
+    assert_rows(JaccardJoin(frame(DOCS, *rows)).components(), brute_force.components(rows))
+
+
+def test_sets_larger_than_a_tile_leave_some_tiles_empty_and_lose_no_link(frame):
+    random = Random(3)
+    link = prose(random, 400)
+    rows = [(doc_id, link := edited(random, link, 5)) for doc_id in range(8)]
+    assert_rows(JaccardJoin(frame(DOCS, *rows), tile_shingles=300).components(), brute_force.components(rows))
+
+
+def test_the_index_shuffles_the_text_once(spark, sample_dir):
+    plan = final_plan(shingle_sets(spark.read.parquet(f"{sample_dir}/documents.parquet"), 5, 80))
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 1)
+
+
 def test_a_similarity_of_exactly_the_threshold_links(frame):
     rows = [(1, "a b c d"), (2, "A b c d e"), (3, "p q r"), (4, "p q r s"), (5, "É"), (6, "é")]
     found = JaccardJoin(frame(DOCS, *rows), width=1).components()
     assert_rows(found, [(1, 4, 1), (2, 5, 1), (3, 3, 3), (4, 4, 4), (5, 1, 5), (6, 1, 6)])
 
 
-def test_odd_rows(cluttered):
+def test_odd_rows_and_the_one_shuffle_that_dropping_copies_takes(cluttered, as_if_large):
     rows = odd_documents()
     docs = cluttered(rows)
     join = JaccardJoin(docs)
@@ -75,3 +96,5 @@ def test_odd_rows(cluttered):
     kept = join.one_per_component()
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), set(rows) - {(1005, "WORD"), (None, rows[5][1])})
+    documents_side, _ = final_plan(kept).split("LocalTableScan")
+    assert documents_side.count("Exchange") == 1
