@@ -2,8 +2,9 @@
 
 In every window of words, the k-gram with the least hash is a fingerprint. The choice depends on the window
 alone, so a window that a document shares with an item gives both the same fingerprint at the same place.
-Fingerprints are joined, and each hit is extended in both directions by comparing the words themselves.
-The result is therefore exact.
+Fingerprints are joined, and each hit is extended in both directions to the windows around it, whose words
+must be those of an item's window. The result is therefore exact. Items are grouped before either join, so a
+phrase that many items and many documents share is never multiplied into pairs of them.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
@@ -28,11 +29,8 @@ WINDOW = 10
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # The sieve has this many 64-bit cells (8 MB), whatever the size of the benchmark.
 _SIEVE_CELLS = 1 << 20
-# `behind` holds the words before a fingerprint, nearest first, and `ahead` those from its first word on.
-_WINNOWED = (
-    "n_words long, "
-    "prints array<struct<window: long, fingerprint: long, at: long, behind: array<string>, ahead: array<string>>>"
-)
+# `around` holds the words of all windows that contain a fingerprint, and `first` is the number of its first word.
+_WINNOWED = "n_words long, prints array<struct<window: long, fingerprint: long, first: long, around: array<string>>>"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -46,7 +44,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     """
     winnowed, hits = _search(docs, benchmark, window)
     found = hits.groupBy("key").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans"), F.collect_set("item_id").alias("item_ids")
+        F.collect_set(F.struct("start", "end")).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"),
     )
     return lookup(winnowed.drop("prints"), found, ["key"]).select(
         "key.doc_id",
@@ -65,34 +64,31 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """The winnowed documents (key, n_words, prints) and their hits (key, item_id, start, end)."""
+    """The winnowed documents (key, n_words, prints) and their hit windows (key, start, end, item_ids)."""
     if window < 1:
         raise ValueError("a window has at least one word")
     spark = docs.sparkSession
     winnow_items = text_function(spark, partial(_winnow_items, window), _WINNOWED)
     tests = benchmark.select("item_id", F.inline(winnow_items(whole_text())["prints"]))
-    tests = materialize(tests.drop("at").distinct())
-    tests = tests.withColumnsRenamed({"behind": "item_behind", "ahead": "item_ahead"})
+    tests = _extended(tests).groupBy("window", "fingerprint", "passage")
+    tests = materialize(tests.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
     windows = tests.agg(F.collect_set("window")).first()[0] or [window]
     sieve = spark.sparkContext.broadcast(_build_sieve(tests))
 
     winnow_docs = text_function(spark, partial(_winnow_documents, windows, sieve), _WINNOWED)
     winnowed = docs.select(row_key().alias("key"), winnow_docs(whole_text()).alias("found"))
     winnowed = materialize(winnowed.select("key", "found.*"))
-    hits = winnowed.select("key", F.inline("prints")).join(tests, ["window", "fingerprint"])
-    extended = hits.select(
-        "key",
-        "item_id",
-        "window",
-        (F.col("at") - _common_prefix("behind", "item_behind")).alias("start"),
-        (F.col("at") + _common_prefix("ahead", "item_ahead")).alias("end"),
-    )
-    return winnowed, extended.where(F.col("end") - F.col("start") >= F.col("window")).drop("window")
+    prints = winnowed.select("key", F.inline("prints"))
+    seeds = lookup(prints, tests.select("fingerprint").distinct(), ["fingerprint"], "left_semi")
+    hits = _extended(seeds).join(tests, ["window", "fingerprint", "passage"])
+    return winnowed, hits.selectExpr("key", "start", "start + window AS end", "item_ids")
 
 
-def _common_prefix(left: str, right: str) -> Column:
-    agrees = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
-    return F.array_position(F.array_append(agrees, False), False) - 1
+def _extended(prints: DataFrame) -> DataFrame:
+    """A row for each window that contains a fingerprint, with its `start` and its words as `passage`."""
+    windows = """transform(sequence(0, int(size(around) - window)), shift -> (
+        first + shift AS start, array_join(slice(around, shift + 1, int(window)), ' ') AS passage))"""
+    return prints.select("*", F.inline(F.expr(windows))).drop("first", "around")
 
 
 def _merged(spans: Column) -> Column:
@@ -174,8 +170,7 @@ def _with_context(words: Words, found: dict[int, tuple[np.ndarray, np.ndarray]])
     entries = struct_array(
         window=window,
         fingerprint=prints.view(np.int64),
-        at=place,
-        behind=list_array(words.spell(ranges(at - 1, behind, step=-1)), offsets_of(behind)),
-        ahead=list_array(words.spell(ranges(at, ahead)), offsets_of(ahead)),
+        first=place - behind,
+        around=list_array(words.spell(ranges(at - behind, behind + ahead)), offsets_of(behind + ahead)),
     )
     return struct_array(n_words=words.counts, prints=list_array(entries, np.searchsorted(at, words.first)))

@@ -42,6 +42,14 @@ def test_texts_of_few_words_where_fingerprints_tie_all_the_time(frame, as_if_lar
     assert as_words(found) == in_order(brute_force.contamination(rows, items))
 
 
+def test_an_opening_that_thousands_of_items_and_documents_share_hits_only_with_a_tenth_word(frame, as_if_large):
+    opening = "which of the following is the best answer to"
+    items = [(n, f"{opening} {f'q{n}' if n % 3 else 'this'} a{n} b{n}") for n in range(6000)]
+    rows = [(n, f"{opening} d{n} e{n}") for n in range(6000)] + [(-1, f"{opening} q7"), (-2, f"so {opening} this")]
+    found = find_contamination(frame(DOCS, *rows), frame(ITEMS, *items)).where("size(spans) > 0")
+    assert_rows(found, [(-1, 10, [(0, 10)], [7]), (-2, 11, [(1, 11)], list(range(0, 6000, 3)))])
+
+
 def test_odd_rows(frame, cluttered):
     rows = odd_documents()
     passage = " ".join(rows[5][1].split()[20:45])
