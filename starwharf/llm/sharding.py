@@ -1,21 +1,26 @@
 """Dealing documents into shards of nearly equal bytes, through a fixed number of virtual slots.
 
 A row's slot depends on the row alone and never changes. A small stored map gives each slot a shard, and
-rebalancing edits that map, so most rows stay where they are when the data or the shard count changes.
+rebalancing edits that map, so most rows keep their shard when the data or the shard count changes. Stored
+rows are filed by slot and read through the map, so a new shard count rewrites none of them.
 """
 
 import heapq
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starwharf.llm.documents import unused_name
 from starwharf.sources.files import Journal, SharedPath
 
 RECORD_OVERHEAD = 16
 _UNASSIGNED = -1
+# Published after the rows, so it also marks their folder as complete.
+_SCHEMA_FILE = "_schema.json"
 
 
 def record_size() -> Column:
@@ -25,17 +30,19 @@ def record_size() -> Column:
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the map. `keys` are the columns that are hashed, and `shards` has an entry per slot."""
+    """One version of the map. `keys` are the columns that are hashed; the lists after it go by slot."""
 
     version: int
     keys: list[str]
     shards: list[int]
+    slot_bytes: list[int]
 
     def slot(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(len(self.shards))).cast("int")
 
-    def shard(self) -> Column:
-        return _by_slot(self.shards, self.slot()).cast("int")
+    def shard(self, slot: Column | None = None) -> Column:
+        """The shard of a slot, by default the row's own. The map is passed as one literal, not one per slot."""
+        return F.from_json(F.lit(str(self.shards)), "array<int>")[self.slot() if slot is None else slot]
 
 
 def rebalance(shards: Sequence[int], slot_bytes: Sequence[int], n_shards: int) -> list[int]:
@@ -61,18 +68,18 @@ def rebalance(shards: Sequence[int], slot_bytes: Sequence[int], n_shards: int) -
 
 
 class ShardedCorpus:
-    """A folder with the numbered maps in `maps/` and each version's rows in `version=<v>/shard=<n>/`.
+    """A folder with the numbered maps in `maps/` and the rows of each `write` in `version=<v>/shard=<n>/`.
 
     `keys` and `n_slots` are fixed by the first version. With the default keys, copies of a text are spread
     like any other rows; `keys=["text"]` keeps them together, at the price of balance if they are many.
-    Choose `n_slots` so that one slot's share of the data suits one task.
+    A heavy slot stays in one shard, but is written and read by many tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ("doc_id", "text"), n_slots: int = 8192):
         self.spark = spark
         self.folder = SharedPath(spark, path)
         self._maps = Journal(self.folder / "maps")
-        self._blank = SlotMap(0, list(keys), [_UNASSIGNED] * n_slots)
+        self._blank = SlotMap(0, list(keys), [_UNASSIGNED] * n_slots, [0] * n_slots)
 
     def slot_map(self, version: int | None = None) -> SlotMap:
         """A stored map, by default the newest. Version 0 assigns no slot."""
@@ -81,48 +88,78 @@ class ShardedCorpus:
 
     def plan(self, docs: DataFrame, n_shards: int) -> SlotMap:
         """Weigh the slots and store the next version of the map, without moving any row."""
-        return self._next_map(self._weigh(docs)[0], n_shards)
+        current = self.slot_map()
+        weights = dict(docs.groupBy(current.slot()).agg(F.sum(record_size())).collect())
+        return self._next_map([weights.get(slot, 0) for slot in range(len(current.shards))], n_shards)
+
+    def reshard(self, n_shards: int) -> SlotMap:
+        """Store a map for another number of shards, from the known weights. No row is read or written."""
+        return self._next_map(self.slot_map().slot_bytes, n_shards)
 
     def write(self, docs: DataFrame, n_shards: int) -> DataFrame:
-        """Store the next map and all rows by it. Return them with `virtual_slot`, `position` and `shard`.
+        """Store the next map and all rows by it, and `read` them back.
 
-        Positions run from 0 without gaps in each shard, by slot, doc_id and a hash of the text. Nulls hash
-        like any value and repeated rows get adjacent positions. Other columns are kept, unless they have
-        one of the three names. Shards may be empty, and so may the table. A text is never split.
+        Nulls hash like any value and repeated rows get adjacent positions. Other columns are kept, unless
+        they have a name that `read` adds. Shards may be empty, and so may the table. A text is never split.
         """
-        slot_bytes, slot_rows = self._weigh(docs)
-        slot_map = self._next_map(slot_bytes, n_shards)
-        filled, rows_before = [0] * n_shards, []
-        for shard, rows in zip(slot_map.shards, slot_rows):
-            rows_before.append(filled[shard])
-            filled[shard] += rows
-        in_slot = Window.partitionBy("shard", "virtual_slot").orderBy("doc_id", F.xxhash64("text"))
-        placed = (
-            docs.withColumns({"virtual_slot": slot_map.slot(), "shard": slot_map.shard()})
-            .repartitionByRange("shard", "virtual_slot")
-            .withColumn("position", _by_slot(rows_before, F.col("virtual_slot")) + F.row_number().over(in_slot) - 1)
-        )
-        path = (self.folder / f"version={slot_map.version}").path
-        placed.write.partitionBy("shard").parquet(path)
-        return self.spark.read.schema(placed.schema).parquet(path)
-
-    def _weigh(self, docs: DataFrame) -> list[list[int]]:
-        """The bytes and the rows of every slot."""
-        current = self.slot_map()
-        totals = np.zeros((2, len(current.shards)), np.int64)
-        for slot, *sums in docs.groupBy(current.slot()).agg(F.sum(record_size()), F.count("*")).collect():
-            totals[:, slot] = sums
-        return totals.tolist()
-
-    def _next_map(self, slot_bytes: Sequence[int], n_shards: int) -> SlotMap:
+        slot_map = self.plan(docs, n_shards)
+        slotted = docs.drop("position", "shard").withColumn("virtual_slot", slot_map.slot())
+        placed = slotted.withColumn("shard", slot_map.shard(F.col("virtual_slot")))
+        order = "shard", "virtual_slot", "doc_id", F.xxhash64("text")
+        # The input partition breaks ties between ranges, which spreads even the repeats of a single row.
+        filed = placed.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
+        folder = self._rows_of(slot_map.version)
+        filed.write.partitionBy("shard").parquet(folder.path)
+        (folder / _SCHEMA_FILE).publish(placed.schema.json().encode())
+        return self.read(slot_map.version)
+
+    def read(self, version: int | None = None, shard: int | None = None) -> DataFrame:
+        """The rows last written up to a version, with their `virtual_slot`, and `shard` and `position` by its map.
+
+        Positions run from 0 without gaps in each shard, by slot, doc_id and a hash of the text. Given a
+        `shard`, only the folders and row groups with its slots are read. A write that failed is passed over.
+        """
+        slot_map = self.slot_map(version)
+        stored, filed_by = self._stored(slot_map.version)
+        if shard is not None:
+            slots = [slot for slot, owner in enumerate(slot_map.shards) if owner == shard]
+            folders = sorted({filed_by.shards[slot] for slot in slots})
+            stored = stored.where(F.col("shard").isin(folders) & F.col("virtual_slot").isin(slots))
+        return _numbered(stored, slot_map.shard(F.col("virtual_slot")))
+
+    def _rows_of(self, version: int) -> SharedPath:
+        return self.folder / f"version={version}"
+
+    def _stored(self, up_to: int) -> tuple[DataFrame, SlotMap]:
+        """The newest complete rows, and the map by which they were filed."""
+        for version in range(up_to, 0, -1):
+            folder = self._rows_of(version)
+            if (folder / _SCHEMA_FILE).exists():
+                schema = StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
+                return self.spark.read.schema(schema).parquet(folder.path), self.slot_map(version)
+        raise FileNotFoundError(f"{self.folder.path} has no rows up to version {up_to}")
+
+    def _next_map(self, slot_bytes: list[int], n_shards: int) -> SlotMap:
         current = self.slot_map()
         if not 0 < n_shards <= len(current.shards):
             raise ValueError(f"the number of shards must be between 1 and the {len(current.shards)} slots")
-        edited = SlotMap(current.version + 1, current.keys, rebalance(current.shards, slot_bytes, n_shards))
+        edited = SlotMap(current.version + 1, current.keys, rebalance(current.shards, slot_bytes, n_shards), slot_bytes)
         self._maps.write(edited.version, asdict(edited))
         return edited
 
 
-def _by_slot(values: list[int], slot: Column) -> Column:
-    """Look a slot up in a constant array, which is passed as one literal and not one per entry."""
-    return F.from_json(F.lit(str(values)), "array<bigint>")[slot]
+def _numbered(stored: DataFrame, shard: Column) -> DataFrame:
+    """Give rows their shard and position, from their place in their file and without shuffling them.
+
+    A run is the rows of one slot in one file. There are fewer runs than slots and files together, and the
+    files follow the tasks of the write, so the broadcast does not grow with the rows.
+    """
+    place, run, offset, index = stored.metadataColumn("_metadata"), unused_name(), unused_name(), unused_name()
+    # File names begin with the number of their task, which is padded to five digits only.
+    run_of_row = F.struct("virtual_slot", F.length(place["file_name"]).alias("length"), place["file_name"].alias("file"))
+    rows = stored.withColumns({"shard": shard, run: run_of_row, index: place["row_index"]})
+    runs = rows.groupBy("shard", run).agg(F.count("*").alias("rows"), F.min(index).alias("first"))
+    rows_before = F.sum("rows").over(Window.partitionBy("shard").orderBy(run)) - F.col("rows")
+    offsets = runs.select(run, (rows_before - F.col("first")).alias(offset))
+    numbered = rows.join(F.broadcast(offsets), run).withColumn("position", F.col(offset) + F.col(index))
+    return numbered.drop(run, offset, index)

@@ -2,7 +2,9 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from starwharf.llm.sharding import ShardedCorpus, rebalance, record_size
 from tests.llm.corpora import DOCS, odd_documents, prose
@@ -45,6 +47,41 @@ def test_a_third_of_copies_is_balanced_and_a_new_version_keeps_most_rows_in_plac
     assert_rows(docs.select("doc_id", reopened.slot_map(1).shard()), first.select("doc_id", "shard").collect())
 
 
+def test_resharding_edits_only_the_map_and_a_shard_can_be_read_alone(spark, frame, tmp_path, as_if_large):
+    rows = [(n, f"text {n}") for n in range(2000)]
+    corpus = ShardedCorpus(spark, tmp_path, n_slots=1024)
+    before = corpus.write(frame(DOCS, *rows), 4).collect()
+    files = set(tmp_path.rglob("*.parquet"))
+    assert corpus.reshard(5).version == 2
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+    after = corpus.read()
+    assert_rows(after.select("doc_id", "text"), rows)
+    assert_gapless(after)
+    assert all(390 < count < 410 for _, count in after.groupBy("shard").count().collect())
+    assert_rows(corpus.read(shard=4), after.where("shard = 4").collect())
+    assert_rows(corpus.read(version=1), before)
+
+
+def test_a_row_that_makes_up_a_third_of_the_table_is_written_by_several_tasks(spark, tmp_path, as_if_large):
+    docs = spark.range(0, 6000, 1, 16).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id", "'same' AS text")
+    stored = ShardedCorpus(spark, tmp_path).write(docs, 2)
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 1200
+    assert_gapless(stored)
+    in_order = stored.orderBy("shard", "position").select("shard", "virtual_slot", "doc_id").collect()
+    assert (len(in_order), in_order) == (6000, sorted(in_order))
+
+
+def test_a_failed_write_leaves_the_earlier_rows_readable(spark, frame, tmp_path):
+    corpus = ShardedCorpus(spark, tmp_path)
+    with pytest.raises(FileNotFoundError):
+        corpus.read()
+    corpus.write(frame(DOCS, (1, "kept")), 2)
+    with pytest.raises(PySparkException):
+        corpus.write(spark.range(9).selectExpr("id AS doc_id", "'lost' AS text", "1 DIV (id - 8) AS failing"), 2)
+    assert_rows(corpus.read().select("doc_id", "text", "position"), [(1, "kept", 0)])
+
+
 def test_hashing_by_text_keeps_copies_together(spark, frame, tmp_path):
     docs = frame(DOCS, *((n, f"text {n % 20}") for n in range(200)))
     planned = ShardedCorpus(spark, tmp_path, keys=["text"]).plan(docs, 4)
