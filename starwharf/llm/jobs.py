@@ -1,5 +1,7 @@
 """The operators as ready-made jobs over a folder with `documents`, `labels`, `benchmark` and `pages`."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,29 @@ from starwharf.llm.token_output import read_token_ids, write_token_ids
 from starwharf.sources.dataset import Dataset
 from starwharf.sources.scratch import scratch_dir
 
+_LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_EACH_WORD_SQL = "len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word"
+
+NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
+WITH RECURSIVE texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS node, doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT node, string_agg(word, ' ') OVER five AS shingle FROM (SELECT node, {_EACH_WORD_SQL} FROM texts)
+    WINDOW five AS (PARTITION BY node ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n_words - 4, 1)
+), sized AS MATERIALIZED (
+    SELECT node, shingle, count(*) OVER (PARTITION BY node) AS size FROM shingles
+), links AS MATERIALIZED (
+    SELECT a.node AS a, b.node AS b FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.node, b.node, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reached (node, doc_id) AS (
+    SELECT node, doc_id FROM texts UNION SELECT b, doc_id FROM reached JOIN links ON node = a
+)
+SELECT doc_id, (SELECT count(*) FROM sized WHERE node = texts.node) AS n_shingles,
+    (SELECT min(reached.doc_id) FROM reached WHERE node = texts.node) AS component_id
+FROM texts"""
+
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of five-word shingles are linked by a Jaccard similarity of 0.8."""
@@ -73,6 +98,32 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+_PLAIN_WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_PASSAGE_SQL = """string_agg(word, ' ') OVER (
+    PARTITION BY row_no, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING) AS passage"""
+
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH texts AS MATERIALIZED (SELECT row_number() OVER () AS row_no, doc_id, {_PLAIN_WORDS_SQL} AS words FROM documents),
+items AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, item_id, {_PLAIN_WORDS_SQL} AS words, least(len(words), 10) AS width
+    FROM benchmark WHERE width > 0
+), item_windows AS (
+    SELECT item_id, {_PASSAGE_SQL} FROM (SELECT row_no, item_id, width, {_EACH_WORD_SQL} FROM items)
+    QUALIFY place + width - 1 <= n_words
+), text_windows AS (
+    SELECT row_no, place, width, {_PASSAGE_SQL}
+    FROM (SELECT row_no, {_EACH_WORD_SQL} FROM texts) JOIN (SELECT DISTINCT width FROM items) ON width <= n_words
+    QUALIFY place + width - 1 <= n_words
+), hits AS (
+    SELECT row_no, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS word
+    FROM text_windows JOIN item_windows USING (passage)
+)
+SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM (SELECT row_no, doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (row_no)
+GROUP BY row_no, doc_id, n_words"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, for every document, how much of it is benchmark text and from which items."""
     data = Dataset(spark, data_dir)

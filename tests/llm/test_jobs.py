@@ -17,8 +17,8 @@ from starwharf.llm.__main__ import JOBS, main
 from starwharf.llm.sentence_pieces import decode_pieces
 from starwharf.sources.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.corpora import DOCS, ITEMS, LABELS, PAGES, edited, labelled_corpus, prose
-from tests.support import assert_rows
+from tests.llm.corpora import DOCS, ITEMS, LABELS, PAGES, edited, labelled_corpus, odd_documents, prose
+from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -50,6 +50,22 @@ def test_benchmark_contamination(spark, sample_dir):
     assert_rows(jobs.benchmark_contamination(spark, sample_dir), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        pytest.param(jobs.near_duplicate_components, jobs.NEAR_DUPLICATE_COMPONENTS_SQL, id="components"),
+        pytest.param(jobs.benchmark_contamination, jobs.BENCHMARK_CONTAMINATION_SQL, id="contamination"),
+    ],
+)
+def test_job_matches_its_sql_on_odd_rows(spark, folder, job, statement):
+    random, rows = Random(4), odd_documents()
+    link = prose(random, 200)
+    rows += [(doc_id, link := edited(random, link, 3)) for doc_id in range(6)]
+    items = [(9, link), (10, link), (None, "Word"), (3, None), (4, "ab ab ab")]
+    data_dir = folder(documents=rows, benchmark=items)
+    assert_matches_sql(job(spark, data_dir), statement, data_dir)
+
+
 def test_token_id_files(spark, sample_dir, library_ids):
     expected, start = [], 0
     for doc_id, text in sorted(read(sample_dir, "documents", "doc_id", "text")):
