@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starwharf.functions.text import quoted
-from starwharf.operators.joins import in_range_of, lookup
+from starwharf.operators.joins import lookup
+from starwharf.operators.key_ranges import in_ranges_of
 from starwharf.operators.upsert import OUTCOME, Matches, Outcome, apply_updates, find_matches, inserts
 from starwharf.session import small_frame
 from starwharf.sources.files import Journal, OwnFolder, SharedPath
@@ -108,7 +109,7 @@ class StoredTable:
 
     def read_near(self, rows: DataFrame, column: str) -> DataFrame:
         """At least the rows whose `column` occurs in `rows`, skipping stored ranges that cannot match."""
-        return self.read() if self.is_blank() else self.read().where(in_range_of(rows, column))
+        return self.read() if self.is_blank() else self.read().where(in_ranges_of(rows, column))
 
     def read_last_write(self) -> DataFrame:
         """The rows that the latest change wrote. After an `append`, these are the appended rows."""
@@ -201,7 +202,7 @@ class StoredTable:
 
         Raises `AmbiguousMatch`, before any file of the table is written, if several incoming rows match one
         stored row. `incoming` is scanned several times, so it should be stored rows and not a costly query.
-        A caller who knows `in_range_of` its first key saves one scan by passing that as `key_range`.
+        A caller who knows `in_ranges_of` its first key saves one scan by passing that as `key_range`.
         """
         version, incoming = self._current(), self._typed(self._check(incoming))
         matches = Matches(incoming.select(*keys).limit(0))
@@ -209,7 +210,7 @@ class StoredTable:
             return matches
         updated = [name for name in self.schema.names if name not in (*keys, *insert_only)]
         if version.files:
-            is_near = in_range_of(incoming, keys[0]) if key_range is None else key_range
+            is_near = in_ranges_of(incoming, keys[0]) if key_range is None else key_range
             matches = find_matches(self._scan_by_file(version).where(is_near), incoming, keys, updated, _FILE)
         touched = version.named(matches.changed_parts)
         rows = inserts(incoming, matches).withColumn(_CHANGED_IN, F.lit(version.number + 1).cast("bigint"))
@@ -286,7 +287,7 @@ class StoredTable:
         stored = self._scan_by_file(version)
         if isinstance(affected, DataFrame):
             key = F.struct(affected.columns).alias("key")
-            nearby = stored.where(in_range_of(affected, affected.columns[0])).select(key, _FILE)
+            nearby = stored.where(in_ranges_of(affected, affected.columns[0])).select(key, _FILE)
             hits = lookup(nearby, affected.select(key).distinct(), ["key"], "left_semi")
         else:
             hits = affected(stored)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starwharf.functions.compare import any_null
 from starwharf.functions.dates import monday_of
 from starwharf.functions.money import AMOUNT, amount, line_value
-from starwharf.operators.joins import in_range_of
+from starwharf.operators.key_ranges import in_ranges_of
 from starwharf.operators.periods import merge_periods
 from starwharf.sales import ORDERDETAILS, VOIDED
 from starwharf.streaming.job import StreamJob
@@ -138,7 +138,7 @@ class CustomerBalances(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines, payments = batch.where("ordernumber IS NOT NULL"), batch.where("customernumber IS NOT NULL")
         per_order = lines.groupBy("ordernumber").agg(F.sum("billed").alias("billed"))
-        billed = per_order.join(self.orders.where(in_range_of(lines, "ordernumber")), "ordernumber")
+        billed = per_order.join(self.orders.where(in_ranges_of(lines, "ordernumber")), "ordernumber")
         movements = (
             payments.unionByName(billed, allowMissingColumns=True)
             .withColumns({"billed": amount("billed"), "paid": amount("paid")})

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starwharf.operators.joins import in_range
+from starwharf.operators.key_ranges import in_ranges, key_summary
 from starwharf.operators.records import parse_records
 from starwharf.operators.upsert import AmbiguousMatch
 from starwharf.session import run_together
@@ -40,7 +40,7 @@ class BatchLoad(NamedTuple):
 
 
 class Staged(NamedTuple):
-    """A batch in its staging table, with the range of its first key and what is wrong with it, if anything."""
+    """A batch in its staging table, with the ranges of its first key and what is wrong with it, if anything."""
 
     batch: ControlEntry
     table: StoredTable
@@ -92,11 +92,11 @@ def _stage(warehouse: Warehouse, batch: ControlEntry, table: StoredTable) -> Sta
     spec, seen = warehouse.raw_tables[batch.table_name], Observation()
     records = parse_records(read_lines(warehouse.spark, warehouse.batch_path(batch), spec), spec)
     key = spec.keys[0]
-    figures = "count(reason) AS unsound", "min(reason) AS check", f"min({key}) AS low", f"max({key}) AS high"
-    table.replace(records.observe(seen, *map(F.expr, figures)))
+    figures = F.count("reason").alias("unsound"), F.min("reason").alias("check"), key_summary(records, key).alias("keys")
+    table.replace(records.observe(seen, *figures))
     found = seen.get
     fault = f"{found['unsound']} unsound record(s), one in the {found['check']} check" if found["unsound"] else None
-    return Staged(batch, table, in_range(key, found["low"], found["high"]), fault)
+    return Staged(batch, table, in_ranges(key, found["keys"]), fault)
 
 
 def _load_batch(warehouse: Warehouse, ready: Staged, skip_rejected: bool) -> BatchLoad:

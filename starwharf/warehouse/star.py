@@ -14,7 +14,8 @@ from starwharf import sales
 from starwharf.functions.money import line_total
 from starwharf.operators.cleaning import clean, project
 from starwharf.operators.incremental import Span, increment
-from starwharf.operators.joins import in_range, lookup, union_all
+from starwharf.operators.joins import lookup, union_all
+from starwharf.operators.key_ranges import in_ranges, key_summary
 from starwharf.operators.quality import Finding, RuleBook, check_tables, parse_rules
 from starwharf.operators.upsert import OUTCOME
 from starwharf.schema import TableSpec
@@ -152,7 +153,7 @@ def update_fact(warehouse: Warehouse) -> StarBuild:
     orders, key_range = _stored_with_range(changed.distinct(), "ordernumber")
 
     def of_these_orders(table: StoredTable) -> DataFrame:
-        """The range only spares the scan some files. The join decides."""
+        """The ranges only spare the scan some files. The join decides."""
         return table.read().where(key_range).join(orders, "ordernumber", "left_semi")
 
     rows = sales_rows(*map(of_these_orders, raw))
@@ -212,6 +213,6 @@ def _upsert_differences(
 
 
 def _stored_with_range(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
-    """The rows, materialized, and the range of a key in them as a filter."""
-    stored, low, high = materialize_and_measure(rows, F.min(key), F.max(key))
-    return stored, in_range(key, low, high)
+    """The rows, materialized, and the ranges of a key in them as a filter."""
+    stored, summary = materialize_and_measure(rows, key_summary(rows, key))
+    return stored, in_ranges(key, summary)
