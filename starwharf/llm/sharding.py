@@ -156,7 +156,8 @@ def _numbered(stored: DataFrame, shard: Column) -> DataFrame:
     """
     place, run, offset, index = stored.metadataColumn("_metadata"), unused_name(), unused_name(), unused_name()
     # File names begin with the number of their task, which is padded to five digits only.
-    run_of_row = F.struct("virtual_slot", F.length(place["file_name"]).alias("length"), place["file_name"].alias("file"))
+    file = place["file_name"]
+    run_of_row = F.struct("virtual_slot", F.length(file).alias("length"), file.alias("file"))
     rows = stored.withColumns({"shard": shard, run: run_of_row, index: place["row_index"]})
     runs = rows.groupBy("shard", run).agg(F.count("*").alias("rows"), F.min(index).alias("first"))
     rows_before = F.sum("rows").over(Window.partitionBy("shard").orderBy(run)) - F.col("rows")
