@@ -92,8 +92,8 @@ def _stage(warehouse: Warehouse, batch: ControlEntry, table: StoredTable) -> Sta
     spec, seen = warehouse.raw_tables[batch.table_name], Observation()
     records = parse_records(read_lines(warehouse.spark, warehouse.batch_path(batch), spec), spec)
     key = spec.keys[0]
-    figures = F.count("reason").alias("unsound"), F.min("reason").alias("check"), key_summary(records, key).alias("keys")
-    table.replace(records.observe(seen, *figures))
+    figures = F.count("reason").alias("unsound"), F.min("reason").alias("check")
+    table.replace(records.observe(seen, *figures, key_summary(records, key).alias("keys")))
     found = seen.get
     fault = f"{found['unsound']} unsound record(s), one in the {found['check']} check" if found["unsound"] else None
     return Staged(batch, table, in_ranges(key, found["keys"]), fault)
