@@ -49,8 +49,13 @@ _LANDMARK_WORDS = {"article": "article articlebody", "main": "main"}
 _CLUTTER_OF = {word: kind for kind, words in CLUTTER_WORDS.items() for word in words.split()}
 _LANDMARK_OF = {word: kind for kind, words in _LANDMARK_WORDS.items() for word in words.split()}
 
-# Such a name tells what an element has or is about, as in "has-sidebar", and not what it is.
-_QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|category|tag)[-_]\S*")
+# Names that announce no clutter: what an element has or is about, its state, and an article's own header.
+_QUALIFIER = re.compile(
+    r"""(?<![a-z]) (?:has|with|without|no|category|tag) [-_] \S*
+    | (?<!\S) \S* [-_] (?:open|closed|enabled|disabled) (?!\S)
+    | (?<![a-z]) (?:article|entry|post|story) [-_]+ header""",
+    re.VERBOSE,
+)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 

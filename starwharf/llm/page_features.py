@@ -1,5 +1,6 @@
 """The evidence on whether a node of a page is main text: its markup, its text and its place in the tree."""
 
+import re
 from dataclasses import replace
 from functools import cached_property
 
@@ -20,6 +21,9 @@ PRIOR_WEIGHTS = {
     "length": (0, 0.3, 0),
     "link_share": (0, 0, 1),
     "in_link_list": (0, 0, 9),
+    "in_thread": (0, 0, 14),
+    # Offsets the pull of each such child, so that a long run of them cannot outvote the prose beside it.
+    "clutter_children": (0.7, 0, 0),
     "above_landmark": (4, 0, 0),
     "in_landmark": (0, 4, 0),
     "beside_landmark": (0, 0, 7),
@@ -32,6 +36,10 @@ PRIOR_WEIGHTS = {
 _PARAGRAPHS = {"p", "pre", "blockquote"}
 _CONTAINERS = {"div", "section", "article", "main", "form", "center", "table", "tbody", "tr", "td"}
 _SEMANTIC = {"article", "main", "section", "nav", "header", "footer", "aside"}
+# The heading over reader comments, in English, German, French and Spanish, with or without their number.
+_THREAD_CAPTION = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|replies|kommentare?|commentaires?|comentarios?)[\d\W]*", re.IGNORECASE
+)
 
 
 class Page:
@@ -45,6 +53,7 @@ class Page:
         for number in range(len(nodes) - 1, 0, -1):
             ends[self.parents[number]] = max(ends[self.parents[number]], ends[number])
         self._ends = np.array(ends)
+        self._tagged: dict[frozenset[str], np.ndarray] = {}
         self.is_text = self._has_tag({TEXT})
         self._chars = np.array([len(node.text) for node in nodes])
         self._link_chars = np.array([node.link_chars for node in nodes])
@@ -53,12 +62,18 @@ class Page:
     def variants(self) -> list["Page"]:
         """The page itself, without its landmarks, and as nameless div elements.
 
-        The last is left out if clutter then outweighs the article, as nothing would be left to tell them by.
+        A variant is left out if clutter then lies unmarked in its core. Nothing tells that from the article,
+        so the model would learn to drop real paragraphs.
         """
         unmarked = [replace(node, landmark=None) for node in self.nodes]
         nameless = (replace(node, clutter=frozenset()) for node in unmarked)
         plain = Page([replace(node, tag="div") if node.tag in _SEMANTIC else node for node in nameless])
-        return [self, Page(unmarked), *([plain] if 2 * self._prose[0] > plain._prose[0] else [])]
+
+        def is_fair(variant: Page) -> bool:
+            in_core = variant._relative_to(variant._core(), "core")["in_core"]
+            return not (in_core & self.is_text & self._is_set_aside & ~variant._is_set_aside).any()
+
+        return [self, *filter(is_fair, (Page(unmarked), plain))]
 
     def features(self) -> np.ndarray:
         """A row for each node, with a column for each of the `PRIOR_WEIGHTS`."""
@@ -71,6 +86,8 @@ class Page:
             "length": np.log1p(self._chars) / 5,
             "link_share": self._link_share,
             "in_link_list": self._in_link_list,
+            "in_thread": self._in_thread,
+            "clutter_children": self._count_children(self._is_set_aside) * (self._prose > 0),
             **self._relative_to(self._landmark, "landmark"),
             **self._relative_to(self._core(), "core"),
             **self._in_clutter,
@@ -98,7 +115,9 @@ class Page:
         return states
 
     def _has_tag(self, tags: set[str]) -> np.ndarray:
-        return np.array([node.tag in tags for node in self.nodes])
+        if (key := frozenset(tags)) not in self._tagged:
+            self._tagged[key] = np.array([node.tag in tags for node in self.nodes])
+        return self._tagged[key]
 
     def _is_landmark(self, kind: str) -> np.ndarray:
         return np.array([node.landmark == kind for node in self.nodes])
@@ -108,6 +127,9 @@ class Page:
         sums = np.cumsum(values)
         return sums[self._ends - 1] - sums + values
 
+    def _count_children(self, marked: np.ndarray) -> np.ndarray:
+        return np.bincount(np.array(self.parents[1:], int), marked[1:], len(self.nodes))
+
     def _within(self, marked: np.ndarray) -> np.ndarray:
         """Whether each node is marked or lies below a marked one."""
         return np.maximum.accumulate(self._ends * marked) > np.arange(len(marked))
@@ -128,7 +150,37 @@ class Page:
         many_links = self._below(np.array([node.links for node in self.nodes])) >= 3
         in_paragraph = self._within(self._has_tag(_PARAGRAPHS))
         has_prose = self._holds_headline | (self._below((self._chars - self._link_chars) * in_paragraph) > 0)
-        return self._within(many_links & (self._link_share > 0.6) & ~has_prose)
+        plain_chars = self._below((self._chars - self._link_chars) * ~self._within(self._has_tag(HEADINGS)))
+        return self._within(many_links & (self._below(self._link_chars) > 1.5 * plain_chars) & ~has_prose)
+
+    @cached_property
+    def _in_thread(self) -> np.ndarray:
+        """Reader comments that no name announces, known by their caption or as articles that go with a story."""
+        return self._under_thread_caption() | self._within(self._is_comment_article() & ~self._holds_headline)
+
+    def _under_thread_caption(self) -> np.ndarray:
+        """A caption covers the rest of its part of the page, unless it is a subheading amid paragraphs."""
+        reach = np.zeros(len(self.nodes), int)
+        for heading in np.flatnonzero(self._has_tag(HEADINGS - {"h1"})).tolist():
+            part, following = self.parents[heading], self._ends[heading]
+            if following == heading + 2 and _THREAD_CAPTION.fullmatch(self.nodes[heading + 1].text):
+                opens_part = part > 0 and heading == part + 1 and not self.nodes[part].landmark
+                if opens_part or following == self._ends[part] or self.nodes[following].tag not in _PARAGRAPHS:
+                    reach[heading] = self._ends[part]
+        return np.maximum.accumulate(reach) > np.arange(len(reach))
+
+    def _is_comment_article(self) -> np.ndarray:
+        """Articles within one that has paragraphs of its own, or several without headings beside a story."""
+        articles = self._is_landmark("article")
+        if articles.sum() < 2:
+            return np.zeros_like(articles)
+        in_article, paragraphs = self._within(articles), self._has_tag(_PARAGRAPHS)
+        nested = articles & in_article[self.parents]
+        if nested.any():
+            return nested & (paragraphs & in_article & ~self._within(nested)).any()
+        has_story = (self._count_children(self._has_tag({"h1"}) & ~in_article) * self._count_children(paragraphs)).any()
+        unheaded = articles & (self._below(self._has_tag(HEADINGS)) == 0)
+        return unheaded & has_story & (unheaded.sum() > 1)
 
     @cached_property
     def _in_clutter(self) -> dict[str, np.ndarray]:
@@ -142,6 +194,9 @@ class Page:
         """An article may have a header of its own, and some pages lie wholly in a form or a sidebar layout."""
         if kind == "header":
             is_inner = self._within(self._has_tag({"article", "main"}))
+            headlines = np.cumsum(self._has_tag({"h1"}))
+            holds_last_headline = self._holds_headline & (headlines[self._ends - 1] == headlines[-1])
+            is_inner |= holds_last_headline & (np.cumsum(self._in_link_list)[self.parents] > 0)
             return self._wraps_article | is_inner & (self._below(self._has_tag(HEADINGS)) > 0)
         if kind in ("form", "sidebar"):
             holds_story = self._holds_headline & (self._below(self._has_tag(_PARAGRAPHS)) > 0)
@@ -155,7 +210,7 @@ class Page:
 
     @cached_property
     def _is_set_aside(self) -> np.ndarray:
-        return np.any([self._in_link_list, *self._in_clutter.values()], axis=0)
+        return np.any([self._in_link_list, self._in_thread, *self._in_clutter.values()], axis=0)
 
     @cached_property
     def _prose(self) -> np.ndarray:
@@ -167,18 +222,44 @@ class Page:
         """The article, or else the main element, with most prose. A small article among others is a teaser."""
         articles = self._is_landmark("article") & ~self._is_set_aside
         headed = articles & self._holds_headline
+        if not headed.any():
+            articles &= ~self._is_teaser()
         weighty = articles & (2 * self._prose >= self._prose[0])
         for candidates in (headed, weighty, self._is_landmark("main"), articles & (articles.sum() == 1)):
             if candidates.any():
-                return int(np.where(candidates, self._prose, -1).argmax())
+                return self._with_title(int(np.where(candidates, self._prose, -1).argmax()))
         return None
 
+    def _is_teaser(self) -> np.ndarray:
+        """Whether a node has a heading that is a link, on a page with a headline and paragraphs outside articles."""
+        outside = (self._prose > 0) & ~self._within(self._is_landmark("article"))
+        has_own_story = (outside & self._has_tag({"h1"})).any() and (outside & self._has_tag(_PARAGRAPHS)).any()
+        return has_own_story & (self._below(self._has_tag(HEADINGS) & (self._link_share > 0.9)) > 0)
+
+    def _with_title(self, body: int) -> int:
+        """The nearest ancestor that opens with a higher heading than the body does, or else the body itself.
+
+        A heading that opens the whole page, or that a menu separates from the body, names the site instead.
+        """
+        if self._holds_headline[body] or not self._prose[body]:
+            return body
+        numbers, runs = np.arange(body + 1), np.flatnonzero(self.is_text & (self._prose > 0))
+        path = numbers[body < self._ends[numbers]]
+        openers = runs[np.searchsorted(runs, path)]
+        ranks = (2 * self._within(self._has_tag({"h1"})) + self._within(self._has_tag({"h2"})))[openers]
+        if ranks[-1] and self.nodes[body].landmark:
+            return body
+        menus, chars = np.cumsum(self._in_link_list | self._in_clutter.get("in_menu", False)), self._below(self._chars)
+        titled = path[(ranks > ranks[-1]) & (menus[openers] == menus[body]) & (chars[path] < chars[0])]
+        return int(titled[-1]) if len(titled) else body
+
     def _core(self) -> int:
         """Follow most of the prose down from the root, to the first container with paragraphs of its own."""
         is_story = self._has_tag(_PARAGRAPHS | {"h1"}) & (self._prose > 0)
-        has_story = np.bincount(np.array(self.parents)[is_story], minlength=len(self.nodes)) > 0
+        has_story = self._count_children(is_story) > 0
         # A container with a single run of text is itself a paragraph.
-        is_candidate = self._has_tag(_CONTAINERS) & (has_story | (self._below(self.is_text) > 1))
+        has_several_runs = self._below(self.is_text) > 1
+        is_candidate = self._has_tag(_CONTAINERS) & (has_story & ~self._holds_headline | has_several_runs)
         core = 0
         for number in np.flatnonzero(is_candidate).tolist():
             share = 0.2 if self._holds_headline[number] and has_story[number] else 0.5
@@ -186,4 +267,4 @@ class Page:
                 core = number
                 if has_story[core]:
                     break
-        return core
+        return self._with_title(core)

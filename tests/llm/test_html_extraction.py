@@ -26,6 +26,26 @@ LAYOUTS = {
         <div class="k2"><div><h1>{title}</h1>{first}{rest}</div>
         <div><h3>{short}</h3>{menu}<p>{short}</p></div></div><div>{short}</div>""",
     "table": """<table><tr><td colspan=2>{short}<tr><td>{menu}<td><h1>{title}</h1>{first}{rest}</table>{short}""",
+    "title in a named header": """<div id="header"><h1>{short}</h1>{menu}</div><div class="post">
+        <div class="post-header"><h1>{title}</h1></div><div>{first}{rest}</div></div><div id="footer">{other}</div>""",
+    "title in a header element": """<header>{menu}</header><div><div><header><h1>{title}</h1></header>
+        <div>{first}{rest}</div></div><aside>{other}</aside></div><footer>{short}</footer>""",
+    "second-level title": """<div id="header"><h1>{short}</h1>{menu}</div>
+        <div><h2>{title}</h2><div>{first}{rest}</div></div><div class="sidebar"><p>{other}</p></div>""",
+    "title above the article": """<nav>{menu}</nav><main><h1>{title}</h1><article>{first}{rest}</article>
+        <section class="comments">{comments}</section></main><footer>{other}</footer>""",
+    "body split by an advert": """<div>{menu}</div><div><div><h1>{title}</h1></div><div>{first}</div>
+        <div class="advert">{other}</div><div>{rest}</div></div><div>{short}</div>""",
+    "captioned comments": """<nav>{menu}</nav><main><div><h1>{title}</h1>{first}{rest}</div>
+        <div><h3>12 Comments</h3>{comments}</div><div><h3>{short}</h3>{menu}</div></main><footer>{short}</footer>""",
+    "comments after the last paragraph": """<nav>{menu}</nav>
+        <div><h1>{title}</h1>{first}{rest}<h3>Comments (3)</h3>{comments}</div><footer>{short}</footer>""",
+    "comments as inner articles": """<nav>{menu}</nav>
+        <article><h1>{title}</h1>{first}{rest}<section>{comments}</section></article><footer>{short}</footer>""",
+    "teaser": """<nav>{menu}</nav><div><h1>{title}</h1>{first}{rest}</div>
+        <div><article><h3><a href=/>{short}</a></h3><p>{short}</p></article></div>""",
+    "names of states": """<div class="page menu-closed"><nav>{menu}</nav><div class="story comments-open">
+        <h1>{title}</h1>{first}{rest}</div><div class="comments">{comments}</div></div>""",
 }
 
 
@@ -91,9 +111,10 @@ def test_training_from_nothing_learns_that_children_follow_their_parent():
     assert marginals[range(150), states].min() > 0.7
 
 
-def test_pages_that_mark_their_article_teach_the_model_for_held_out_layouts(frame):
+@pytest.mark.parametrize("trained_on", [["semantic"], list(LAYOUTS)], ids=["one layout", "all layouts"])
+def test_pages_that_mark_their_article_teach_the_model_for_held_out_pages(frame, trained_on):
     random = Random(0)
-    marked = frame(PAGES, *((n, None, made_page(random, "semantic")[0]) for n in range(60)))
+    marked = frame(PAGES, *((n, None, made_page(random, random.choice(trained_on))[0]) for n in range(60)))
     model = fit_extractor(label_by_landmarks(marked, max_pages=40))
     assert not np.allclose(model.couplings, UNTRAINED.couplings)
     unseen = [(layout, *made_page(random, layout)) for layout in LAYOUTS for _ in range(25)]
@@ -119,6 +140,7 @@ def test_odd_rows(cluttered):
         (2, "u", "<nav><a>Home</a></nav><div class=ad>Buy it now</div><article></article><footer>Us</footer>", ""),
         (3, "u", "<article><p>See</p><p><a href=/>a link on its own</a></p></article>", "See\na link on its own"),
         (3, "u", "<div class=modal-closed><article><h1>Title</h1><p>Text</article>Imprint</div>", "Title\nText"),
+        (3, "u", "<article><p>Syntax<h2>Comments</h2><p>Use #</article>", "Syntax\nComments\nUse #"),
         (4, "u", "<div>" * 3000 + "deep", "deep"),
         (5, "u", "<article>" + "<p>line" * 20_000, "\n".join(["line"] * 20_000)),
     ]
