@@ -36,8 +36,7 @@ def in_ranges(column: str, summary: Row) -> Column:
     low, high, has_nulls, cells = summary
     gaps = [(end, start) for (_, end), (start, _) in pairwise(sorted(cells)) if end + 1 < start]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
-    key = F.col(quoted(column))
-    inside = key.between(low, high)
-    for end, start in widest:
-        inside &= (key <= end) | (key >= start)
-    return inside | key.isNull() if has_nulls else inside
+    key = quoted(column)
+    in_no_gap = " AND ".join(f"({key} <= {end} OR {key} >= {start})" for end, start in widest)
+    inside = F.col(key).between(low, high) & F.expr(in_no_gap or "true")
+    return inside | F.isnull(key) if has_nulls else inside
