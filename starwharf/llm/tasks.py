@@ -19,6 +19,8 @@ from starwharf.sources.files import SharedPath
 from starwharf.sources.scratch import scratch_dir
 
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @cache
@@ -66,10 +68,19 @@ def slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Itera
 def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
-    """A column function from `compute`, which takes texts without nulls and gives one value for each."""
+    """A column function from `compute`, which takes texts without nulls and gives one value for each.
+
+    Batches of text lie outside the JVM's heap, and Python workers outlive their tasks. So batches are held to
+    `BATCH_BYTES`, unless the session sets a size of its own, and a worker gives back what it has freed.
+    """
     ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts, limit)])
+        values = pa.concat_arrays([compute(part) for part in slices(texts, limit)])
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return values
 
     return F.arrow_udf(over_slices, returns)

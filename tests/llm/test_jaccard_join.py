@@ -62,6 +62,12 @@ def test_components_and_pairs_are_those_of_comparing_all_pairs(frame, as_if_larg
     assert_rows(join.pairs(), [(i, j, similarity) for (i, j), similarity in linked.items() if {i, j} <= first])
 
 
+def test_blocks_and_tiles_may_arrive_in_many_batches(frame, configure):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "2000"})
+    rows = hard_corpus()
+    assert_rows(JaccardJoin(frame(DOCS, *rows)).components(), brute_force.components(rows))
+
+
 def test_a_group_so_large_that_its_shingles_are_indexed_in_triples(frame):
     random = Random(2)
     base = prose(random, 70)
