@@ -20,14 +20,14 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write rows to scratch space and read them back.
 
     This cuts the lineage, lets several steps share one computation and gives the optimizer the true size.
     """
     spark = rows.sparkSession
     folder = _new_folder(spark, "rows")
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _materialized[stored] = folder
     return stored

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starwharf.functions.text import quoted
+from starwharf.operators import key_blocks
 from starwharf.operators.joins import lookup
 from starwharf.operators.key_ranges import in_ranges_of
 from starwharf.operators.upsert import OUTCOME, Matches, Outcome, apply_updates, find_matches, inserts
@@ -81,6 +82,7 @@ class StoredTable:
     """A table in a folder, for one writer at a time and any number of readers.
 
     Every write is cut into files by ranges of `order_by`, so a batch of adjacent keys meets few files.
+    Rows that come `in_key_order`, partitioned and sorted by such ranges, are written without another shuffle.
     `check` is applied to all incoming rows, and may refuse them; a missing column is always refused.
 
     The methods that add to the table take an optional `batch`, which is stored together with the change.
@@ -140,6 +142,11 @@ class StoredTable:
         """Whether the table has no files, and so no rows."""
         return not self._current().files
 
+    def is_small(self) -> bool:
+        """Whether the table is known to have so few rows that shuffling them all costs next to nothing."""
+        rows = self._current().rows
+        return rows is not None and rows < key_blocks.FEW_ROWS
+
     def count(self) -> int:
         """Known from the writes themselves, except after a `rewrite` of some of the files."""
         version = self._current()
@@ -168,10 +175,10 @@ class StoredTable:
         """Make `rows` the whole table."""
         self.adopt(self._check(rows))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, in_key_order: bool = False) -> None:
         version = self._current()
         if not version.includes(batch):
-            self._publish(version, self._write_new(version, self._check(rows)), batch=batch)
+            self._publish(version, self._write_new(version, self._check(rows), in_key_order), batch=batch)
 
     def rewrite(
         self,
@@ -296,13 +303,13 @@ class StoredTable:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(quoted, self.schema.names)).to(self.schema)
 
-    def _write_new(self, base: _Version, rows: DataFrame) -> _Written:
+    def _write_new(self, base: _Version, rows: DataFrame, in_key_order: bool = False) -> _Written:
         marks = f"{base.number + 1}L AS {_CHANGED_IN}", f"'{Outcome.INSERTED}' AS {OUTCOME}"
-        return self._write(self._typed(rows).selectExpr("*", *marks))
+        return self._write(self._typed(rows).selectExpr("*", *marks), in_key_order)
 
-    def _write(self, rows: DataFrame) -> _Written:
+    def _write(self, rows: DataFrame, in_key_order: bool = False) -> _Written:
         """A hash of the whole row breaks ties between ranges, which spreads the rows of a hot key."""
-        if self.order_by:
+        if self.order_by and not in_key_order:
             whole_row = F.expr(f"xxhash64({', '.join(map(quoted, self.schema.names))})")
             rows = rows.repartitionByRange(*self.order_by, whole_row).sortWithinPartitions(*self.order_by)
         folder, seen = self._data.new_folder(f"{_WRITE}="), Observation()

@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import cache
 from importlib.resources import files
 from typing import NamedTuple
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from starwharf import sales
 from starwharf.functions.money import line_total
-from starwharf.operators.cleaning import clean, project
+from starwharf.operators.cleaning import clean, drop_null_keys, project
 from starwharf.operators.incremental import Span, increment
 from starwharf.operators.joins import lookup, union_all
+from starwharf.operators.key_blocks import Sifted, sift
 from starwharf.operators.key_ranges import in_ranges, key_summary
+from starwharf.operators.ordered_join import ordered_join
 from starwharf.operators.quality import Finding, RuleBook, check_tables, parse_rules
 from starwharf.operators.upsert import OUTCOME
 from starwharf.schema import TableSpec
@@ -23,6 +25,8 @@ from starwharf.sources.scratch import materialize_and_measure
 from starwharf.sources.table import Batch, StoredTable
 from starwharf.warehouse.layout import Warehouse
 
+_LINE_COLUMNS = [*sales.ORDERDETAILS.keys, "orderlinenumber", "quantityordered", "priceeach"]
+
 
 @cache
 def standard_rules() -> RuleBook:
@@ -52,8 +56,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
 
 def clean_orderdetails(raw: DataFrame) -> DataFrame:
     """One row per order and product, the first by line number, quantity and price, with its total."""
-    keys = sales.ORDERDETAILS.keys
-    return with_line_total(clean(raw, keys, [*keys, "orderlinenumber", "quantityordered", "priceeach"]))
+    return with_line_total(clean(raw, sales.ORDERDETAILS.keys, _LINE_COLUMNS))
 
 
 def with_line_total(lines: DataFrame) -> DataFrame:
@@ -83,7 +86,10 @@ def product_rows(raw_products: DataFrame, raw_productlines: DataFrame) -> DataFr
 
 
 def sales_rows(raw_orders: DataFrame, raw_orderdetails: DataFrame) -> DataFrame:
-    return join_order_headers(clean_orderdetails(raw_orderdetails), clean_orders(raw_orders))
+    """The cleaned lines, each with its cleaned header if it has one, in key order after a single shuffle."""
+    lines = project(drop_null_keys(raw_orderdetails, sales.ORDERDETAILS.keys), _LINE_COLUMNS)
+    joined = ordered_join(lines, project(raw_orders, sales.ORDERS.columns), sales.ORDERS.keys, ["productcode"])
+    return with_line_total(joined).select(sales.FACT_SALES.columns)
 
 
 def recent_sales(lines: DataFrame, orders: DataFrame, span: Span) -> DataFrame:
@@ -98,6 +104,11 @@ class Recipe(NamedTuple):
     inputs: tuple[str, ...]
     derive: Callable[..., DataFrame]
 
+    @property
+    def in_key_order(self) -> bool:
+        """Whether `derive` leaves the rows as the table files them."""
+        return self.target is sales.FACT_SALES
+
 
 RECIPES = {
     "customers": Recipe(sales.DIM_CUSTOMERS, ("customers",), clean_customers),
@@ -133,11 +144,12 @@ def build_star_table(
     raw = {name: read_raw(name) if read_raw else warehouse.raw(name).read() for name in inputs}
     table = warehouse.star(target.name)
 
-    findings = check_and_report(warehouse, raw, rules)
-    matched = _upsert_differences(table, table.read(), derive(*raw.values()), target.keys)
+    large = not (read_raw or all(warehouse.raw(name).is_small() for name in inputs))
+    findings = check_and_report(warehouse, raw, rules, large)
+    matched = _upsert_differences(table, table.read(), derive(*raw.values()), RECIPES[table_name])
     if not read_raw:
         table.skip(versions)
-    findings += check_and_report(warehouse, {target.name: table.read()}, rules)
+    findings += check_and_report(warehouse, {target.name: table.read()}, rules, large=not table.is_small())
     return StarBuild(target.name, matched, findings)
 
 
@@ -157,7 +169,7 @@ def update_fact(warehouse: Warehouse) -> StarBuild:
         return table.read().where(key_range).join(orders, "ordernumber", "left_semi")
 
     rows = sales_rows(*map(of_these_orders, raw))
-    matched = _upsert_differences(fact, of_these_orders(fact), rows, sales.FACT_SALES.keys, versions)
+    matched = _upsert_differences(fact, of_these_orders(fact), rows, RECIPES["orders"], versions)
     return StarBuild(sales.FACT_SALES.name, matched, [])
 
 
@@ -175,12 +187,12 @@ def merge_into_star(warehouse: Warehouse, table_name: str, incoming: DataFrame)
 
 
 def check_and_report(
-    warehouse: Warehouse, tables: Mapping[str, DataFrame | None], rules: RuleBook | None = None
+    warehouse: Warehouse, tables: Mapping[str, DataFrame | None], rules: RuleBook | None = None, large: bool = False
 ) -> list[Finding]:
     """Run the rules, by default the standard ones, over some tables and keep the findings."""
     rules = standard_rules() if rules is None else by_plain_name(rules)
     uses_sql = any(rule.sql for name in tables for rule in rules.get(name, ()))
-    findings = check_tables(tables, rules, warehouse.views() if uses_sql else None)
+    findings = check_tables(tables, rules, warehouse.views() if uses_sql else None, large)
     warehouse.add_report("quality", findings)
     return findings
 
@@ -194,22 +206,27 @@ def by_plain_name(rules: RuleBook) -> RuleBook:
 
 
 def _upsert_differences(
-    table: StoredTable, stored: DataFrame, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None
+    table: StoredTable, stored: DataFrame, rows: DataFrame, recipe: Recipe, batch: Batch | None = None
 ) -> int:
     """Upsert rows of which nearly all are among the `stored` ones already, and count the stored rows met.
 
     Only the new and changed rows go on to the upsert, so only their files are rewritten.
     """
     if table.is_blank():
-        table.append(rows, batch)
+        table.append(rows, batch, recipe.in_key_order)
         return 0
+    keys = recipe.target.keys
+    unchanged, new, rows, stored = Sifted(0, None, rows, stored) if table.is_small() else sift(rows, stored, keys[0])
     whole_row, seen = F.struct(*stored.columns), Observation()
     compared = rows.join(stored.select(*keys, whole_row.alias("_stored")), list(keys), "left")
     counted = compared.observe(seen, F.count("_stored").alias("matched"))
     differences = counted.where(~whole_row.eqNullSafe(F.col("_stored"))).drop("_stored")
     differences, key_range = _stored_with_range(differences, keys[0])
-    table.upsert(differences.distinct(), keys, batch=batch, key_range=key_range)
-    return seen.get["matched"]
+    if new is None:
+        table.upsert(differences.distinct(), keys, batch=batch, key_range=key_range)
+    else:
+        table.upsert(differences.distinct().unionByName(new), keys, batch=batch)
+    return unchanged + seen.get["matched"]
 
 
 def _stored_with_range(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
