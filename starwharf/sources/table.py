@@ -161,15 +161,15 @@ class StoredTable:
         if version.number == 0:
             self._publish(version)
 
-    def start_with(self, rows: DataFrame) -> None:
+    def start_with(self, rows: DataFrame, in_key_order: bool = False) -> None:
         """Let a blank table `adopt` rows. One that has been filled is left alone."""
         if self.is_blank():
-            self.adopt(rows)
+            self.adopt(rows, in_key_order)
 
-    def adopt(self, rows: DataFrame) -> None:
+    def adopt(self, rows: DataFrame, in_key_order: bool = False) -> None:
         """Make the table a copy of one that was filled elsewhere, as it is and without the `check`."""
         version = self._current()
-        self._publish(version, self._write_new(version, rows), version.files)
+        self._publish(version, self._write_new(version, rows, in_key_order), version.files)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -218,7 +218,11 @@ class StoredTable:
         updated = [name for name in self.schema.names if name not in (*keys, *insert_only)]
         if version.files:
             is_near = in_ranges_of(incoming, keys[0]) if key_range is None else key_range
-            matches = find_matches(self._scan_by_file(version).where(is_near), incoming, keys, updated, _FILE)
+            stored, sent = self._scan_by_file(version).where(is_near), incoming
+            if not self.is_small():
+                stored = key_blocks.KeyFilter(incoming, keys[0]).narrow(stored)
+                sent = key_blocks.KeyFilter(stored, keys[0]).narrow(incoming)
+            matches = find_matches(stored, sent, keys, updated, _FILE)
         touched = version.named(matches.changed_parts)
         rows = inserts(incoming, matches).withColumn(_CHANGED_IN, F.lit(version.number + 1).cast("bigint"))
         if touched.files:

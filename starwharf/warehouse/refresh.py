@@ -17,7 +17,7 @@ from starwharf.session import run_together, small_frame
 from starwharf.warehouse.extract import FULL_LOAD, INCREMENTAL, Source, extract_table
 from starwharf.warehouse.layout import Warehouse
 from starwharf.warehouse.load import load_table
-from starwharf.warehouse.star import RECIPES, build_star_table, by_plain_name, check_and_report, update_fact
+from starwharf.warehouse.star import RECIPES, Recipe, build_star_table, by_plain_name, check_and_report, update_fact
 
 
 class TableChange(NamedTuple):
@@ -99,10 +99,13 @@ def take_over(warehouse: Warehouse, raw: Mapping[str, DataFrame], mark: Mark) ->
     They are copied as they are and the star tables are derived from them. A table that has been filled is
     left alone, so this can be repeated after a failure.
     """
-    contents = [(warehouse.raw(name), rows) for name, rows in raw.items()]
-    for target, inputs, derive in RECIPES.values():
-        contents.append((warehouse.star(target.name), derive(*(raw[name] for name in inputs))))
-    run_together(warehouse.spark, [partial(table.start_with, rows) for table, rows in contents])
+
+    def derive(recipe: Recipe) -> None:
+        rows = recipe.derive(*(raw[name] for name in recipe.inputs))
+        warehouse.star(recipe.target.name).start_with(rows, recipe.in_key_order)
+
+    copies = [partial(warehouse.raw(name).start_with, rows) for name, rows in raw.items()]
+    run_together(warehouse.spark, [*copies, *(partial(derive, recipe) for recipe in RECIPES.values())])
     warehouse.control.seed(dict.fromkeys(ORDER_TABLES, mark))
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from starwharf.operators import key_blocks, ordered_join
 from starwharf.operators.quality import Rule, check_tables
+from starwharf.sales import ORDERDETAILS, RAW_TABLES
 from starwharf.sources.dataset import Dataset
 from starwharf.warehouse import Warehouse, build_star_table, star
+from starwharf.warehouse.refresh import take_over
 from tests.support import assert_rows, final_plan
 
 
@@ -116,3 +118,20 @@ def test_a_key_filter_is_exact_however_many_blocks_there_are(frame, monkeypatch,
     wanted, others = [-(2**63), -64, -1, 0, 63, 2**63 - 1], [None, -65, -2, 1, 31, 64]
     known = key_blocks.KeyFilter(frame("key bigint", *zip([*wanted, 0, None])), "key")
     assert_rows(known.matching(frame("key bigint", *zip(wanted + others))), zip(wanted))
+
+
+def test_an_upsert_of_scattered_keys_does_not_shuffle_the_rows_between_them(spark, written, monkeypatch):
+    monkeypatch.setattr(key_blocks, "FEW_ROWS", 0)
+    table, rows = Warehouse(spark).raw("orderdetails"), lines(spark, 0, 1_000)
+    table.append(rows.where("ordernumber % 20 > 0"))
+    batch = rows.where("ordernumber % 20 = 0 OR ordernumber = 7")
+    written.clear()
+    assert table.upsert(batch, ORDERDETAILS.keys).count == 10
+    assert rows_shuffled(*written) < 3 * batch.count()
+    assert_rows(table.read(), rows.collect())
+
+
+def test_taking_over_shuffles_the_lines_once_for_each_zone(spark, empty_dir, written):
+    raw = {name: Dataset(spark, empty_dir)[f"raw_{name}"] for name in RAW_TABLES}
+    take_over(Warehouse(spark), raw | {"orders": orders(spark, 0, 100), "orderdetails": lines(spark, 0, 100)}, None)
+    assert rows_shuffled(*written) == 2 * 1_100
