@@ -17,6 +17,10 @@ from starwharf.sources.scratch import materialize
 
 _PURCHASE = ["customernumber", "productcode"]
 _RANKS_PER_ROW = 1_000
+_RULES_PER_ROW = 1_000
+_OFFERS_PER_TASK = 2_000_000
+# A customer with more products than this is scored by many tasks.
+_BUSY_CUSTOMER = 5_000
 
 
 def product_recommendations(
@@ -38,41 +42,56 @@ def product_recommendations(
     their recommendations, and how many would have with best sellers alone.
     """
     lines = Dataset(spark, data_dir).order_lines()
-    known = materialize(lines.where(F.col("orderdate") <= cut_off).select("ordernumber", *_PURCHASE))
+    lines = materialize(lines.select("ordernumber", *_PURCHASE, (F.col("orderdate") <= cut_off).alias("is_known")))
+    known = lines.where("is_known")
     owned = materialize(known.select(_PURCHASE).distinct())
     find_rules = partial(association_rules, known, min_support, min_confidence)
     rules, best_sellers = run_together(spark, [find_rules, partial(unowned_best_sellers, owned, count)])
-    scored = (
-        owned.join(rules, "productcode")
-        .selectExpr("customernumber", "suggestion AS productcode", "confidence")
-        .unionByName(best_sellers, allowMissingColumns=True)
-        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy(_PURCHASE)
-        .agg(
-            F.round(F.sum("confidence"), 9).alias("score"),
-            F.min("sales_rank").alias("sales_rank"),
-            F.max("is_owned").alias("is_owned"),
-        )
-        .where("is_owned IS NULL")
-    )
-    ranked = _top(scored, [F.desc_nulls_last("score"), F.asc_nulls_last("sales_rank"), "productcode"], count)
-    chosen = materialize(ranked.selectExpr("customernumber", "place AS recommendation_no", "productcode"))
+    chosen = materialize(best_offers(owned, rules, best_sellers, count))
 
-    later = lines.where(F.col("orderdate") > cut_off).select(_PURCHASE).distinct()
+    later = materialize(lines.where("NOT is_known").select(_PURCHASE).distinct())
     hits, baseline = run_together(spark, [partial(_hits, offers, later) for offers in (chosen, best_sellers)])
     ModelStore(spark, out_dir).report(hits=hits, best_seller_hits=baseline)
     return chosen
 
 
 def association_rules(lines: DataFrame, min_support: int, min_confidence: float) -> DataFrame:
-    """(productcode, suggestion, confidence): the share of the product's orders that also hold the other."""
+    """(productcode, suggestion, confidence, support, orders): `support` of the product's `orders` hold the other."""
     pairs = frequent_pairs(lines.selectExpr("ordernumber AS basket", "productcode AS item"), min_support)
     both_ways = pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (productcode, suggestion)", "baskets")
     rules = lookup(both_ways, lines.groupBy("productcode").count(), ["productcode"], "inner")
-    rules = rules.selectExpr("productcode", "suggestion", "baskets / count AS confidence")
+    counts = "baskets AS support", "count AS orders"
+    rules = rules.selectExpr("productcode", "suggestion", "baskets / count AS confidence", *counts)
     return materialize(rules.where(F.col("confidence") >= min_confidence))
 
 
+def best_offers(owned: DataFrame, rules: DataFrame, best_sellers: DataFrame, count: int) -> DataFrame:
+    """Each customer's `count` best products that it lacks: by summed confidence, then the best sellers.
+
+    Purchases times rules far outnumber the purchases. So a product's rules travel to its buyers as lists of
+    small numbers, and become rows only in the task that adds them up and keeps the best.
+    """
+    products = with_position(owned.select("productcode").distinct(), ["productcode"], "product_no")
+    products = materialize(products.withColumn("product_no", F.col("product_no").cast("int")))
+    sizes = owned.groupBy("customernumber").count()
+    busy = materialize(sizes.where(F.col("count") > _BUSY_CUSTOMER).select("customernumber"))
+    rule_lists = materialize(_rule_lists(rules, products))
+    fillers = best_sellers.join(products, "productcode").selectExpr(
+        "customernumber", "array(product_no) AS product_nos", "array(bigint(NULL)) AS supports", "sales_rank"
+    )
+
+    def offers(how: str) -> DataFrame:
+        purchases, own_fillers = (rows.join(busy, "customernumber", how) for rows in (owned, fillers))
+        by_rules = purchases.join(rule_lists, "productcode").drop("productcode")
+        return by_rules.unionByName(own_fillers, allowMissingColumns=True)
+
+    most_offers = rules.agg(F.sum("orders")).first()[0] or 0
+    tasks = max(int(owned.sparkSession.conf.get("spark.sql.shuffle.partitions")), most_offers // _OFFERS_PER_TASK)
+    ordinary = _best_listed(offers("left_anti").repartition(tasks, "customernumber"), count)
+    ranked = ordinary.unionByName(_best_listed(offers("left_semi"), count)).join(products, "product_no")
+    return ranked.selectExpr("customernumber", "place AS recommendation_no", "productcode")
+
+
 def unowned_best_sellers(owned: DataFrame, count: int) -> DataFrame:
     """For each customer, the `count` products with the most buyers that it lacks, with their sales_rank.
 
@@ -95,6 +114,34 @@ def unowned_best_sellers(owned: DataFrame, count: int) -> DataFrame:
     return materialize(_top(unowned, ["sales_rank"], count).drop("place").join(ranks, "sales_rank"))
 
 
+def _rule_lists(rules: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's rules as lists. It also lists itself, without a support, which marks it as owned."""
+    numbered = lookup(rules, products.withColumnRenamed("productcode", "suggestion"), ["suggestion"], "inner")
+    place = F.row_number().over(Window.partitionBy("productcode").orderBy("product_no"))
+    return (
+        numbered.unionByName(products, allowMissingColumns=True)
+        .withColumn("chunk", F.floor(place / _RULES_PER_ROW))
+        .groupBy("productcode", "chunk")
+        .agg(F.max("orders").alias("orders"), F.expr("sort_array(collect_list((support, product_no))) AS listed"))
+        .selectExpr("productcode", "orders", "listed.product_no AS product_nos", "listed.support AS supports")
+    )
+
+
+def _best_listed(offers: DataFrame, count: int) -> DataFrame:
+    """Product numbers follow the product codes, so they break ties as these would."""
+    scored = (
+        offers.selectExpr("*", "inline(arrays_zip(product_nos, supports)) AS (product_no, support)")
+        .groupBy("customernumber", "product_no")
+        .agg(
+            F.expr("round(sum(support / orders), 9) AS score"),
+            F.expr("min(sales_rank) AS sales_rank"),
+            F.expr("bool_or(support IS NULL AND sales_rank IS NULL) AS is_owned"),
+        )
+        .where("NOT is_owned")
+    )
+    return _top(scored, [F.desc_nulls_last("score"), F.asc_nulls_last("sales_rank"), "product_no"], count)
+
+
 def _top(rows: DataFrame, order_by: Sequence[Column | str], count: int) -> DataFrame:
     """Spark applies this limit in every task before the shuffle, so a busy customer sends few rows."""
     place = F.row_number().over(Window.partitionBy("customernumber").orderBy(*order_by))

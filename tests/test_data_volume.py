@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from starwharf.models import recommendations
 from starwharf.operators import key_blocks, ordered_join
 from starwharf.operators.quality import Rule, check_tables
 from starwharf.sales import ORDERDETAILS, RAW_TABLES
 from starwharf.sources.dataset import Dataset
 from starwharf.warehouse import Warehouse, build_star_table, star
 from starwharf.warehouse.refresh import take_over
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, line, order
 
 
 @pytest.fixture
@@ -135,3 +136,16 @@ def test_taking_over_shuffles_the_lines_once_for_each_zone(spark, empty_dir, wri
     raw = {name: Dataset(spark, empty_dir)[f"raw_{name}"] for name in RAW_TABLES}
     take_over(Warehouse(spark), raw | {"orders": orders(spark, 0, 100), "orderdetails": lines(spark, 0, 100)}, None)
     assert rows_shuffled(*written) == 2 * 1_100
+
+
+def test_recommending_shuffles_fewer_rows_than_purchases_times_rules(spark, make_dataset, written, monkeypatch):
+    """Two customers order products 0 to 99 together, one orders two of them and the others one each."""
+    monkeypatch.setattr(recommendations, "_BUSY_CUSTOMER", 1, raising=False)
+    bought = [range(100), range(100), [0, 1], *([n % 100] for n in range(3_000))]
+    headers = [order(number, 1, customer=number) for number in range(len(bought))]
+    details = [(n, f"P{item:02d}", *line(n)[2:]) for n, items in enumerate(bought) for item in items]
+    folder = make_dataset(src_orders=headers, src_orderdetails=details)
+    chosen = recommendations.product_recommendations(spark, folder, count=2)
+    lacking = [[f"P{item:02d}" for item in range(4) if item not in items][:2] for items in bought]
+    assert_rows(chosen, [(n, place, code) for n, codes in enumerate(lacking) for place, code in enumerate(codes, 1)])
+    assert rows_shuffled(*(rows for rows in written if "recommendation_no" in rows.columns)) < len(details) * 99 / 5
