@@ -134,8 +134,11 @@ def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
 
     def orphans(relation_name: str, child: str, parent: str, column: str) -> DataFrame:
-        named = data[child].where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("child_rows"))
-        missing = named.join(data[parent].select(column).distinct(), column, "left_anti")
+        """One aggregate of both tables. Spark would move an anti join below the count, and sort every child row."""
+        children = data[child].select(column, F.lit(False).alias("is_parent"))
+        both = children.union(data[parent].select(column, F.lit(True))).where(F.isnotnull(column))
+        named = both.groupBy(column).agg(F.count("*").alias("child_rows"), F.bool_or("is_parent").alias("has_parent"))
+        missing = named.where("NOT has_parent")
         missing_key = F.col(column).cast("string").alias("missing_key")
         return missing.select(F.lit(relation_name).alias("relation_name"), missing_key, "child_rows")
 

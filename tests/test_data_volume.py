@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from starwharf.models import recommendations
 from starwharf.operators import key_blocks, ordered_join
 from starwharf.operators.quality import Rule, check_tables
+from starwharf.plans.audits import orphan_reference_report
 from starwharf.sales import ORDERDETAILS, RAW_TABLES
 from starwharf.sources.dataset import Dataset
 from starwharf.warehouse import Warehouse, build_star_table, star
@@ -149,3 +150,11 @@ def test_recommending_shuffles_fewer_rows_than_purchases_times_rules(spark, make
     lacking = [[f"P{item:02d}" for item in range(4) if item not in items][:2] for items in bought]
     assert_rows(chosen, [(n, place, code) for n, codes in enumerate(lacking) for place, code in enumerate(codes, 1)])
     assert rows_shuffled(*(rows for rows in written if "recommendation_no" in rows.columns)) < len(details) * 99 / 5
+
+
+def test_orphans_are_counted_without_joining_or_sorting_rows(spark, make_dataset):
+    details = [(*line(number), None) for number in (1, 2, 2, None)]
+    folder = make_dataset(raw_orders=[order(1, 1), order(1, 2), order(None, 1)], raw_orderdetails=details)
+    report = orphan_reference_report(spark, folder)
+    assert_rows(report, [("line_order", "2", 2), ("line_product", "P1", 4), ("order_customer", "1", 3)])
+    assert not any(step in final_plan(report) for step in ("Join", "Sort"))
