@@ -103,8 +103,8 @@ def refresh_restart_after_stop(
     source, path = Dataset(spark, data_dir), out_dir or scratch_dir(spark, "warehouse")
 
     def stop_after_landing(warehouse: Warehouse) -> None:
-        extracts = [partial(extract_table, source, warehouse, name, INCREMENTAL) for name in ORDER_TABLES]
-        run_together(spark, extracts)
+        extract = partial(extract_table, source, warehouse, load_type=INCREMENTAL, compressed=True)
+        run_together(spark, [partial(extract, name) for name in ORDER_TABLES])
 
     def stop_after_raw_upsert(warehouse: Warehouse) -> None:
         ingest_tables(source, warehouse, ORDER_TABLES)

@@ -80,13 +80,13 @@ def ingest_tables(
     until: Mark = None,
     lookback_days: int = 0,
 ) -> list[TableChange]:
-    """Extract tables, incrementally if they have a load column, and load all batches that are waiting."""
+    """Extract tables as compressed CSV, incrementally if they have a load column, and load all waiting batches."""
 
     def ingest(table_name: str) -> TableChange:
         raw = warehouse.raw(table_name)
         rows_before = raw.count()
         load_type = INCREMENTAL if warehouse.control.current(table_name).load_column else FULL_LOAD
-        batch = extract_table(source, warehouse, table_name, load_type, until, lookback_days)
+        batch = extract_table(source, warehouse, table_name, load_type, until, lookback_days, compressed=True)
         matched = sum(load.rows_matched for load in load_table(warehouse, table_name))
         return TableChange(table_name, rows_before, matched, raw.count(), batch.mark)
 

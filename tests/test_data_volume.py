@@ -1,5 +1,7 @@
 """What the jobs shuffle and write, and that what they spare changes no result. All rows are made up."""
 
+import gzip
+
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -9,8 +11,8 @@ from starwharf.operators.quality import Rule, check_tables
 from starwharf.plans.audits import orphan_reference_report
 from starwharf.sales import ORDERDETAILS, RAW_TABLES
 from starwharf.sources.dataset import Dataset
-from starwharf.warehouse import Warehouse, build_star_table, star
-from starwharf.warehouse.refresh import take_over
+from starwharf.warehouse import INCREMENTAL, Warehouse, build_star_table, extract_table, star
+from starwharf.warehouse.refresh import ingest_tables, take_over
 from tests.support import assert_rows, final_plan, line, order
 
 
@@ -158,3 +160,17 @@ def test_orphans_are_counted_without_joining_or_sorting_rows(spark, make_dataset
     report = orphan_reference_report(spark, folder)
     assert_rows(report, [("line_order", "2", 2), ("line_product", "P1", 4), ("order_customer", "1", 3)])
     assert not any(step in final_plan(report) for step in ("Join", "Sort"))
+
+
+def test_a_refresh_lands_the_same_csv_in_a_fraction_of_the_space(spark, make_dataset, tmp_path):
+    headers = [order(number, 1) for number in range(500)]
+    source = Dataset(spark, make_dataset(src_orders=headers))
+    plain, refreshed = (Warehouse(spark, str(tmp_path / name)) for name in ("plain", "refreshed"))
+    for warehouse in (plain, refreshed):
+        warehouse.control.seed()
+    extract_table(source, plain, "orders", INCREMENTAL)
+    ingest_tables(source, refreshed, ["orders"])
+    [text], [packed] = (tmp_path.glob(f"{name}/landing/orders/*/part-*") for name in ("plain", "refreshed"))
+    assert gzip.decompress(packed.read_bytes()) == text.read_bytes()
+    assert packed.stat().st_size < text.stat().st_size / 4
+    assert_rows(refreshed.raw("orders").read(), headers)
