@@ -4,19 +4,20 @@ Listing a basket's pairs is quadratic in its size, so only narrow baskets are li
 ones go through a prefix filter (Chaudhuri, Ganti and Kaushik, 2006). If a pair must share t baskets to
 count, every item can sit out its t - 1 widest baskets, and each such pair still turns up in one that both
 items attend. A few giant baskets therefore produce no pairs at all. The baskets that were sat out are
-looked up afterwards, for the pairs that did turn up, which makes the counts exact.
+looked up afterwards, for the pairs that did turn up and can still reach t, which makes the counts exact.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwharf.operators.joins import lookup, spread, union_all
 from starwharf.sources.scratch import materialize, materialize_and_measure
 
 NARROW_BASKET = 256
+_ITEM_SLOTS = 2**20
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int, narrow: int = NARROW_BASKET) -> DataFrame:
@@ -88,6 +89,25 @@ class _WideBaskets:
             .selectExpr(*self.basket, "least(one, other) AS item_a", "greatest(one, other) AS item_b")
         )
 
+    def within_reach(self, counts: DataFrame, min_baskets: int) -> DataFrame:
+        """The counted pairs, without those that fall short even if they share all their wide baskets.
+
+        Items are hashed into slots, so that their numbers of wide baskets can always be broadcast. A slot holds
+        the highest number among its items, so sharing one can only let more pairs through.
+        """
+
+        def slot_of(item: str) -> Column:
+            return F.pmod(F.xxhash64(*self.prefix, item), _ITEM_SLOTS)
+
+        items = self.members.groupBy(*self.prefix, "item").count()
+        slots = materialize(items.groupBy(slot_of("item").alias("slot")).agg(F.max("count").alias("most")))
+        bounded = counts
+        for side in "ab":
+            most = F.broadcast(slots.toDF(f"slot_{side}", f"most_{side}"))
+            bounded = bounded.join(most, slot_of(f"item_{side}") == F.col(f"slot_{side}"), "left")
+        reach = F.expr("baskets + least(coalesce(most_a, 0), coalesce(most_b, 0))")
+        return bounded.where(reach >= min_baskets).select(counts.columns)
+
     def sat_out(self, pairs: DataFrame) -> DataFrame:
         """The given pairs' other occurrences, found by a few lookups per pair."""
 
@@ -126,7 +146,7 @@ class _Baskets:
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         counts = self._listed().groupBy(self.pair).agg(F.count("*").alias("baskets"))
         if self.wide:
-            counts = materialize(counts)
+            counts = materialize(self.wide.within_reach(counts, min_baskets))
             unlisted = materialize(self.wide.sat_out(counts).groupBy(self.pair).agg(F.count("*").alias("more")))
             counts = counts.join(unlisted, self.pair, "left")
             counts = counts.selectExpr(*self.pair, "baskets + coalesce(more, 0) AS baskets")

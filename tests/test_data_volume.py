@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from starwharf.models import recommendations
-from starwharf.operators import key_blocks, ordered_join
+from starwharf.operators import baskets, key_blocks, ordered_join
 from starwharf.operators.quality import Rule, check_tables
 from starwharf.plans.audits import orphan_reference_report
 from starwharf.sales import ORDERDETAILS, RAW_TABLES
@@ -174,3 +174,15 @@ def test_a_refresh_lands_the_same_csv_in_a_fraction_of_the_space(spark, make_dat
     assert gzip.decompress(packed.read_bytes()) == text.read_bytes()
     assert packed.stat().st_size < text.stat().st_size / 4
     assert_rows(refreshed.raw("orders").read(), headers)
+
+
+@pytest.mark.parametrize(("slots", "pairs_kept"), [(2**20, 1), (1, 201)])
+def test_pairs_out_of_reach_are_dropped_before_wide_baskets_are_searched(
+    frame, written, monkeypatch, slots, pairs_kept
+):
+    monkeypatch.setattr(baskets, "_ITEM_SLOTS", slots, raising=False)
+    wide = [(basket, item) for basket in (-1, -2) for item in range(10)]
+    rare = [(basket, item) for basket in range(100, 300) for item in (1, basket)]
+    members = frame("basket int, item int", *wide, *rare, (0, 1), (0, 2))
+    assert_rows(baskets.frequent_pairs(members, min_baskets=3, narrow=4), [(1, 2, 3)])
+    assert max(rows.count() for rows in written if "item_a" in rows.columns) == pairs_kept
