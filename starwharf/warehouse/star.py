@@ -15,7 +15,7 @@ from starwharf.functions.money import line_total
 from starwharf.operators.cleaning import clean, drop_null_keys, project
 from starwharf.operators.incremental import Span, increment
 from starwharf.operators.joins import lookup, union_all
-from starwharf.operators.key_blocks import Sifted, sift
+from starwharf.operators.key_blocks import KeyFilter, Sifted, sift
 from starwharf.operators.key_ranges import in_ranges, key_summary
 from starwharf.operators.ordered_join import ordered_join
 from starwharf.operators.quality import Finding, RuleBook, check_tables, parse_rules
@@ -163,10 +163,11 @@ def update_fact(warehouse: Warehouse) -> StarBuild:
     versions, taken_in = [table.version_number() for table in raw], fact.last_batch() or [0] * len(raw)
     changed = union_all(table.read_changed_since(number).select("ordernumber") for table, number in zip(raw, taken_in))
     orders, key_range = _stored_with_range(changed.distinct(), "ordernumber")
+    wanted = KeyFilter(orders, "ordernumber")
 
     def of_these_orders(table: StoredTable) -> DataFrame:
-        """The ranges only spare the scan some files. The join decides."""
-        return table.read().where(key_range).join(orders, "ordernumber", "left_semi")
+        """The ranges only spare the scan some files. The key filter decides."""
+        return wanted.matching(table.read().where(key_range))
 
     rows = sales_rows(*map(of_these_orders, raw))
     matched = _upsert_differences(fact, of_these_orders(fact), rows, RECIPES["orders"], versions)

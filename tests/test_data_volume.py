@@ -186,3 +186,11 @@ def test_pairs_out_of_reach_are_dropped_before_wide_baskets_are_searched(
     members = frame("basket int, item int", *wide, *rare, (0, 1), (0, 2))
     assert_rows(baskets.frequent_pairs(members, min_baskets=3, narrow=4), [(1, 2, 3)])
     assert max(rows.count() for rows in written if "item_a" in rows.columns) == pairs_kept
+
+
+def test_changed_orders_are_picked_without_a_shuffle_of_their_own(spark, written):
+    warehouse = load(Warehouse(spark), 0, 500)
+    written.clear()
+    star.update_fact(warehouse)
+    assert rows_shuffled(*written) < 7_000
+    assert warehouse.star("fact_sales").read().count() == 5_000
