@@ -9,6 +9,7 @@ from starwharf import sales
 from starwharf.functions.money import line_value
 from starwharf.operators.cleaning import last_per_key
 from starwharf.operators.incremental import Span, child_increment, increment
+from starwharf.operators.key_blocks import KeyFilter
 from starwharf.operators.records import parse_records
 from starwharf.schema import Field, TableSpec
 
@@ -53,9 +54,13 @@ class Dataset:
         """All columns of a source table's rows, or of those in `span`."""
         parent = sales.PARENTS.get(table_name)
         rows = self.spark.read.parquet(f"{self.folder}/src_{table_name}.parquet")
-        if parent:
-            return child_increment(rows, self[f"src_{parent.table}"], parent.key, parent.date_column, span)
-        return increment(rows, span)
+        if not parent:
+            return increment(rows, span)
+        parents = self[f"src_{parent.table}"]
+        if span and (span.after is not None or span.until is not None):
+            # Otherwise the join would shuffle the children of all time in every run, even in an empty one.
+            rows = KeyFilter(increment(parents, span), parent.key).narrow(rows)
+        return child_increment(rows, parents, parent.key, parent.date_column, span)
 
     def not_yet_entered(self, table_name: str) -> None:
         """A dump does not grow, so its mark alone says what is new."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from starwharf.models import recommendations
 from starwharf.operators import baskets, key_blocks, ordered_join
+from starwharf.operators.incremental import Span
 from starwharf.operators.quality import Rule, check_tables
 from starwharf.plans.audits import orphan_reference_report
 from starwharf.sales import ORDERDETAILS, RAW_TABLES
@@ -194,3 +195,11 @@ def test_changed_orders_are_picked_without_a_shuffle_of_their_own(spark, written
     star.update_fact(warehouse)
     assert rows_shuffled(*written) < 7_000
     assert warehouse.star("fact_sales").read().count() == 5_000
+
+
+def test_an_extract_shuffles_only_the_lines_of_its_own_orders(spark, make_dataset, as_if_large):
+    headers = [order(number, 1 if number % 100 else 2) for number in range(1_000)]
+    source = Dataset(spark, make_dataset(src_orders=headers, src_orderdetails=list(map(line, range(1_200)))))
+    batch = source.extract("orderdetails", Span("orderdate", "2024-01-01"))
+    assert rows_shuffled(batch) == 20
+    assert_rows(batch.select("ordernumber"), zip(range(0, 1_000, 100)))
