@@ -185,6 +185,7 @@ class StoredTable:
         affected: DataFrame | Callable[[DataFrame], DataFrame],
         change: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
+        in_key_order: bool = False,
     ) -> None:
         """Replace the files that hold an affected row by `change(their rows)`.
 
@@ -194,7 +195,7 @@ class StoredTable:
         version = self._current()
         if not version.includes(batch):
             touched = self._files_holding(version, affected)
-            written = self._write_new(version, self._check(change(self._scan(touched))))
+            written = self._write_new(version, self._check(change(self._scan(touched))), in_key_order)
             self._publish(version, written._replace(inserted=None), touched.files, batch)
 
     def upsert(

@@ -1,15 +1,19 @@
 """Streaming jobs that load and clean: landed records, replayed rows and the sales fact."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwharf.operators.cleaning import clean
+from starwharf.operators.key_blocks import KeyFilter
+from starwharf.operators.ordered_join import ordered_join
 from starwharf.operators.records import parse_records
 from starwharf.sales import FACT_SALES, ORDERS
 from starwharf.schema import TableSpec
 from starwharf.sources.dataset import QUARANTINE_SCHEMA, records_of
 from starwharf.streaming.job import StreamJob
-from starwharf.warehouse.star import join_order_headers, with_line_total
+from starwharf.warehouse.star import with_line_total
 
 _POSITION = "struct<batch_date: date, file_id: bigint, line_no: bigint>"
 
@@ -84,17 +88,23 @@ class SalesFact(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         headers, lines = batch.where("is_header"), batch.where("is_header IS NULL")
         self._headers.append(headers, batch_id)
-        own_headers = self._headers.read_near(lines, "ordernumber").join(lines, "ordernumber", "left_semi")
-        new_rows = join_order_headers(with_line_total(lines), own_headers)
-        self._fact.rewrite(
-            headers.select("ordernumber"), lambda stored: _fill_in_headers(stored, headers).union(new_rows), batch_id
-        )
+        own_headers = KeyFilter(lines, "ordernumber").matching(self._headers.read_near(lines, "ordernumber"))
+        merge = partial(_with_headers, headers=headers, lines=with_line_total(lines), own_headers=own_headers)
+        self._fact.rewrite(headers.select("ordernumber"), merge, batch_id, in_key_order=True)
 
     def read(self) -> DataFrame:
         return self._fact.read()
 
 
-def _fill_in_headers(fact: DataFrame, headers: DataFrame) -> DataFrame:
+def _with_headers(stored: DataFrame, headers: DataFrame, lines: DataFrame, own_headers: DataFrame) -> DataFrame:
+    """Stored rows with the `headers` that just arrived, and new lines with their own, in one shuffle."""
     columns = [name for name in ORDERS.columns if name not in ORDERS.keys]
-    joined = fact.join(headers.select("ordernumber", F.struct(columns).alias("header")), "ordernumber", "left")
-    return joined.withColumns({name: F.coalesce(f"header.{name}", name) for name in columns}).select(fact.columns)
+
+    def together(earlier: DataFrame, new: DataFrame) -> DataFrame:
+        earlier, new = earlier.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))
+        return earlier.unionByName(new, allowMissingColumns=True)
+
+    rows = together(stored, lines.select(stored.drop(*columns).columns))
+    table = together(*(part.select("ordernumber", F.struct(columns).alias("head")) for part in (headers, own_headers)))
+    joined = ordered_join(rows, table, ["ordernumber", "is_new"])
+    return joined.withColumns({name: F.coalesce(f"head.{name}", name) for name in columns}).select(stored.columns)

@@ -12,6 +12,7 @@ from starwharf.operators.quality import Rule, check_tables
 from starwharf.plans.audits import orphan_reference_report
 from starwharf.sales import ORDERDETAILS, RAW_TABLES
 from starwharf.sources.dataset import Dataset
+from starwharf.streaming.ingest import SalesFact
 from starwharf.warehouse import INCREMENTAL, Warehouse, build_star_table, extract_table, star
 from starwharf.warehouse.refresh import ingest_tables, take_over
 from tests.support import assert_rows, final_plan, line, order
@@ -203,3 +204,11 @@ def test_an_extract_shuffles_only_the_lines_of_its_own_orders(spark, make_datase
     batch = source.extract("orderdetails", Span("orderdate", "2024-01-01"))
     assert rows_shuffled(batch) == 20
     assert_rows(batch.select("ordernumber"), zip(range(0, 1_000, 100)))
+
+
+def test_a_micro_batch_shuffles_the_fact_rows_that_it_writes_once(spark, written):
+    job, headers, details = SalesFact(spark), orders(spark, 0, 200), lines(spark, 0, 200).drop("orderdate")
+    job.apply(job.prepare(headers.where("ordernumber % 2 = 0"), details.where("orderlinenumber <= 5")), 0)
+    job.apply(job.prepare(headers.where("ordernumber % 2 = 1"), details.where("orderlinenumber > 5")), 1)
+    assert rows_shuffled(written[-1]) == 2_000 + 300
+    assert_rows(job.read(), star.join_order_headers(star.with_line_total(details), headers).collect())
